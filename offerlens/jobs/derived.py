@@ -3,12 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.functions import utc
 from offerlens.jobs.history import sort_delivery, without_replays
-from offerlens.operators import machines, pricing, snapshots
+from offerlens.operators import filters, machines, pricing, snapshots
 from offerlens.schema import OFFER_SCHEMA
 from offerlens.sources import history, tables
 from offerlens.sources.keyed import KeyedTable
@@ -44,8 +43,7 @@ def refresh_daily_rollup(stored: DataFrame, delivery: DataFrame, table: str) ->
     added = receipt.where("NOT is_replay").select(utc.date_of().alias("date"))
     dates = sorted(tables.partition_values(added, "date"))
     if dates:
-        stored_date = F.col("snapshot_date") if "snapshot_date" in stored.columns else utc.date_of()
-        known = history.conform(stored.where(stored_date.isin(dates)))
+        known = history.conform(filters.on_dates(stored, dates))
         new = history.conform(without_replays(delivery, receipt))
         write_daily_rollup(known.unionByName(new), table)
     return dates

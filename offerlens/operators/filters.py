@@ -4,7 +4,7 @@ import math
 import operator
 import re
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,12 @@ def time_window(
     return _between(offers, start, end)
 
 
+def on_dates(offers: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """The rows of whole UTC days."""
+    stored_date = F.col("snapshot_date") if "snapshot_date" in offers.columns else utc.date_of()
+    return offers.where(stored_date.isin(list(dates)))
+
+
 def snapshot_at(offers: DataFrame, ts: utc.Instant | None = None) -> DataFrame:
     """The rows of the snapshot taken at `ts`, by default the newest."""
     if ts is None:

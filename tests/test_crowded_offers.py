@@ -1,0 +1,31 @@
+"""Offer ids with very many rows take another way through the timeline, to the same result."""
+
+import pytest
+
+from offerlens.operators import timeline
+from offerlens.plans import catalog, reference_sql
+from tests.comparison import assert_same_rows, run_sql
+
+
+def test_an_id_with_a_third_of_the_rows_is_found(spark):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 77, id DIV 500) AS offer_id")
+    assert timeline.crowded_offers(rows) == [77]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "occupancy_report",
+        "device_occupancy_window",
+        "machine_earnings",
+        "daily_gpu_hours",
+        "stream_offer_occupancy",
+        "rental_waits",
+        "time_to_rent_survival",
+        "offer_churn",
+    ],
+)
+def test_results_do_not_depend_on_which_ids_count_as_crowded(spark, odd_folder, monkeypatch, name):
+    monkeypatch.setattr(timeline, "crowded_offers", lambda _: list(range(0, 40, 2)))
+    query = catalog()[name]
+    assert_same_rows(query(spark, odd_folder).toArrow(), run_sql(reference_sql(query), odd_folder))
