@@ -12,10 +12,15 @@ def named(**expressions: Column | str) -> list[Column]:
     ]
 
 
-def evaluated_once(value: Column) -> Column:
-    """The value itself, as a one-row generator.
+def let(name: str, value: str, body: str) -> str:
+    """The SQL expression `body`, in which `name` stands for `value`, computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def evaluated_once(value: str) -> Column:
+    """The value of a SQL expression, as a one-row generator.
 
     Spark moves a filter below a projection by copying the projected expression into it. It cannot
     move one below a generator, so an expensive column made this way is not computed twice.
     """
-    return F.explode(F.array(value))
+    return F.expr(f"explode(array({value}))")

@@ -1,112 +1,174 @@
-"""Reading loosely typed JSON through VARIANT columns, which keep `0`, `"0"` and `false` apart."""
+"""Reading loosely typed JSON as text tokens.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+`from_json` can hand over any value as text, but then `0` and `"0"` look alike. So every string in
+a document, keys included, first gets a mark in front of its content. A token is then either a
+marked string, the JSON text of another value, or null for JSON null and for a missing field.
+VARIANT keeps types apart as well, but sorts keys and makes normalisation several times slower.
 
-from offerlens.functions.text import keyword, strip
+The functions here build SQL expressions from SQL expressions, so they nest freely.
+"""
 
-# How Spark prints the JSON values that count as "not given".
-_FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+from offerlens.functions.columns import let
+from offerlens.functions.text import string_literal, strip
+
+_MARK = "~"
+
+# A JSON string after its opening quote. The closing quote is optional, for documents cut off.
+_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+
+# The tokens that count as "not given".
+_FALSY = ("false", "0", "0.0", "-0.0", _MARK, "[]", "{}")
 
 # The words that hosts use for yes and no.
 _YES = ("1", "true", "yes", "y", "on")
 _NO = ("0", "false", "no", "n", "off")
 
-_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
-_DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"r'\A[+-]?[0-9]+\z'"
+_DECIMAL = r"r'\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z'"
 
-# Integers beyond 64 bits are parsed as decimals of 19 or more digits.
-_INTEGER_TYPE = r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))"
+_STANDARD_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'damage')"
+)
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a VARIANT if it is exactly one JSON value, else null.
+def mark(text: str) -> str:
+    """JSON text with its strings marked, as the parsing functions expect it."""
+    return f"""regexp_replace({text}, r'"{_STRING_REST}', '"{_MARK}$1')"""
 
-    `try_parse_json` stops after the first value and ignores what follows. The text is therefore
-    parsed inside a list with its own hash behind it, which comes second only if nothing trails.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    opened = F.transform(
-        F.array(sealed),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal,
-            F.variant_get(pair, "$[0]", "variant"),
-        ),
-    )
-    return F.get(opened, 0)
+
+def unmark(token: str) -> str:
+    """The plain JSON text of an object or a list."""
+    return f"""regexp_replace({token}, r'"{_MARK}{_STRING_REST}', '"$1')"""
+
+
+def parse_object(marked: str) -> str:
+    """A map from marked keys to tokens, in document order; null unless the text is one object."""
+    return f"{_parse_one(marked, 'MAP<STRING, STRING>')}.value"
+
+
+def is_json(marked: str) -> str:
+    """Whether the text is exactly one standard JSON value of any type."""
+    return f"{_parse_one(marked, 'VARIANT')} IS NOT NULL"
+
+
+def members(token: str) -> str:
+    """Like `parse_object`, for a token that is known to be an object."""
+    return f"from_json({token}, 'MAP<STRING, STRING>')"
+
+
+def elements(token: str) -> str:
+    """The tokens in a list."""
+    return f"from_json({token}, 'ARRAY<STRING>')"
+
+
+def key(name: str) -> str:
+    """The literal under which a parsed object holds the field `name`, which may be any text."""
+    return string_literal(_MARK + name)
 
 
-def field(document: str, key: str) -> Column:
-    """The top-level field `key`, a plain word, of the VARIANT column `document`, or null."""
-    return F.expr(f"variant_get({document}, '$.{key}')")
+def field(document: str, name: str) -> str:
+    """The token of a parsed object's field."""
+    return f"{document}[{key(name)}]"
 
 
-def json_type(value: Column) -> Column:
-    """'null', 'boolean', 'number', 'string', 'array' or 'object'; null for a missing value."""
-    type_name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    others = F.expr(
-        "map('VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string', "
-        "'ARRAY', 'array', 'OBJECT', 'object')"
-    )
-    return F.when(F.isnotnull(value), F.nvl(F.try_element_at(others, type_name), F.lit("number")))
+def from_string(text: str) -> str:
+    """The token of a string."""
+    return f"concat('{_MARK}', {text})"
 
 
-def is_object(value: Column) -> Column:
-    """Whether the value is a JSON object. Cheaper than `json_type`, which visits every field."""
-    return F.isnotnull(value.try_cast("struct<>"))
+def json_type(token: str) -> str:
+    """'null', 'boolean', 'number', 'string', 'array' or 'object'."""
+    return f"""CASE WHEN {token} IS NULL THEN 'null' WHEN {_is_string(token)} THEN 'string'
+        WHEN {is_object(token)} THEN 'object' WHEN {is_list(token)} THEN 'array'
+        WHEN {token} IN ('true', 'false') THEN 'boolean' ELSE 'number' END"""
 
 
-def is_truthy(value: Column) -> Column:
-    """False for null, false, zero and anything empty; null for a missing value."""
-    return ~F.to_json(value).isin(*_FALSY)
+def is_object(token: str) -> str:
+    """Whether the token is a JSON object."""
+    return f"startswith({token}, '{{')"
 
 
-def first_truthy(*values: Column) -> Column:
-    """The first truthy value, or else the last one whatever it is."""
-    return F.coalesce(*(F.when(is_truthy(value), value) for value in values[:-1]), values[-1])
+def is_list(token: str) -> str:
+    """Whether the token is a JSON list."""
+    return f"startswith({token}, '[')"
 
 
-def only_string(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def is_truthy(token: str) -> str:
+    """False for false, zero and anything empty; null for null."""
+    return f"{token} NOT IN {_FALSY}"
 
 
-def only_boolean(value: Column) -> Column:
-    """The value if it is JSON true or false, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+def first_truthy(*tokens: str) -> str:
+    """The first truthy token, or else the last one whatever it is."""
+    choices = " ".join(f"WHEN {is_truthy(token)} THEN {token}" for token in tokens[:-1])
+    return f"CASE {choices} ELSE {tokens[-1]} END"
 
 
-def to_label(value: Column) -> Column:
+def only_string(token: str) -> str:
+    """The content of a JSON string or key; null for anything else."""
+    return f"IF({_is_string(token)}, substr({token}, 2), NULL)"
+
+
+def only_boolean(token: str) -> str:
+    """JSON true or false; null for anything else."""
+    return f"CASE {token} WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def only_integer(token: str) -> str:
+    """The digits of a JSON number without fraction or exponent; null for anything else."""
+    return f"IF({token} RLIKE {_INTEGER}, {token}, NULL)"
+
+
+def only_number(token: str) -> str:
+    """A JSON number as a double; null for anything else. A bare cast would take '1.5d' or 'NaN'."""
+    return f"IF({token} RLIKE {_DECIMAL}, double({token}), NULL)"
+
+
+def to_label(token: str) -> str:
     """A string as it is and an integer as its digits; anything else is null."""
-    is_label = F.schema_of_variant(value).rlike(rf"\ASTRING|{_INTEGER_TYPE}")
-    return F.when(is_label, value.try_cast("string"))
+    return f"coalesce({only_string(token)}, {only_integer(token)})"
 
 
-def to_whole(value: Column, sql_type: str) -> Column:
+def to_whole(token: str, sql_type: str) -> str:
     """Numbers truncated, booleans and integer strings converted; anything else or too big is 0."""
-    number = _to_number(value, _INTEGER_TEXT, sql_type)
-    # The double 2^63 is out of range, yet Spark's cast gives the greatest BIGINT for it.
-    saturated = (number == 2**63 - 1) & (F.schema_of_variant(value) == "DOUBLE")
-    return F.coalesce(F.when(~saturated, number), F.lit(0))
+    digits = only_integer(_bare(token))
+    # Spark's cast would take the double 2^63 for the greatest BIGINT.
+    truncated = f"try_cast(nullif({only_number(token)}, pow(2, 63)) AS {sql_type})"
+    return f"""coalesce(CASE WHEN {token} = 'true' THEN 1 WHEN {digits} IS NULL THEN {truncated}
+        ELSE try_cast({digits} AS {sql_type}) END, 0)"""
 
 
-def to_real(value: Column) -> Column:
+def to_real(token: str) -> str:
     """Numbers, booleans and decimal strings as a finite double; anything else is null."""
-    number = _to_number(value, _DECIMAL_TEXT, "double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = f"coalesce({only_number(_bare(token))}, double({only_boolean(token)}))"
+    return let("number", number, "IF(abs(number) < double('inf'), number, NULL)")
 
 
-def to_flag(value: Column) -> Column:
+def to_flag(token: str) -> str:
     """1 or 0 from a boolean, a truncated number or a word for yes or no; anything else is null."""
-    word = keyword(value.try_cast("string"))
-    from_word = F.when(word.isin(*_YES), 1).when(word.isin(*_NO), 0)
-    from_number = (F.abs(value.try_cast("double")) >= 1).cast("int")
-    return F.when(F.schema_of_variant(value) == "STRING", from_word).otherwise(from_number)
+    word = f"lower({_bare(token)})"
+    return f"""CASE WHEN {word} IN {_YES} THEN 1 WHEN {word} IN {_NO} THEN 0
+        ELSE int(abs({only_number(token)}) >= 1) END"""
+
+
+def _is_string(token: str) -> str:
+    return f"startswith({token}, '{_MARK}')"
+
 
+def _bare(token: str) -> str:
+    """A string's content without surrounding white space, or any other token as it is."""
+    return f"coalesce({strip(only_string(token))}, {token})"
 
-def _to_number(value: Column, pattern: str, sql_type: str) -> Column:
-    """Cast to a number, holding strings to `pattern`: Spark alone would accept '1.5d' or 'NaN'."""
-    digits = F.regexp_extract(strip(value.try_cast("string")), pattern, 0)
-    is_string = F.schema_of_variant(value) == "STRING"
-    return F.when(is_string, digits.try_cast(sql_type)).otherwise(value.try_cast(sql_type))
+
+def _parse_one(marked: str, sql_type: str) -> str:
+    """A struct with the parsed `value` if the text is exactly one value of the type, else null.
+
+    Spark stops reading after the first value. The text is therefore parsed in a list with a seal
+    behind it, which comes second only if nothing trails. A marked text cannot forge its bare key.
+    """
+    sealed = f"""concat('{{"pair": [', {marked}, ', {{"seal": 1}}]}}')"""
+    parsed = f"from_json({sealed}, 'pair ARRAY<{sql_type}>, damage STRING', {_STANDARD_JSON})"
+    seal = "try_cast(get(parsed.pair, 1) AS MAP<STRING, STRING>)['seal']"
+    intact = f"parsed.damage IS NULL AND {seal} IS NOT NULL"
+    return let("parsed", parsed, f"IF({intact}, struct(parsed.pair[0] AS value), NULL)")

@@ -1,5 +1,6 @@
 """Cleaning and matching free text."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,14 +14,21 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 _WILDCARDS = {"%": ".*", "_": "."}
 
 
-def strip(text: Column) -> Column:
-    """Remove surrounding white space of any kind; `trim` alone removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def string_literal(text: str) -> str:
+    """Any text as a SQL literal. Unusual text is spelled in hexadecimal, so nothing can escape."""
+    if re.fullmatch(r"[\w~ ,.%-]*", text, re.ASCII):
+        return f"'{text}'"
+    return f"string(X'{text.encode(errors='replace').hex()}')"
 
 
-def keyword(text: Column) -> Column:
-    """Text stripped and lower-cased, ready to be compared with a known word."""
-    return F.lower(strip(text))
+def strip(text: str) -> str:
+    """A SQL expression without surrounding white space of any kind; `trim` removes only blanks."""
+    return f"btrim({text}, {string_literal(WHITE_SPACE)})"
+
+
+def keyword(text: str) -> str:
+    """A SQL expression stripped and lower-cased, ready to be compared with a known word."""
+    return f"lower({strip(text)})"
 
 
 def contains_any(text: Column, tokens: Iterable[str]) -> Column:

@@ -28,7 +28,7 @@ def to_instant(value: Instant) -> datetime:
 
 def parse_timestamp(text: str) -> Column:
     """Read `YYYY-MM-DD` or `YYYY-MM-DDTHH:MM:SS[Z|+HH:MM|-HH:MM]`; anything else is null."""
-    stripped = strip(F.expr(text))
+    stripped = F.expr(strip(text))
     wall_clock = F.substring(F.concat(stripped, F.lit("T00:00:00")), 1, 19)
     seconds = F.unix_seconds(F.concat(wall_clock, F.lit("Z")).try_cast("timestamp"))
     sign, hours, minutes = (F.regexp_extract(stripped, _OFFSET + r"\z", n) for n in (1, 2, 3))

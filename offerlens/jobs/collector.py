@@ -46,7 +46,8 @@ class Collector:
     def store(self, polls: DataFrame) -> None:
         """Append the accepted polls that are not stored yet, and quarantine the rejected ones."""
         judged = materialize(responses.judge_polls(responses.distinct_polls(self._unstored(polls))))
-        tables.append_new(judged.where("reason IS NOT NULL"), self._rejected_path, ["poll_id"])
+        rejected = judged.where("reason IS NOT NULL").drop("opened")
+        tables.append_new(rejected, self._rejected_path, ["poll_id"])
 
         accepted = judged.where("reason IS NULL")
         offers = materialize(responses.poll_offers(accepted))
@@ -58,7 +59,7 @@ class Collector:
             .fillna(0, list(_COUNTS))
             .withColumns({"batch_id": F.lit(batch_id), "snapshot_date": utc.date_of()})
         )
-        ledger = tables.partitioned_writer(entries, ["snapshot_date"])
+        ledger = tables.balanced(entries, "snapshot_date").write.partitionBy("snapshot_date")
         ledger.mode("append").parquet(self._ledger_path)
         history.write_batch(offers, self.table, batch_id)
         logger.info("Stored batch %s; its rows per poll are in %s.", batch_id, self._ledger_path)

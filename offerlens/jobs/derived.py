@@ -71,5 +71,5 @@ def write_machine_tier_history(offers: DataFrame, table: str) -> DataFrame:
     """
     periods = machines.machine_tier_history(offers)
     placed = periods.withColumn("bucket", tables.hash_bucket("machine_id"))
-    tables.replace_partitions(placed, table, ["bucket"], sort_by=["machine_id"])
+    tables.replace_partitions(placed, table, ["bucket"])
     return tables.read_or_empty(offers.sparkSession, table, periods.schema)

@@ -104,5 +104,5 @@ def write_deduplicated(spark: SparkSession, source: str, table: str, quarantine:
 
     clean = snapshots.deduplicate_snapshots(offers)
     dated = clean.withColumn("snapshot_date", utc.date_of())
-    tables.replace_partitions(dated, table, ["snapshot_date"], sort_by=["ts"])
+    tables.replace_partitions(dated, table, ["snapshot_date"])
     return tables.read_or_empty(spark, table, clean.schema)

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from offerlens.functions import market, utc
 from offerlens.functions.columns import named
 from offerlens.operators.filters import host_tier, in_cohort, trailing_hours
+from offerlens.operators.joins import broadcast_if_small
 from offerlens.operators.quantiles import distribution
-from offerlens.schema import COHORT, DEFAULT_LOOKBACK_HOURS
+from offerlens.schema import COHORT, DEFAULT_LOOKBACK_HOURS, EXCLUSIVE_TIERS
 from offerlens.session import materialize
 
-# Identifies a machine's step from one snapshot to the next. The most selective column comes first,
-# because a sort compares that one fastest.
+# Identifies a machine's step from one snapshot to the next.
 STEP = ("prev_ts", "machine_id", *COHORT)
 
 
@@ -33,23 +33,26 @@ def snapshot_pairs(offers: DataFrame) -> DataFrame:
     )
 
 
-def rented_steps(rows: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`rented_rows` per `STEP` and `by`, with the `ts` at which they were seen."""
+def rented_steps(rows: DataFrame, pairs: DataFrame, **counts: str) -> DataFrame:
+    """`rented_rows` and any further `counts` per `STEP`, with the `ts` at which they were seen.
+
+    Rows learn their `prev_ts` first, so the shuffle that counts them also serves the join to come.
+    """
+    calendar = broadcast_if_small(pairs.where("prev_ts IS NOT NULL").drop("gap_seconds"))
     return (
         rows.where("availability_state = 'rented'")
-        .groupBy("ts", "machine_id", *COHORT, *by)
-        .agg(*named(rented_rows="count(*)"))
-        .join(pairs.where("prev_ts IS NOT NULL").hint("shuffle_hash"), ["ts", *COHORT])
-        .select(*STEP, *by, "ts", "rented_rows")
+        .join(calendar, ["ts", *COHORT])
+        .groupBy(*STEP)
+        .agg(*named(ts="max(ts)", rented_rows="count(*)", **counts))
         .hint("shuffle_hash")
     )
 
 
-def asking_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The available rows per `STEP` and `by`: their number and their prices per GPU."""
+def asking_summary(rows: DataFrame) -> DataFrame:
+    """The available rows per `STEP`: their number and their prices per GPU."""
     return (
         _asks(rows)
-        .groupBy(*STEP, *by)
+        .groupBy(*STEP)
         .agg(
             *named(
                 asking_rows="count(*)",
@@ -108,10 +111,17 @@ def clearing_events(offers: DataFrame) -> DataFrame:
 def tier_clearings(offers: DataFrame) -> DataFrame:
     """Available rows with `price` and `matches`, once per `host_tier` in which they have any."""
     rows = in_cohort(offers)
-    by_tier = rows.withColumn("host_tier", market.each_tier(market.own_tier()))
-    rentals = rented_steps(by_tier, snapshot_pairs(rows), ["host_tier"])
-    matched = _asks(by_tier).join(rentals, [*STEP, "host_tier"])
-    return matched.selectExpr("host_tier", *STEP, "ts", "price", "rented_rows AS matches")
+    tiered = rows.withColumn("tier", market.own_tier())
+    counts = {f"{tier}_rows": f"count_if(tier = '{tier}')" for tier in EXCLUSIVE_TIERS}
+    in_tier = " ".join(f"WHEN '{tier}' THEN {tier}_rows" for tier in EXCLUSIVE_TIERS)
+    return (
+        _asks(tiered)
+        .join(rented_steps(tiered, snapshot_pairs(rows), **counts), list(STEP))
+        .withColumn("host_tier", market.each_tier(F.col("tier")))
+        .withColumn("matches", F.expr(f"CASE host_tier {in_tier} ELSE rented_rows END"))
+        .where("matches > 0")
+        .select("host_tier", *STEP, "ts", "price", "matches")
+    )
 
 
 def clearing_prices_by_tier(

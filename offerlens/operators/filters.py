@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import market, utc
 from offerlens.functions.text import contains_any
-from offerlens.schema import HOST_TIERS, OFFER_COLUMNS
+from offerlens.schema import EXCLUSIVE_TIERS, HOST_TIERS, OFFER_COLUMNS
 
 # The same tiers as `market.own_tier`, as plain comparisons that reach the Parquet scan.
 _TIER_CONDITIONS = {
@@ -80,10 +80,9 @@ def host_tier(offers: DataFrame, tier: str = "all") -> DataFrame:
 
 def register_tier_views(offers: DataFrame) -> None:
     """Publish `offers_verified`, `offers_deverified` and `offers_unverified` for SQL users."""
-    for tier in HOST_TIERS:
-        if tier != "all":
-            view = host_tier(offers, tier).selectExpr(*OFFER_COLUMNS)
-            view.createOrReplaceTempView(f"offers_{tier}")
+    for tier in EXCLUSIVE_TIERS:
+        view = host_tier(offers, tier).selectExpr(*OFFER_COLUMNS)
+        view.createOrReplaceTempView(f"offers_{tier}")
 
 
 def in_cohort(

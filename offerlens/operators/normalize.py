@@ -6,12 +6,12 @@ for "unknown". The rules here are total: no value makes them fail.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from offerlens.functions import json_values
 from offerlens.functions.columns import evaluated_once, named
 from offerlens.functions.text import keyword
+from offerlens.operators.partitioning import spread
 from offerlens.schema import OFFER_COLUMNS, SEARCH_STATES
 
 IDENTITY_COLUMNS = ("offer_id", "machine_id", "gpu_name", "num_gpus")
@@ -35,7 +35,7 @@ ADDRESS_KEYS = ("city", "country_code")
 INTERRUPTIBLE_KEYS = ("interruptible", "preemptible")
 
 # An offer that says nothing else is for one whole GPU.
-DEFAULTS = {"num_gpus": 1, "gpu_frac": 1}
+DEFAULTS = {"num_gpus": ["'1'"], "gpu_frac": ["'1.0'"]}
 
 # Memory comes without a unit: above these amounts it is read as bytes or as MB.
 BYTES_ABOVE = 1_000_000
@@ -43,19 +43,15 @@ MEGABYTES_ABOVE = 200
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """The payloads whose `offer` is a JSON object, with that object as the VARIANT `document`."""
-    return _with_document(payloads).where(json_values.is_object(F.col("document")))
+    """The payloads whose `offer` is a JSON object, with that object parsed as `document`."""
+    return _with_document(payloads).where("document IS NOT NULL")
 
 
 def unusable_payloads(payloads: DataFrame) -> DataFrame:
     """The payloads that `parse_payloads` leaves out, with a `reason`."""
-    return (
-        _with_document(payloads)
-        .where(~json_values.is_object(F.col("document")))
-        .selectExpr(
-            *payloads.columns, "IF(document IS NULL, 'invalid_json', 'not_an_object') AS reason"
-        )
-    )
+    is_json = json_values.is_json(json_values.mark("offer"))
+    reason = f"IF({is_json}, 'not_an_object', 'invalid_json') AS reason"
+    return _with_document(payloads).where("document IS NULL").selectExpr(*payloads.columns, reason)
 
 
 def normalize_offers(payloads: DataFrame, columns: Sequence[str] = OFFER_COLUMNS) -> DataFrame:
@@ -67,107 +63,91 @@ def normalize_documents(
     documents: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = OFFER_COLUMNS
 ) -> DataFrame:
     """Resolve `columns` from rows of `ts`, `source_state` and `document`, and pass `keep` on."""
-    for group, resolve in (
-        (IDENTITY_COLUMNS, _with_identity),
-        (MEASURE_COLUMNS, _with_measures),
-        (LOCATION_TYPE_COLUMNS, _with_location_and_type),
-        (FLAG_COLUMNS, _with_flags),
-    ):
-        if set(group) & set(columns):
-            documents = resolve(documents)
-    return documents.selectExpr(*keep, *columns)
+    rules = {"ts": "ts"} | _identity() | _measures() | _location_and_type() | _flags()
+    readings = documents.select("*", *named(**_readings()))
+    return readings.select(*keep, *named(**{column: rules[column] for column in columns}))
 
 
 def _with_document(payloads: DataFrame) -> DataFrame:
-    document = json_values.parse_document(F.col("offer"))
-    return payloads.withColumn("document", evaluated_once(document))
+    document = json_values.parse_object(json_values.mark("offer"))
+    return spread(payloads).withColumn("document", evaluated_once(document))
 
 
-def _field(key: str) -> Column:
+def _field(key: str) -> str:
     return json_values.field("document", key)
 
 
-def _with_chosen(documents: DataFrame, *columns: str) -> DataFrame:
-    """Add each column's first truthy alias, unconverted: an unusable one does not fall through."""
-    chosen = {}
-    for column in columns:
-        default = [F.lit(DEFAULTS[column]).cast("variant")] if column in DEFAULTS else []
-        chosen[column] = json_values.first_truthy(*map(_field, ALIASES[column]), *default)
-    return documents.withColumns(chosen)
-
+def _readings() -> dict[str, str]:
+    """What the rules below work from. Spark drops the readings that no wanted column needs.
+
+    An alias is chosen before it is converted, so an unusable one does not fall through to the next.
+    """
+    chosen = {
+        f"raw_{column}": json_values.first_truthy(*map(_field, keys), *DEFAULTS.get(column, ()))
+        for column, keys in ALIASES.items()
+    }
+    sizes = ", ".join(json_values.to_real(_field(key)) for key in MEMORY_KEYS)
+    stoppable = ", ".join(json_values.only_boolean(_field(key)) for key in INTERRUPTIBLE_KEYS)
+    search = keyword("source_state")
+    return chosen | {
+        "memory": f"coalesce({sizes})",
+        "may_be_stopped": f"greatest({stoppable})",
+        "search": f"IF({search} IN {SEARCH_STATES}, {search}, NULL)",
+        "says_rentable": json_values.to_flag(_field("rentable")),
+        "says_rented": json_values.to_flag(_field("rented")),
+        "raw_verified": f"coalesce({_field('verified')}, {_field('is_verified')})",
+        "standing": keyword(json_values.only_string(_field("verification"))),
+    }
+
+
+def _identity() -> dict[str, str]:
+    return {
+        "offer_id": json_values.to_whole("raw_offer_id", "BIGINT"),
+        "machine_id": json_values.to_whole("raw_machine_id", "BIGINT"),
+        "gpu_name": json_values.to_label("raw_gpu_name"),
+        "num_gpus": json_values.to_whole("raw_num_gpus", "INT"),
+    }
+
+
+def _measures() -> dict[str, str]:
+    """The guess at the unit of memory holds for every key, so a true 640 GB becomes 0.625."""
+    return {
+        "gpu_frac": json_values.to_real("raw_gpu_frac"),
+        "gpu_total_ram_gb": f"""memory / CASE WHEN memory > {BYTES_ABOVE} THEN {1024**3}
+            WHEN memory > {MEGABYTES_ABOVE} THEN 1024 ELSE 1 END""",
+        "dph_total_usd": json_values.to_real("raw_dph_total_usd"),
+        "reliability2": json_values.to_real("raw_reliability2"),
+    }
+
+
+def _location_and_type() -> dict[str, str]:
+    def places(keys: Sequence[str]) -> str:
+        return ", ".join(
+            f"IF({json_values.is_truthy(token)}, {json_values.to_label(token)}, NULL)"
+            for token in map(_field, keys)
+        )
 
-def _with_identity(documents: DataFrame) -> DataFrame:
-    return _with_chosen(documents, *IDENTITY_COLUMNS).withColumns(
-        {
-            "offer_id": json_values.to_whole(F.col("offer_id"), "bigint"),
-            "machine_id": json_values.to_whole(F.col("machine_id"), "bigint"),
-            "gpu_name": json_values.to_label(F.col("gpu_name")),
-            "num_gpus": json_values.to_whole(F.col("num_gpus"), "int"),
-        }
-    )
+    address = f"nullif(concat_ws(', ', {places(ADDRESS_KEYS)}), '')"
+    stated_type = f"nullif({json_values.only_string(_field('type'))}, '')"
+    return {
+        "geolocation": f"coalesce({places(REGION_KEYS)}, {address})",
+        "type": f"""coalesce({stated_type},
+            CASE may_be_stopped WHEN true THEN 'interruptible' WHEN false THEN 'on-demand' END)""",
+    }
 
 
-def _with_measures(documents: DataFrame) -> DataFrame:
-    """The guess at the unit of memory holds for every key, so a true 640 GB becomes 0.625."""
-    amounts = ("gpu_frac", "dph_total_usd", "reliability2")
-    memory = F.coalesce(*(json_values.to_real(_field(key)) for key in MEMORY_KEYS))
-    gigabytes = F.expr(
-        f"memory / CASE WHEN memory > {BYTES_ABOVE} THEN {1024**3} "
-        f"WHEN memory > {MEGABYTES_ABOVE} THEN 1024 ELSE 1 END"
-    )
-    return (
-        _with_chosen(documents, *amounts)
-        .withColumns({column: json_values.to_real(F.col(column)) for column in amounts})
-        .withColumn("memory", memory)
-        .withColumn("gpu_total_ram_gb", gigabytes)
-    )
-
-
-def _with_location_and_type(documents: DataFrame) -> DataFrame:
-    def place(key: str) -> Column:
-        value = _field(key)
-        return F.when(json_values.is_truthy(value), json_values.to_label(value))
-
-    address = F.nullif(F.concat_ws(", ", *map(place, ADDRESS_KEYS)), F.lit(""))
-    stated_type = F.nullif(json_values.only_string(_field("type")), F.lit(""))
-    may_be_stopped = F.greatest(*(json_values.only_boolean(_field(k)) for k in INTERRUPTIBLE_KEYS))
-    implied_type = F.when(may_be_stopped, "interruptible").when(~may_be_stopped, "on-demand")
-    return documents.withColumns(
-        {
-            "geolocation": F.coalesce(*map(place, REGION_KEYS), address),
-            "type": F.coalesce(stated_type, implied_type),
-        }
-    )
-
-
-def _with_flags(documents: DataFrame) -> DataFrame:
+def _flags() -> dict[str, str]:
     """The search that returned an offer is trusted over the offer's own `rented` flag."""
-    verified = _field("verified")
-    verified_given = F.when(~F.is_variant_null(verified), verified)
-    search = keyword(F.col("source_state"))
-    claims = documents.select(
-        "*",
-        *named(
-            search=F.when(search.isin(*SEARCH_STATES), search),
-            rentable=json_values.to_flag(_field("rentable")),
-            says_rented=json_values.to_flag(_field("rented")),
-            says_verified=json_values.to_flag(F.coalesce(verified_given, _field("is_verified"))),
-            says_deverified=json_values.to_flag(_field("deverified")),
-            standing=keyword(json_values.only_string(_field("verification"))),
-            vm_revoked=json_values.only_boolean(_field("is_vm_deverified")),
-        ),
-    )
-    return claims.select(
-        "*",
-        *named(
-            rented="coalesce(CAST(search = 'rented' AS INT), says_rented)",
-            availability_state="""coalesce(search, CASE
-                WHEN says_rented = 1 THEN 'rented'
-                WHEN says_rented IS NULL OR rentable IS NULL THEN 'unknown'
-                ELSE IF(rentable = 1, 'available', 'unavailable') END)""",
-            verified="""CASE standing WHEN 'verified' THEN 1 WHEN 'deverified' THEN 0
-                ELSE coalesce(says_verified, 0) END""",
-            deverified="""CASE WHEN vm_revoked OR standing = 'deverified' THEN 1
-                WHEN standing = 'verified' THEN 0 ELSE coalesce(says_deverified, 0) END""",
-        ),
-    )
+    vm_revoked = json_values.only_boolean(_field("is_vm_deverified"))
+    says_deverified = json_values.to_flag(_field("deverified"))
+    return {
+        "rentable": "says_rentable",
+        "rented": "coalesce(int(search = 'rented'), says_rented)",
+        "availability_state": """coalesce(search, CASE WHEN says_rented = 1 THEN 'rented'
+            WHEN says_rented IS NULL OR says_rentable IS NULL THEN 'unknown'
+            ELSE IF(says_rentable = 1, 'available', 'unavailable') END)""",
+        "verified": f"""CASE standing WHEN 'verified' THEN 1 WHEN 'deverified' THEN 0
+            ELSE coalesce({json_values.to_flag("raw_verified")}, 0) END""",
+        "deverified": f"""CASE WHEN {vm_revoked} OR standing = 'deverified' THEN 1
+            WHEN standing = 'verified' THEN 0 ELSE coalesce({says_deverified}, 0) END""",
+    }

@@ -12,6 +12,7 @@ from offerlens.operators import timeline
 from offerlens.operators.filters import host_tier, in_cohort, latest_snapshot, snapshot_at
 from offerlens.operators.joins import broadcast_if_small
 from offerlens.operators.quantiles import distribution
+from offerlens.operators.utilization import state_occupancy
 from offerlens.schema import COHORT
 
 _DECILES_AND_MEDIAN = {"p10_price": 0.1, "median_price": 0.5, "p90_price": 0.9}
@@ -101,14 +102,10 @@ def rental_type_comparison(offers: DataFrame) -> DataFrame:
     rows = offers.where(
         market.is_whole_gpu() & market.is_on_market() & F.col("type").isin(*types.values())
     ).select("*", *named(date=utc.date_of(), price=market.price_per_gpu()))
-    per_type = distribution(
-        rows,
-        ["date", "gpu_name", "type"],
-        "price",
-        {"median": 0.5},
-        counts={"rented_rows": "availability_state = 'rented'"},
-    )
-    measures = {"rows": "row_count", "occupancy": "rented_rows / row_count", "price": "median"}
+    keys = ["date", "gpu_name", "type"]
+    medians = distribution(rows, keys, "price", {"median": 0.5})
+    per_type = medians.unionByName(state_occupancy(rows, keys), allowMissingColumns=True)
+    measures = {"rows": "row_count", "occupancy": "occupancy", "price": "median"}
     side_by_side = {
         f"{prefix}_{suffix}": f"max(IF(type = '{rental_type}', {measure}, NULL))"
         for suffix, measure in measures.items()

@@ -91,12 +91,11 @@ def payload_field_profile(payloads: DataFrame) -> DataFrame:
     the number of payloads without parsing them a second time.
     """
     fields = parse_payloads(payloads).selectExpr(
-        "ts",
-        "posexplode_outer(CAST(document AS MAP<STRING, VARIANT>)) AS (position, field_name, value)",
+        "ts", "posexplode_outer(document) AS (position, key, value)"
     )
-    kind = json_values.json_type(F.col("value")).alias("json_type")
+    kind = named(field_name=json_values.only_string("key"), json_type=json_values.json_type("value"))
     profile = materialize(
-        fields.groupBy("field_name", kind).agg(
+        fields.groupBy(*kind).agg(
             *named(
                 payloads="count(*)",
                 first_ts="min(ts)",

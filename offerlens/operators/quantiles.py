@@ -25,32 +25,25 @@ def distribution(
     value: str,
     quantiles: Mapping[str, float],
     weight: str = "1",
-    counts: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Describe `value`, a column name or SQL expression, per group, in one scan of `rows`.
 
     The result has the keys, `row_count`, `value_count` (rows with a value), `min_value`,
     `mean_value`, `max_value`, and a column for each entry of `quantiles`, interpolated linearly at
     position p * (n - 1). A row stands for `weight` equal rows, a positive whole number. Null is a
-    key like any other, and a group without values has null statistics. `counts` adds columns
-    that count the group's rows meeting a condition.
+    key like any other, and a group without values has null statistics.
     """
-    counts = counts or {}
-    tallies = {name: f"sum(IF({condition}, {weight}, 0))" for name, condition in counts.items()}
     histogram = (
         rows.groupBy(*keys, *named(value=f"CAST({value} AS DOUBLE)"))
-        .agg(*named(weight=f"sum({weight})", **tallies))
-        .select(*named(key=F.struct(*keys), range=_value_range()), "value", "weight", *counts)
+        .agg(*named(weight=f"sum({weight})"))
+        .select(*named(key=F.struct(*keys), range=_value_range()), "value", "weight")
         .repartition("key", "range")
     )
-    deciding = _deciding_ranges(histogram, quantiles.values(), list(counts))
+    deciding = _deciding_ranges(histogram, quantiles.values())
     in_range = Window.partitionBy("key", "range").orderBy("value")
-    candidates = (
-        histogram.drop(*counts)
-        .join(deciding.hint("shuffle_hash"), ["key", "range"])
-        .withColumn("reached", F.col("before") + F.sum("weight").over(in_range))
-    )
-    totals = ("row_count", "value_count", "min_value", "mean_value", "max_value", *counts)
+    candidates = histogram.join(deciding.hint("shuffle_hash"), ["key", "range"])
+    candidates = candidates.withColumn("reached", F.col("before") + F.sum("weight").over(in_range))
+    totals = ("row_count", "value_count", "min_value", "mean_value", "max_value")
     return (
         candidates.groupBy("key")
         .agg(
@@ -76,9 +69,7 @@ def _position(p: float) -> str:
     return f"{float(p)}D * greatest(value_count - 1, 0)"
 
 
-def _deciding_ranges(
-    histogram: DataFrame, quantiles: Iterable[float], counts: Sequence[str]
-) -> DataFrame:
+def _deciding_ranges(histogram: DataFrame, quantiles: Iterable[float]) -> DataFrame:
     """The ranges holding a neighbour of a wanted position, with their group's totals."""
     whole = "OVER (PARTITION BY key)"
     ranges = (
@@ -86,8 +77,7 @@ def _deciding_ranges(
         .agg(
             *named(
                 size="sum(weight)", low="min(value)", high="max(value)", total="sum(value * weight)"
-            ),
-            *named(**{name: f"sum({name})" for name in counts}),
+            )
         )
         .selectExpr(
             "key",
@@ -99,7 +89,6 @@ def _deciding_ranges(
             f"min(low) {whole} AS min_value",
             f"max(high) {whole} AS max_value",
             f"sum(total) {whole} AS total",
-            *(f"sum({name}) {whole} AS {name}" for name in counts),
         )
     )
     deciding = " OR ".join(

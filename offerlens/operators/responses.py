@@ -1,11 +1,11 @@
 """From landed polls to raw offers: judging responses and polls, and opening their envelopes."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from offerlens.functions import json_values
-from offerlens.functions.columns import evaluated_once, named
+from offerlens.functions.columns import evaluated_once, let, named
 from offerlens.operators.normalize import normalize_documents
+from offerlens.operators.partitioning import spread
 from offerlens.schema import SEARCH_STATES
 
 # Where the marketplace puts its list of offers, in order of preference.
@@ -20,32 +20,16 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(["poll_id"])
 
 
-def response_error(response: Column) -> Column:
-    """The first check that a response struct fails, or null if it is valid."""
-    body_error = F.transform(
-        F.array(json_values.parse_document(response["body"])),
-        lambda document: F.when(F.isnull(document), "invalid_json")
-        .when(F.size(_list_keys(document)) > 0, None)
-        .otherwise("no_offer_list"),
-    )
-    return (
-        F.when(~response["status"].eqNullSafe(200), "http_status")
-        .when(response["content_type"].rlike("(?i)json"), F.get(body_error, 0))
-        .otherwise("content_type")
-    )
-
-
 def judge_responses(polls: DataFrame) -> DataFrame:
     """Each response with its `error` and, if it has one, `body_start`. `polls` may be a stream."""
-    responses = polls.select("poll_id", "ts", F.posexplode("responses").alias("index", "response"))
-    return responses.withColumn("error", response_error(F.col("response"))).selectExpr(
+    return _opened_responses(polls).selectExpr(
         "poll_id",
-        "index + 1 AS response_no",
+        "response_no",
         "ts",
         "response.source_state",
         "response.status",
-        "error",
-        f"IF(error IS NULL, NULL, left(response.body, {BODY_EXCERPT_LENGTH})) AS body_start",
+        "opened.error",
+        f"IF(opened.error IS NULL, NULL, left(response.body, {BODY_EXCERPT_LENGTH})) AS body_start",
     )
 
 
@@ -58,115 +42,101 @@ def judge_polls(polls: DataFrame) -> DataFrame:
     """Add `reason`, `failed_state` and `valid_responses`. A poll without a reason is accepted.
 
     A snapshot without one of its searches would look like a change in the market, so a poll counts
-    only with exactly one valid response to each. The reason is its first error, else 'incomplete'.
-    A damaged record without id or time is 'unidentified'.
+    only with exactly one valid response to each. The reason is its first error, else 'incomplete';
+    a damaged record without id or time is 'unidentified'.
+
+    A rejected poll keeps its `responses`. An accepted one has them `opened`, for `poll_offers`.
     """
-    verdicts = F.transform(
-        F.coalesce("responses", F.array()),
-        lambda response: F.struct(
-            response["source_state"].alias("state"), response_error(response).alias("error")
-        ),
-    )
-    complete = F.sort_array("verdicts.state") == F.lit(sorted(SEARCH_STATES))
-    reason = F.coalesce(
-        F.expr("IF(poll_id IS NULL OR ts IS NULL, 'unidentified', get(failures.error, 0))"),
-        F.when(~complete, "incomplete"),
-    )
+    reason = f"""CASE WHEN poll_id IS NULL OR ts IS NULL THEN 'unidentified'
+        WHEN size(failures) > 0 THEN failures[0].error
+        WHEN sort_array(opened.source_state) <> sort_array(array{SEARCH_STATES}) THEN 'incomplete'
+        END"""
+    opened = f"transform(coalesce(responses, array()), response -> {_open('response')})"
     return (
-        polls.withColumn("verdicts", evaluated_once(verdicts))
-        .withColumn("failures", F.expr("filter(verdicts, verdict -> verdict.error IS NOT NULL)"))
-        .select(
-            *polls.columns,
-            *named(
-                reason=reason,
-                failed_state="get(failures.state, 0)",
-                valid_responses="size(verdicts) - size(failures)",
-            ),
+        spread(polls)
+        .withColumn("opened", evaluated_once(opened))
+        .selectExpr("*", "filter(opened, one -> one.error IS NOT NULL) AS failures")
+        .select("*", *named(reason=reason))
+        .selectExpr(
+            "poll_id",
+            "ts",
+            "reason",
+            "get(failures, 0).source_state AS failed_state",
+            "size(opened) - size(failures) AS valid_responses",
+            "IF(reason IS NULL, NULL, responses) AS responses",
+            "IF(reason IS NULL, opened, NULL) AS opened",
         )
     )
 
 
 def rejected_polls(polls: DataFrame) -> DataFrame:
     """One row per poll that yields no snapshot, with the reason."""
-    return (
-        judge_polls(polls)
-        .where("reason IS NOT NULL")
-        .select("poll_id", "ts", "reason", "failed_state", "valid_responses")
-        .distinct()
-    )
+    return judge_polls(polls).where("reason IS NOT NULL").drop("responses", "opened").distinct()
 
 
 def unwrap_offers(polls: DataFrame) -> DataFrame:
-    """One row per JSON object in a valid response's list, even if its poll is rejected.
-
-    The text of `offer` is cut from the body, because printing the parsed value would turn 1.0
-    into 1, which normalisation tells apart.
-    """
-    list_text = F.try_element_at(F.from_json("response.body", "map<string,string>"), "list_key")
-    elements = F.arrays_zip(F.from_json(list_text, "array<string>").alias("offer"), "documents")
+    """One row per JSON object in a valid response's list, even if its poll is rejected."""
+    elements = json_values.elements("opened.offer_list")
     return (
-        _offer_lists(distinct_polls(polls))
-        .select("*", F.posexplode(elements).alias("offer_index", "element"))
-        .where(json_values.is_object(F.col("element.documents")))
-        .selectExpr(
+        _opened_responses(distinct_polls(polls))
+        .where("opened.error IS NULL")
+        .selectExpr("*", f"posexplode({elements}) AS (position, element)")
+        .where(json_values.is_object("element"))
+        .select(
             "poll_id",
-            "index + 1 AS response_no",
-            "offer_index + 1 AS offer_no",
-            "ts",
-            "response.source_state",
-            "list_key",
-            "size(try_cast(element.documents AS MAP<STRING, STRUCT<>>)) AS field_count",
-            "element.offer",
+            "response_no",
+            *named(
+                offer_no="position + 1",
+                ts="ts",
+                source_state="opened.source_state",
+                list_key=json_values.only_string("opened.list_key"),
+                field_count="size(json_object_keys(element))",
+                offer=json_values.unmark("element"),
+            ),
         )
     )
 
 
-def poll_offers(accepted: DataFrame) -> DataFrame:
-    """`poll_id` and the 16 columns for every offer of polls that are distinct and accepted."""
-    # A plain explode would add a filter for empty lists, which parses every body once more.
+def poll_offers(judged: DataFrame) -> DataFrame:
+    """`poll_id` and the 16 columns for every offer of the polls that `judge_polls` accepted."""
     documents = (
-        _offer_lists(accepted)
-        .selectExpr("*", "response.source_state", "explode_outer(documents) AS document")
-        .where(json_values.is_object(F.col("document")))
+        judged.selectExpr("poll_id", "ts", "inline(opened)")
+        .selectExpr("*", f"explode({json_values.elements('offer_list')}) AS element")
+        .where(json_values.is_object("element"))
+        .withColumn("document", evaluated_once(json_values.members("element")))
     )
     return normalize_documents(documents, keep=["poll_id"])
 
 
 def assemble_snapshots(polls: DataFrame) -> DataFrame:
     """The rows that landed polls add to the snapshot table, without storing anything."""
-    accepted = judge_polls(distinct_polls(polls)).where("reason IS NULL")
-    return poll_offers(accepted).drop("poll_id")
+    return poll_offers(judge_polls(distinct_polls(polls))).drop("poll_id")
 
 
-def _list_keys(document: Column) -> Column:
-    """The top-level keys that hold a list; null unless the document is an object."""
-    lists = document.try_cast("map<string,array<struct<>>>")
-    return F.map_keys(F.map_filter(lists, lambda _, elements: F.isnotnull(elements)))
+def _opened_responses(polls: DataFrame) -> DataFrame:
+    return (
+        spread(polls)
+        .selectExpr("poll_id", "ts", "posexplode(responses) AS (index, response)")
+        .selectExpr("poll_id", "ts", "index + 1 AS response_no", "response")
+        .withColumn("opened", evaluated_once(_open("response")))
+    )
 
 
-def _offer_lists(polls: DataFrame) -> DataFrame:
-    """One row per JSON response, with its offer list's `list_key` and its parsed `documents`.
+def _open(response: str) -> str:
+    """A response as a struct of `source_state`, `error`, `list_key` and `offer_list`.
 
-    The list is the first truthy value under `LIST_KEYS` if that is a list, and otherwise the first
-    list in the body. VARIANT sorts keys, so that order has to come from the text.
+    The error is the first check that it fails. The offer list is the first truthy value under
+    `LIST_KEYS` if that is a list, and otherwise the first list in the body, even an empty one.
     """
-    preferred = F.coalesce(
-        *(
-            F.when(json_values.is_truthy(json_values.field("envelope", key)), key)
-            for key in LIST_KEYS
-        )
-    )
-    return (
-        polls.select("poll_id", "ts", F.posexplode("responses").alias("index", "response"))
-        .where("response.status = 200 AND response.content_type RLIKE '(?i)json'")
-        .withColumn("envelope", json_values.parse_document(F.col("response.body")))
-        .withColumns({"preferred": preferred, "list_keys": _list_keys(F.col("envelope"))})
-        .selectExpr(
-            "*",
-            "IF(array_contains(list_keys, preferred), preferred, "
-            "get(array_intersect(json_object_keys(response.body), list_keys), 0)) AS list_key",
-        )
-        .selectExpr(
-            "*", "try_cast(envelope AS MAP<STRING, ARRAY<VARIANT>>)[list_key] AS documents"
-        )
-    )
+    body = json_values.mark(f"{response}.body")
+    known_keys = f"array({', '.join(map(json_values.key, LIST_KEYS))})"
+    preferred = f"slice(filter({known_keys}, k -> {json_values.is_truthy('envelope[k]')}), 1, 1)"
+    candidates = f"concat({preferred}, map_keys(envelope))"
+    list_key = f"get(filter({candidates}, k -> {json_values.is_list('envelope[k]')}), 0)"
+    error = f"""CASE WHEN {response}.status IS DISTINCT FROM 200 THEN 'http_status'
+        WHEN NOT coalesce({response}.content_type, '') RLIKE '(?i)json' THEN 'content_type'
+        WHEN list_key IS NOT NULL THEN NULL
+        WHEN {json_values.is_json(body)} THEN 'no_offer_list' ELSE 'invalid_json' END"""
+    opened = f"""named_struct('source_state', {response}.source_state, 'error', {error},
+        'list_key', list_key, 'offer_list', envelope[list_key])"""
+    return let("envelope", json_values.parse_object(body), let("list_key", list_key, opened))

@@ -6,17 +6,17 @@ one scan serves many searches.
 
 import json
 import logging
-import operator
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import islice
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from offerlens.functions import json_values
+from offerlens.functions.columns import named
+from offerlens.functions.text import string_literal
 from offerlens.operators import normalize
 
 logger = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 SEARCHES_PER_SCAN = 128
 
 # Fields that a search sees normalised. All others are read as they are, without aliases.
-_NORMALISED_FIELDS = {"type": "CAST(type AS VARIANT)", "verified": "CAST(verified = 1 AS VARIANT)"}
+_NORMALISED_FIELDS = {"type": json_values.from_string("type"), "verified": "string(verified = 1)"}
 
 
 @dataclass(frozen=True)
@@ -108,77 +108,55 @@ def _matches(payloads: DataFrame, searches: Mapping[int, Search]) -> DataFrame:
     """The payloads, once for each search that returns them, with its `spec_id`."""
     clauses = {spec_id: search.clauses() for spec_id, search in searches.items()}
     names = sorted({name for by_field in clauses.values() for name in by_field})
-    scalars = {name: f"field_{number}" for number, name in enumerate(names)}
+    tokens = {name: f"field_{number}" for number, name in enumerate(names)}
     offers = normalize.normalize_documents(
         normalize.parse_payloads(payloads), [*payloads.columns, "document"], ["type", "verified"]
     )
-    hits = (
-        F.when(
-            _all(_holds(scalars[name], clause) for name, clause in by_field.items()),
-            F.lit(spec_id).cast("bigint"),
-        )
+    conditions = {
+        spec_id: " AND ".join(_holds(tokens[name], clause) for name, clause in by_field.items())
         for spec_id, by_field in clauses.items()
-    )
+    }
+    hits = ", ".join(f"IF({holds}, {spec_id}L, NULL)" for spec_id, holds in conditions.items())
     return (
-        offers.withColumns({column: _field_value(name) for name, column in scalars.items()})
-        .withColumns({column: _by_type(column) for column in scalars.values()})
-        .withColumn("spec_id", F.explode(F.array(*hits)))
+        offers.select("*", *named(**{token: _seen(name) for name, token in tokens.items()}))
+        .selectExpr("*", f"explode(array({hits})) AS spec_id")
         .where("spec_id IS NOT NULL")
     )
 
 
-def _field_value(name: str) -> Column:
-    """What a search sees of a field, as a VARIANT; SQL null if it is missing or JSON null."""
-    if name in _NORMALISED_FIELDS:
-        return F.expr(_NORMALISED_FIELDS[name])
-    if name.isidentifier():
-        value = json_values.field("document", name)
-    else:
-        value = F.try_element_at(F.col("document").cast("map<string,variant>"), F.lit(name))
-    given = F.when(~F.is_variant_null(value), value)
-    return F.coalesce(given, F.lit(False).cast("variant")) if name == "external" else given
-
-
-def _by_type(value: str) -> Column:
-    """A struct holding the value under its JSON type, since only equal types compare."""
-    kind = f"schema_of_variant({value})"
-    return F.expr(
-        f"""IF({value} IS NULL, NULL, struct(
-            IF({kind} = 'BOOLEAN', try_cast({value} AS BOOLEAN), NULL) AS truth,
-            IF({kind} = 'STRING', try_cast({value} AS STRING), NULL) AS text,
-            IF({kind} = 'BIGINT', try_cast({value} AS BIGINT), NULL) AS whole,
-            IF({kind} IN ('BOOLEAN', 'STRING'), NULL, try_cast({value} AS DOUBLE)) AS number))"""
-    )
-
-
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+def _seen(name: str) -> str:
+    """The token that a search sees for a field."""
+    token = _NORMALISED_FIELDS.get(name) or json_values.field("document", name)
+    return f"coalesce({token}, 'false')" if name == "external" else token
 
 
-def _holds(scalar: str, clause: Mapping[str, Any]) -> Column:
-    if not clause:
-        return F.isnotnull(scalar)
-    return _all(_test(scalar, name, operand) for name, operand in clause.items())
+def _holds(token: str, clause: Mapping[str, Any]) -> str:
+    tests = (_test(token, operator, operand) for operator, operand in clause.items())
+    return " AND ".join([f"{token} IS NOT NULL", *tests])
 
 
-def _test(scalar: str, name: str, operand: Any) -> Column:
-    match name, operand:
+def _test(token: str, operator: str, operand: Any) -> str:
+    """One operator as a SQL condition. Only scalars of the same JSON type compare."""
+    text = json_values.only_string(token)
+    match operator, operand:
         case "eq", bool():
-            return F.expr(f"{scalar}.truth = {operand}")
+            return f"{token} = '{json.dumps(operand)}'"
         case "eq", str():
-            return F.col(f"{scalar}.text") == operand
+            return f"{text} = {string_literal(operand)}"
         case "like", str():
-            return F.col(f"{scalar}.text").like(operand.replace("\\", "\\\\"))
+            pattern = operand.replace("\\", "\\\\")
+            return f"{text} LIKE {string_literal(pattern)}"
         case "in", [_, *_]:
-            return F.array_contains(F.array(*(_test(scalar, "eq", one) for one in operand)), True)
+            return f"({' OR '.join(_test(token, 'eq', one) for one in operand)})"
         case "eq" | "gte", int() | float() if not isinstance(operand, bool):
-            return _compare_numbers(scalar, "=" if name == "eq" else ">=", operand)
-    return F.lit(False)
+            return _compare_numbers(token, "=" if operator == "eq" else ">=", operand)
+    return "false"
 
 
-def _compare_numbers(scalar: str, comparison: str, operand: int | float) -> Column:
+def _compare_numbers(token: str, comparison: str, operand: int | float) -> str:
     """Integers compare as integers, because large ids do not fit a double."""
-    as_doubles = f"{scalar}.number {comparison} CAST('{operand}' AS DOUBLE)"
+    as_doubles = f"{json_values.only_number(token)} {comparison} double('{operand}')"
     if isinstance(operand, int) and abs(operand) < 2**63:
-        return F.expr(f"coalesce({scalar}.whole {comparison} {operand}, {as_doubles})")
-    return F.expr(as_doubles)
+        whole = f"try_cast({json_values.only_integer(token)} AS BIGINT)"
+        return f"coalesce({whole} {comparison} {operand}, {as_doubles})"
+    return as_doubles

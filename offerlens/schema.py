@@ -5,8 +5,9 @@ from pyspark.sql.types import ArrayType, StructType
 # The three searches of a poll, in the order in which they are made.
 SEARCH_STATES = ("available", "rented", "unavailable")
 
-# 'all' holds every row; the other three tiers exclude each other.
-HOST_TIERS = ("all", "verified", "deverified", "unverified")
+# Every row is in the tier 'all' and in at most one of the others.
+EXCLUSIVE_TIERS = ("verified", "deverified", "unverified")
+HOST_TIERS = ("all", *EXCLUSIVE_TIERS)
 
 # Offers of one model and size are substitutes, so consumers ask about them together.
 COHORT = ("gpu_name", "num_gpus")

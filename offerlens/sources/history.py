@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.functions import utc
+from offerlens.operators.partitioning import is_small
 from offerlens.schema import OFFER_COLUMNS, OFFER_SCHEMA
 from offerlens.sources import files, tables
 
@@ -55,11 +56,14 @@ def new_batch_id() -> str:
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: str) -> None:
-    """Store rows under `batch_id`, creating the table if needed. Other batches are not touched."""
+    """Store rows under `batch_id`, creating the table if needed. Other batches are not touched.
+
+    Large inputs are not shuffled. They come in order of arrival, so each task holds few dates.
+    """
     placed = conform(rows).withColumns(
         {"snapshot_date": utc.date_of(), "batch_id": F.lit(batch_id)}
     )
-    tables.replace_partitions(placed, path, ["snapshot_date", "batch_id"], sort_by=["ts"])
+    tables.replace_partitions(placed, path, ["snapshot_date", "batch_id"], rebalance=is_small(rows))
 
 
 def stored_batches(spark: SparkSession, path: str, dates: Iterable[date]) -> list[str]:

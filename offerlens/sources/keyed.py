@@ -78,7 +78,7 @@ class KeyedTable:
 
     def _create(self, rows: DataFrame, batch_id: int | str) -> None:
         draft = files.ScratchFolder(self.spark, self.path.rstrip("/"))
-        tables.partitioned_writer(rows, [self.partition]).parquet(draft.path)
+        tables.balanced(rows, self.partition).write.partitionBy(self.partition).parquet(draft.path)
         files.touch(self.spark, f"{draft.path}/_applied/{batch_id}")
         draft.publish_as(self.path)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,19 +48,19 @@ def hash_bucket(key: str) -> Column:
     return F.pmod(F.xxhash64(key), HASH_BUCKETS).cast("int")
 
 
-def partitioned_writer(
-    rows: DataFrame, partitions: Sequence[str], sort_by: Sequence[str] = ()
-) -> DataFrameWriter:
-    """A writer of evenly sized files: small partitions get one, large ones are split."""
-    balanced = rows.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *sort_by)
-    return balanced.write.partitionBy(*partitions)
+def balanced(rows: DataFrame, *partitions: str) -> DataFrame:
+    """Rows arranged for evenly sized files: small partitions get one, large ones are split."""
+    return rows.hint("rebalance", *partitions)
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, partitions: Sequence[str], sort_by: Sequence[str] = ()
+    rows: DataFrame, path: str, partitions: Sequence[str], rebalance: bool = True
 ) -> None:
-    """Write the partitions that `rows` has, each by one rename, and leave all others alone."""
-    writer = partitioned_writer(rows, partitions, sort_by)
+    """Write the partitions that `rows` has, each by one rename, and leave all others alone.
+
+    Rows that already lie together by partition can do without the shuffle of `rebalance`.
+    """
+    writer = (balanced(rows, *partitions) if rebalance else rows).write.partitionBy(*partitions)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
@@ -70,7 +70,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     if files.exists(spark, path):
         stored = read_table(spark, path, rows.select(*keys).schema)
         rows = rows.join(stored, same_keys(rows, stored, keys), "left_anti")
-    rows.hint("rebalance").write.mode("append").parquet(path)
+    balanced(rows).write.mode("append").parquet(path)
 
 
 def partition_values(rows: DataFrame, partition: str) -> list:

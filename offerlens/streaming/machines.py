@@ -79,7 +79,7 @@ class ClearingEvents(LiveTable):
             .withColumn("bucket", tables.hash_bucket("gpu_name"))
         )
         events = clearing.clearing_events(rows).withColumn("batch_id", F.lit(batch_id))
-        tables.replace_partitions(events, self.events_path, ["batch_id"], sort_by=["ts"])
+        tables.replace_partitions(events, self.events_path, ["batch_id"])
 
         newest = rows.groupBy(*COHORT).agg(*named(ts="max(ts)"))
         return rows.join(broadcast_if_small(newest), [*COHORT, "ts"], "left_semi")

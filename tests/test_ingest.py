@@ -19,6 +19,8 @@ OFFERS = {
     },
     '{"id": 0, "offer_id": "7", "machineID": -3.9}': {"offer_id": 7, "machine_id": -3},
     '{"id": "x", "offer_id": 7}': {"offer_id": 0},
+    '{"id": [ ], "offer_id": 2, "machine_id": 0.00, "machine": 3}': {"offer_id": 2, "machine_id": 3},
+    '{"gpu_name": "~\\"a\\": \\\\", "~id": 4}': {"gpu_name": '~"a": \\', "offer_id": 0},
     '{"id": -0e0, "offer_id": true}': {"offer_id": 1},
     '{"id": 9223372036854775807}': {"offer_id": 2**63 - 1},
     '{"id": 9223372036854775808}': {"offer_id": 0},
@@ -66,6 +68,9 @@ BODIES = {
     '{"offers":': ("invalid_json", []),
     '{"offers": [{"id": 1}]} and more': ("invalid_json", []),
     '{"offers": [{"id": 1}]}, 0]': ("invalid_json", []),
+    '{"offers": [{"id": 1}]}, {"seal": 1}]}': ("invalid_json", []),
+    '{"offers": [], "a": {"b": 1,}}}': ("invalid_json", []),
+    '{"offers": [], "a": "\\q"}': ("invalid_json", []),
     '{"offers": [{"id": 1},]}': ("invalid_json", []),
     '{"offers": [{"id": NaN}]}': ("invalid_json", []),
 }
