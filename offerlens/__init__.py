@@ -1,3 +1 @@
 """Demand and price analytics for GPU rental marketplaces, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -1,6 +1,7 @@
 """The marketplace's measures and dimensions, as expressions over the snapshot table."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,35 @@ PRICE_BAND_EDGES = (0.1, 0.25, 0.5, 1, 2, 4)
 TIE_BREAK_COLUMNS = tuple(name for name in OFFER_COLUMNS if name not in ("ts", "offer_id"))
 
 
+class Basis(NamedTuple):
+    """A definition of utilisation: SQL conditions for rows in use, free, and counted at all."""
+
+    busy: str
+    free: str
+    counted: str
+
+
+BASES = {
+    # What the searches found. Offline hosts are left out.
+    "state": Basis(
+        busy="availability_state = 'rented'",
+        free="availability_state = 'available'",
+        counted="availability_state IN ('available', 'rented')",
+    ),
+    # Whatever cannot be rented is taken to be in use, which offline hosts overstate.
+    "assumed": Basis(busy="rentable = 0", free="rentable = 1", counted="true"),
+    # The marketplace's own flag, which it sets for some models only.
+    "api": Basis(busy="rented = 1", free="rented = 0", counted="true"),
+}
+
+
+def basis_named(name: str) -> Basis:
+    """One of the `BASES`."""
+    if name not in BASES:
+        raise ValueError(f"Unknown basis {name!r}; choose one of {', '.join(BASES)}.")
+    return BASES[name]
+
+
 def price_per_gpu() -> Column:
     """The hourly price of one of the offer's GPUs; null without a price or without GPUs."""
     return F.expr("try_divide(dph_total_usd, num_gpus)")
@@ -33,7 +63,7 @@ def is_whole_gpu() -> Column:
 
 def is_on_market() -> Column:
     """Whether the offer is rented or could be, as opposed to offline or of unknown state."""
-    return F.expr("availability_state IN ('available', 'rented')")
+    return F.expr(BASES["state"].counted)
 
 
 def size_label() -> Column:
@@ -87,12 +117,16 @@ def sighting() -> Column:
     return F.struct("ts", search_order().alias("search_order"), *TIE_BREAK_COLUMNS)
 
 
-def state_counts() -> list[Column]:
+def state_counts(basis: str = "state") -> list[Column]:
     """Aggregates: `rented_count` and `available_count`, from rows of the snapshot table."""
-    return named(
-        rented_count="count_if(availability_state = 'rented')",
-        available_count="count_if(availability_state = 'available')",
-    )
+    busy, free, _ = basis_named(basis)
+    return named(rented_count=f"count_if({busy})", available_count=f"count_if({free})")
+
+
+def utilization(basis: str = "state", weight: str = "1") -> Column:
+    """Aggregate: the busy share of the rows that a basis counts; null if it counts none."""
+    busy, _, counted = basis_named(basis)
+    return F.expr(f"try_divide(sum(IF({busy}, {weight}, 0)), sum(IF({counted}, {weight}, 0)))")
 
 
 def summed_state_counts() -> list[Column]:

@@ -12,7 +12,7 @@ SUM_PARTS = ("huge", "whole", "fraction")
 def rounded_ratio(numerator: str, denominator: str, digits: int) -> Column:
     """The quotient of two whole numbers, halves rounded away from zero; null if undefined.
 
-    Spark rounds a double by its shortest decimal spelling. A single division of whole numbers
+    A double is rounded by its shortest decimal spelling. A single division of whole numbers
     keeps an exact half recognisable in that spelling, which a chain of operations would not.
     """
     return F.expr(f"round(try_divide({numerator}, {denominator}), {digits})")

@@ -4,7 +4,6 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(

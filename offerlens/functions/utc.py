@@ -12,6 +12,7 @@ from offerlens.functions.text import strip
 
 HOUR = 3600
 DAY = 24 * HOUR
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"

@@ -45,7 +45,7 @@ class Collector:
 
     def store(self, polls: DataFrame) -> None:
         """Append the accepted polls that are not stored yet, and quarantine the rejected ones."""
-        judged = materialize(responses.judge_polls(responses.distinct_polls(self._unstored(polls))))
+        judged = materialize(responses.judge_polls(self._distinct_and_new(polls)))
         rejected = judged.where("reason IS NOT NULL").drop("opened")
         tables.append_new(rejected, self._rejected_path, ["poll_id"])
 
@@ -96,12 +96,13 @@ class Collector:
     def _ledger(self) -> DataFrame:
         return tables.read_or_empty(self.spark, self._ledger_path, _LEDGER_SCHEMA)
 
-    def _unstored(self, polls: DataFrame) -> DataFrame:
+    def _distinct_and_new(self, polls: DataFrame) -> DataFrame:
+        distinct = responses.distinct_polls(polls)
         if not files.exists(self.spark, self._ledger_path):
-            return polls
+            return distinct
         dated = polls.where("ts IS NOT NULL").select(utc.date_of().alias("snapshot_date"))
         stored = self._completed(self._ledger(), tables.partition_values(dated, "snapshot_date"))
-        return polls.join(stored, "poll_id", "left_anti")
+        return distinct.join(stored, "poll_id", "left_anti")
 
     def _completed(self, ledger: DataFrame, dates: list[date]) -> DataFrame:
         """The entries of these dates whose rows, if they have any, have reached the table."""

@@ -39,7 +39,7 @@ def migrate_history(
 
 
 def sort_delivery(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per snapshot of a delivery: `ts`, `delivered_rows`, and `is_replay` if it is stored already."""
+    """A delivery's receipt: per `ts`, `delivered_rows`, and `is_replay` if it is stored already."""
     receipt = delivery.groupBy("ts").agg(*named(delivered_rows="count(*)"))
     if "snapshot_date" in stored.columns:
         dated = receipt.withColumn("snapshot_date", utc.date_of())
@@ -104,5 +104,5 @@ def write_deduplicated(spark: SparkSession, source: str, table: str, quarantine:
 
     clean = snapshots.deduplicate_snapshots(offers)
     dated = clean.withColumn("snapshot_date", utc.date_of())
-    tables.replace_partitions(dated, table, ["snapshot_date"])
+    tables.replace_partitions(dated, table, ["snapshot_date"], rebalance=False)
     return tables.read_or_empty(spark, table, clean.schema)

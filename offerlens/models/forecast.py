@@ -120,9 +120,8 @@ def state_share_projection(
         observed = F.expr(shares("next_state", f"state = {origin} AND next_state IS NOT NULL"))
         return F.coalesce(observed, F.lit([float(state == origin) for state in states]))
 
-    chains = steps.groupBy("gpu_name").agg(
-        *named(now=shares("state", "next_state IS NULL"), chances=F.array(*map(chances_from, states)))
-    )
+    now, chances = shares("state", "next_state IS NULL"), F.array(*map(chances_from, states))
+    chains = steps.groupBy("gpu_name").agg(*named(now=now, chances=chances))
     advanced = ", ".join(
         " + ".join(f"shares[{origin}] * chances[{origin}][{target}]" for origin in states)
         for target in states

@@ -68,7 +68,7 @@ def unavailable_spells(offers: DataFrame) -> DataFrame:
     )
     open_hosts = hosted.where("availability_state = 'rented'").select("machine_id").distinct()
     return (
-        off.join(witnesses.hint("shuffle_hash"), ["ts", "machine_id"], "left")
+        off.join(witnesses.hint("merge"), ["ts", "machine_id"], "left")
         .groupBy("offer_id", "spell")
         .agg(
             *named(

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import market, utc
@@ -38,12 +38,13 @@ def rent_probability_model(
     is_held_out = (age >= horizon_hours) & (age < holdout_hours)
     # Held-out examples keep their identity; training examples collapse into weighted cells.
     identity = {column: F.when(is_held_out, F.col(column)) for column in ("offer_id", "ts")}
+    traits = trait_list(**{trait: F.col(trait) for trait in _TRAITS})
     cells = materialize(
         examples.where(is_held_out | (age >= holdout_hours + horizon_hours))
         .groupBy(*named(**identity), *_TRAITS, *_NUMBERS, "label")
         .agg(*named(weight="count(*)"))
         .withColumn("gpu_name", folded("gpu_name"))
-        .select(*identity, trait_list(**{t: F.col(t) for t in _TRAITS}), *_NUMBERS, "label", "weight")
+        .select(*identity, traits, *_NUMBERS, "label", "weight")
     )
     training, held_out = cells.where("ts IS NULL"), cells.where("ts IS NOT NULL")
     if training.isEmpty():
@@ -69,20 +70,19 @@ def rental_examples(offers: DataFrame, horizon_hours: int) -> DataFrame:
         "gpu_name": F.col("gpu_name"),
     }
     series = offer_series(offers.withColumns(observed), **dict.fromkeys(observed, "max"))
-    past = Window.partitionBy("offer_id").orderBy("ts")
-    # Backwards in time the future is a growing frame, which Spark computes in one pass.
-    future = Window.partitionBy("offer_id").orderBy(F.desc("ts"))
-    future = future.rowsBetween(Window.unboundedPreceding, -1)
+    in_order = "OVER (PARTITION BY offer_id ORDER BY ts)"
     in_time = utc.hours_between("ts", "next_rented") <= horizon_hours
+    label = F.when(in_time, 1).otherwise(0)
     return (
-        series.withColumns(
-            {
-                "times_rented": F.count_if("is_rented").over(past),
-                "times_available": F.count_if("is_available").over(past),
-                "next_rented": F.min(F.expr("IF(is_rented, ts, NULL)")).over(future),
-                "time_of_day": F.floor(utc.hour_of_day() / 3),
-            }
+        series.select(
+            "*",
+            *named(
+                times_rented=f"count_if(is_rented) {in_order}",
+                times_available=f"count_if(is_available) {in_order}",
+                next_rented=f"lead(IF(is_rented, ts, NULL)) IGNORE NULLS {in_order}",
+                time_of_day=F.floor(utc.hour_of_day() / 3),
+            ),
         )
         .where("is_available")
-        .select("offer_id", "ts", *_TRAITS, *named(**_NUMBERS, label=F.when(in_time, 1).otherwise(0)))
+        .select("offer_id", "ts", *_TRAITS, *named(**_NUMBERS, label=label))
     )

@@ -5,8 +5,6 @@ snapshot. A pooled host with m available and then n rented rows has m * n matche
 spelled out: the rented rows are counted first, and the count travels as a weight.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +42,7 @@ def rented_steps(rows: DataFrame, pairs: DataFrame, **counts: str) -> DataFrame:
         .join(calendar, ["ts", *COHORT])
         .groupBy(*STEP)
         .agg(*named(ts="max(ts)", rented_rows="count(*)", **counts))
-        .hint("shuffle_hash")
+        .hint("merge")
     )
 
 
@@ -93,10 +91,14 @@ def clearing_prices(
     )
 
 
-def clearing_events(offers: DataFrame) -> DataFrame:
-    """One row per machine and step with matches: their number, lowest and mean price per GPU."""
+def clearing_events(offers: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """One row per machine and step with matches: their number, lowest and mean price per GPU.
+
+    A caller that has the offers' `snapshot_pairs` at hand can pass them.
+    """
     rows = in_cohort(offers)
-    steps = asking_summary(rows).join(rented_steps(rows, snapshot_pairs(rows)), list(STEP))
+    pairs = snapshot_pairs(rows) if pairs is None else pairs
+    steps = asking_summary(rows).join(rented_steps(rows, pairs), list(STEP))
     return steps.selectExpr(
         *COHORT,
         "machine_id",

@@ -4,7 +4,7 @@ import math
 import operator
 import re
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ _TIER_CONDITIONS = {
     "unverified": "verified = 0 AND deverified = 0",
 }
 
+MAX_LISTED_SNAPSHOTS = 1000
+
 Tokens = str | Iterable[str | int] | None
 
 
@@ -71,6 +73,21 @@ def snapshot_at(offers: DataFrame, ts: utc.Instant | None = None) -> DataFrame:
     return _between(offers, utc.to_instant(ts), utc.to_instant(ts))
 
 
+def in_snapshots(offers: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows at any `ts` of `chosen`.
+
+    A short list becomes a filter, with which the scan skips the files of all other snapshots. A
+    longer one is joined.
+    """
+    times = [row[0] for row in chosen.select(F.unix_micros("ts")).take(MAX_LISTED_SNAPSHOTS + 1)]
+    if len(times) > MAX_LISTED_SNAPSHOTS:
+        return offers.join(chosen, "ts", "left_semi")
+    instants = [utc.EPOCH + timedelta(microseconds=time) for time in times]
+    if "snapshot_date" in offers.columns:
+        offers = on_dates(offers, {instant.date() for instant in instants})
+    return offers.where(F.col("ts").isin(instants))
+
+
 def host_tier(offers: DataFrame, tier: str = "all") -> DataFrame:
     """The rows of one host tier. A row with a null flag may be in no tier but 'all'."""
     if tier not in HOST_TIERS:

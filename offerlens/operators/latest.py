@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlens.functions import market, utc
 from offerlens.functions.columns import named
 from offerlens.functions.numbers import percent, rounded_mean, rounded_ratio
-from offerlens.operators.filters import Tokens, filter_gpus, latest_snapshot
+from offerlens.operators.filters import Tokens, filter_gpus, in_snapshots, latest_snapshot
 
 SEGMENTS = ("verified", "not_verified")
 
@@ -150,9 +150,7 @@ def whole_gpu_utilization(offers: DataFrame) -> DataFrame:
 
 def daily_rank_history(offers: DataFrame) -> DataFrame:
     """The latest report's ranking at each day's last snapshot, with the rank of the day before."""
-    # One timestamp per day, so the list is small enough to filter the scan with.
-    closes = offers.groupBy(utc.date_of()).agg(F.max("ts").alias("ts")).agg(F.collect_list("ts"))
-    at_close = offers.where(F.array_contains(closes.scalar(), F.col("ts")))
+    at_close = in_snapshots(offers, offers.groupBy(utc.date_of()).agg(*named(ts="max(ts)")))
     by = ["date", "close_ts"]
     metrics = snapshot_metrics(at_close.select("*", *named(date=utc.date_of(), close_ts="ts")), by)
     by_day = "OVER (PARTITION BY gpu_name, gpus ORDER BY date)"

@@ -32,7 +32,7 @@ def hours_to_rent(max_hours: float = MAX_HOURS_TO_RENT) -> Column:
 
 
 def time_to_rent(offers: DataFrame, max_hours: float = MAX_HOURS_TO_RENT) -> DataFrame:
-    """Each offer's wait for its first rental, quickest first. Offers first seen rented have none."""
+    """Each offer's wait for its first rental, quickest first. One first seen rented has none."""
     waits = first_sightings(offers).withColumn("hours_to_rent", hours_to_rent(max_hours))
     return waits.where("hours_to_rent IS NOT NULL").orderBy("hours_to_rent", "offer_id")
 
@@ -123,7 +123,7 @@ def time_to_rent_survival(
 
 
 def state_spells(offers: DataFrame, poll_interval: int = POLL_INTERVAL_SECONDS) -> DataFrame:
-    """Each offer's unbroken spells in one state. They join without gaps: absences don't end them."""
+    """Each offer's unbroken spells in one state. They join without gaps, even across absences."""
     series = timeline.offer_series(offers.withColumn("state", timeline.state_code()), state="max")
     return timeline.runs(series, "offer_id", "state").select(
         "offer_id",

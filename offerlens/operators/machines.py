@@ -39,18 +39,26 @@ def machine_tier_history(offers: DataFrame) -> DataFrame:
 
 def machine_sessions(offers: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each machine's stretches of being on the market with no pause longer than `gap_seconds`."""
-    in_order = "OVER (PARTITION BY machine_id ORDER BY ts)"
-    return (
+    sightings = (
         offers.where(market.is_on_market() & (F.col("machine_id") != 0))
-        .groupBy("machine_id", "ts")
+        .groupBy("machine_id", F.col("ts").alias("first_ts"))
         .agg(*named(row_count="count(*)", rented_count="count_if(availability_state = 'rented')"))
-        .withColumn("pause", utc.seconds_between(f"lag(ts) {in_order}", "ts"))
-        .selectExpr("*", f"count_if(pause > {int(gap_seconds)}) {in_order} AS session")
+    )
+    return join_sessions(sightings.withColumn("last_ts", F.col("first_ts")), gap_seconds)
+
+
+def join_sessions(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Merge a machine's sessions where they overlap or lie at most `gap_seconds` apart."""
+    in_order = "PARTITION BY machine_id ORDER BY first_ts"
+    reached = f"max(last_ts) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        sessions.withColumn("pause", utc.seconds_between(reached, "first_ts"))
+        .selectExpr("*", f"count_if(pause > {int(gap_seconds)}) OVER ({in_order}) AS session")
         .groupBy("machine_id", "session")
         .agg(
             *named(
-                first_ts="min(ts)",
-                last_ts="max(ts)",
+                first_ts="min(first_ts)",
+                last_ts="max(last_ts)",
                 row_count="sum(row_count)",
                 rented_count="sum(rented_count)",
             )

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from offerlens.functions import market, utc
 from offerlens.functions.columns import named
 from offerlens.functions.numbers import percent
-from offerlens.operators import timeline
-from offerlens.operators.filters import host_tier, in_cohort, latest_snapshot, snapshot_at
+from offerlens.operators import filters, timeline
 from offerlens.operators.joins import broadcast_if_small
 from offerlens.operators.quantiles import distribution
 from offerlens.operators.utilization import state_occupancy
-from offerlens.schema import COHORT
+from offerlens.schema import COHORT, DEFAULT_LOOKBACK_HOURS
 
 _DECILES_AND_MEDIAN = {"p10_price": 0.1, "median_price": 0.5, "p90_price": 0.9}
 
@@ -29,11 +28,11 @@ def market_snapshot(
 
     Without arguments it covers all cohorts, and lists each offer under every tier it belongs to.
     """
-    rows = in_cohort(snapshot_at(offers, ts), gpu_name, num_gpus)
+    rows = filters.in_cohort(filters.snapshot_at(offers, ts), gpu_name, num_gpus)
     if tier is None:
         rows = rows.withColumn("host_tier", market.each_tier(market.own_tier()))
     else:
-        rows = host_tier(rows, tier).withColumn("host_tier", F.lit(tier))
+        rows = filters.host_tier(rows, tier).withColumn("host_tier", F.lit(tier))
     price = market.price_per_gpu().alias("price_per_gpu")
     return rows.select("host_tier", *COHORT, "ts", "offer_id", price, "availability_state")
 
@@ -41,10 +40,7 @@ def market_snapshot(
 def cheapest_available_offers(offers: DataFrame, per_cohort: int = 3) -> DataFrame:
     """The cheapest whole-GPU offers of each cohort that can be rented in the newest snapshot."""
     candidates = (
-        in_cohort(latest_snapshot(offers))
-        .where(market.is_whole_gpu())
-        .where("availability_state = 'available' AND offer_id <> 0")
-        .where("num_gpus > 0 AND dph_total_usd > 0")
+        _biddable(filters.latest_snapshot(offers))
         .groupBy(*COHORT, "offer_id")
         .agg(*named(best="min(struct(dph_total_usd, machine_id))"))
         .select(*COHORT, "offer_id", "best.*")
@@ -61,10 +57,40 @@ def cheapest_available_offers(offers: DataFrame, per_cohort: int = 3) -> DataFra
     )
 
 
-def price_distribution(offers: DataFrame, by: Sequence[str] = ("gpu_name",)) -> DataFrame:
+def bid_guide(
+    offers: DataFrame,
+    lookback_hours: int | None = DEFAULT_LOOKBACK_HOURS,
+    success_percents: Sequence[int] = (50, 90, 99),
+) -> DataFrame:
+    """Per cohort, the lowest bids per GPU that would have found a whole-GPU offer often enough.
+
+    `bid_90` would have succeeded in 90 % of the recent snapshots. It is null if the cohort was sold
+    out too often for any bid to do that.
+    """
+    recent = filters.trailing_hours(offers, lookback_hours)
+    bids = {
+        f"bid_{wanted}": f"min(IF(100 * successes >= {wanted} * snapshots, price, NULL))"
+        for wanted in map(int, success_percents)
+    }
+    return (
+        _biddable(recent)
+        .groupBy(*COHORT, "ts")
+        .agg(F.min(market.price_per_gpu()).alias("price"))
+        .withColumn("successes", F.count("*").over(Window.partitionBy(*COHORT).orderBy("price")))
+        .withColumn("snapshots", recent.agg(F.count_distinct("ts")).scalar())
+        .groupBy(*COHORT)
+        .agg(*named(snapshots="max(snapshots)", supplied_snapshots="count(*)", **bids))
+    )
+
+
+def price_distribution(
+    offers: DataFrame, by: Sequence[str] = ("gpu_name",), basis: str = "state"
+) -> DataFrame:
     """Mean and exact percentiles of whole-offer prices, for rented and for available rows."""
     keys = [*by, "availability_state"]
-    on_market = offers.where(market.is_on_market())
+    busy, free, _ = market.basis_named(basis)
+    side = F.expr(f"IF({busy}, 'rented', 'available')")
+    on_market = offers.where(f"{busy} OR {free}").withColumn("availability_state", side)
     return distribution(on_market, keys, "dph_total_usd", _DECILES_AND_MEDIAN).selectExpr(
         *keys,
         "row_count",
@@ -75,7 +101,7 @@ def price_distribution(offers: DataFrame, by: Sequence[str] = ("gpu_name",)) ->
 
 
 def daily_rollup(offers: DataFrame) -> DataFrame:
-    """Utilisation by the rented flag and exact price percentiles per day, model, region and type."""
+    """Flagged utilisation and exact price percentiles per day, model, region and rental type."""
     keys = ["date", "gpu_name", "geolocation", "type"]
     rows = offers.withColumns({"date": utc.date_of(), "type": market.rental_type()})
     rented_offers = "sum(IF(rented = 1, row_count, 0))"
@@ -209,3 +235,13 @@ def price_outliers(offers: DataFrame, factor: float = 4) -> DataFrame:
             )
         )
     )
+
+
+def _biddable(offers: DataFrame) -> DataFrame:
+    """The available whole-GPU offers that have an id, a cohort and a price."""
+    return (
+        filters.in_cohort(offers)
+        .where(market.is_whole_gpu())
+        .where("availability_state = 'available' AND offer_id <> 0")
+        .where("num_gpus > 0 AND dph_total_usd > 0")
+    )

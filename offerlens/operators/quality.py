@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import json_values, utc
 from offerlens.functions.columns import named
+from offerlens.operators.filters import in_snapshots
 from offerlens.operators.joins import broadcast_if_small
 from offerlens.operators.normalize import parse_payloads
 from offerlens.operators.timeline import snapshot_calendar
@@ -47,13 +48,14 @@ def collector_gaps(offers: DataFrame, longer_than: int = utc.HOUR) -> DataFrame:
     `bridged_offers` were seen on both sides, so time-weighted measures credit them the whole pause.
     """
     gap = ["gap_start", "gap_end"]
-    edges = (
+    edges = broadcast_if_small(
         snapshot_calendar(offers)
         .where(utc.seconds_between("prev_ts", "ts") > longer_than)
         .selectExpr("prev_ts AS gap_start", "ts AS gap_end", "explode(array(prev_ts, ts)) AS edge")
     )
     return (
-        offers.join(broadcast_if_small(edges), F.expr("ts = edge"))
+        in_snapshots(offers, edges.selectExpr("edge AS ts"))
+        .join(edges, F.expr("ts = edge"))
         .groupBy(*gap, "offer_id")
         .agg(*named(before="count_if(ts = gap_start)", after="count_if(ts = gap_end)"))
         .groupBy(*gap)
@@ -69,7 +71,7 @@ def collector_gaps(offers: DataFrame, longer_than: int = utc.HOUR) -> DataFrame:
 
 
 def offer_quality_audit(offers: DataFrame) -> DataFrame:
-    """Per day, the violations of each of the `ROW_RULES`, and rows repeating an offer's snapshot."""
+    """Per day, the violations of each of the `ROW_RULES` and of one row per offer and snapshot."""
     date = utc.date_of().alias("date")
     days = offers.groupBy(date).agg(
         *named(row_count="count(*)"),
@@ -93,9 +95,9 @@ def payload_field_profile(payloads: DataFrame) -> DataFrame:
     fields = parse_payloads(payloads).selectExpr(
         "ts", "posexplode_outer(document) AS (position, key, value)"
     )
-    kind = named(field_name=json_values.only_string("key"), json_type=json_values.json_type("value"))
+    name, kind = json_values.only_string("key"), json_values.json_type("value")
     profile = materialize(
-        fields.groupBy(*kind).agg(
+        fields.groupBy(*named(field_name=name, json_type=kind)).agg(
             *named(
                 payloads="count(*)",
                 first_ts="min(ts)",

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.columns import named
 
-# Values share a range only if they differ by less than 0.07 %.
-RANGES_PER_DOUBLING = 1024
+# Values share a range only if they differ by less than 0.02 %.
+RANGES_PER_DOUBLING = 4096
 
 # Lifts the binary logarithm of the smallest double above zero.
 _EXPONENT_BIAS = 1076

@@ -37,7 +37,8 @@ def request_market_snapshots(requests: DataFrame, offers: DataFrame) -> DataFram
         offers.where(market.is_on_market())
         .withColumn("host_tier", market.each_tier(market.own_tier()))
         .join(broadcast_if_small(dated.select(keys).distinct()), keys, "left_semi")
-        .select(*keys, *named(is_rented="availability_state = 'rented'", price=market.price_per_gpu()))
+        .withColumn("is_rented", F.expr("availability_state = 'rented'"))
+        .withColumn("price", market.price_per_gpu())
     )
     sides = distribution(
         asked_about, [*keys, "is_rented"], "IF(is_rented, NULL, price)", {"median_price": 0.5}
@@ -51,7 +52,7 @@ def request_market_snapshots(requests: DataFrame, offers: DataFrame) -> DataFram
         )
     )
     return (
-        dated.join(answers.hint("shuffle_hash"), keys, "left")
+        dated.join(answers.hint("merge"), keys, "left")
         .fillna(0, ["rented_count", "available_count"])
         .select(
             "request_id",
@@ -69,6 +70,7 @@ def request_utilization(requests: DataFrame, offers: DataFrame) -> DataFrame:
     """Occupancy of each request's cohort and tier over its own lookback window."""
     snapshots = (
         tier_snapshot_counts(offers)
+        .repartition(*_SUBJECT)
         .groupBy(*_SUBJECT, "ts")
         .agg(*market.summed_state_counts())
         .selectExpr("*", "1L AS snapshots", "ts AS prev_ts")
@@ -92,7 +94,8 @@ def request_clearing_prices(requests: DataFrame, offers: DataFrame) -> DataFrame
         .select("*", *sum_parts("price_sum"))
     )
     totals = _window_totals(requests, steps, ["matches", "priced", *SUM_PARTS])
-    return totals.select("request_id", "matches", *named(avg_clearing_price=mean_from_parts("priced")))
+    mean_price = mean_from_parts("priced").alias("avg_clearing_price")
+    return totals.select("request_id", "matches", mean_price)
 
 
 def _rejection(uses_lookback: bool) -> Column:

@@ -35,13 +35,11 @@ def approx_distinct_supply(offers: DataFrame, precision_bits: int = 14) -> DataF
         *named(row_count="count(*)"),
         *named(**{name: f"hll_sketch_agg({key}, {precision_bits})" for name, key in ids.items()}),
     )
-    return days.selectExpr(
-        "date",
-        "gpu_name",
-        "row_count",
-        *(f"hll_sketch_estimate({name}) AS {name}" for name in ids),
-        *(f"hll_sketch_estimate(hll_union_agg({name}) {week}) AS {name}_7d" for name in ids),
-    )
+    weeks = {f"{name}_7d": f"hll_union_agg({name}) {week}" for name in ids}
+    # A union forgets in which order the ids came, so the estimate does not depend on it.
+    estimates = {name: f"hll_sketch_estimate(hll_union({name}, {name}))" for name in (*ids, *weeks)}
+    sketches = days.select("*", *named(**weeks))
+    return sketches.select("date", "gpu_name", "row_count", *named(**estimates))
 
 
 def approx_dominant_machines(

@@ -1,24 +1,35 @@
 """Settling which of an offer's rows counts, within a snapshot and across all of them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offerlens.functions import market
 from offerlens.functions.columns import named
+from offerlens.operators.timeline import reduce_crowded
 from offerlens.schema import OFFER_COLUMNS
 
 
 def deduplicate_snapshots(offers: DataFrame) -> DataFrame:
     """The last sighting of each identified offer in each snapshot.
 
-    `source_rows` counts the rows it stands for, and `conflicting` says whether they differed.
+    `source_rows` counts the rows it stands for, and `conflicting` says whether they differed. The
+    one large shuffle is by ranges of time, so the result can be written by date as it is.
     """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("ts", "offer_id").agg(
+            *named(
+                sighting="max(sighting)",
+                source_rows="sum(source_rows)",
+                conflicting="bool_or(conflicting) OR min(sighting) <> max(sighting)",
+            )
+        )
+
+    sightings = offers.where("offer_id <> 0").select(
+        "ts", "offer_id", *named(sighting=market.sighting(), source_rows="1L", conflicting="false")
+    )
     return (
-        offers.where("offer_id <> 0")
-        .select("offer_id", "ts", market.sighting().alias("sighting"))
-        .groupBy("offer_id", "ts")
-        .agg(*named(first="min(sighting)", last="max(sighting)", source_rows="count(*)"))
-        .selectExpr("offer_id", "last.*", "source_rows", "first <> last AS conflicting")
+        merged(reduce_crowded(sightings, merged).repartitionByRange("ts", "offer_id"))
+        .selectExpr("offer_id", "sighting.*", "source_rows", "conflicting")
         .selectExpr(*OFFER_COLUMNS, "source_rows", "conflicting")
     )
 

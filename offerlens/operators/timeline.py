@@ -7,7 +7,7 @@ reduced per snapshot, with partial aggregation, before that shuffle. The sample
 way an offer takes; both ways give the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,15 @@ def crowded_offers(rows: DataFrame) -> list[int]:
     return [row.offer_id for row in crowded.take(MAX_CROWDED_OFFERS)]
 
 
+def reduce_crowded(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `reduce`, which keeps the columns, to the rows of crowded offers only."""
+    crowded_ids = crowded_offers(rows)
+    if not crowded_ids:
+        return rows
+    is_crowded = F.col("offer_id").isin(crowded_ids)
+    return rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
+
+
 def with_durations(
     offers: DataFrame,
     poll_interval: int = POLL_INTERVAL_SECONDS,
@@ -95,10 +104,7 @@ def offer_series(rows: DataFrame, **merges: str) -> DataFrame:
         return part.groupBy("offer_id", "ts").agg(*kept)
 
     rows = rows.where("offer_id <> 0").selectExpr("offer_id", "ts", *merges)
-    if crowded_ids := crowded_offers(rows):
-        is_crowded = F.col("offer_id").isin(crowded_ids)
-        rows = rows.where(~is_crowded).unionByName(merged(rows.where(is_crowded)))
-    return merged(rows.repartition("offer_id"))
+    return merged(reduce_crowded(rows, merged).repartition("offer_id"))
 
 
 def state_code() -> Column:

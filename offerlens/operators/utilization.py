@@ -1,8 +1,7 @@
 """Utilisation by row counts, broken down by hardware, region, price and time.
 
-Unless a function says otherwise, occupancy is rented over rented plus available rows, going by
-`availability_state`. That leaves offline hosts out and does not trust the `rented` flag, which the
-marketplace sets for some models only.
+Occupancy is rented over rented plus available rows, going by `availability_state`. Functions with
+a `basis` can use one of the other definitions in `market.BASES` instead.
 """
 
 from collections.abc import Sequence
@@ -28,11 +27,14 @@ BREAKDOWNS = {
 
 
 def state_occupancy(
-    offers: DataFrame, by: Sequence[Column | str] = ("gpu_name",), tier: str = "all"
+    offers: DataFrame,
+    by: Sequence[Column | str] = ("gpu_name",),
+    tier: str = "all",
+    basis: str = "state",
 ) -> DataFrame:
     """`rented_count`, `available_count` and `occupancy` for any grouping of one host tier."""
-    counts = host_tier(offers, tier).groupBy(*by).agg(*market.state_counts())
-    return counts.withColumn("occupancy", market.occupancy())
+    groups = host_tier(offers, tier).groupBy(*by)
+    return groups.agg(*market.state_counts(basis), *named(occupancy=market.utilization(basis)))
 
 
 def occupancy_breakdowns(offers: DataFrame) -> DataFrame:
@@ -93,34 +95,31 @@ def host_tier_summary(offers: DataFrame) -> DataFrame:
 
 
 def gpu_weighted_utilization(
-    offers: DataFrame, by: Sequence[str] = ("gpu_name", "type")
+    offers: DataFrame, by: Sequence[str] = ("gpu_name", "type"), basis: str = "state"
 ) -> DataFrame:
     """Occupancy with each row weighted by the GPUs it holds, beside occupancy by rows."""
+    busy, free, _ = market.basis_named(basis)
     weighed = offers.withColumn("gpus", market.gpu_weight())
-    totals = weighed.groupBy(*by).agg(
-        *named(
-            rented_gpus="sum(IF(availability_state = 'rented', gpus, 0D))",
-            available_gpus="sum(IF(availability_state = 'available', gpus, 0D))",
-        ),
-        *market.state_counts(),
-    )
-    return totals.select(
-        *by,
-        "rented_gpus",
-        "available_gpus",
+    return weighed.groupBy(*by).agg(
         *named(
-            weighted_occupancy=market.occupancy("rented_gpus", "available_gpus"),
-            offer_occupancy=market.occupancy(),
-        ),
+            rented_gpus=f"sum(IF({busy}, gpus, 0D))",
+            available_gpus=f"sum(IF({free}, gpus, 0D))",
+            weighted_occupancy=market.utilization(basis, weight="gpus"),
+            offer_occupancy=market.utilization(basis),
+        )
     )
 
 
 def utilization_by_band(
-    offers: DataFrame, value: Column, edges: Sequence[float], by: Sequence[str] = ("band",)
+    offers: DataFrame,
+    value: Column,
+    edges: Sequence[float],
+    by: Sequence[str] = ("band",),
+    basis: str = "state",
 ) -> DataFrame:
     """Occupancy per band of any value, with the band's edges. `by` must include 'band'."""
     banded = offers.withColumn("band", market.band(value, edges))
-    return state_occupancy(banded, by).select(
+    return state_occupancy(banded, by, basis=basis).select(
         *by, *market.band_bounds(edges), "rented_count", "available_count", "occupancy"
     )
 
@@ -178,19 +177,26 @@ def hourly_utilization(
 
 
 def rolling_utilization(
-    offers: DataFrame, by: Sequence[str] = ("gpu_name", "geolocation"), lookback_hours: int = 24
+    offers: DataFrame,
+    by: Sequence[str] = ("gpu_name", "geolocation"),
+    lookback_hours: int = 24,
+    basis: str = "state",
 ) -> DataFrame:
     """Occupancy and mean price over the trailing hours, both ends included, at every snapshot.
 
     Spark sums a sliding frame anew for every row. The difference of two running sums gives the
     same in one pass, over one row per group and snapshot.
     """
-    measures = ("rented_count", "available_count", "priced", *SUM_PARTS)
+    measures = ("rented_count", "available_count", "counted", "priced", *SUM_PARTS)
     snapshots = (
         offers.groupBy(*by, "ts")
         .agg(
-            *market.state_counts(),
-            *named(priced="count(dph_total_usd)", price_sum="sum(dph_total_usd)"),
+            *market.state_counts(basis),
+            *named(
+                counted=f"count_if({market.basis_named(basis).counted})",
+                priced="count(dph_total_usd)",
+                price_sum="sum(dph_total_usd)",
+            ),
         )
         .select("*", *sum_parts("price_sum"), F.unix_seconds("ts").alias("second"))
     )
@@ -208,19 +214,18 @@ def rolling_utilization(
         "ts",
         "rented_count",
         "available_count",
-        *named(occupancy=market.occupancy(), avg_price=mean_from_parts("priced")),
+        *named(occupancy="try_divide(rented_count, counted)", avg_price=mean_from_parts("priced")),
     )
 
 
 def utilization_basis_comparison(offers: DataFrame) -> DataFrame:
     """The three definitions of utilisation per day and model, and the rows they disagree on."""
-    rented, available = (f"count_if(availability_state = '{s}')" for s in ("rented", "available"))
     return offers.groupBy(utc.date_of().alias("date"), "gpu_name").agg(
         *named(
             row_count="count(*)",
-            util_assumed="count_if(rentable = 0) / count(*)",
-            util_api="count_if(rented = 1) / count(*)",
-            util_state=market.occupancy(rented, available),
+            util_assumed=market.utilization("assumed"),
+            util_api=market.utilization("api"),
+            util_state=market.utilization("state"),
             assumed_not_rented="count_if(rentable = 0 AND NOT availability_state <=> 'rented')",
             rented_not_flagged="count_if(availability_state = 'rented' AND NOT rented <=> 1)",
         )

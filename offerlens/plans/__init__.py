@@ -11,7 +11,16 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.plans import estimates, ingest, listings, prices, reports, streams, tables, utilization
+from offerlens.plans import (
+    estimates,
+    ingest,
+    listings,
+    prices,
+    reports,
+    streams,
+    tables,
+    utilization,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -6,6 +6,6 @@ FROM (
     SELECT gpu_name, ln(dph_total_usd / num_gpus) AS x, if(availability_state = 'rented', 1, 0) AS y
     FROM offers_raw
     WHERE gpu_name IS NOT NULL AND type = 'on-demand' AND dph_total_usd > 0 AND num_gpus > 0
-        AND availability_state IN ('rented', 'available') AND (gpu_frac IS NULL OR gpu_frac >= 0.999)
+        AND availability_state IN ('rented', 'available') AND coalesce(gpu_frac, 1) >= 0.999
 )
 GROUP BY gpu_name

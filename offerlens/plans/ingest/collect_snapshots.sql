@@ -75,10 +75,12 @@ fields AS (
 ),
 offers AS (
     SELECT payload_id, ts, f,
-        lower(regexp_replace(source_state, '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g')) AS search
+        lower(regexp_replace(source_state, '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g'))
+            AS search
     FROM objects
     LEFT JOIN (
-        SELECT payload_id, map_from_entries(list((key, fields))) AS f FROM fields GROUP BY payload_id
+        SELECT payload_id, map_from_entries(list((key, fields))) AS f
+        FROM fields GROUP BY payload_id
     ) USING (payload_id)
 )
 SELECT ts,

@@ -18,6 +18,11 @@ def cheapest_available_offers(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.cheapest_available_offers(Dataset(spark, folder).offers())
 
 
+def bid_guide(spark: SparkSession, folder: str) -> DataFrame:
+    """What a bidder had to offer last week to find each cohort 50, 90 and 99 % of the time."""
+    return pricing.bid_guide(Dataset(spark, folder).offers())
+
+
 def price_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's prices when rented and when available: mean and exact percentiles."""
     return pricing.price_distribution(Dataset(spark, folder).offers())

@@ -20,7 +20,8 @@ matched AS (
 ),
 cleared AS (
     SELECT gpu_name, num_gpus, CAST(timezone('UTC', prev_ts) AS DATE) AS date,
-        count(DISTINCT row_id) AS cleared_rows, count(*) AS matches, avg(price) AS avg_clearing_price
+        count(DISTINCT row_id) AS cleared_rows, count(*) AS matches,
+        avg(price) AS avg_clearing_price
     FROM matched
     GROUP BY ALL
 ),

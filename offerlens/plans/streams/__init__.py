@@ -6,7 +6,8 @@ from offerlens.jobs.collector import Collector
 from offerlens.session import work_folder
 from offerlens.sources.dataset import Dataset
 from offerlens.streaming import machines, market, offers, polls
-from offerlens.streaming.feed import Feed, LiveTable
+from offerlens.streaming.feed import Feed
+from offerlens.streaming.live import LiveTable
 
 
 def stream_collect_snapshots(spark: SparkSession, folder: str) -> DataFrame:

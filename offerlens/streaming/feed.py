@@ -1,20 +1,13 @@
-"""What all streaming jobs share: the file source, the exactly-once sink and late rows."""
+"""Folders of arriving files as streams."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from offerlens.schema import OFFER_SCHEMA
-from offerlens.session import materialize
-from offerlens.sources import files, tables
-from offerlens.sources.keyed import KeyedTable
-
-logger = logging.getLogger(__name__)
+from offerlens.sources import tables
 
 
 @dataclass(frozen=True)
@@ -22,8 +15,7 @@ class Feed:
     """Where a streaming job reads, where it keeps its restart state, and how often it looks.
 
     Without `every`, such as "6 minutes", the job takes what has arrived and stops. `max_files` cuts
-    a backlog into batches; leave it unset where a job needs snapshots whole and in order, unless
-    the files are that way.
+    a backlog into batches, oldest files first.
     """
 
     source: str
@@ -32,7 +24,7 @@ class Feed:
     max_files: int | None = None
     file_format: str = "parquet"
 
-    def read(self, spark: SparkSession, schema: StructType = OFFER_SCHEMA) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The source's files, in whatever subfolders, as a stream with a declared schema."""
         tables.require_table(spark, self.source)
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
@@ -42,6 +34,11 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.format(self.file_format).load(self.source)
 
+    def read_all(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The same files as they lie there now, whether the stream has delivered them or not."""
+        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.format(self.file_format).load(self.source)
+
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call `handle` with each batch and its id. After a failure the last one is repeated."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -52,80 +49,3 @@ class Feed:
             .foreachBatch(handle)
             .start()
         )
-
-
-class LiveTable:
-    """A result table that a streaming job keeps current, applying each batch exactly once.
-
-    A job declares its table and overrides `aggregate`, to keep its state in Spark's state store, or
-    `changes`, to use the table itself as its state.
-    """
-
-    source_schema: StructType = OFFER_SCHEMA
-    schema: str
-    keys: tuple[str, ...]
-    partition: str
-    pinned = False
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.table = KeyedTable(spark, self.path, self.schema, self.keys, self.partition, self.pinned)
-
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
-        return stream
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The table's new and revised rows, given one batch of `aggregate`."""
-        return batch
-
-    def result(self) -> DataFrame:
-        """The current result, as consumers read it."""
-        return self.table.read().drop(self.partition)
-
-    def start(self, feed: Feed) -> StreamingQuery:
-        """Start the job, or resume it from the feed's checkpoint."""
-        if self.table.exists() and not files.exists(self.spark, feed.checkpoint):
-            raise ValueError(
-                f"{self.path} was built with another checkpoint than {feed.checkpoint}, "
-                "so its rows would be counted twice."
-            )
-        stream = self.aggregate(feed.read(self.spark, self.source_schema))
-        return feed.start(stream, self._apply)
-
-    def late_rows(self) -> DataFrame:
-        """The rows that `in_order` has set aside."""
-        return tables.read_or_empty(self.spark, self._late_path, self.source_schema)
-
-    def in_order(self, batch: DataFrame, batch_id: int, keys: list[str], seen: str) -> DataFrame:
-        """The batch's rows that are later than the table's column `seen` for their `keys`.
-
-        The others cannot be worked into a result that has moved past them. They are kept in
-        `late_rows` with a warning; a new table, built from the whole source, includes them.
-        """
-        if not self.table.exists():
-            return batch
-        progress = self.table.read().groupBy(keys).agg(F.max(seen).alias("seen_until"))
-        marked = materialize(
-            batch.join(progress, keys, "left").selectExpr(
-                *batch.columns, "coalesce(ts <= seen_until, false) AS is_late"
-            )
-        )
-        late = marked.where("is_late").drop("is_late").withColumn("batch_id", F.lit(batch_id))
-        if count := late.count():
-            tables.replace_partitions(late, self._late_path, ["batch_id"])
-            logger.warning("%d rows came out of order; see %s.", count, self._late_path)
-        return marked.where("NOT is_late").drop("is_late")
-
-    @property
-    def _late_path(self) -> str:
-        return f"{self.path}/_late/rows"
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.recover()
-        if self.table.has_batch(batch_id):
-            # Spark's state store advances only when the repeated batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(self.changes(batch, batch_id), batch_id)

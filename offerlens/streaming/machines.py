@@ -1,21 +1,30 @@
-"""Live tables that follow machines from snapshot to snapshot, which must arrive whole and in order."""
+"""Live tables that follow machines from snapshot to snapshot."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions import market, utc
+from offerlens.functions import utc
 from offerlens.functions.columns import named
 from offerlens.operators import clearing
-from offerlens.operators.filters import in_cohort
+from offerlens.operators.filters import in_cohort, in_snapshots
 from offerlens.operators.joins import broadcast_if_small
-from offerlens.operators.machines import SESSION_GAP_SECONDS, machine_sessions
-from offerlens.schema import COHORT
+from offerlens.operators.machines import SESSION_GAP_SECONDS, join_sessions, machine_sessions
+from offerlens.schema import COHORT, OFFER_SCHEMA
+from offerlens.session import materialize
 from offerlens.sources import tables
-from offerlens.streaming.feed import LiveTable
+from offerlens.streaming.live import Batch, LiveTable
+
+logger = logging.getLogger(__name__)
 
 
 class MachineSessions(LiveTable):
-    """Each machine's sessions of being online. Open ones are stored too, and grow in place."""
+    """Each machine's sessions of being online. Open ones are stored too, and grow in place.
+
+    Late rows can lengthen a session backwards or join two into one. A stored session that has
+    become part of another stays behind with a `row_count` of 0 and is no part of the result.
+    """
 
     schema = (
         "machine_id bigint, first_ts timestamp, last_ts timestamp, row_count bigint, "
@@ -24,36 +33,37 @@ class MachineSessions(LiveTable):
     keys = ("machine_id", "first_ts")
     partition = "started_on"
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        online = batch.where(market.is_on_market())
-        sessions = machine_sessions(self.in_order(online, batch_id, ["machine_id"], seen="last_ts"))
+    def changes(self, batch: Batch) -> DataFrame:
+        sessions = machine_sessions(batch.rows)
         if self.table.exists():
-            sessions = self._continue_stored(sessions)
+            sessions = self._merged_with_stored(materialize(sessions))
         return sessions.withColumn("started_on", utc.date_of("first_ts"))
 
-    def _continue_stored(self, sessions: DataFrame) -> DataFrame:
-        """Let a batch's session take over the stored one that it follows closely enough."""
-        latest = self.table.read().groupBy("machine_id")
-        latest = latest.agg(*named(open="max(struct(first_ts, last_ts, row_count, rented_count))"))
-        follows = utc.seconds_between("open.last_ts", "first_ts") <= SESSION_GAP_SECONDS
-        return (
-            sessions.join(latest, "machine_id", "left")
-            .withColumn("open", F.when(follows, F.col("open")))
-            .selectExpr(
-                "machine_id",
-                "coalesce(open.first_ts, first_ts) AS first_ts",
-                "last_ts",
-                "row_count + coalesce(open.row_count, 0) AS row_count",
-                "rented_count + coalesce(open.rented_count, 0) AS rented_count",
-            )
+    def result(self) -> DataFrame:
+        return super().result().where("row_count > 0")
+
+    def _merged_with_stored(self, new: DataFrame) -> DataFrame:
+        earliest = new.groupBy("machine_id").agg(*named(earliest="min(first_ts)"))
+        within_reach = materialize(
+            self.result()
+            .join(earliest, "machine_id")
+            .where(utc.seconds_between("last_ts", "earliest") <= SESSION_GAP_SECONDS)
+            .drop("earliest")
         )
+        merged = join_sessions(new.unionByName(within_reach))
+        absorbed = within_reach.join(merged, list(self.keys), "left_anti")
+        emptied = absorbed.withColumns({"row_count": F.lit(0), "rented_count": F.lit(0)})
+        return merged.unionByName(emptied)
 
 
 class ClearingEvents(LiveTable):
     """An event whenever a machine goes from available to rented, appended to `<path>/events`.
 
     The only state, in `<path>/newest`, is each cohort's newest snapshot. A batch's events are
-    written first, to folders named after the batch, so repeating it replaces them with themselves.
+    written first, to a folder named after the batch, so repeating it replaces them with themselves.
+
+    Events are never taken back, so a cohort's snapshots should arrive whole and in order. Rows that
+    do not are kept in `<path>/late` with a warning; the batch `clearing_events` includes them.
     """
 
     schema = (
@@ -71,18 +81,36 @@ class ClearingEvents(LiveTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, f"{path}/newest")
         self.events_path = f"{path}/events"
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        fresh = self.in_order(in_cohort(batch), batch_id, list(COHORT), seen="ts")
-        rows = self.table.with_stored(
-            fresh.select(*COHORT, "machine_id", "ts", "availability_state", "dph_total_usd")
-            .withColumn("bucket", tables.hash_bucket("gpu_name"))
-        )
-        events = clearing.clearing_events(rows).withColumn("batch_id", F.lit(batch_id))
+        self.late_path = f"{path}/late"
+
+    def changes(self, batch: Batch) -> DataFrame:
+        bucket = tables.hash_bucket("gpu_name").alias("bucket")
+        needed = (*COHORT, "machine_id", "ts", "availability_state", "dph_total_usd", bucket)
+        rows = self.table.with_stored(self._in_order(batch).select(*needed))
+        pairs = materialize(clearing.snapshot_pairs(rows))
+        events = clearing.clearing_events(rows, pairs).withColumn("batch_id", F.lit(batch.id))
         tables.replace_partitions(events, self.events_path, ["batch_id"])
 
-        newest = rows.groupBy(*COHORT).agg(*named(ts="max(ts)"))
-        return rows.join(broadcast_if_small(newest), [*COHORT, "ts"], "left_semi")
+        newest = broadcast_if_small(pairs.groupBy(*COHORT).agg(*named(ts="max(ts)")))
+        candidates = in_snapshots(rows, newest.select("ts").distinct())
+        return candidates.join(newest, [*COHORT, "ts"], "left_semi")
 
     def result(self) -> DataFrame:
         return tables.read_or_empty(self.spark, self.events_path, self.event_schema)
+
+    def late_rows(self) -> DataFrame:
+        """The rows that came too late for their events."""
+        return tables.read_or_empty(self.spark, self.late_path, OFFER_SCHEMA)
+
+    def _in_order(self, batch: Batch) -> DataFrame:
+        """The batch's rows after their cohort's newest stored snapshot. The rest are set aside."""
+        rows = in_cohort(batch.rows)
+        if not self.table.exists():
+            return rows
+        progress = self.table.read().groupBy(*COHORT).agg(*named(seen_until="max(ts)"))
+        rows = rows.join(broadcast_if_small(progress), list(COHORT), "left")
+        late = rows.where("ts <= seen_until").withColumn("batch_id", F.lit(batch.id))
+        if count := late.count():
+            tables.replace_partitions(late.drop("seen_until"), self.late_path, ["batch_id"])
+            logger.warning("Rows out of order: %d. They are kept in %s.", count, self.late_path)
+        return rows.where("seen_until IS NULL OR ts > seen_until")

@@ -1,6 +1,6 @@
 """Live views of the market. Rows may arrive in any order and however late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions import market, utc
@@ -8,7 +8,7 @@ from offerlens.functions.columns import named
 from offerlens.operators.filters import in_cohort, newest_ts
 from offerlens.schema import COHORT
 from offerlens.sources.tables import hash_bucket
-from offerlens.streaming.feed import LiveTable
+from offerlens.streaming.live import Batch, LiveTable
 
 
 class HourlyUtilization(LiveTable):
@@ -63,9 +63,9 @@ class RollingUtilization(LiveTable):
     keys = ("gpu_name", "geolocation", "window_start")
     partition = "date"
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, batch: Batch) -> DataFrame:
         pieces = (
-            batch.groupBy("gpu_name", "geolocation", utc.hour_start().alias("hour"))
+            batch.rows.groupBy("gpu_name", "geolocation", utc.hour_start().alias("hour"))
             .agg(
                 *market.state_counts(),
                 *named(priced_rows="count(dph_total_usd)", price_sum="sum(dph_total_usd)"),
@@ -109,17 +109,17 @@ class LatestMarket(LiveTable):
     keys = COHORT
     partition = "bucket"
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, batch: Batch) -> DataFrame:
         asking = F.when(F.expr("availability_state = 'available'"), market.price_per_gpu())
         snapshots = (
-            in_cohort(batch)
+            in_cohort(batch.rows)
             .groupBy(*COHORT, "ts")
             .agg(*market.state_counts(), *named(min_price=F.min(asking)))
             .withColumn("bucket", hash_bucket("gpu_name"))
         )
         return (
             self.table.with_stored(snapshots)
-            .selectExpr("*", "rank() OVER (PARTITION BY gpu_name, num_gpus ORDER BY ts DESC) AS age")
+            .withColumn("age", F.rank().over(Window.partitionBy(*COHORT).orderBy(F.desc("ts"))))
             .where("age = 1")
             .groupBy(*COHORT, "ts", "bucket")
             .agg(*market.summed_state_counts(), *named(min_price="min(min_price)"))

@@ -1,21 +1,27 @@
-"""Live tables with one row per offer, stored by the day on which the offer was listed."""
+"""Live tables with one row per offer, stored by the day on which the offer was listed.
+
+Rows may arrive in any order and however late.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import utc
 from offerlens.functions.columns import named
+from offerlens.operators.joins import broadcast_if_small
 from offerlens.operators.lifecycle import first_sightings, hours_to_rent
 from offerlens.operators.occupancy import TIME_KINDS, time_totals
 from offerlens.operators.timeline import with_durations
-from offerlens.schema import POLL_INTERVAL_SECONDS
-from offerlens.streaming.feed import LiveTable
+from offerlens.schema import OFFER_SCHEMA, POLL_INTERVAL_SECONDS
+from offerlens.session import materialize
+from offerlens.streaming.feed import Feed
+from offerlens.streaming.live import Batch, LiveTable
 
 _FLAGS = ("rentable", "rented")
 
 
 class TimeToRent(LiveTable):
-    """Each offer's wait for its first rental. Rows may arrive in any order and however late.
+    """Each offer's wait for its first rental.
 
     The table keeps every offer's first sightings. An offer that does not qualify, or no longer
     does, has a null `hours_to_rent` there and is no part of the result.
@@ -30,19 +36,20 @@ class TimeToRent(LiveTable):
     pinned = True
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream.where("rented IN (0, 1)")).withColumns(
-            {"hours_to_rent": hours_to_rent(), "listed_on": utc.date_of("least(ts_avail, ts_rented)")}
-        )
+        sightings = first_sightings(stream.where("rented IN (0, 1)"))
+        listed_on = utc.date_of("least(ts_avail, ts_rented)")
+        return sightings.withColumns({"hours_to_rent": hours_to_rent(), "listed_on": listed_on})
 
     def result(self) -> DataFrame:
         return super().result().where("hours_to_rent IS NOT NULL")
 
 
 class OfferOccupancy(LiveTable):
-    """Each offer's seconds of every kind of time. Its snapshots must arrive whole and in order.
+    """Each offer's seconds of every kind of time.
 
     The totals credit an offer's last row with one poll interval. The table keeps that row's flags,
-    so the next batch can correct the credit to the real gap without reading any history.
+    so the next batch can correct the credit to the real gap without reading any history. Only an
+    offer that gets a late row is totalled anew from the source.
     """
 
     schema = (
@@ -54,31 +61,67 @@ class OfferOccupancy(LiveTable):
     partition = "listed_on"
     pinned = True
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        stretches = (
-            with_durations(self.in_order(batch, batch_id, ["offer_id"], seen="last_ts"))
-            .groupBy("offer_id")
-            .agg(
-                *named(**time_totals(), first_ts="min(ts)", last_ts="max(ts)"),
-                *named(**{flag: f"max(IF(is_last, {flag}, NULL))" for flag in _FLAGS}),
-            )
+    def changes(self, batch: Batch) -> DataFrame:
+        totals = _stretches(batch.rows)
+        if self.table.exists():
+            stretches = materialize(self.table.with_stored(totals))
+            totals = _joined_up(_without_overlaps(stretches, batch.feed))
+        return totals.withColumn("listed_on", utc.date_of("first_ts"))
+
+    def result(self) -> DataFrame:
+        return super().result().drop("first_ts", *_FLAGS)
+
+
+def _stretches(rows: DataFrame) -> DataFrame:
+    """Each offer's totals over `rows`, with the times they span and the last row's flags."""
+    return (
+        with_durations(rows)
+        .groupBy("offer_id")
+        .agg(
+            *named(**time_totals(), first_ts="min(ts)", last_ts="max(ts)"),
+            *named(**{flag: f"max(IF(is_last, {flag}, NULL))" for flag in _FLAGS}),
         )
-        resumed = "lead(first_ts) OVER (PARTITION BY offer_id ORDER BY first_ts)"
-        correction = utc.seconds_between("last_ts", resumed) - POLL_INTERVAL_SECONDS
-        corrected = {
-            f"{kind}_seconds": f"sum({kind}_seconds + IF({test}, correction, 0))"
-            for kind, test in {"total": "true", **TIME_KINDS}.items()
-        }
-        return (
-            self.table.with_stored(stretches)
-            .withColumn("correction", F.coalesce(correction, F.lit(0)))
-            .groupBy("offer_id")
-            .agg(
-                *named(samples="sum(samples)", first_ts="min(first_ts)", last_ts="max(last_ts)"),
-                *named(**corrected, **{flag: f"max_by({flag}, last_ts)" for flag in _FLAGS}),
+    )
+
+
+def _without_overlaps(stretches: DataFrame, feed: Feed) -> DataFrame:
+    """Where an offer's stored and new stretches overlap, put one from the source in their place.
+
+    The source may hold rows of that span which the stream has yet to deliver. They are not counted
+    twice, because on delivery they overlap again.
+    """
+    spans = broadcast_if_small(
+        stretches.groupBy("offer_id")
+        .agg(
+            *named(
+                since="min(first_ts)",
+                until="max(last_ts)",
+                overlap="count(*) > 1 AND max(first_ts) <= min(last_ts)",
             )
-            .withColumn("listed_on", utc.date_of("first_ts"))
         )
+        .where("overlap")
+    )
+    if spans.isEmpty():
+        return stretches
+    history = feed.read_all(stretches.sparkSession, OFFER_SCHEMA)
+    recent = history.where(F.col("ts") >= spans.agg(F.min("since")).scalar())
+    spanned = recent.join(spans, "offer_id").where("ts BETWEEN since AND until")
+    return stretches.join(spans, "offer_id", "left_anti").unionByName(_stretches(spanned))
 
-    def result(self) -> DataFrame:
-        return super().result().drop("first_ts", *_FLAGS)
+
+def _joined_up(stretches: DataFrame) -> DataFrame:
+    """Add up each offer's stretches, the last row of each lasting until the next one begins."""
+    resumed = "lead(first_ts) OVER (PARTITION BY offer_id ORDER BY first_ts)"
+    correction = utc.seconds_between("last_ts", resumed) - POLL_INTERVAL_SECONDS
+    corrected = {
+        f"{kind}_seconds": f"sum({kind}_seconds + IF({test}, correction, 0))"
+        for kind, test in {"total": "true", **TIME_KINDS}.items()
+    }
+    return (
+        stretches.withColumn("correction", F.coalesce(correction, F.lit(0)))
+        .groupBy("offer_id")
+        .agg(
+            *named(samples="sum(samples)", first_ts="min(first_ts)", last_ts="max(last_ts)"),
+            *named(**corrected, **{flag: f"max_by({flag}, last_ts)" for flag in _FLAGS}),
+        )
+    )

@@ -1,7 +1,6 @@
 """Streaming jobs over landed polls: the collector as a service, and the health of its feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerlens.functions import utc
@@ -9,7 +8,8 @@ from offerlens.functions.columns import named
 from offerlens.jobs.collector import Collector
 from offerlens.operators.responses import judge_responses
 from offerlens.schema import POLL_SCHEMA
-from offerlens.streaming.feed import Feed, LiveTable
+from offerlens.streaming.feed import Feed
+from offerlens.streaming.live import LiveTable
 
 
 def start_collector(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:

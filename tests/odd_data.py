@@ -59,12 +59,13 @@ _TRAITS = {
     "deverified": [0, 0, 0, *_FLAG],
 }
 _STATES = [*["available"] * 6, *["rented"] * 5, "unavailable", "unknown", "Rented", "", None]
+_STATUS = {"availability_state": _STATES, "rentable": _FLAG, "rented": _FLAG}
 
 _JSON_VALUES = [
     *[None, True, False, 0, 0.0, 1, -2, 7, 200, 201, 24576, 1_000_001, 2**31, 2**53 + 1],
     *[0.5, -0.7, 2.75, 470.0, 1e30, [], [1], {}, {"id": 3}],
     *["", " ", "0", "1", "+5", "-07", "3.7", "1.0", ".5", "3e-1", "5.", "1_000", "1.5d", "NaN"],
-    *["  4\n", "\xa0On\t", "٣", "9" * 20, "N", "t", "true", " Verified ", "deverified"],
+    *["\u2003 4\n", "\xa0On\t", "٣", "9" * 20, "N", "t", "true", " Verified ", "deverified"],
     *["on-demand", "interruptible", "Korvel K470", 'say "\\hi"', "霧 🚀"],
 ]
 _JSON_KEYS = [
@@ -76,6 +77,7 @@ _JSON_KEYS = [
     *["type", "rentable", "rented", "external", "verified", "is_verified", "deverified"],
     *["verification", "is_vm_deverified", "ID", "odd key"],
 ]
+_SOURCE_STATES = [None, None, "", "all", "available", "\tRENTED ", "unavailable"]
 _NOT_OFFERS = [None, "", "null", "[]", "17", '"{}"', '{"id": 1', '{"id": 1} x', "{}{}", "{'id': 1}"]
 _ENVELOPES = [
     *['{"offers": %s}'] * 12,
@@ -90,10 +92,11 @@ _ENVELOPES = [
     "%s",
 ]
 _LEGACY_TIMES = [
-    *["2026-04-25T03:05:26Z", "2026-04-25T03:05:26", "2026-04-24", "  2026-04-24\n"],
-    *["2026-04-25T00:32:13+05:30", "2026-04-24T19:05:26-08:00", "2024-02-29", "1969-12-31T23:59:59"],
+    *["2026-04-25T03:05:26Z", "2026-04-25T03:05:26", "2026-04-24", "\u2003 2026-04-24\n"],
+    *["2026-04-25T00:32:13+05:30", "2026-04-24T19:05:26-08:00", "1969-12-31T23:59:59"],
     *["", "2026-04-31", "2026-02-29T00:00:00Z", "2026-4-25", "2026-04-25T03:05", "2026-04-25Z"],
-    *["2026-04-25 03:05:26", "2026-04-25T24:00:00", "2026-04-25T03:05:26.5Z", "2026-04-25T03:05:60"],
+    *["2026-04-25 03:05:26", "2026-04-25T24:00:00", "2026-04-25T03:05:26.5Z"],
+    *["2026-04-25T03:05:60", "2024-02-29"],
 ]
 
 
@@ -138,8 +141,7 @@ def _offers(rng: random.Random, listings: dict[int, dict], times: list[datetime]
                 changes = {k: v for k, v in _draw(rng, _TRAITS).items() if rng.random() < 0.08}
                 if offer_id % 8:
                     changes.pop("machine_id", None)
-                state = _draw(rng, {"availability_state": _STATES, "rentable": _FLAG, "rented": _FLAG})
-                row = {"ts": ts, "offer_id": offer_id} | traits | changes | state
+                row = {"ts": ts, "offer_id": offer_id} | traits | changes | _draw(rng, _STATUS)
                 rows += [row] * rng.choice([1] * 9 + [3])
     rng.shuffle(rows)
     return rows
@@ -155,7 +157,7 @@ def _payload(rng: random.Random, number: int) -> dict:
     return {
         "payload_id": number,
         "ts": rng.choice(SNAPSHOTS),
-        "source_state": rng.choice([None, None, "", "all", "available", "\tRENTED ", "unavailable"]),
+        "source_state": rng.choice(_SOURCE_STATES),
         "offer": rng.choice(_NOT_OFFERS) if number % 20 == 0 else text,
     }
 

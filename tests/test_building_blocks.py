@@ -74,7 +74,7 @@ def test_as_of_join_finds_the_last_reading(spark):
     assert tuples(joined.orderBy("id")) == [(*probe, *last_reading(*probe[1:])) for probe in probes]
 
 
-@pytest.mark.parametrize(("max_rows", "strategy"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+@pytest.mark.parametrize(("max_rows", "strategy"), [(10, "BroadcastHash"), (9, "SortMerge")])
 def test_only_a_side_of_checked_size_is_broadcast(spark, max_rows, strategy):
     joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")
     assert len(joined.collect()) == 10

@@ -30,7 +30,7 @@ def test_from_landed_polls_to_reports(spark, tmp_path, capsys):
     ):
         cli.main([word.replace("~", str(tmp_path)) for word in line.split()])
 
-    sizes = {"daily": 4, "current": 5, "clean": 14, "tiers": 5, "answers": 1, "market": 2, "counts": 5}
+    sizes = dict(daily=4, current=5, clean=14, tiers=5, answers=1, market=2, counts=5)
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
     for name, size in {"slice": 4, "reports/latest": 1, "reports/occupancy": 1}.items():
         assert spark.read.csv(str(tmp_path / name), header=True).count() == size

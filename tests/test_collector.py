@@ -96,7 +96,8 @@ def test_failed_responses_are_kept_once_with_the_start_of_their_body(spark, tmp_
     rejects = str(tmp_path / "rejects")
     for _ in range(2):
         assert intake.validate_responses(frame(spark, POLLS, POLL_SCHEMA), rejects).count() == 10
-    assert tuples(spark.read.parquet(rejects), "error", "body_start") == [("http_status", "x" * 200)]
+    kept = spark.read.parquet(rejects)
+    assert tuples(kept, "error", "body_start") == [("http_status", "x" * 200)]
 
 
 def test_payloads_that_are_no_objects_are_quarantined(spark, tmp_path):

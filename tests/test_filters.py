@@ -51,7 +51,7 @@ def test_band_edges_must_ascend(spark, edges):
 
 
 @pytest.mark.parametrize(
-    "text", ["2026-05-01", " 2026-05-01T00:00:00Z ", "2026-05-01T00:00", "2026-04-30T19:00:00-05:00"]
+    "text", ["2026-05-01", " 2026-05-01T00:00:00Z ", "2026-05-01T00:00", "2026-04-30T19:00-05:00"]
 )
 def test_bounds_are_read_as_utc(text):
     assert utc.to_instant(text) == at(0)
@@ -73,6 +73,7 @@ def three_days(spark, tmp_path_factory):
         (lambda offers: filters.trailing_hours(offers, 24), {2, 3}),
         (lambda offers: filters.time_window(offers, at(DAY), at(DAY + 60)), {2}),
         (lambda offers: filters.snapshot_at(offers, at(60)), {1}),
+        (lambda offers: filters.in_snapshots(offers, offers.where("offer_id <> 2")), {1, 3}),
         (lambda offers: filters.on_dates(offers, [at(0).date()]), {1}),
     ],
 )
@@ -83,3 +84,8 @@ def test_time_filters_read_only_their_days(three_days, narrow, expected):
     if plan.nodeName() == "AdaptiveSparkPlan":
         plan = plan.executedPlan().plan()
     assert plan.collectLeaves().head().metrics().apply("numFiles").value() == len(expected)
+
+
+def test_a_long_list_of_snapshots_is_joined_and_not_cut(three_days, monkeypatch):
+    monkeypatch.setattr(filters, "MAX_LISTED_SNAPSHOTS", 1)
+    assert offer_ids(filters.in_snapshots(three_days, three_days.select("ts"))) == {1, 2, 3}

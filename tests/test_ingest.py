@@ -19,7 +19,8 @@ OFFERS = {
     },
     '{"id": 0, "offer_id": "7", "machineID": -3.9}': {"offer_id": 7, "machine_id": -3},
     '{"id": "x", "offer_id": 7}': {"offer_id": 0},
-    '{"id": [ ], "offer_id": 2, "machine_id": 0.00, "machine": 3}': {"offer_id": 2, "machine_id": 3},
+    '{"id": [ ], "offer_id": 2}': {"offer_id": 2},
+    '{"machine_id": 0.00, "machine": 3}': {"machine_id": 3},
     '{"gpu_name": "~\\"a\\": \\\\", "~id": 4}': {"gpu_name": '~"a": \\', "offer_id": 0},
     '{"id": -0e0, "offer_id": true}': {"offer_id": 1},
     '{"id": 9223372036854775807}': {"offer_id": 2**63 - 1},
@@ -38,7 +39,8 @@ OFFERS = {
     '{"gpu_frac": "half"}': {"gpu_frac": None},
     '{"dph_total": 0}': {"dph_total_usd": None},
     '{"usd_per_hour": 0}': {"dph_total_usd": 0.0},
-    '{"dph_total": 1e999, "reliability": "Infinity"}': {"dph_total_usd": None, "reliability2": None},
+    '{"dph_total": 1e999, "gpu_frac": "1e999"}': {"dph_total_usd": None, "gpu_frac": None},
+    '{"reliability": "Infinity"}': {"reliability2": None},
     '{"gpu_ram": 200}': {"gpu_total_ram_gb": 200.0},
     '{"gpu_ram": 24576}': {"gpu_total_ram_gb": 24.0},
     '{"gpu_mem": 25769803776}': {"gpu_total_ram_gb": 24.0},

@@ -209,7 +209,7 @@ def test_planted_rentals_are_told_from_outages_even_without_a_witness(spark):
     offers = frame(spark, rows)
 
     spells = hidden_rentals.unavailable_spells(offers)
-    inferred = {row["offer_id"]: row for row in records(hidden_rentals.infer_hidden_rentals(spells))}
+    inferred = {row.offer_id: row for row in hidden_rentals.infer_hidden_rentals(spells).collect()}
     for offer_id, rental in is_rental.items():
         assert (inferred[offer_id]["rental_probability"] > 0.5) == rental
         assert (inferred[offer_id]["evidence"] == "sibling_offers") == (offer_id <= 300)

@@ -124,6 +124,18 @@ def test_fractional_gpus_weigh_less(market):
     assert tuples(weighted) == [("K470", 2.0, 4.5, approx(2 / 6.5), approx(2 / 7))]
 
 
+@pytest.mark.parametrize(
+    ("basis", "expected"),
+    [("state", (4, 7, 4 / 11)), ("assumed", (5, 7, 5 / 13)), ("api", (4, 8, 4 / 13))],
+)
+def test_the_three_bases_of_utilisation(market, basis, expected):
+    assert tuples(utilization.state_occupancy(market, [], basis=basis)) == [expected]
+    rolling = utilization.rolling_utilization(market, ["reliability2"], basis=basis)
+    assert tuples(rolling.orderBy("ts"))[-1][2:5] == expected
+    sides = pricing.price_distribution(market, [], basis).orderBy("availability_state")
+    assert tuples(sides, "row_count") == [(expected[1],), (expected[0],)]
+
+
 def test_history_takes_lookback_cohort_and_tier(market):
     history = utilization.utilization_history(market, 0, "K470", 1, tier="verified")
     assert tuples(history) == [("K470", 1, at(18), 1, 1, 0.5)]

@@ -34,7 +34,7 @@ def exact(offers):
 
 
 def test_quantiles_lie_within_half_a_percent_of_their_rank(offers, exact):
-    on_market = exact[exact.availability_state.isin(["rented", "available"]) & (exact.num_gpus != 0)]
+    on_market = exact.query("availability_state in ('rented', 'available') and num_gpus != 0")
     prices = (on_market.dph_total_usd / on_market.num_gpus).dropna()
     groups = dict(list(prices.groupby([exact.gpu_name, exact.availability_state])))
     for row in sketches.approx_price_quantiles(offers).collect():

@@ -1,5 +1,6 @@
 """Fed in pieces, with a crash and restarts, each live table ends up equal to its batch SQL."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -33,8 +34,10 @@ JOBS = [
     (market.LatestMarket, streams.stream_latest_market, in_any_order),
     (offers.TimeToRent, streams.stream_time_to_rent, in_any_order),
     (offers.OfferOccupancy, streams.stream_offer_occupancy, in_time_order),
+    (offers.OfferOccupancy, streams.stream_offer_occupancy, in_any_order),
     (machines.ClearingEvents, streams.stream_clearing_events, in_time_order),
     (machines.MachineSessions, streams.stream_machine_sessions, in_time_order),
+    (machines.MachineSessions, streams.stream_machine_sessions, in_any_order),
 ]
 
 
@@ -57,12 +60,12 @@ class Runner:
 
     def forget_commit(self, batch_id):
         """As if the process had died between writing the table and noting that it had."""
-        for name in (f"{batch_id}", f"{batch_id}.crc", f".{batch_id}.crc"):
+        for name in (f"{batch_id}", f".{batch_id}.crc"):
             (self.folder / "checkpoint" / "commits" / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(("job", "query", "split"), JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_batches_crashes_and_restarts_change_nothing(spark, tmp_path, odd_folder, job, query, split):
+@pytest.mark.parametrize(("job", "query", "split"), JOBS)
+def test_crashes_and_restarts_change_nothing(spark, tmp_path, odd_folder, job, query, split):
     source = "polls" if job is polls.PollHealth else "offers_raw"
     first, second, third = split(odd_data.tables()[source])
     runner = Runner(spark, tmp_path, job)
@@ -74,7 +77,6 @@ def test_batches_crashes_and_restarts_change_nothing(spark, tmp_path, odd_folder
     result = runner.feed_in(third)
 
     assert_same_rows(result.toArrow(), run_sql(reference_sql(query), odd_folder))
-    assert runner.job.late_rows().isEmpty()
 
 
 def test_a_late_row_revises_or_withdraws_a_time_to_rent(spark, tmp_path):
@@ -84,13 +86,23 @@ def test_a_late_row_revises_or_withdraws_a_time_to_rent(spark, tmp_path):
     assert tuples(result) == [(1, at(-60), at(60), 2.0)]
 
 
-def test_rows_out_of_order_are_kept_aside_with_a_warning(spark, tmp_path, caplog):
+def test_rows_read_ahead_for_a_repair_are_not_counted_again(spark, tmp_path):
     runner = Runner(spark, tmp_path, offers.OfferOccupancy)
+    runner.feed = replace(runner.feed, max_files=1)
+    runner.feed_in([offer(0, 1), offer(30, 1)])
+    for minutes in (12, 18, 60, -6):
+        land(tmp_path / "source" / f"at{minutes}.parquet", [offer(minutes, 1, "rented")])
+    totals = tuples(runner.resume(), "samples", "available_seconds", "api_rented_seconds")
+    assert totals == [(6, (12 + 30) * 60, (6 + 6 + 12 + 6) * 60)]
+
+
+def test_rows_too_late_for_their_events_are_kept_with_a_warning(spark, tmp_path, caplog):
+    runner = Runner(spark, tmp_path, machines.ClearingEvents)
     runner.feed_in([offer(6, 1)])
-    result = runner.feed_in([offer(0, 1), offer(0, 2), offer(60, 1)])
-    assert sorted(tuples(result, "offer_id", "total_seconds")) == [(1, 3600), (2, 360)]
+    result = runner.feed_in([offer(0, 1), offer(0, 2, num_gpus=2), offer(60, 1, "rented")])
+    assert tuples(result, "prev_ts", "ts") == [(at(6), at(60))]
     assert tuples(runner.job.late_rows(), "offer_id", "ts") == [(1, at(0))]
-    assert "1 rows came out of order" in caplog.text
+    assert "Rows out of order: 1." in caplog.text
 
 
 def test_a_watermark_bounds_the_hourly_state(spark, tmp_path):

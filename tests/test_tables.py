@@ -24,7 +24,7 @@ DAY = 24 * 60
 def test_old_files_read_with_nulls_but_fail_the_strict_check(spark, tmp_path):
     pq.write_table(arrow_table([offer(0, 1)]).select(OFFER_COLUMNS[:13]), tmp_path / "old.parquet")
     assert tuples(history.read_offers(spark, str(tmp_path)), *OFFER_COLUMNS[13:]) == [(None,) * 3]
-    with pytest.raises(tables.MissingColumnsError, match="verified, deverified, availability_state"):
+    with pytest.raises(tables.MissingColumnsError, match="lacks verified, deverified, availab"):
         history.read_complete_offers(spark, str(tmp_path))
 
 
