@@ -14,7 +14,7 @@ from offerlens.functions.text import string_literal, strip
 _MARK = "~"
 
 # A JSON string after its opening quote. The closing quote is optional, for documents cut off.
-_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+_STRING_REST = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 
 # The tokens that count as "not given".
 _FALSY = ("false", "0", "0.0", "-0.0", _MARK, "[]", "{}")

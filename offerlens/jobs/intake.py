@@ -27,8 +27,10 @@ def validate_responses(polls: DataFrame, rejects: str) -> DataFrame:
 
 def normalize_payloads(payloads: DataFrame, quarantine: str) -> DataFrame:
     """The payloads' typed offers. Those that are no JSON object go to the table `quarantine`."""
-    append_new(normalize.unusable_payloads(payloads), quarantine, ["payload_id"])
-    return normalize.normalize_offers(payloads)
+    outcomes = materialize(normalize.normalize_or_reject(payloads))
+    rejected = outcomes.where("reason IS NOT NULL").select("rejected.*", "reason")
+    append_new(rejected, quarantine, ["payload_id"])
+    return outcomes.where("reason IS NULL").drop("reason", "rejected")
 
 
 def answer_requests(

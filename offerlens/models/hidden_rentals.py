@@ -16,18 +16,21 @@ from offerlens.operators.timeline import offer_series
 from offerlens.schema import POLL_INTERVAL_SECONDS
 from offerlens.session import materialize
 
-# What a spell looks like without a witness. There are at most 3 * 3 * 8 * 2 = 144 patterns.
-PATTERN = ("previous_state", "next_state", "length_class", "host_shows_rentals")
+# What a spell looks like without a witness. There are at most 3 * 3 * 8 * 6 = 432 patterns.
+PATTERN = ("previous_state", "next_state", "length_class", "host_class")
 
-# A pattern's rate is drawn towards the overall rate as if by this many further spells.
+# A pattern's rate is drawn towards its host class's, and that towards the overall rate, as if by
+# this many further spells.
 PRIOR_SPELLS = 10
 
 
 def unavailable_spells(offers: DataFrame) -> DataFrame:
     """Each offer's spells of being only unavailable, with their `PATTERN` and `host_online`.
 
-    `host_online` is the share of the spell's witnessed snapshots in which the machine had another
-    offer on the market, and null if it never had another offer. Rows of unknown state are ignored.
+    `host_online` is 1 if the machine had another offer on the market at some time in the spell, 0
+    if its other offers were unavailable throughout, and null if it had none. `host_class` runs from
+    0, for a machine whose taken offers show as rented, to 5, for one whose show as unavailable.
+    Rows of unknown state are ignored.
     """
     known = offers.where("availability_state IN ('available', 'rented', 'unavailable')")
     # An offer that any search found on the market was not unavailable.
@@ -66,7 +69,11 @@ def unavailable_spells(offers: DataFrame) -> DataFrame:
         )
         .where("has_several")
     )
-    open_hosts = hosted.where("availability_state = 'rented'").select("machine_id").distinct()
+    hosts = (
+        hosted.where("availability_state <> 'available'")
+        .groupBy("machine_id")
+        .agg(*named(host_class="int(5 * avg(int(availability_state = 'unavailable')))"))
+    )
     return (
         off.join(witnesses.hint("merge"), ["ts", "machine_id"], "left")
         .groupBy("offer_id", "spell")
@@ -79,11 +86,11 @@ def unavailable_spells(offers: DataFrame) -> DataFrame:
                 snapshots="count(*)",
                 previous_state="coalesce(min_by(previous_state, ts), 'none')",
                 next_state="coalesce(max_by(next_state, ts), 'none')",
-                host_online="avg(online)",
+                host_online="max(online)",
             )
         )
-        .join(open_hosts.withColumn("host_shows_rentals", F.lit(True)), "machine_id", "left")
-        .fillna(False, "host_shows_rentals")
+        .join(hosts, "machine_id", "left")
+        .fillna(0, "host_class")
         .withColumn("length_class", _length_class())
         .drop("spell")
     )
@@ -108,7 +115,7 @@ def held_out_quality(spells: DataFrame) -> float | None:
     is_held_out = F.pmod(F.xxhash64("machine_id"), 5) == 0
     witnessed = spells.where("host_online IS NOT NULL")
     scored = _with_pattern_rate(witnessed.where(is_held_out), witnessed.where(~is_held_out))
-    return ranking_quality(scored, "pattern_rate", "IF(host_online > 0.5, 1, 0)")
+    return ranking_quality(scored, "pattern_rate", "host_online")
 
 
 def corrected_utilization(offers: DataFrame) -> DataFrame:
@@ -147,12 +154,14 @@ def _length_class() -> Column:
 
 def _with_pattern_rate(spells: DataFrame, learn_from: DataFrame) -> DataFrame:
     """Add `pattern_rate`: how often the host was online in witnessed spells of the same pattern."""
-    rates = learn_from.groupBy(*PATTERN).agg(
-        *named(rentals="sum(host_online)", witnessed="count(host_online)")
-    )
+    evidence = named(rentals="sum(host_online)", witnessed="count(host_online)")
     overall = learn_from.agg(F.expr("coalesce(avg(host_online), 0.5D)")).scalar()
-    smoothed = (F.zeroifnull("rentals") + PRIOR_SPELLS * overall) / (
-        F.zeroifnull("witnessed") + PRIOR_SPELLS
+    refined = F.expr(
+        f"(coalesce(rentals, 0) + {PRIOR_SPELLS} * pattern_rate) "
+        f"/ (coalesce(witnessed, 0) + {PRIOR_SPELLS})"
     )
-    rated = spells.join(F.broadcast(rates), list(PATTERN), "left")
-    return rated.withColumn("pattern_rate", smoothed)
+    spells = spells.withColumn("pattern_rate", overall)
+    for keys in (["host_class"], list(PATTERN)):
+        rated = spells.join(F.broadcast(learn_from.groupBy(keys).agg(*evidence)), keys, "left")
+        spells = rated.withColumn("pattern_rate", refined).drop("rentals", "witnessed")
+    return spells

@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 # Numbers are rounded to coarse steps, so that training runs on counts of equal examples.
 _NUMBERS = {
-    "log_price": "coalesce(rint(10 * ln(unit_price)) / 10, 0D)",
+    "log_price": "coalesce(rint(10 * log_price) / 10, 0D)",
     "past_log_odds": "rint(2 * ln((times_rented + 5) / (times_available + 10))) / 2",
 }
 _TRAITS = ("gpu_name", "is_interruptible", "is_verified", "time_of_day")
@@ -66,7 +66,7 @@ def rental_examples(offers: DataFrame, horizon_hours: int) -> DataFrame:
         "is_rented": F.expr("availability_state = 'rented'"),
         "is_interruptible": F.expr("type = 'interruptible'"),
         "is_verified": F.expr("verified = 1 AND deverified = 0"),
-        "unit_price": F.try_divide("dph_total_usd", market.gpu_weight()),
+        "log_price": F.expr("ln(dph_total_usd) - ln(num_gpus) - ln(coalesce(gpu_frac, 1D))"),
         "gpu_name": F.col("gpu_name"),
     }
     series = offer_series(offers.withColumns(observed), **dict.fromkeys(observed, "max"))

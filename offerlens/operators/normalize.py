@@ -5,6 +5,7 @@ for "unknown". The rules here are total: no value makes them fail.
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -33,9 +34,20 @@ MEMORY_KEYS = ("gpu_total_ram_gb", "gpu_total_ram", "gpu_ram", "gpu_mem")
 REGION_KEYS = ("geolocation", "country", "region")
 ADDRESS_KEYS = ("city", "country_code")
 INTERRUPTIBLE_KEYS = ("interruptible", "preemptible")
+STATUS_KEYS = ("type", "rentable", "rented")
+VERIFICATION_KEYS = ("verified", "is_verified", "deverified", "verification", "is_vm_deverified")
+KNOWN_KEYS = (
+    *chain.from_iterable(ALIASES.values()),
+    *MEMORY_KEYS,
+    *REGION_KEYS,
+    *ADDRESS_KEYS,
+    *INTERRUPTIBLE_KEYS,
+    *STATUS_KEYS,
+    *VERIFICATION_KEYS,
+)
 
 # An offer that says nothing else is for one whole GPU.
-DEFAULTS = {"num_gpus": ["'1'"], "gpu_frac": ["'1.0'"]}
+DEFAULTS = {"num_gpus": 1, "gpu_frac": 1.0}
 
 # Memory comes without a unit: above these amounts it is read as bytes or as MB.
 BYTES_ABOVE = 1_000_000
@@ -47,24 +59,32 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     return _with_document(payloads).where("document IS NOT NULL")
 
 
-def unusable_payloads(payloads: DataFrame) -> DataFrame:
-    """The payloads that `parse_payloads` leaves out, with a `reason`."""
-    is_json = json_values.is_json(json_values.mark("offer"))
-    reason = f"IF({is_json}, 'not_an_object', 'invalid_json') AS reason"
-    return _with_document(payloads).where("document IS NULL").selectExpr(*payloads.columns, reason)
-
-
 def normalize_offers(payloads: DataFrame, columns: Sequence[str] = OFFER_COLUMNS) -> DataFrame:
     """`payload_id` and the typed `columns` of every payload that is a JSON object."""
     return normalize_documents(parse_payloads(payloads), ["payload_id"], columns)
 
 
+def normalize_or_reject(payloads: DataFrame) -> DataFrame:
+    """`normalize_offers` with a row for every payload.
+
+    One that is no JSON object has a `reason`, and its original columns as the struct `rejected`.
+    """
+    is_json = json_values.is_json(json_values.mark("offer"))
+    judged = _with_document(payloads).selectExpr(
+        "*",
+        f"IF(document IS NULL, IF({is_json}, 'not_an_object', 'invalid_json'), NULL) AS reason",
+        f"IF(document IS NULL, struct({', '.join(payloads.columns)}), NULL) AS rejected",
+    )
+    return normalize_documents(judged, ["payload_id", "reason", "rejected"])
+
+
 def normalize_documents(
     documents: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = OFFER_COLUMNS
 ) -> DataFrame:
     """Resolve `columns` from rows of `ts`, `source_state` and `document`, and pass `keep` on."""
     rules = {"ts": "ts"} | _identity() | _measures() | _location_and_type() | _flags()
-    readings = documents.select("*", *named(**_readings()))
+    tokens = {_field(key): json_values.field("document", key) for key in KNOWN_KEYS}
+    readings = documents.select("*", *named(**tokens)).select("*", *named(**_readings()))
     return readings.select(*keep, *named(**{column: rules[column] for column in columns}))
 
 
@@ -74,7 +94,8 @@ def _with_document(payloads: DataFrame) -> DataFrame:
 
 
 def _field(key: str) -> str:
-    return json_values.field("document", key)
+    """The column that holds a known key's token, so that the key is looked up only once."""
+    return f"token_{key}"
 
 
 def _readings() -> dict[str, str]:
@@ -82,10 +103,10 @@ def _readings() -> dict[str, str]:
 
     An alias is chosen before it is converted, so an unusable one does not fall through to the next.
     """
-    chosen = {
-        f"raw_{column}": json_values.first_truthy(*map(_field, keys), *DEFAULTS.get(column, ()))
-        for column, keys in ALIASES.items()
-    }
+    chosen = {}
+    for column, keys in ALIASES.items():
+        default = [f"'{DEFAULTS[column]}'"] if column in DEFAULTS else []
+        chosen[f"raw_{column}"] = json_values.first_truthy(*map(_field, keys), *default)
     sizes = ", ".join(json_values.to_real(_field(key)) for key in MEMORY_KEYS)
     stoppable = ", ".join(json_values.only_boolean(_field(key)) for key in INTERRUPTIBLE_KEYS)
     search = keyword("source_state")

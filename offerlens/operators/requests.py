@@ -70,7 +70,6 @@ def request_utilization(requests: DataFrame, offers: DataFrame) -> DataFrame:
     """Occupancy of each request's cohort and tier over its own lookback window."""
     snapshots = (
         tier_snapshot_counts(offers)
-        .repartition(*_SUBJECT)
         .groupBy(*_SUBJECT, "ts")
         .agg(*market.summed_state_counts())
         .selectExpr("*", "1L AS snapshots", "ts AS prev_ts")

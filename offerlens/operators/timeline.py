@@ -17,20 +17,24 @@ from offerlens.functions.columns import named
 from offerlens.schema import OFFER_COLUMNS, POLL_INTERVAL_SECONDS, SEARCH_STATES
 
 SAMPLE_FRACTION = 0.001
-CROWDED_ROWS = 10_000
 
-# Any id beyond this many of the most crowded holds less than 1/10,000 of the table.
-MAX_CROWDED_OFFERS = 10_000
+# An id is crowded if it would fill this share of an average shuffle partition, and has this many
+# rows. The first also bounds how many crowded ids there can be.
+CROWDED_PARTITION_SHARE = 0.25
+MIN_CROWDED_ROWS = 10_000
 
 # When an offer's rows in one snapshot disagree, the state that comes later here prevails.
 STATES = ("unknown", *SEARCH_STATES)
 
 
 def crowded_offers(rows: DataFrame) -> list[int]:
-    """The offer ids that, judging by a sample, have `CROWDED_ROWS` rows or more."""
-    sampled = rows.select("offer_id").sample(SAMPLE_FRACTION, seed=0).groupBy("offer_id").count()
-    crowded = sampled.where(f"count >= {CROWDED_ROWS * SAMPLE_FRACTION}").orderBy(F.desc("count"))
-    return [row.offer_id for row in crowded.take(MAX_CROWDED_OFFERS)]
+    """The offer ids that, judging by a sample, would overload a task if shuffled as they are."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_ids = int(partitions / CROWDED_PARTITION_SHARE)
+    sampled = rows.select("offer_id").sample(SAMPLE_FRACTION, seed=0).rollup("offer_id").count()
+    counts = dict(sampled.orderBy(F.desc("count")).take(most_ids + 1))
+    threshold = max(counts.pop(None, 0) / most_ids, MIN_CROWDED_ROWS * SAMPLE_FRACTION)
+    return [offer_id for offer_id, count in counts.items() if count >= threshold]
 
 
 def reduce_crowded(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:

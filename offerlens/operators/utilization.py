@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import market, utc
 from offerlens.functions.columns import named
-from offerlens.functions.numbers import SUM_PARTS, mean_from_parts, sum_parts
 from offerlens.operators.filters import host_tier, in_cohort, trailing_hours
 from offerlens.operators.ordering import rank_by_share
 from offerlens.schema import COHORT, DEFAULT_LOOKBACK_HOURS, HOST_TIERS
@@ -151,11 +150,15 @@ def utilization_history(
 
 
 def tier_snapshot_counts(offers: DataFrame) -> DataFrame:
-    """State counts per `host_tier`, cohort and `ts`. 'all' comes in pieces that need adding up."""
+    """State counts per `host_tier`, cohort and `ts`. 'all' comes in pieces that need adding up.
+
+    A cohort's few rows per snapshot are brought together, so further steps need no shuffle.
+    """
     return (
         in_cohort(offers)
         .groupBy(market.own_tier().alias("host_tier"), *COHORT, "ts")
         .agg(*market.state_counts())
+        .repartition(*COHORT)
         .withColumn("host_tier", market.each_tier(F.col("host_tier")))
     )
 
@@ -184,37 +187,31 @@ def rolling_utilization(
 ) -> DataFrame:
     """Occupancy and mean price over the trailing hours, both ends included, at every snapshot.
 
-    Spark sums a sliding frame anew for every row. The difference of two running sums gives the
-    same in one pass, over one row per group and snapshot.
+    Rows are summed per snapshot first, so a group's window holds one row per poll.
     """
-    measures = ("rented_count", "available_count", "counted", "priced", *SUM_PARTS)
-    snapshots = (
-        offers.groupBy(*by, "ts")
-        .agg(
-            *market.state_counts(basis),
+    measures = ("rented_count", "available_count", "counted", "priced", "price_sum")
+    snapshots = offers.groupBy(*by, "ts").agg(
+        *market.state_counts(basis),
+        *named(
+            counted=f"count_if({market.basis_named(basis).counted})",
+            priced="count(dph_total_usd)",
+            price_sum="sum(dph_total_usd)",
+        ),
+    )
+    lookback = Window.partitionBy(*by).orderBy("second").rangeBetween(-lookback_hours * utc.HOUR, 0)
+    return (
+        snapshots.withColumn("second", F.unix_seconds("ts"))
+        .withColumns({measure: F.sum(measure).over(lookback) for measure in measures})
+        .select(
+            *by,
+            "ts",
+            "rented_count",
+            "available_count",
             *named(
-                counted=f"count_if({market.basis_named(basis).counted})",
-                priced="count(dph_total_usd)",
-                price_sum="sum(dph_total_usd)",
+                occupancy="try_divide(rented_count, counted)",
+                avg_price="try_divide(price_sum, priced)",
             ),
         )
-        .select("*", *sum_parts("price_sum"), F.unix_seconds("ts").alias("second"))
-    )
-    in_time = Window.partitionBy(*by).orderBy("second")
-    so_far = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    expired = in_time.rangeBetween(Window.unboundedPreceding, -lookback_hours * utc.HOUR - 1)
-    trailing = snapshots.withColumns(
-        {
-            measure: F.sum(measure).over(so_far) - F.zeroifnull(F.sum(measure).over(expired))
-            for measure in measures
-        }
-    )
-    return trailing.select(
-        *by,
-        "ts",
-        "rented_count",
-        "available_count",
-        *named(occupancy="try_divide(rented_count, counted)", avg_price=mean_from_parts("priced")),
     )
 
 

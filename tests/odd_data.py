@@ -68,15 +68,7 @@ _JSON_VALUES = [
     *["\u2003 4\n", "\xa0On\t", "٣", "9" * 20, "N", "t", "true", " Verified ", "deverified"],
     *["on-demand", "interruptible", "Korvel K470", 'say "\\hi"', "霧 🚀"],
 ]
-_JSON_KEYS = [
-    *(key for keys in normalize.ALIASES.values() for key in keys),
-    *normalize.MEMORY_KEYS,
-    *normalize.REGION_KEYS,
-    *normalize.ADDRESS_KEYS,
-    *normalize.INTERRUPTIBLE_KEYS,
-    *["type", "rentable", "rented", "external", "verified", "is_verified", "deverified"],
-    *["verification", "is_vm_deverified", "ID", "odd key"],
-]
+_JSON_KEYS = [*normalize.KNOWN_KEYS, "external", "ID", "odd key"]
 _SOURCE_STATES = [None, None, "", "all", "available", "\tRENTED ", "unavailable"]
 _NOT_OFFERS = [None, "", "null", "[]", "17", '"{}"', '{"id": 1', '{"id": 1} x', "{}{}", "{'id': 1}"]
 _ENVELOPES = [
