@@ -8,6 +8,8 @@ import pytest
 from offerlens.session import build_session
 from tests import odd_data
 
+_SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,8 +18,12 @@ def spark():
         "local[*]",
         {
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "3",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs spend more time compiling code than running it.
+            "spark.driver.extraJavaOptions": _SHORT_RUN_JVM,
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
