@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from offerlens.functions import utc
 from offerlens.functions.columns import named
 from offerlens.models.evaluation import ranking_quality
+from offerlens.operators.skew import salted_join
 from offerlens.operators.timeline import offer_series
 from offerlens.schema import POLL_INTERVAL_SECONDS
 from offerlens.session import materialize
@@ -47,7 +48,7 @@ def unavailable_spells(offers: DataFrame) -> DataFrame:
     )
     state = "CASE WHEN is_off THEN 'unavailable' WHEN is_rented THEN 'rented' ELSE 'available' END"
     in_order = "OVER (PARTITION BY offer_id ORDER BY ts)"
-    off = (
+    off = materialize(
         sightings.selectExpr(
             "*",
             f"lag({state}) {in_order} AS previous_state",
@@ -75,7 +76,7 @@ def unavailable_spells(offers: DataFrame) -> DataFrame:
         .agg(*named(host_class="int(5 * avg(int(availability_state = 'unavailable')))"))
     )
     return (
-        off.join(witnesses.hint("merge"), ["ts", "machine_id"], "left")
+        salted_join(off, witnesses, ["ts", "machine_id"], "left")
         .groupBy("offer_id", "spell")
         .agg(
             *named(

@@ -13,6 +13,7 @@ from offerlens.functions.columns import named
 from offerlens.operators.filters import host_tier, in_cohort, trailing_hours
 from offerlens.operators.joins import broadcast_if_small
 from offerlens.operators.quantiles import distribution
+from offerlens.operators.skew import salted_join
 from offerlens.schema import COHORT, DEFAULT_LOOKBACK_HOURS, EXCLUSIVE_TIERS
 from offerlens.session import materialize
 
@@ -42,7 +43,6 @@ def rented_steps(rows: DataFrame, pairs: DataFrame, **counts: str) -> DataFrame:
         .join(calendar, ["ts", *COHORT])
         .groupBy(*STEP)
         .agg(*named(ts="max(ts)", rented_rows="count(*)", **counts))
-        .hint("merge")
     )
 
 
@@ -76,18 +76,15 @@ def clearing_prices(
     """
     rows = in_cohort(trailing_hours(offers, lookback_hours), gpu_name, num_gpus)
     in_tier = host_tier(rows, tier)
-    return (
-        _asks(in_tier)
-        .join(rented_steps(in_tier, snapshot_pairs(rows)), list(STEP))
-        .selectExpr(
-            *COHORT,
-            "machine_id",
-            "offer_id",
-            "prev_ts",
-            "ts",
-            "price AS clearing_price",
-            "rented_rows AS matches",
-        )
+    rentals = rented_steps(in_tier, snapshot_pairs(rows))
+    return salted_join(_asks(in_tier), rentals, STEP).selectExpr(
+        *COHORT,
+        "machine_id",
+        "offer_id",
+        "prev_ts",
+        "ts",
+        "price AS clearing_price",
+        "rented_rows AS matches",
     )
 
 
@@ -98,7 +95,7 @@ def clearing_events(offers: DataFrame, pairs: DataFrame | None = None) -> DataFr
     """
     rows = in_cohort(offers)
     pairs = snapshot_pairs(rows) if pairs is None else pairs
-    steps = asking_summary(rows).join(rented_steps(rows, pairs), list(STEP))
+    steps = asking_summary(rows).join(rented_steps(rows, pairs).hint("merge"), list(STEP))
     return steps.selectExpr(
         *COHORT,
         "machine_id",
@@ -117,8 +114,7 @@ def tier_clearings(offers: DataFrame) -> DataFrame:
     counts = {f"{tier}_rows": f"count_if(tier = '{tier}')" for tier in EXCLUSIVE_TIERS}
     in_tier = " ".join(f"WHEN '{tier}' THEN {tier}_rows" for tier in EXCLUSIVE_TIERS)
     return (
-        _asks(tiered)
-        .join(rented_steps(tiered, snapshot_pairs(rows), **counts), list(STEP))
+        salted_join(_asks(tiered), rented_steps(tiered, snapshot_pairs(rows), **counts), STEP)
         .withColumn("host_tier", market.each_tier(F.col("tier")))
         .withColumn("matches", F.expr(f"CASE host_tier {in_tier} ELSE rented_rows END"))
         .where("matches > 0")
@@ -155,7 +151,8 @@ def clearing_prices_by_tier(
 def clearing_vs_asking_daily(offers: DataFrame) -> DataFrame:
     """Per cohort and day, the mean price of matches against that of all available rows."""
     rows = in_cohort(offers)
-    steps = asking_summary(rows).join(rented_steps(rows, snapshot_pairs(rows)), list(STEP), "left")
+    rentals = rented_steps(rows, snapshot_pairs(rows))
+    steps = asking_summary(rows).join(rentals.hint("merge"), list(STEP), "left")
     return (
         steps.groupBy(*COHORT, utc.date_of("prev_ts").alias("date"))
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import utc
 from offerlens.functions.columns import named
+from offerlens.operators.skew import salted_join
 from offerlens.session import materialize
 
 # Lookup rows are a few keys and numbers each, so this many take some tens of megabytes.
@@ -35,25 +36,27 @@ def as_of_join(
     `series` has at most one row per keys and `ts`. The added columns are null if there is no such
     row, or if one of the probe's keys is null.
 
-    Probes are never sorted by key, so a popular key does not pile up in one task. Instead the
-    series is cut into intervals at every hour that some probe asks about, and probes find their
-    interval through an equi-join on keys and hour.
+    Probes are never sorted by key, so a popular key does not pile up in one task. Instead every
+    hour that some probe asks about is cut into intervals at the series' rows, and a probe finds its
+    interval through an equi-join on keys and hour. The window sees only series rows and hours.
     """
+    probes = probes.withColumn("hour", utc.hour_start(at))
     readings = series.select(*keys, "ts", F.struct(*series.drop(*keys).columns).alias("reading"))
-    hours_asked = probes.select(*keys, utc.hour_start(at).alias("ts")).distinct()
+    hours_asked = probes.selectExpr(*keys, "hour AS ts").distinct()
     in_time = Window.partitionBy(*keys).orderBy("ts", F.isnotnull("reading"))
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     intervals = readings.unionByName(hours_asked, allowMissingColumns=True).select(
-        *named(**{f"series_{key}": key for key in keys}),
+        *keys,
         *named(
+            hour=utc.hour_start(),
             valid_from="ts",
             valid_to=F.lead("ts").over(in_time),
             reading=F.last("reading", ignorenulls=True).over(so_far),
         ),
     )
-    covers = [
-        *(F.expr(f"{key} = series_{key}") for key in keys),
-        utc.hour_start(at) == utc.hour_start("valid_from"),
-        F.expr(f"valid_from <= {at} AND (valid_to IS NULL OR {at} < valid_to)"),
-    ]
-    return probes.join(intervals.hint("merge"), covers, "left").select(*probes.columns, "reading.*")
+    return (
+        salted_join(probes, intervals, [*keys, "hour"], "left")
+        .where(f"({at} < valid_from OR {at} >= valid_to) IS NOT TRUE")
+        .select(*probes.columns, "reading.*")
+        .drop("hour")
+    )

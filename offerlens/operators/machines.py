@@ -7,6 +7,7 @@ from offerlens.functions import market, utc
 from offerlens.functions.columns import named
 from offerlens.operators import timeline
 from offerlens.operators.components import connected_components
+from offerlens.operators.skew import salted_join
 from offerlens.session import materialize
 
 SESSION_GAP_SECONDS = utc.HOUR
@@ -84,17 +85,15 @@ def machine_lineage(offers: DataFrame) -> DataFrame:
         .agg(*named(hub="min(machine_id)", machines="count(*)"))
         .where("machines > 1")
     )
-    roots = connected_components(listings.join(hubs, "offer_id").select("machine_id", "hub"))
+    links = salted_join(listings, hubs, ["offer_id"]).select("machine_id", "hub")
+    roots = connected_components(links)
     seen = named(first_ts="min(first_ts)", last_ts="max(last_ts)")
-    members = (
+    members = materialize(
         listings.groupBy("machine_id")
         .agg(*seen)
         .join(roots.withColumnRenamed("node", "machine_id"), "machine_id", "left")
         .withColumn("lineage_id", F.coalesce("root", "machine_id"))
     )
     lineages = members.groupBy("lineage_id").agg(*named(lineage_size="count(*)"), *seen)
-    return (
-        members.select("machine_id", "lineage_id")
-        .join(lineages, "lineage_id")
-        .select("machine_id", "lineage_id", "lineage_size", "first_ts", "last_ts")
-    )
+    described = salted_join(members.select("machine_id", "lineage_id"), lineages, ["lineage_id"])
+    return described.select("machine_id", "lineage_id", "lineage_size", "first_ts", "last_ts")

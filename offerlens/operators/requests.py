@@ -16,6 +16,7 @@ from offerlens.functions.numbers import SUM_PARTS, mean_from_parts, sum_parts
 from offerlens.operators.clearing import tier_clearings
 from offerlens.operators.joins import as_of_join, broadcast_if_small
 from offerlens.operators.quantiles import distribution
+from offerlens.operators.skew import salted_join
 from offerlens.operators.utilization import tier_snapshot_counts
 from offerlens.schema import COHORT, DEFAULT_LOOKBACK_HOURS, HOST_TIERS
 from offerlens.session import materialize
@@ -52,7 +53,7 @@ def request_market_snapshots(requests: DataFrame, offers: DataFrame) -> DataFram
         )
     )
     return (
-        dated.join(answers.hint("merge"), keys, "left")
+        salted_join(dated, answers, keys, "left")
         .fillna(0, ["rented_count", "available_count"])
         .select(
             "request_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from offerlens.functions import market
 from offerlens.functions.columns import named
-from offerlens.operators.timeline import reduce_crowded
+from offerlens.operators.skew import reduce_crowded
 from offerlens.schema import OFFER_COLUMNS
 
 
@@ -28,7 +28,7 @@ def deduplicate_snapshots(offers: DataFrame) -> DataFrame:
         "ts", "offer_id", *named(sighting=market.sighting(), source_rows="1L", conflicting="false")
     )
     return (
-        merged(reduce_crowded(sightings, merged).repartitionByRange("ts", "offer_id"))
+        merged(reduce_crowded(sightings, "offer_id", merged).repartitionByRange("ts", "offer_id"))
         .selectExpr("offer_id", "sighting.*", "source_rows", "conflicting")
         .selectExpr(*OFFER_COLUMNS, "source_rows", "conflicting")
     )

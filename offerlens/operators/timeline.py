@@ -2,50 +2,24 @@
 
 An ordinary offer has about one row per snapshot, so its history fits one task, and a single
 shuffle by offer does all the work. A crowded id, such as 0 for "no id" or a listing that was
-delivered over and over, can hold any share of the table. Such ids are found by sampling and are
-reduced per snapshot, with partial aggregation, before that shuffle. The sample decides only which
-way an offer takes; both ways give the same result.
+delivered over and over, can hold any share of the table. Its rows are reduced per snapshot, with
+partial aggregation, before that shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions import market, utc
 from offerlens.functions.columns import named
+from offerlens.operators import skew
 from offerlens.schema import OFFER_COLUMNS, POLL_INTERVAL_SECONDS, SEARCH_STATES
 
-SAMPLE_FRACTION = 0.001
-
-# An id is crowded if it would fill this share of an average shuffle partition, and has this many
-# rows. The first also bounds how many crowded ids there can be.
-CROWDED_PARTITION_SHARE = 0.25
-MIN_CROWDED_ROWS = 10_000
-
 # When an offer's rows in one snapshot disagree, the state that comes later here prevails.
 STATES = ("unknown", *SEARCH_STATES)
 
 
-def crowded_offers(rows: DataFrame) -> list[int]:
-    """The offer ids that, judging by a sample, would overload a task if shuffled as they are."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_ids = int(partitions / CROWDED_PARTITION_SHARE)
-    sampled = rows.select("offer_id").sample(SAMPLE_FRACTION, seed=0).rollup("offer_id").count()
-    counts = dict(sampled.orderBy(F.desc("count")).take(most_ids + 1))
-    threshold = max(counts.pop(None, 0) / most_ids, MIN_CROWDED_ROWS * SAMPLE_FRACTION)
-    return [offer_id for offer_id, count in counts.items() if count >= threshold]
-
-
-def reduce_crowded(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `reduce`, which keeps the columns, to the rows of crowded offers only."""
-    crowded_ids = crowded_offers(rows)
-    if not crowded_ids:
-        return rows
-    is_crowded = F.col("offer_id").isin(crowded_ids)
-    return rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
-
-
 def with_durations(
     offers: DataFrame,
     poll_interval: int = POLL_INTERVAL_SECONDS,
@@ -60,7 +34,7 @@ def with_durations(
     its time is carried by added copies, with `samples` 0, of each snapshot's first and last row.
     """
     rows = offers.selectExpr(*OFFER_COLUMNS, "1 AS samples")
-    crowded_ids = crowded_offers(offers)
+    crowded_ids = skew.crowded_keys(offers, "offer_id")
     if not crowded_ids:
         return _look_ahead(rows, poll_interval, until)
 
@@ -108,7 +82,7 @@ def offer_series(rows: DataFrame, **merges: str) -> DataFrame:
         return part.groupBy("offer_id", "ts").agg(*kept)
 
     rows = rows.where("offer_id <> 0").selectExpr("offer_id", "ts", *merges)
-    return merged(reduce_crowded(rows, merged).repartition("offer_id"))
+    return merged(skew.reduce_crowded(rows, "offer_id", merged).repartition("offer_id"))
 
 
 def state_code() -> Column:
