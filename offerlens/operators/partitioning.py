@@ -1,20 +1,28 @@
-"""Keeping all cores busy when the input is small on disk but costly to process."""
+"""Keeping the cores busy when an input is small on disk but costly to process."""
 
 from pyspark.sql import DataFrame
 
 # By default Spark makes no file split smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
+# Compressed JSON of this size takes longer to parse than a task takes to start.
+_WORTH_A_TASK_BYTES = 64 * 1024
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether, by the planner's estimate, a scan of `rows` would leave cores without a task."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate < _SMALLEST_SPLIT_BYTES * _cores(rows)
+    return _estimated_bytes(rows) < _SMALLEST_SPLIT_BYTES * _cores(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores. A large input or a stream is not shuffled."""
-    return rows.repartition(_cores(rows)) if not rows.isStreaming and is_small(rows) else rows
+    """Deal a small input out to the cores. A large input or a stream is not shuffled."""
+    if rows.isStreaming or not is_small(rows):
+        return rows
+    return rows.repartition(min(_cores(rows), 1 + _estimated_bytes(rows) // _WORTH_A_TASK_BYTES))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _cores(rows: DataFrame) -> int:

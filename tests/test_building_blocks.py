@@ -5,14 +5,14 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from pytest import approx
 
 from offerlens.operators.components import connected_components
 from offerlens.operators.joins import as_of_join, broadcast_if_small
 from offerlens.operators.ordering import rank_by_share
 from offerlens.operators.quantiles import distribution
-from offerlens.operators.utilization import rolling_utilization
+from offerlens.operators.requests import request_clearing_prices
+from offerlens.schema import REQUEST_SCHEMA
 from tests.builders import at, frame, offer, records, tuples
 
 QUANTILES = {"least": 0, "low": 0.1, "middle": 0.5, "high": 0.9, "most": 1}
@@ -104,7 +104,11 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 
 
 def test_an_absurd_price_spoils_only_the_windows_that_hold_it(spark):
-    prices = [1e300, 9e11, 0.1, 0.3]
-    offers = frame(spark, [offer(n * 60, 1, price=price) for n, price in enumerate(prices)])
-    last = rolling_utilization(offers, lookback_hours=1).orderBy(F.desc("ts")).first()
-    assert last.avg_price == approx(0.2, rel=1e-14)
+    rows = [
+        offer(hour * 60 + delay, 1, state, price)
+        for hour, price in enumerate([1e300, 9e11, 0.1, 0.3])
+        for delay, state in ((0, "available"), (6, "rented"))
+    ]
+    asked = frame(spark, [(1, at(4 * 60), "K470", 1, "all", 2)], REQUEST_SCHEMA)
+    answer = request_clearing_prices(asked, frame(spark, rows))
+    assert tuples(answer) == [(1, 2, approx(0.2, rel=1e-14))]

@@ -1,5 +1,8 @@
 """The rules for raw input, case by case. The broken JSON in here is made up for the tests."""
 
+import json
+import random
+
 import pytest
 
 from offerlens.operators import normalize, responses
@@ -109,6 +112,32 @@ def test_envelopes(spark):
     assert dict(zip(BODIES, outcomes, strict=True)) == BODIES
 
 
+def test_damaged_bodies_get_the_verdict_of_a_strict_parser(spark):
+    rng = random.Random(4)
+    intact = '{"a": {"b": [1.5e3, -0, true]}, "c\\\\": "x\\"\\u00e9", "offers": [{"id": null}, ""]}'
+    bodies = []
+    for _ in range(5000):
+        characters = list(intact)
+        for _ in range(rng.randint(1, 3)):
+            position = rng.randrange(len(characters) + 1)
+            replacement = rng.choices('{}[]",:\\~ \n01.e/', k=rng.randrange(2))
+            characters[position : position + rng.choice([0, 1, 1, 30])] = replacement
+        bodies.append("".join(characters))
+
+    def verdict(body):
+        try:
+            value = json.loads(body)
+        except ValueError:
+            return "invalid_json"
+        has_list = isinstance(value, dict) and list in map(type, value.values())
+        return None if has_list else "no_offer_list"
+
+    polls = [(n, at(0), [response(body=body)]) for n, body in enumerate(bodies)]
+    verdicts = responses.response_verdicts(frame(spark, polls, POLL_SCHEMA))
+    found = {bodies[n]: error for n, error in tuples(verdicts, "poll_id", "error")}
+    assert found == {body: verdict(body) for body in bodies}
+
+
 def test_a_poll_needs_exactly_one_valid_response_to_each_search(spark):
     complete = poll(0, 0)["responses"]
     failing = [response("rented", content_type="text/html"), response(status=429), complete[2]]
