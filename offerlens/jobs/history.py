@@ -55,8 +55,7 @@ def without_replays(delivery: DataFrame, receipt: DataFrame) -> DataFrame:
 
 def create_history(offers: DataFrame, table: str) -> None:
     """Start a snapshot table with the given rows."""
-    if files.exists(offers.sparkSession, table):
-        raise FileExistsError(f"There already is a table at {table}; append to it instead.")
+    files.require_absent(offers.sparkSession, table)
     history.write_batch(offers, table, history.new_batch_id())
 
 

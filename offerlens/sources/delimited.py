@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.functions.columns import named
+from offerlens.sources import files
 
 TAB = "\t"
 COMMA = ","
@@ -30,6 +31,7 @@ def write_delimited(
     rows: DataFrame, folder: str, separator: str = TAB, records_per_file: int = RECORDS_PER_FILE
 ) -> None:
     """Export to a new folder. Sorted rows stay sorted across the numbered files."""
+    files.require_absent(rows.sparkSession, folder)
     writer = rows.write.options(**_DIALECT, sep=separator, maxRecordsPerFile=records_per_file)
     writer.csv(folder)
 

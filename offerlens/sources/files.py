@@ -25,6 +25,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail if something is at `path` already."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists, and is not replaced.")
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Fail if writing to `target` could change what is read from `source`."""
     shorter, longer = sorted((_qualified(spark, source), _qualified(spark, target)), key=len)

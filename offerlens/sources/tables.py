@@ -39,7 +39,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     """Scan a table that need not have been written yet, with its columns in declared order."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not files.exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.fieldNames())
 
 

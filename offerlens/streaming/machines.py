@@ -44,8 +44,10 @@ class MachineSessions(LiveTable):
 
     def _merged_with_stored(self, new: DataFrame) -> DataFrame:
         earliest = new.groupBy("machine_id").agg(*named(earliest="min(first_ts)"))
+        horizon = new.agg(utc.shifted("min(first_ts)", -SESSION_GAP_SECONDS)).scalar()
         within_reach = materialize(
             self.result()
+            .where(F.col("last_ts") >= horizon)
             .join(earliest, "machine_id")
             .where(utc.seconds_between("last_ts", "earliest") <= SESSION_GAP_SECONDS)
             .drop("earliest")

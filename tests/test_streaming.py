@@ -12,7 +12,7 @@ from offerlens.sources import files
 from offerlens.streaming import machines, market, offers, polls
 from offerlens.streaming.feed import Feed
 from tests import odd_data
-from tests.builders import at, land, offer, poll, tuples
+from tests.builders import at, data_files, land, offer, poll, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stopped_at
 
@@ -112,6 +112,7 @@ def test_a_watermark_bounds_the_hourly_state(spark, tmp_path):
     query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
     assert runner.job.result().count() == 24
+    assert len(data_files(tmp_path / "table")) == 1
 
 
 def test_a_new_checkpoint_may_not_add_to_an_old_table(spark, tmp_path):
