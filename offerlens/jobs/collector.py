@@ -45,11 +45,11 @@ class Collector:
 
     def store(self, polls: DataFrame) -> None:
         """Append the accepted polls that are not stored yet, and quarantine the rejected ones."""
-        judged = materialize(responses.judge_polls(self._distinct_and_new(polls)))
-        rejected = judged.where("reason IS NOT NULL").drop("opened")
+        checked = materialize(responses.check_polls(self._distinct_and_new(polls)))
+        rejected = checked.where("reason IS NOT NULL").drop("opened")
         tables.append_new(rejected, self._rejected_path, ["poll_id"])
 
-        accepted = judged.where("reason IS NULL")
+        accepted = checked.where("reason IS NULL")
         offers = materialize(responses.poll_offers(accepted))
         counts = offers.groupBy("poll_id").agg(*rows_by_search(), *named(total_rows="count(*)"))
         batch_id = history.new_batch_id()

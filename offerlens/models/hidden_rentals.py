@@ -3,7 +3,7 @@
 Reports count every unavailable offer as utilised, although its host may just be offline. Nobody
 labels which is which, but machines with several offers give themselves away: an outage takes all
 of them off the market, a rental only one. Those witnessed spells teach what each kind looks like,
-and the spells without a witness are judged by their resemblance.
+and the spells without a witness are scored by their resemblance.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from offerlens.functions import utc
 from offerlens.functions.columns import named
 from offerlens.models.evaluation import ranking_quality
+from offerlens.operators.joins import broadcast_if_small
 from offerlens.operators.skew import salted_join
 from offerlens.operators.timeline import offer_series
 from offerlens.schema import POLL_INTERVAL_SECONDS
@@ -29,54 +30,14 @@ def unavailable_spells(offers: DataFrame) -> DataFrame:
     """Each offer's spells of being only unavailable, with their `PATTERN` and `host_online`.
 
     `host_online` is 1 if the machine had another offer on the market at some time in the spell, 0
-    if its other offers were unavailable throughout, and null if it had none. `host_class` runs from
-    0, for a machine whose taken offers show as rented, to 5, for one whose show as unavailable.
-    Rows of unknown state are ignored.
+    if its other offers were unavailable throughout, and null if it had none. Rows of unknown state
+    are ignored.
     """
     known = offers.where("availability_state IN ('available', 'rented', 'unavailable')")
-    # An offer that any search found on the market was not unavailable.
-    sightings = offer_series(
-        known.selectExpr(
-            "*",
-            "availability_state = 'rented' AS is_rented",
-            "availability_state = 'unavailable' AS is_off",
-        ),
-        is_rented="max",
-        is_off="min",
-        machine_id="max",
-        gpu_name="min",
-    )
-    state = "CASE WHEN is_off THEN 'unavailable' WHEN is_rented THEN 'rented' ELSE 'available' END"
-    in_order = "OVER (PARTITION BY offer_id ORDER BY ts)"
-    off = materialize(
-        sightings.selectExpr(
-            "*",
-            f"lag({state}) {in_order} AS previous_state",
-            f"lead({state}) {in_order} AS next_state",
-            f"lead(ts) {in_order} AS next_ts",
-            f"count_if(NOT is_off) {in_order} AS spell",
-        )
-        .where("is_off")
-        .withColumn("next_ts", F.coalesce("next_ts", utc.shifted("ts", POLL_INTERVAL_SECONDS)))
-    )
     hosted = known.where("machine_id <> 0 AND offer_id <> 0")
-    witnesses = (
-        hosted.groupBy("ts", "machine_id")
-        .agg(
-            *named(
-                has_several="min(offer_id) < max(offer_id)",
-                online="max(IF(availability_state = 'unavailable', 0D, 1D))",
-            )
-        )
-        .where("has_several")
-    )
-    hosts = (
-        hosted.where("availability_state <> 'available'")
-        .groupBy("machine_id")
-        .agg(*named(host_class="int(5 * avg(int(availability_state = 'unavailable')))"))
-    )
+    off = materialize(_unavailable_sightings(known))
     return (
-        salted_join(off, witnesses, ["ts", "machine_id"], "left")
+        salted_join(off, _witnesses(hosted), ["machine_id", "ts"], "left")
         .groupBy("offer_id", "spell")
         .agg(
             *named(
@@ -90,7 +51,7 @@ def unavailable_spells(offers: DataFrame) -> DataFrame:
                 host_online="max(online)",
             )
         )
-        .join(hosts, "machine_id", "left")
+        .join(broadcast_if_small(_host_classes(hosted)), "machine_id", "left")
         .fillna(0, "host_class")
         .withColumn("length_class", _length_class())
         .drop("spell")
@@ -147,6 +108,57 @@ def corrected_utilization(offers: DataFrame) -> DataFrame:
     )
 
 
+def _unavailable_sightings(known: DataFrame) -> DataFrame:
+    """The snapshots in which no search found an offer on the market, numbered by `spell`."""
+    sightings = offer_series(
+        known.selectExpr(
+            "*",
+            "availability_state = 'rented' AS is_rented",
+            "availability_state = 'unavailable' AS is_off",
+        ),
+        is_rented="max",
+        is_off="min",
+        machine_id="max",
+        gpu_name="min",
+    )
+    state = "CASE WHEN is_off THEN 'unavailable' WHEN is_rented THEN 'rented' ELSE 'available' END"
+    in_order = "OVER (PARTITION BY offer_id ORDER BY ts)"
+    return (
+        sightings.selectExpr(
+            "*",
+            f"lag({state}) {in_order} AS previous_state",
+            f"lead({state}) {in_order} AS next_state",
+            f"lead(ts) {in_order} AS next_ts",
+            f"count_if(NOT is_off) {in_order} AS spell",
+        )
+        .where("is_off")
+        .withColumn("next_ts", F.coalesce("next_ts", utc.shifted("ts", POLL_INTERVAL_SECONDS)))
+    )
+
+
+def _witnesses(hosted: DataFrame) -> DataFrame:
+    """Whether a machine was `online`, for the snapshots in which it had several offers."""
+    return (
+        hosted.groupBy("machine_id", "ts")
+        .agg(
+            *named(
+                has_several="min(offer_id) < max(offer_id)",
+                online="max(IF(availability_state = 'unavailable', 0D, 1D))",
+            )
+        )
+        .where("has_several")
+    )
+
+
+def _host_classes(hosted: DataFrame) -> DataFrame:
+    """From 0, if a machine's taken offers all show as rented, to 5, if all show as unavailable."""
+    return (
+        hosted.where("availability_state <> 'available'")
+        .groupBy("machine_id")
+        .agg(*named(host_class="int(5 * avg(int(availability_state = 'unavailable')))"))
+    )
+
+
 def _length_class() -> Column:
     """The spell's length in doublings, from under a quarter of an hour to 16 hours and more."""
     doublings = F.floor(F.log2(utc.hours_between("start_ts", "end_ts")))

@@ -18,7 +18,7 @@ from offerlens.schema import COHORT, DEFAULT_LOOKBACK_HOURS, EXCLUSIVE_TIERS
 from offerlens.session import materialize
 
 # Identifies a machine's step from one snapshot to the next.
-STEP = ("prev_ts", "machine_id", *COHORT)
+STEP = ("machine_id", "prev_ts", *COHORT)
 
 
 def snapshot_pairs(offers: DataFrame) -> DataFrame:

@@ -70,12 +70,12 @@ def normalize_or_reject(payloads: DataFrame) -> DataFrame:
     One that is no JSON object has a `reason`, and its original columns as the struct `rejected`.
     """
     is_json = json_values.is_json(json_values.mark("offer"))
-    judged = _with_document(payloads).selectExpr(
+    checked = _with_document(payloads).selectExpr(
         "*",
         f"IF(document IS NULL, IF({is_json}, 'not_an_object', 'invalid_json'), NULL) AS reason",
         f"IF(document IS NULL, struct({', '.join(payloads.columns)}), NULL) AS rejected",
     )
-    return normalize_documents(judged, ["payload_id", "reason", "rejected"])
+    return normalize_documents(checked, ["payload_id", "reason", "rejected"])
 
 
 def normalize_documents(

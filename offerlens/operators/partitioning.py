@@ -9,14 +9,14 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 _WORTH_A_TASK_BYTES = 64 * 1024
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether, by the planner's estimate, a scan of `rows` would leave cores without a task."""
-    return _estimated_bytes(rows) < _SMALLEST_SPLIT_BYTES * _cores(rows)
+def scan_load(rows: DataFrame) -> float:
+    """The share of the cores that a scan of `rows` could keep busy, by the planner's estimate."""
+    return _estimated_bytes(rows) / (_SMALLEST_SPLIT_BYTES * _cores(rows))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the cores. A large input or a stream is not shuffled."""
-    if rows.isStreaming or not is_small(rows):
+    if rows.isStreaming or scan_load(rows) >= 1:
         return rows
     return rows.repartition(min(_cores(rows), 1 + _estimated_bytes(rows) // _WORTH_A_TASK_BYTES))
 

@@ -1,4 +1,4 @@
-"""From landed polls to raw offers: judging responses and polls, and opening their envelopes."""
+"""From landed polls to raw offers: checking responses and polls, and opening their envelopes."""
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +20,7 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(["poll_id"])
 
 
-def judge_responses(polls: DataFrame) -> DataFrame:
+def check_responses(polls: DataFrame) -> DataFrame:
     """Each response with its `error` and, if it has one, `body_start`. `polls` may be a stream."""
     return _opened_responses(polls).selectExpr(
         "poll_id",
@@ -34,11 +34,11 @@ def judge_responses(polls: DataFrame) -> DataFrame:
 
 
 def response_verdicts(polls: DataFrame) -> DataFrame:
-    """`judge_responses` without redeliveries. Only verdicts are shuffled for that, not bodies."""
-    return judge_responses(polls).distinct()
+    """`check_responses` without redeliveries. Only verdicts are shuffled for that, not bodies."""
+    return check_responses(polls).distinct()
 
 
-def judge_polls(polls: DataFrame) -> DataFrame:
+def check_polls(polls: DataFrame) -> DataFrame:
     """Add `reason`, `failed_state` and `valid_responses`. A poll without a reason is accepted.
 
     A snapshot without one of its searches would look like a change in the market, so a poll counts
@@ -71,7 +71,7 @@ def judge_polls(polls: DataFrame) -> DataFrame:
 
 def rejected_polls(polls: DataFrame) -> DataFrame:
     """One row per poll that yields no snapshot, with the reason."""
-    return judge_polls(polls).where("reason IS NOT NULL").drop("responses", "opened").distinct()
+    return check_polls(polls).where("reason IS NOT NULL").drop("responses", "opened").distinct()
 
 
 def unwrap_offers(polls: DataFrame) -> DataFrame:
@@ -97,10 +97,10 @@ def unwrap_offers(polls: DataFrame) -> DataFrame:
     )
 
 
-def poll_offers(judged: DataFrame) -> DataFrame:
-    """`poll_id` and the 16 columns for every offer of the polls that `judge_polls` accepted."""
+def poll_offers(checked: DataFrame) -> DataFrame:
+    """`poll_id` and the 16 columns for every offer of the polls that `check_polls` accepted."""
     documents = (
-        judged.selectExpr("poll_id", "ts", "inline(opened)")
+        checked.selectExpr("poll_id", "ts", "inline(opened)")
         .selectExpr("*", f"explode({json_values.elements('offer_list')}) AS element")
         .where(json_values.is_object("element"))
         .withColumn("document", evaluated_once(json_values.members("element")))
@@ -110,7 +110,7 @@ def poll_offers(judged: DataFrame) -> DataFrame:
 
 def assemble_snapshots(polls: DataFrame) -> DataFrame:
     """The rows that landed polls add to the snapshot table, without storing anything."""
-    return poll_offers(judge_polls(distinct_polls(polls))).drop("poll_id")
+    return poll_offers(check_polls(distinct_polls(polls))).drop("poll_id")
 
 
 def _opened_responses(polls: DataFrame) -> DataFrame:

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.functions import utc
-from offerlens.operators.partitioning import is_small
+from offerlens.operators.partitioning import scan_load
 from offerlens.schema import OFFER_COLUMNS, OFFER_SCHEMA
 from offerlens.sources import files, tables
 
 DATED_SCHEMA = StructType(list(OFFER_SCHEMA)).add("snapshot_date", "date")
 
+# A write that would occupy less than this share of the cores is shuffled into well-sized files.
+_SMALL_WRITE_LOAD = 0.25
+
 
 def read_offers(spark: SparkSession, path: str) -> DataFrame:
     """Scan the history. Columns that older files lack are null.
@@ -63,7 +66,8 @@ def write_batch(rows: DataFrame, path: str, batch_id: str) -> None:
     placed = conform(rows).withColumns(
         {"snapshot_date": utc.date_of(), "batch_id": F.lit(batch_id)}
     )
-    tables.replace_partitions(placed, path, ["snapshot_date", "batch_id"], rebalance=is_small(rows))
+    is_small = scan_load(rows) < _SMALL_WRITE_LOAD
+    tables.replace_partitions(placed, path, ["snapshot_date", "batch_id"], rebalance=is_small)
 
 
 def stored_batches(spark: SparkSession, path: str, dates: Iterable[date]) -> list[str]:

@@ -80,8 +80,8 @@ class KeyedTable:
         draft = files.ScratchFolder(self.spark, self.path.rstrip("/"))
         # The union puts the columns in order, and has the table's own session write them. That of a
         # stateful stream runs without adaptive execution and would leave many small files.
-        contents = self.read().unionByName(rows)
-        tables.balanced(contents, self.partition).write.partitionBy(self.partition).parquet(draft.path)
+        contents = tables.balanced(self.read().unionByName(rows), self.partition)
+        contents.write.partitionBy(self.partition).parquet(draft.path)
         files.touch(self.spark, f"{draft.path}/_applied/{batch_id}")
         draft.publish_as(self.path)
 

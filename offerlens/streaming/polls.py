@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offerlens.functions import utc
 from offerlens.functions.columns import named
 from offerlens.jobs.collector import Collector
-from offerlens.operators.responses import judge_responses
+from offerlens.operators.responses import check_responses
 from offerlens.schema import POLL_SCHEMA
 from offerlens.streaming.feed import Feed
 from offerlens.streaming.live import LiveTable
@@ -39,7 +39,7 @@ class PollHealth(LiveTable):
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return (
-            judge_responses(stream)
+            check_responses(stream)
             .dropDuplicates(["poll_id", "response_no"])
             .groupBy(utc.hour_start().alias("hour_start"), "source_state")
             .agg(
