@@ -137,15 +137,14 @@ def _holds(token: str, clause: Mapping[str, Any]) -> str:
 
 def _test(token: str, operator: str, operand: Any) -> str:
     """One operator as a SQL condition. Only scalars of the same JSON type compare."""
-    text = json_values.only_string(token)
     match operator, operand:
         case "eq", bool():
             return f"{token} = '{json.dumps(operand)}'"
         case "eq", str():
-            return f"{text} = {string_literal(operand)}"
+            return f"{token} = {json_values.from_string(string_literal(operand))}"
         case "like", str():
             pattern = operand.replace("\\", "\\\\")
-            return f"{text} LIKE {string_literal(pattern)}"
+            return f"{json_values.only_string(token)} LIKE {string_literal(pattern)}"
         case "in", [_, *_]:
             return f"({' OR '.join(_test(token, 'eq', one) for one in operand)})"
         case "eq" | "gte", int() | float() if not isinstance(operand, bool):
