@@ -10,8 +10,7 @@ from offerlens.functions.columns import named
 from offerlens.operators.skew import salted_join
 from offerlens.session import materialize
 
-# Lookup rows are a few keys and numbers each, so this many take some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -19,13 +18,16 @@ def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Co
     return [left[key].eqNullSafe(right[key]) for key in keys]
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute and count the small side of a join, then broadcast it or have it sort-merged.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a join's small side, of flat columns, then broadcast or sort-merge it.
 
-    Adaptive execution would come to the same choice, but only after shuffling the large side.
+    Adaptive execution would come to a similar choice, but only after shuffling the large side.
     """
     lookup = materialize(lookup)
-    return lookup.hint("broadcast" if lookup.count() <= max_rows else "merge")
+    texts = [f"coalesce(octet_length({name}), 0)" for name, t in lookup.dtypes if t == "string"]
+    row_bytes = " + ".join([f"8L * {1 + len(lookup.columns)}", *texts])
+    [(size,)] = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return lookup.hint("broadcast" if size <= max_bytes else "merge")
 
 
 def as_of_join(

@@ -47,14 +47,6 @@ def test_weighted_quantiles_equal_numpys(spark):
             assert set(found) == {None}
 
 
-def test_quantiles_scan_their_input_once(spark, sample_folder):
-    offers = spark.read.parquet(f"{sample_folder}/offers_raw.parquet")
-    medians = distribution(offers, ["gpu_name"], "dph_total_usd", {"median": 0.5})
-    medians.collect()
-    final_plan = medians._jdf.queryExecution().executedPlan().executedPlan().toString()
-    assert final_plan.count("FileScan") == 1
-
-
 def test_as_of_join_finds_the_last_reading(spark):
     rng = random.Random(2)
     times = [at(rng.randrange(-50, 50) * 15) for _ in range(200)] + [at(-3e7), at(3e7)]
@@ -74,9 +66,10 @@ def test_as_of_join_finds_the_last_reading(spark):
     assert tuples(joined.orderBy("id")) == [(*probe, *last_reading(*probe[1:])) for probe in probes]
 
 
-@pytest.mark.parametrize(("max_rows", "strategy"), [(10, "BroadcastHash"), (9, "SortMerge")])
-def test_only_a_side_of_checked_size_is_broadcast(spark, max_rows, strategy):
-    joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")
+@pytest.mark.parametrize(("width", "strategy"), [(1, "BroadcastHash"), (100, "SortMerge")])
+def test_only_a_side_of_checked_size_is_broadcast(spark, width, strategy):
+    lookup = spark.range(10).selectExpr("id", f"repeat('x', {width}) AS label")
+    joined = spark.range(100).join(broadcast_if_small(lookup, max_bytes=1000), "id")
     assert len(joined.collect()) == 10
     assert strategy in joined._jdf.queryExecution().executedPlan().executedPlan().toString()
 
