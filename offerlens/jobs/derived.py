@@ -1,5 +1,6 @@
 """Tables derived from the history: the daily rollup, current offers and machines' tiers."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from offerlens.schema import OFFER_SCHEMA
 from offerlens.sources import history, tables
 from offerlens.sources.keyed import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 DAILY_SCHEMA = (
     "date date, gpu_name string, geolocation string, type string, rented_offers bigint, "
     "available_offers bigint, utilization_pct double, median_price_rented double, "
@@ -46,6 +49,7 @@ def refresh_daily_rollup(stored: DataFrame, delivery: DataFrame, table: str) ->
         known = history.conform(filters.on_dates(stored, dates))
         new = history.conform(without_replays(delivery, receipt))
         write_daily_rollup(known.unionByName(new), table)
+    logger.info("Refreshed days: %s.", ", ".join(map(str, dates)) or "none, as no snapshot is new")
     return dates
 
 

@@ -8,6 +8,7 @@ the number of edges never grows, and no step gathers a node's neighbours in one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.operators.skew import salted_join
 from offerlens.session import materialize
 
 
@@ -27,22 +28,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("neighbour", "root")
 
 
-def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    """Add `least`, the least of one end and its neighbours. Edges point from larger to smaller."""
-    least = edges.groupBy(F.col("node").alias(end)).agg(F.min("neighbour").alias("least"))
-    joined = edges.join(least.hint("merge"), end, "left")
-    return joined.withColumn("least", F.coalesce("least", end))
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """`least` for every node that has a smaller neighbour. Edges point from larger to smaller."""
+    return edges.groupBy("node").agg(F.min("neighbour").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand every node's larger neighbours over to its least neighbour."""
-    return _with_least_neighbour(edges, "neighbour").selectExpr("node", "least AS neighbour")
+    """Hand every node's larger neighbours over to its least neighbour.
+
+    The root of a large component gathers most of its edges, hence the salt.
+    """
+    least = _least_neighbours(edges).withColumnRenamed("node", "neighbour")
+    handed_over = salted_join(edges, least, ["neighbour"], "left")
+    return handed_over.selectExpr("node", "coalesce(least, neighbour) AS neighbour")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node's other smaller neighbours over to its least neighbour."""
     return (
-        _with_least_neighbour(edges, "node")
+        edges.join(_least_neighbours(edges).hint("merge"), "node")
         .selectExpr("IF(neighbour = least, node, neighbour) AS node", "least AS neighbour")
         .distinct()
     )

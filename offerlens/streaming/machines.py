@@ -105,14 +105,19 @@ class ClearingEvents(LiveTable):
         return tables.read_or_empty(self.spark, self.late_path, OFFER_SCHEMA)
 
     def _in_order(self, batch: Batch) -> DataFrame:
-        """The batch's rows after their cohort's newest stored snapshot. The rest are set aside."""
+        """The batch's rows from their cohort's newest stored snapshot on. Late rows are set aside.
+
+        A further piece of that snapshot still counts for the events to come. Only its rented rows
+        are late, for the events that ended there.
+        """
         rows = in_cohort(batch.rows)
         if not self.table.exists():
             return rows
         progress = self.table.read().groupBy(*COHORT).agg(*named(seen_until="max(ts)"))
         rows = rows.join(broadcast_if_small(progress), list(COHORT), "left")
-        late = rows.where("ts <= seen_until").withColumn("batch_id", F.lit(batch.id))
+        is_late = "ts < seen_until OR (ts = seen_until AND availability_state = 'rented')"
+        late = rows.where(is_late).withColumn("batch_id", F.lit(batch.id))
         if count := late.count():
             tables.replace_partitions(late.drop("seen_until"), self.late_path, ["batch_id"])
             logger.warning("Rows out of order: %d. They are kept in %s.", count, self.late_path)
-        return rows.where("seen_until IS NULL OR ts > seen_until")
+        return rows.where("seen_until IS NULL OR ts >= seen_until")

@@ -42,6 +42,7 @@ def every_other_key(rows, key):
         "rental_waits",
         "time_to_rent_survival",
         "offer_churn",
+        "machine_lineage",
         "clearing_prices",
         "request_clearing_prices",
         "request_market_snapshots",

@@ -105,6 +105,15 @@ def test_rows_too_late_for_their_events_are_kept_with_a_warning(spark, tmp_path,
     assert "Rows out of order: 1." in caplog.text
 
 
+def test_a_snapshot_that_came_in_pieces_starts_events_in_full(spark, tmp_path):
+    runner = Runner(spark, tmp_path, machines.ClearingEvents)
+    runner.feed_in([offer(0, 1)])
+    runner.feed_in([offer(0, 1), offer(0, 2)])
+    result = runner.feed_in([offer(6, 1, "rented"), offer(6, 2, "rented")])
+    assert sorted(tuples(result, "machine_id", "matches")) == [(10, 2), (20, 1)]
+    assert runner.job.late_rows().isEmpty()
+
+
 def test_a_watermark_bounds_the_hourly_state(spark, tmp_path):
     runner = Runner(spark, tmp_path, market.HourlyUtilization, watermark="1 hour")
     land(tmp_path / "source" / "day.parquet", [offer(hour * 60, 1) for hour in range(24)])
