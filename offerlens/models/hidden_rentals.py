@@ -166,7 +166,10 @@ def _length_class() -> Column:
 
 
 def _with_pattern_rate(spells: DataFrame, learn_from: DataFrame) -> DataFrame:
-    """Add `pattern_rate`: how often the host was online in witnessed spells of the same pattern."""
+    """Add `pattern_rate`: how often the host was online in witnessed spells of the same pattern.
+
+    The rates are broadcast, since there is only a fixed number of patterns.
+    """
     evidence = named(rentals="sum(host_online)", witnessed="count(host_online)")
     overall = learn_from.agg(F.expr("coalesce(avg(host_online), 0.5D)")).scalar()
     refined = F.expr(

@@ -164,7 +164,7 @@ def offer_churn(offers: DataFrame) -> DataFrame:
     """Per snapshot, how many listings are new, are back, have vanished and are gone for good.
 
     Sightings are counted by the pair of snapshots they link, so that only those counts, and no
-    offers, have to meet the calendar of snapshots.
+    offers, have to meet the calendar of snapshots. The global window sees one row per snapshot.
     """
     in_order = "OVER (PARTITION BY offer_id ORDER BY ts)"
     links = (

@@ -237,7 +237,8 @@ def market_appeal_ranking(
 ) -> DataFrame:
     """Rank model, region and price band by occupancy, overall and within the model.
 
-    Combinations with fewer than `min_rows` rows on the market are too noisy to rank.
+    Combinations with fewer than `min_rows` rows on the market are too noisy to rank. A model's
+    window sees one row per region and band.
     """
     price_band = market.band(market.price_per_gpu(), edges).alias("band")
     combinations = state_occupancy(
