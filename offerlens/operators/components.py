@@ -2,13 +2,14 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of steps grows with the logarithm of a component's size, not with the length of its chains,
-the number of edges never grows, and no step gathers a node's neighbours in one place.
+the number of edges never grows, and no step gathers a node's neighbours in one place: the edges
+of a hub, such as the root of a large component, are dealt out by their other end.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators.skew import salted_join
+from offerlens.operators import skew
 from offerlens.session import materialize
 
 
@@ -24,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        hubs = skew.crowded_keys(_ends(edges), skew.key_hash(["id"]))
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
     return edges.withColumnRenamed("neighbour", "root")
 
 
@@ -33,27 +35,27 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("neighbour").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand every node's larger neighbours over to its least neighbour.
-
-    The root of a large component gathers most of its edges, hence the salt.
-    """
+def _large_star(edges: DataFrame, hubs: skew.Crowds) -> DataFrame:
+    """Hand every node's larger neighbours over to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("node", "neighbour")
-    handed_over = salted_join(edges, least, ["neighbour"], "left")
+    handed_over = skew.salted_join(edges, least, ["neighbour"], "left", hubs, spread_by="node")
     return handed_over.selectExpr("node", "coalesce(least, neighbour) AS neighbour")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: skew.Crowds) -> DataFrame:
     """Hand every node's other smaller neighbours over to its least neighbour."""
     return (
-        edges.join(_least_neighbours(edges).hint("merge"), "node")
+        skew.salted_join(edges, _least_neighbours(edges), ["node"], "inner", hubs, "neighbour")
         .selectExpr("IF(neighbour = least, node, neighbour) AS node", "least AS neighbour")
         .distinct()
     )
 
 
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, node, true, neighbour, false) AS (id, points)")
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points at a smaller one has no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, neighbour, false) AS (id, points)")
-    degrees = ends.groupBy("id").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
+    degrees = _ends(edges).groupBy("id").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
     return degrees.where("unsettled").isEmpty()

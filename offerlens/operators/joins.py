@@ -24,10 +24,20 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     Adaptive execution would come to a similar choice, but only after shuffling the large side.
     """
     lookup = materialize(lookup)
-    texts = [f"coalesce(octet_length({name}), 0)" for name, t in lookup.dtypes if t == "string"]
-    row_bytes = " + ".join([f"8L * {1 + len(lookup.columns)}", *texts])
-    [(size,)] = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return lookup.hint("broadcast" if size <= max_bytes else "merge")
+    return lookup.hint("broadcast" if _measured_bytes(lookup) <= max_bytes else "merge")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, in which any key may be crowded, with a flat `lookup` of few rows per key.
+
+    The lookup is computed and measured. If it is small, `rows` are not shuffled at all.
+    """
+    lookup = materialize(lookup)
+    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
 
 
 def as_of_join(
@@ -62,3 +72,10 @@ def as_of_join(
         .select(*probes.columns, "reading.*")
         .drop("hour")
     )
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    varying = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths = (f"coalesce(octet_length({name}), 0)" for name in varying)
+    row_bytes = " + ".join([f"8L * {1 + len(rows.columns)}", *lengths])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

@@ -1,12 +1,13 @@
 """Finding the keys that would overload a task, and giving their rows another way.
 
-A sample decides only which way a key's rows take. Every row is processed, and both ways give the
+A count decides only which way a key's rows take. Every row is processed, and both ways give the
 same result. Unlike adaptive execution, this also helps windows, and it acts before the shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.001
@@ -16,14 +17,31 @@ SAMPLE_FRACTION = 0.001
 CROWDED_PARTITION_SHARE = 0.25
 MIN_CROWDED_ROWS = 10_000
 
+# Crowded keys, each with the number of shares into which its rows should be cut.
+Crowds = dict[int, int]
 
-def crowded_keys(rows: DataFrame, key: str) -> list[int]:
-    """The crowded values of `key`, an integer column or SQL expression that is never null."""
-    most_keys = int(_shuffle_partitions(rows) / CROWDED_PARTITION_SHARE)
-    sample = rows.sample(SAMPLE_FRACTION, seed=0).selectExpr(f"{key} AS key")
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most_keys + 1))
-    threshold = max(counts.pop(None, 0) / most_keys, MIN_CROWDED_ROWS * SAMPLE_FRACTION)
-    return [value for value, count in counts.items() if count >= threshold]
+
+def crowded_keys(rows: DataFrame, key: str) -> Crowds:
+    """The crowded values of `key`, an integer column or SQL expression that is never null.
+
+    They are estimated from a sample, which takes one pass over `rows`.
+    """
+    sample = rows.sample(SAMPLE_FRACTION, seed=0)
+    return counted_crowds(sample, key, str(round(1 / SAMPLE_FRACTION)))
+
+
+def counted_crowds(summary: DataFrame, key: str, row_count: str) -> Crowds:
+    """Like `crowded_keys`, from a summary in which each row stands for `row_count` rows."""
+    most_keys = int(shuffle_partitions(summary) / CROWDED_PARTITION_SHARE)
+    weighted = summary.selectExpr(f"{key} AS key", f"{row_count} AS size")
+    totals = weighted.rollup("key").agg(F.sum("size").alias("size"))
+    sizes = dict(totals.orderBy(F.desc("size")).take(most_keys + 1))
+    threshold = max(sizes.pop(None, 0) // most_keys, MIN_CROWDED_ROWS)
+    return {
+        value: 2 ** (size // threshold).bit_length()
+        for value, size in sizes.items()
+        if size >= threshold
+    }
 
 
 def reduce_crowded(
@@ -33,27 +51,50 @@ def reduce_crowded(
     crowded = crowded_keys(rows, key)
     if not crowded:
         return rows
-    is_crowded = F.expr(key).isin(crowded)
+    is_crowded = F.expr(key).isin(list(crowded))
     return rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
 
 
+def key_hash(keys: Sequence[str]) -> str:
+    """The SQL expression under which `salted_join` knows a crowded key."""
+    return f"xxhash64({', '.join(keys)})"
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    crowds: Crowds | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """An inner or left join with a `lookup` of any size that has only a few rows per key.
 
-    The rows of a crowded key are dealt out by the partition they come from, and each share meets a
-    copy of the key's lookup rows. That salt is the same when a lost task runs again.
+    The rows of a crowded key are cut into as many shares as their number calls for, and each share
+    meets a copy of the key's lookup rows. They are dealt out by the column `spread_by`, or else by
+    the partition they come from. Either salt is the same when a lost task runs again.
+
+    A caller that knows the `crowds` of `key_hash(keys)` saves the pass that samples them.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    crowded = crowded_keys(rows, key_hash)
-    if not crowded:
+    crowds = crowded_keys(rows, key_hash(keys)) if crowds is None else crowds
+    if not crowds:
         return rows.join(lookup.hint("merge"), list(keys), how)
-    shares = F.when(F.expr(key_hash).isin(crowded), _shuffle_partitions(rows)).otherwise(1)
-    dealt = rows.withColumn("salt", F.spark_partition_id() % shares)
+    shares = _shares(F.expr(key_hash(keys)), crowds)
+    lot = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
+    dealt = rows.withColumn("salt", F.pmod(lot, shares).cast("int"))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions of a shuffle in the session of `rows`."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _shares(key: Column, crowds: Crowds) -> Column:
+    """Shares are powers of two, so a few set lookups serve any number of keys."""
+    keys_by_shares = defaultdict(list)
+    for value, shares in crowds.items():
+        keys_by_shares[shares].append(value)
+    cases = (F.when(key.isin(values), shares) for shares, values in keys_by_shares.items())
+    return F.coalesce(*cases, F.lit(1))

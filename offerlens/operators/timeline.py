@@ -34,7 +34,7 @@ def with_durations(
     its time is carried by added copies, with `samples` 0, of each snapshot's first and last row.
     """
     rows = offers.selectExpr(*OFFER_COLUMNS, "1 AS samples")
-    crowded_ids = skew.crowded_keys(offers, "offer_id")
+    crowded_ids = list(skew.crowded_keys(offers, "offer_id"))
     if not crowded_ids:
         return _look_ahead(rows, poll_interval, until)
 

@@ -1,6 +1,7 @@
 """The few file system calls that DataFrames do not offer, for any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, with its parent folders. Nothing may be at `path` yet."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail if something is at `path` already."""
     if exists(spark, path):
@@ -33,7 +41,7 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Fail if writing to `target` could change what is read from `source`."""
-    shorter, longer = sorted((_qualified(spark, source), _qualified(spark, target)), key=len)
+    shorter, longer = sorted((qualified(spark, source), qualified(spark, target)), key=len)
     if f"{longer}/".startswith(f"{shorter}/"):
         raise ValueError(f"The output {target} must lie apart from the input {source}.")
 
@@ -57,7 +65,8 @@ class ScratchFolder:
         self._system.delete(self._location, True)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute location with its file system's scheme."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toString()
 

@@ -34,6 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_folder():
     """A dataset with about 90,000 offers."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the dataset sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,10 +1,12 @@
 """The rows of crowded keys take another way, to the same result."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from offerlens.operators import skew
+from offerlens.operators import joins, skew
+from offerlens.operators.components import connected_components
 from offerlens.plans import catalog, reference_sql
-from tests.builders import tuples
+from tests.builders import frame, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -15,7 +17,12 @@ def lopsided(spark):
 
 
 def test_a_key_with_a_third_of_the_rows_is_found(lopsided):
-    assert skew.crowded_keys(lopsided, "id") == [77]
+    assert list(skew.crowded_keys(lopsided, "id")) == [77]
+
+
+def test_a_key_gets_shares_in_proportion_to_its_rows(spark):
+    sizes = frame(spark, [(1, 900_000), (2, 150_000), (3, 90_000), (4, 60_000)], "id long, n long")
+    assert skew.counted_crowds(sizes, "id", "n") == {1: 16, 2: 2}
 
 
 def test_a_salted_join_splits_the_crowded_key_and_loses_no_row(spark, lopsided):
@@ -26,8 +33,34 @@ def test_a_salted_join_splits_the_crowded_key_and_loses_no_row(spark, lopsided):
     assert tuples(joined.selectExpr("count(*)", "sum(hit)")) == [(300_000, matching)]
 
 
+@pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, lopsided, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    joined = joins.lookup_join(lopsided, spark.range(100), ["id"], "left_anti")
+    assert join in joined._jdf.queryExecution().sparkPlan().toString()
+    assert joined.count() == lopsided.where("id >= 100").count()
+
+
+def test_the_edges_of_a_hub_with_the_greatest_id_are_split(spark, monkeypatch):
+    busiest_tasks, salted_join = [], skew.salted_join
+
+    def watched_join(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        busiest_tasks.append(max(row["count"] for row in per_task.collect()))
+        return joined
+
+    monkeypatch.setattr(skew, "salted_join", watched_join)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    roots = connected_components(session.range(90_000).selectExpr("id", "1000000L AS hub"))
+    assert tuples(roots.groupBy("root").count()) == [(0, 90_000)]
+    assert max(busiest_tasks) < 45_000
+
+
 def every_other_key(rows, key):
-    return sorted({row[0] for row in rows.selectExpr(key).collect()})[::2]
+    return dict.fromkeys(sorted({row[0] for row in rows.selectExpr(key).collect()})[::2], 4)
 
 
 @pytest.mark.parametrize(
