@@ -1,0 +1,14 @@
+-- Each document's tokens, and their probability under add-one unigrams of the training documents.
+WITH tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+           unnest(list_append(regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM documents
+),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, n
