@@ -48,9 +48,9 @@ def mix_plan(
     Returns `doc_id`, `size` in words, `source_size`, `target`, `taken` words, `source`, `copies`.
 
     A null text has no words, and null is a source like any other. A source without words or without
-    a positive weight gets nothing; weights listed twice add up. `quality` defaults to `prose_share`,
-    and counts as `MIN_QUALITY` if it is null, NaN or lower. Rows with the same id, null or not, and
-    the same text draw one key and are taken together, like one document.
+    a positive weight gets nothing; weights listed twice add up. `quality` defaults to
+    `prose_share`, and counts as `MIN_QUALITY` if it is null, NaN or lower. Rows with the same id,
+    null or not, and the same text draw one key and are taken together, like one document.
     """
     drawn = runtime.store(docs.select("doc_id", "source", *_draws(quality, seed)), "mix-draws")
     quotas = _quotas(drawn, weights, total_share, max_epochs)
@@ -96,7 +96,9 @@ def _quotas(drawn: DataFrame, weights: DataFrame, total_share: float, epochs: fl
     if total_share < 0 or epochs <= 0:
         raise ValueError("total_share must not be negative, and max_epochs must be positive.")
     resolution = _RANGES_PER_PARTITION * shuffle_partitions(drawn)
-    drawn = drawn.selectExpr("pool", "key", "size", f"floor(ln(key + 1e-300) * {resolution}) AS band")
+    drawn = drawn.selectExpr(
+        "pool", "key", "size", f"floor(ln(key + 1e-300) * {resolution}) AS band"
+    )
     bands = materialize(drawn.groupBy("pool", "band").agg(*named(size="sum(size)")))
     sizes = bands.groupBy("pool").agg(*named(source_size="sum(size)"))
     budgets = materialize(
@@ -106,7 +108,9 @@ def _quotas(drawn: DataFrame, weights: DataFrame, total_share: float, epochs: fl
     )
     deciding_bands = (
         bands.join(budgets, "pool")
-        .withColumn("room", F.expr("rest + size - sum(size) OVER (PARTITION BY pool ORDER BY band)"))
+        .withColumn(
+            "room", F.expr("rest + size - sum(size) OVER (PARTITION BY pool ORDER BY band)")
+        )
         .where("room > 0 AND room <= size")
         .select("pool", "band", "room")
     )

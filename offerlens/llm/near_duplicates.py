@@ -169,7 +169,9 @@ def _components(
 
     placed = _with_root(candidates.select("a", "b").distinct(), roots, "a", "root_a")
     between = _with_root(placed, roots, "b", "root_b").where("root_a <> root_b").select("a", "b")
-    remaining = between.union(prefix_filter.pairs_across(_with_root(entries, roots, "node", "root")))
+    remaining = between.union(
+        prefix_filter.pairs_across(_with_root(entries, roots, "node", "root"))
+    )
     links = confirmed(remaining)
     return roots if links.isEmpty() else connected_components(roots.union(links))
 
@@ -197,7 +199,9 @@ def _confirmed(
         pairs = salted_join(pairs, sets.toDF(side, f"set_{side}"), [side], "inner", crowds, other)
     part, whole = threshold.as_integer_ratio()
     common, both = "size(array_intersect(set_a, set_b))", "(size(set_a) + size(set_b))"
-    return scratch.store(pairs.where(f"{part + whole}L * {common} >= {part}L * {both}").select("a", "b"))
+    return scratch.store(
+        pairs.where(f"{part + whole}L * {common} >= {part}L * {both}").select("a", "b")
+    )
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ _HITS_AT_ONCE = 8192
 
 
 class Normalized(NamedTuple):
-    """Texts end to end, in lower case, with one blank for each run of other than letters and digits.
+    """Texts end to end, in lower case, with only letters, digits and single blanks.
 
     Text i is `text[offsets[i]:offsets[i + 1]]`. `origins` counts code points from the start of the
     first given text, in which text i began at `given_offsets[i]`.
@@ -108,7 +108,7 @@ class Matcher:
         self._use_offsets = offsets_of(np.array([len(places) for places in uses.values()]))
 
     def _piece_hits(self, text: str) -> Iterator[np.ndarray]:
-        """Bounded batches of rows: a hit's last position, a group, the piece's end in that group."""
+        """Bounded batches of rows: a hit's last position, a group, the piece's end in it."""
         found = self._pieces.iter(text) if len(self._pieces) else iter(())
         while batch := list(itertools.islice(found, _HITS_AT_ONCE)):
             lasts, pieces = np.array(batch).T

@@ -58,7 +58,11 @@ def pairs_across(entries: DataFrame) -> DataFrame:
     A set first meets each component as a whole, so the pairs inside one are never enumerated.
     """
     others = entries.where(_CAN_BE_SMALLER).selectExpr(
-        "shingle", "root AS other_root", "node AS other", "size AS other_size", "reach AS other_reach"
+        "shingle",
+        "root AS other_root",
+        "node AS other",
+        "size AS other_size",
+        "reach AS other_reach",
     )
     components = others.groupBy("shingle", "other_root").agg(
         *named(other_size="min(other_size)", other_reach="max(other_reach)")

@@ -112,7 +112,9 @@ def redact_secrets(
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         scanner = _scanner(tuple(rules))
-        return pa.array([text and scanner.redact(text, mask) for text in texts.to_pylist()], "string")
+        return pa.array(
+            [text and scanner.redact(text, mask) for text in texts.to_pylist()], "string"
+        )
 
     runtime.prepare(docs.sparkSession)
     return docs.withColumn("text", redacted("text"))

@@ -126,7 +126,9 @@ def read_tokens(
     runtime.prepare(spark)
     shards = tables.read_table(spark, f"{path}/manifest", _MANIFEST)
     if doc_ids:
-        shards = shards.where((F.col("max_doc_id") >= doc_ids[0]) & (F.col("min_doc_id") <= doc_ids[1]))
+        shards = shards.where(
+            (F.col("max_doc_id") >= doc_ids[0]) & (F.col("min_doc_id") <= doc_ids[1])
+        )
     read = functools.partial(_read_shards, files.qualified(spark, path), doc_ids)
     dealt = shards.repartitionByRange(shuffle_partitions(shards), "start")
     return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

@@ -30,7 +30,7 @@ class Record(NamedTuple):
 
     @property
     def payload(self) -> bytes:
-        """The block without its HTTP head, if it has one. Transfer encodings are left as they are."""
+        """The block without its HTTP head, if it has one. Transfer encodings are not undone."""
         if not self.fields.get("content-type", "").lower().startswith("application/http"):
             return self.block
         head = _END_OF_HTTP_HEAD.search(self.block)

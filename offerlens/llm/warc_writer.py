@@ -23,7 +23,9 @@ from offerlens.sources import files
 NO_URL = "urn:offerlens:no-url"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BUFFER_BYTES = 1024**2
 
 
@@ -50,7 +52,12 @@ def write_warc(
     files.require_absent(spark, path)
     payload = runtime.text_or_empty("html").cast("binary")
     rows = pages.select(
-        named(page_id="bigint(page_id)", url="string(url)", payload=payload, content=F.sha2(payload, 256))
+        named(
+            page_id="bigint(page_id)",
+            url="string(url)",
+            payload=payload,
+            content=F.sha2(payload, 256),
+        )
     )
     originals = (
         rows.where(F.octet_length("payload") >= min_revisit_bytes)
@@ -60,7 +67,9 @@ def write_warc(
         .drop("pages")
     )
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = functools.partial(_write_file, files.qualified(spark, path), uuid.uuid4(), date, compressed)
+    write = functools.partial(
+        _write_file, files.qualified(spark, path), uuid.uuid4(), date, compressed
+    )
     written = lookup_join(rows, originals, ["content"], "left").mapInArrow(write, "records long")
     [(total,)] = written.agg(F.sum("records")).collect()
     files.touch(spark, f"{path}/_SUCCESS")

@@ -41,11 +41,17 @@ def test_both_bit_parallel_distances_agree_with_the_table():
     patterns = ["".join(dice.choices("abc", k=dice.randint(1, 64))) for _ in range(200)]
     texts = ["".join(dice.choices("abc", k=70)) for _ in patterns]
     expected = list(map(least_distance, patterns, texts))
-    padded, windows = (np.array([list(s.ljust(64).encode()) for s in side]) for side in (patterns, texts))
-    assert closest_distances(padded, np.array(list(map(len, patterns))), windows).tolist() == expected
+    padded, windows = (
+        np.array([list(s.ljust(64).encode()) for s in side]) for side in (patterns, texts)
+    )
+    assert closest_distances(
+        padded, np.array(list(map(len, patterns))), windows
+    ).tolist() == expected
     for pattern, text in zip(patterns, texts):
         distance, start, end = closest_span(pattern * 2, text)
-        assert distance == least_distance(pattern * 2, text) == least_distance(pattern * 2, text[start:end])
+        assert distance == least_distance(pattern * 2, text) == least_distance(
+            pattern * 2, text[start:end]
+        )
 
 
 @pytest.mark.parametrize("rate", [0, 0.01, 0.1, 0.25])
@@ -53,7 +59,9 @@ def test_the_matcher_finds_exactly_the_pairs_within_the_budget(rate):
     dice = random.Random(2)
     items = [" ".join("".join(dice.choices("abc ", k=k)).split()) for k in (12, 25, 40, 70, 130)]
     texts = [
-        "abcab"[: dice.randint(0, 5)] + edited(dice, item, dice.randint(0, 2 + int(1.5 * rate * len(item))))
+        "abcab"[: dice.randint(0, 5)] + edited(
+            dice, item, dice.randint(0, 2 + int(1.5 * rate * len(item)))
+        )
         for item in items * 16
     ]
     distances = {
@@ -63,12 +71,18 @@ def test_the_matcher_finds_exactly_the_pairs_within_the_budget(rate):
     }
     expected = {pair: d for pair, d in distances.items() if d <= rate * len(items[pair[1]])}
     assert 10 < len(expected) < len(distances)
-    assert {match[:2]: match.distance for match in Matcher(items, rate, 1).search(texts)} == expected
+    assert {
+        match[:2]: match.distance for match in Matcher(items, rate, 1).search(texts)
+    } == expected
 
 
 def test_spans_point_into_the_text_as_it_was_given(spark):
     restyled = ITEM.upper().replace(" HAS ", ",\n   has -- ")
-    texts = [f"😀  İ. {ITEM}?", f"{prose(1, 50_000)} {restyled}", ITEM.replace("greatest", "largest")]
+    texts = [
+        f"😀  İ. {ITEM}?",
+        f"{prose(1, 50_000)} {restyled}",
+        ITEM.replace("greatest", "largest"),
+    ]
     docs = documents(spark, [*enumerate(texts), (3, ITEM[:40]), (4, ITEM[40:])])
     found = find_contamination(docs, benchmark(spark, (8, ITEM))).orderBy("doc_id").collect()
     assert [(r.item_id, r.distance, texts[r.doc_id][r.start : r.end]) for r in found] == [

@@ -40,7 +40,9 @@ def test_edits_are_located_in_both_versions(spark):
 
 def test_an_insertion_leaves_the_other_sections_as_they_were(spark):
     docs = documents(spark, [(1, prose(1, 2400)), (2, "first\n" + prose(1, 2400))])
-    old, new = ({bytes(s.digest) for s in r.tree.sections} for r in fingerprint_documents(docs).collect())
+    old, new = (
+        {bytes(s.digest) for s in r.tree.sections} for r in fingerprint_documents(docs).collect()
+    )
     assert len(old) > 15 and len(old ^ new) <= 2
 
 
@@ -51,9 +53,13 @@ def test_the_likeness_of_empty_disjoint_moved_and_repeated_paragraphs(spark):
 
 def test_a_null_tree_compares_as_null(spark):
     trees = fingerprint_documents(documents(spark, [(1, "a")]))
-    assert trees.select(compare_trees("tree", F.expr("IF(doc_id < 0, tree, NULL)"))).first()[0] is None
+    assert trees.select(
+        compare_trees("tree", F.expr("IF(doc_id < 0, tree, NULL)"))
+    ).first()[0] is None
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_every_row_gets_a_fingerprint(spark, rows):
-    assert fingerprint_documents(documents(spark, rows)).where("fingerprint > ''").count() == len(rows)
+    assert fingerprint_documents(
+        documents(spark, rows)
+    ).where("fingerprint > ''").count() == len(rows)

@@ -52,7 +52,9 @@ def sentences(count):
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_scores_equal_the_formula_across_blocks_and_shards(spark, small_batches, monkeypatch, order):
+def test_scores_equal_the_formula_across_blocks_and_shards(
+    spark, small_batches, monkeypatch, order
+):
     monkeypatch.setattr(language_model, "SHARD_NGRAMS", 10_000)
     rows = [*sentences(90), *ODD_ROWS]
     docs = with_clashing_columns(documents(spark, rows))
@@ -66,7 +68,9 @@ def test_held_out_texts_beat_unigrams_and_their_own_reversal(spark):
     rows = list(sentences(600))
     backwards = [(-doc_id, " ".join(text.split()[::-1])) for doc_id, text in rows[:100]]
     scored = score_documents(documents(spark, rows + backwards), F.col("doc_id") >= 200)
-    totals = scored.where("held_out").groupBy(F.expr("doc_id > 0 AS natural")).sum("score", "base_score")
+    totals = scored.where("held_out").groupBy(F.expr("doc_id > 0 AS natural")).sum(
+        "score", "base_score"
+    )
     (_, backward, _), (_, forward, unigrams) = sorted(totals.collect())
     assert backward < unigrams < 0.6 * unigrams < forward
 

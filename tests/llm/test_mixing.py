@@ -37,7 +37,11 @@ def test_the_excess_of_a_full_source_is_shared_until_none_is_above_its_cap(spark
         "b": {900},
         None: {2800},
     }
-    assert {s: sum(t) for s, t in by_source(plan, "taken").items()} == {"a": 300, "b": 900, None: 2800}
+    assert {s: sum(t) for s, t in by_source(plan, "taken").items()} == {
+        "a": 300,
+        "b": 900,
+        None: 2800,
+    }
 
 
 def test_complete_epochs_come_before_any_document_gets_a_copy_more(spark, docs):

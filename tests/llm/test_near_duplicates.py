@@ -12,7 +12,14 @@ from offerlens.llm import prefix_filter
 from offerlens.llm.lsh_forest import Forest
 from offerlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.builders import frame
-from tests.llm.corpus import ODD_ROWS, ascii_words, documents, unordered, with_clashing_columns, words
+from tests.llm.corpus import (
+    ODD_ROWS,
+    ascii_words,
+    documents,
+    unordered,
+    with_clashing_columns,
+    words,
+)
 
 
 def shingles(text, width):
@@ -22,7 +29,9 @@ def shingles(text, width):
 
 def similar_pairs(sets, threshold):
     pairs = itertools.combinations(sorted(node for node in sets if sets[node]), 2)
-    return {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+    return {
+        (a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    }
 
 
 def groups_by_brute_force(rows, width, threshold):
@@ -47,10 +56,22 @@ def tangled_corpus():
     dice = random.Random(1)
     family = [variant(dice, words(1, 120), dice.randint(1, 5)) for _ in range(200)]
     offspring = [variant(dice, dice.choice(family), 3) for _ in range(60)]
-    chain = list(itertools.accumulate(range(30), lambda text, _: variant(dice, text, 2), initial=words(2, 100)))
+    chain = list(
+        itertools.accumulate(
+            range(30), lambda text, _: variant(dice, text, 2), initial=words(2, 100)
+        )
+    )
     boilerplate = [words(3, 80) + words(100 + i, dice.randint(5, 40)) for i in range(120)]
     texts = [" ".join(text) for text in family + offspring + chain + boilerplate]
-    texts += [texts[0].upper().replace("É", "é")] * 40 + ["a b", "A\tb ", "a b c", "b a", "", None, " "]
+    texts += [texts[0].upper().replace("É", "é")] * 40 + [
+        "a b",
+        "A\tb ",
+        "a b c",
+        "b a",
+        "",
+        None,
+        " ",
+    ]
     dice.shuffle(texts)
     return list(enumerate(texts))
 
@@ -66,7 +87,11 @@ def test_groups_equal_those_of_all_pairs(spark, width, threshold):
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
     lengths = {0: 100, 1: 80, 2: 100, 3: 79}
-    rows = [(4 * i + j, " ".join(f"{i}.{j // 2}.{k}" for k in range(n))) for i in range(150) for j, n in lengths.items()]
+    rows = [
+        (4 * i + j, " ".join(f"{i}.{j // 2}.{k}" for k in range(n)))
+        for i in range(150)
+        for j, n in lengths.items()
+    ]
     dropped = near_duplicate_groups(documents(spark, rows), 1).where("NOT kept")
     assert sorted(row.doc_id for row in dropped.collect()) == list(range(1, 600, 4))
 
@@ -83,7 +108,9 @@ def test_the_depth_adapts_to_each_region():
 def test_the_prefix_filter_loses_no_pair_between_components(spark):
     dice = random.Random(2)
     sets = {node: set(dice.sample(range(16), dice.randint(1, 14))) for node in range(120)}
-    table = frame(spark, [(n, sorted(s)) for n, s in sets.items()], "node long, shingles array<long>")
+    table = frame(
+        spark, [(n, sorted(s)) for n, s in sets.items()], "node long, shingles array<long>"
+    )
     entries = prefix_filter.prefixes(table, Fraction(4, 5)).withColumn("root", F.col("node") % 5)
     found = {tuple(sorted(pair)) for pair in prefix_filter.pairs_across(entries).collect()}
     assert all((a - b) % 5 for a, b in found)

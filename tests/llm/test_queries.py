@@ -40,14 +40,20 @@ def test_a_query_agrees_with_its_sql(spark, sample_folder, query):
 
 
 def test_the_mix_shares_all_words_by_rotating_weights(spark, sample_folder):
-    docs, plan = rows_of(sample_folder, "documents"), records(queries.source_mix(spark, sample_folder))
+    docs, plan = rows_of(sample_folder, "documents"), records(
+        queries.source_mix(spark, sample_folder)
+    )
     sizes = {doc["doc_id"]: len(ascii_words(doc["text"])) for doc in docs}
     assert {row["doc_id"]: row["size"] for row in plan} == sizes
     weights = {source: 1 + i % 3 for i, source in enumerate(sorted({d["source"] for d in docs}))}
     for source, weight in weights.items():
         own = [row for row in plan if row["source"] == source]
-        assert own[0]["target"] == pytest.approx(sum(sizes.values()) * weight / sum(weights.values()))
-        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= max(r["size"] for r in own) / 2
+        assert own[0]["target"] == pytest.approx(
+            sum(sizes.values()) * weight / sum(weights.values())
+        )
+        assert abs(
+            sum(r["taken"] for r in own) - own[0]["target"]
+        ) <= max(r["size"] for r in own) / 2
 
 
 def test_secret_spans_are_counted_and_digested(spark, sample_folder):
@@ -57,18 +63,26 @@ def test_secret_spans_are_counted_and_digested(spark, sample_folder):
     for row in found:
         spans = searched(texts[row["doc_id"]])
         listed, kinds = ",".join("%s:%d:%d" % span for span in spans), Counter(s[0] for s in spans)
-        assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert (row["spans"], row["base_sha256"]) == (
+            listed,
+            hashlib.sha256(listed.encode()).hexdigest(),
+        )
         assert all(row[f"n_{kind}"] == kinds[kind] for kind in ("assign", "access", "hex"))
 
 
 def test_all_copied_benchmark_items_are_found(spark, sample_folder):
-    found = {(row.doc_id, row.item_id) for row in queries.benchmark_overlaps(spark, sample_folder).collect()}
+    found = {
+        (row.doc_id, row.item_id)
+        for row in queries.benchmark_overlaps(spark, sample_folder).collect()
+    }
     verbatim = leaks(rows_of(sample_folder, "documents"), sample_folder)
     assert verbatim <= found and len(found) < 1.2 * len(verbatim)
 
 
 def test_every_page_is_archived(spark, sample_folder):
-    sizes = {page["page_id"]: len(page["html"].encode()) for page in rows_of(sample_folder, "pages")}
+    sizes = {
+        page["page_id"]: len(page["html"].encode()) for page in rows_of(sample_folder, "pages")
+    }
     archived = queries.archived_pages(spark, sample_folder).collect()
     assert sorted((row.page_id, row.payload_bytes) for row in archived) == sorted(sizes.items())
 
@@ -95,7 +109,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_folder):
     assert sum(row["toxic"] == (row["doc_id"] in ids[1]) for row in marks) < 0.03 * len(marks)
     assert len({doc["text"] for doc in distinct}) == len(distinct) > 0.75 * len(civil)
     assert leaks(distinct, sample_folder) and not leaks(clean, sample_folder)
-    words_in, words_out = (sum(len(ascii_words(d["text"])) for d in rows) for rows in (clean, mixed))
+    words_in, words_out = (
+        sum(len(ascii_words(d["text"])) for d in rows) for rows in (clean, mixed)
+    )
     assert words_out == pytest.approx(words_in, rel=0.03) and 1 < max(ids[4].values()) <= 3
     assert ids[5] == ids[4] and min(row["start"] for row in tokens) == 0
 

@@ -17,7 +17,12 @@ from offerlens.llm.secret_scan import BASE_RULES, find_secrets, redact_secrets
 from tests.llm.corpus import ODD_ROWS, documents, unordered, with_clashing_columns
 
 PLAIN_SEARCHES = (
-    ("assign", r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([a-z0-9+/_.=-]+)", 2, 6),
+    (
+        "assign",
+        r"(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([a-z0-9+/_.=-]+)",
+        2,
+        6,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 )
@@ -39,12 +44,16 @@ def searched(text):
 
 
 def in_base(number, alphabet):
-    return in_base(number // len(alphabet), alphabet) + alphabet[number % len(alphabet)] if number else ""
+    return in_base(
+        number // len(alphabet), alphabet
+    ) + alphabet[number % len(alphabet)] if number else ""
 
 
 def checked_token(prefix):
     body, digits = "MadeUpForTheTest" + "Z" * 14, string.digits + string.ascii_uppercase
-    return prefix + body + in_base(zlib.crc32(body.encode()), digits + string.ascii_lowercase).zfill(6)
+    return prefix + body + in_base(
+        zlib.crc32(body.encode()), digits + string.ascii_lowercase
+    ).zfill(6)
 
 
 def wallet_key():
@@ -55,8 +64,31 @@ def wallet_key():
 
 
 def test_the_prefilter_loses_and_adds_nothing(spark):
-    pieces = ["password", "PassWD", "secret", "token", "api_key", "APIKEY", "AKIA", "akia", "ſecret"]
-    pieces += ["to\u212aen", "=", ": ", " = ", '"', "'", " ", "\n", "é😀", "ab", "0123456789ab", "ABCDEF12"]
+    pieces = [
+        "password",
+        "PassWD",
+        "secret",
+        "token",
+        "api_key",
+        "APIKEY",
+        "AKIA",
+        "akia",
+        "ſecret",
+    ]
+    pieces += [
+        "to\u212aen",
+        "=",
+        ": ",
+        " = ",
+        '"',
+        "'",
+        " ",
+        "\n",
+        "é😀",
+        "ab",
+        "0123456789ab",
+        "ABCDEF12",
+    ]
     dice = random.Random(1)
     texts = ["".join(dice.choices(pieces, [1] * 19 + [4, 3], k=40)) for _ in range(1500)]
     expected = list(map(searched, texts))
@@ -65,7 +97,10 @@ def test_the_prefilter_loses_and_adds_nothing(spark):
 
 
 def test_a_value_that_is_too_short_still_consumes_its_text(spark):
-    assert scanned(spark, ["secret=token: abcdefgh", "😀 token: abcdefgh"]) == [[], [("assign", 9, 17)]]
+    assert scanned(spark, ["secret=token: abcdefgh", "😀 token: abcdefgh"]) == [
+        [],
+        [("assign", 9, 17)],
+    ]
 
 
 @pytest.mark.parametrize(
@@ -74,7 +109,10 @@ def test_a_value_that_is_too_short_still_consumes_its_text(spark):
 )
 def test_a_token_counts_only_with_its_checksum(spark, kind, secret):
     mistyped = secret[:20] + ("x" if secret[20] != "x" else "y") + secret[21:]
-    assert scanned(spark, [f"use {secret}.", f"use {mistyped}."]) == [[(kind, 4, 4 + len(secret))], []]
+    assert scanned(spark, [f"use {secret}.", f"use {mistyped}."]) == [
+        [(kind, 4, 4 + len(secret))],
+        [],
+    ]
 
 
 def test_bech32_agrees_with_the_examples_of_its_standard():
@@ -95,7 +133,12 @@ def test_private_key_blocks_are_found_whole(spark):
         block("RSA PRIVATE KEY", "TWFkZSB1cA" * 8),
         block("RSA PRIVATE KEY", "..."),
     ]
-    assert scanned(spark, texts) == [[("pgp", 0, len(texts[0]))], [], [("pem", 0, len(texts[2]))], []]
+    assert scanned(spark, texts) == [
+        [("pgp", 0, len(texts[0]))],
+        [],
+        [("pem", 0, len(texts[2]))],
+        [],
+    ]
 
 
 def test_redaction_masks_overlapping_secrets_once_and_changes_nothing_else(spark):

@@ -29,14 +29,23 @@ def text(doc_id):
 
 
 def scores(spark, model, texts):
-    return toxicity.score_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    return toxicity.score_toxicity(
+        documents(spark, list(enumerate(texts))), model
+    ).orderBy("doc_id").collect()
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [(i, text(i)) for i in range(100, 500)] + ODD_ROWS[:5])
-    marks = [(i, int(i % 5 == 0)) for i in range(500)] + [(None, 1), (101, None), (102, 7), (100, 0)]
-    return toxicity.train(with_clashing_columns(docs), labels(spark, marks), settings=Settings(steps=150))
+    marks = [(i, int(i % 5 == 0)) for i in range(500)] + [
+        (None, 1),
+        (101, None),
+        (102, 7),
+        (100, 0),
+    ]
+    return toxicity.train(
+        with_clashing_columns(docs), labels(spark, marks), settings=Settings(steps=150)
+    )
 
 
 def test_gradients_agree_with_finite_differences():
@@ -68,7 +77,9 @@ def test_held_out_texts_are_classified(spark, model):
 
 
 def test_a_passage_at_the_end_of_a_long_text_counts_and_is_located(spark, model):
-    clean, toxic = scores(spark, model, [prose(1, 20_000), prose(1, 20_000) + " Dolthead, SNARKFACE!"])
+    clean, toxic = scores(
+        spark, model, [prose(1, 20_000), prose(1, 20_000) + " Dolthead, SNARKFACE!"]
+    )
     assert clean.score < 0.5 < toxic.score
     assert 20_000 - WINDOW_WORDS < toxic.worst_window_start <= 20_000
 
@@ -80,7 +91,9 @@ def test_characters_carry_over_to_unseen_spellings(spark, model):
 
 def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (None, text(5)), (6, text(10))]))
-    assert toxicity.score_toxicity(docs, model).where("score BETWEEN 0 AND 1").count() == docs.count()
+    assert toxicity.score_toxicity(docs, model).where(
+        "score BETWEEN 0 AND 1"
+    ).count() == docs.count()
     kept = toxicity.drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert unordered(kept.select("doc_id", "text")) == unordered(ODD_ROWS)

@@ -5,11 +5,22 @@ import re
 
 import pytest
 
-from offerlens.llm.url_filter import drop_blocked, judge_urls, rule_index, site_rules, wildcard_rules
+from offerlens.llm.url_filter import (
+    drop_blocked,
+    judge_urls,
+    rule_index,
+    site_rules,
+    wildcard_rules,
+)
 from tests.builders import frame, tuples
 from tests.llm.corpus import unordered, with_clashing_columns
 
-SITES = [("allow", "org", "/"), ("block", "Example.org", "/en/1"), ("block", None, "/"), ("block", "a+b.net", None)]
+SITES = [
+    ("allow", "org", "/"),
+    ("block", "Example.org", "/en/1"),
+    ("block", None, "/"),
+    ("block", "a+b.net", None),
+]
 
 
 def sites(spark, rows=SITES):
@@ -27,10 +38,20 @@ def pages(spark, urls):
 
 def test_the_longest_rule_for_a_host_or_its_parents_wins(spark):
     cases = {
-        "https://WWW.Example.ORG/en/12?x=/": ("www.example.org", "/en/12", "example.org/en/1", "block"),
+        "https://WWW.Example.ORG/en/12?x=/": (
+            "www.example.org",
+            "/en/12",
+            "example.org/en/1",
+            "block",
+        ),
         "http://example.org/EN/1": ("example.org", "/EN/1", "org/", "allow"),
         "http://notexample.org/en/1#a": ("notexample.org", "/en/1", "org/", "allow"),
-        "http://example.org.com/example.org/en/1": ("example.org.com", "/example.org/en/1", None, "allow"),
+        "http://example.org.com/example.org/en/1": (
+            "example.org.com",
+            "/example.org/en/1",
+            None,
+            "allow",
+        ),
         "http://example.org?u=http://a.org/": ("example.org", "", None, "allow"),
         "http://example.org:80/en/1": ("example.org:80", "/en/1", None, "allow"),
         "://É\n.a+b.net": ("É\n.a+b.net", "", "a+b.net", "block"),
@@ -62,7 +83,9 @@ def test_the_index_loses_no_wildcard_match(spark):
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     addresses = frame(spark, [("a.com/ads/1",), ("b.com/ads/2",), ("b.com/",)], "address string")
-    rules = sites(spark, [("block", "a.com", "/ads/zz")]).union(wildcards(spark, ".com/ads/", "ads"))
+    rules = sites(spark, [("block", "a.com", "/ads/zz")]).union(
+        wildcards(spark, ".com/ads/", "ads")
+    )
     assert dict(tuples(rule_index(addresses, rules), "rule", "token")) == {
         "a.com/ads/zz": "a",
         ".com/ads/": "ads",
@@ -74,13 +97,25 @@ def test_site_rules_precede_wildcards_and_blocking_wins_a_tie(spark):
     rules = sites(spark, [("allow", "org", "/"), ("allow", "net", "/"), ("block", "net", "/")])
     urls = ["a://x.org/login", "a://x.com/login", "a://x.net/", "a://x.com/"]
     judged = judge_urls(pages(spark, urls), rules.union(wildcards(spark, "/login^", None, "")))
-    assert [row.verdict for row in judged.orderBy("page_id").collect()] == ["allow", "block", "block", "allow"]
+    assert [row.verdict for row in judged.orderBy("page_id").collect()] == [
+        "allow",
+        "block",
+        "block",
+        "allow",
+    ]
 
 
 def test_odd_rows_are_kept_with_all_their_columns(spark):
-    allowed = [(None, None), (1, "a://b.org/" + "x/" * 50_000), (2, "a://b.org/"), (2, "a://b.org/")]
+    allowed = [
+        (None, None),
+        (1, "a://b.org/" + "x/" * 50_000),
+        (2, "a://b.org/"),
+        (2, "a://b.org/"),
+    ]
     rows = frame(spark, [*allowed, (2, "a://example.org/en/1")], "page_id long, url string")
-    kept = drop_blocked(with_clashing_columns(rows), sites(spark).union(wildcards(spark, "x*x*x*x*y")))
+    kept = drop_blocked(
+        with_clashing_columns(rows), sites(spark).union(wildcards(spark, "x*x*x*x*y"))
+    )
     assert kept.columns == with_clashing_columns(rows).columns
     assert unordered(kept.select("page_id", "url")) == unordered(allowed)
 

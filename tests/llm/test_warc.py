@@ -24,31 +24,50 @@ def record(number, block):
 
 @pytest.mark.parametrize("compressed", [False, True])
 def test_odd_pages_come_back_whole(spark, tmp_path, compressed):
-    rows = [(page_id, None if page_id == 1 else f"a://é/{page_id}", html) for page_id, html in ODD_ROWS]
+    rows = [
+        (page_id, None if page_id == 1 else f"a://é/{page_id}", html) for page_id, html in ODD_ROWS
+    ]
     folder = str(tmp_path / "web archive")
-    assert write_warc(with_clashing_columns(pages(spark, rows)), folder, compressed=compressed) == len(rows)
+    assert write_warc(
+        with_clashing_columns(pages(spark, rows)), folder, compressed=compressed
+    ) == len(rows)
     back = resolve_revisits(read_warc(spark, folder, split_bytes=50_000))
     payloads = [(page_id, url, (html or "").encode()) for page_id, url, html in rows]
-    assert unordered(tuples(back, "page_id", "url", "payload", "payload_bytes", "payload_digest")) == unordered(
+    assert unordered(
+        tuples(back, "page_id", "url", "payload", "payload_bytes", "payload_digest")
+    ) == unordered(
         (*page, len(page[2]), base64.b32encode(hashlib.sha1(page[2]).digest()).decode())
         for page in payloads
     )
 
 
 def test_equal_payloads_revisit_the_least_id_unless_they_are_small(spark, tmp_path):
-    texts = [(7, "long enough"), (3, "long enough"), (3, "long enough"), (None, "long enough"), (4, "x"), (5, "x")]
+    texts = [
+        (7, "long enough"),
+        (3, "long enough"),
+        (3, "long enough"),
+        (None, "long enough"),
+        (4, "x"),
+        (5, "x"),
+    ]
     folder = tmp_path / "warc"
-    write_warc(pages(spark, [(i, "a://b c\r\nPage-ID: 9", html) for i, html in texts]), str(folder), 2)
+    write_warc(
+        pages(spark, [(i, "a://b c\r\nPage-ID: 9", html) for i, html in texts]), str(folder), 2
+    )
     back = resolve_revisits(read_warc(spark, str(folder)))
     assert unordered(back.select("page_id", "record_type", "original_page_id")) == unordered(
         [(7, "revisit", 3), (None, "revisit", 3), *((i, "response", None) for i in (3, 3, 4, 5))]
     )
     assert {row.url for row in back.collect()} == {"a://b%20c%0D%0APage-ID:%209"}
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz"))
-    assert stored.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") and stored.count(b"long enough") == 2
+    assert stored.startswith(
+        b"WARC/1.1\r\nWARC-Type: warcinfo\r\n"
+    ) and stored.count(b"long enough") == 2
 
 
-@pytest.mark.parametrize("name, split_bytes", [("a.warc", 97), ("a.warc.gz", 1500), ("a.warc", 10**6)])
+@pytest.mark.parametrize(
+    "name, split_bytes", [("a.warc", 97), ("a.warc.gz", 1500), ("a.warc", 10**6)]
+)
 def test_records_inside_payloads_are_not_records(spark, tmp_path, name, split_bytes):
     def stored(content):
         return gzip.compress(content, compresslevel=0) if name.endswith(".gz") else content
@@ -56,7 +75,9 @@ def test_records_inside_payloads_are_not_records(spark, tmp_path, name, split_by
     nested = stored(record(-1, b"inner")) + stored(record(-2, b"inner"))
     # Without its last line ends, a plain inner record ends exactly where the outer one does.
     blocks = [[nested, nested[:-4], prose(i, 40).encode(), b""][i % 4] for i in range(24)]
-    (tmp_path / name).write_bytes(b"".join(stored(record(*numbered)) for numbered in enumerate(blocks)))
+    (tmp_path / name).write_bytes(
+        b"".join(stored(record(*numbered)) for numbered in enumerate(blocks))
+    )
     found = read_warc(spark, str(tmp_path), split_bytes).orderBy("offset")
     assert tuples(found, "page_id", "payload") == list(enumerate(blocks))
 
@@ -67,7 +88,10 @@ def test_a_broken_chain_is_reported(spark, tmp_path, split_bytes):
     # Deliberately cut off.
     (tmp_path / "a.warc").write_bytes(whole + record(3, b"three")[:-6])
     lenient = read_warc(spark, str(tmp_path), split_bytes, strict=False).orderBy("offset")
-    assert tuples(lenient, "record_type", "offset")[1:] == [("resource", len(whole) // 2), ("damaged", len(whole))]
+    assert tuples(lenient, "record_type", "offset")[1:] == [
+        ("resource", len(whole) // 2),
+        ("damaged", len(whole)),
+    ]
     with pytest.raises(Exception, match=f"no record starts at byte {len(whole)}"):
         read_warc(spark, str(tmp_path), split_bytes).collect()
 
