@@ -1,17 +1,10 @@
 """Turning offers' traits into model inputs."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerlens.functions import market
 
-# The most frequent trait values get a coefficient; rarer ones are treated like unseen ones.
-MAX_TRAIT_VALUES = 4000
-
 
 def folded(text: str) -> Column:
     """Free text without differences of case, spacing and underscores; null if nothing is left."""
@@ -27,18 +20,3 @@ def host_traits() -> dict[str, Column]:
         "type": folded("type"),
         "tier": market.own_tier(),
     }
-
-
-def trait_list(**traits: Column) -> Column:
-    """The column `traits`: a 'name=value' token per trait, or the bare name for a null."""
-    tokens = (F.concat_ws("=", F.lit(name), value) for name, value in traits.items())
-    return F.array(*tokens).alias("traits")
-
-
-def over_traits(
-    estimator: Estimator, numbers: Sequence[str] = (), max_values: int = MAX_TRAIT_VALUES
-) -> Pipeline:
-    """A pipeline that feeds `estimator` one indicator per token of `traits`, and `numbers`."""
-    indicators = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=max_values)
-    features = VectorAssembler(inputCols=["indicators", *numbers], outputCol="features")
-    return Pipeline(stages=[indicators, features, estimator])

@@ -9,7 +9,7 @@ and the spells without a witness are scored by their resemblance.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions import utc
+from offerlens.functions import market, utc
 from offerlens.functions.columns import named
 from offerlens.models.evaluation import ranking_quality
 from offerlens.operators.joins import broadcast_if_small
@@ -81,7 +81,12 @@ def held_out_quality(spells: DataFrame) -> float | None:
 
 
 def corrected_utilization(offers: DataFrame) -> DataFrame:
-    """Per model, utilisation with none, the inferred part and all of the unavailable sightings."""
+    """Per model, `util_corrected`: the share of sightings that are rented or inferred to be.
+
+    It lies between `util_visible`, with none of the unavailable sightings, and `util_off_market`,
+    with all. `util_reported` and `util_assumed` are the reports' shares of rows, for comparison.
+    Neither bounds it, since the flags that they go by also miss some rentals and add others.
+    """
     hidden = infer_hidden_rentals(materialize(unavailable_spells(offers))).selectExpr(
         "gpu_name", "snapshots AS unavailable", "snapshots * rental_probability AS hidden"
     )
@@ -91,19 +96,25 @@ def corrected_utilization(offers: DataFrame) -> DataFrame:
         .agg(*named(rented="max(IF(availability_state = 'rented', 1L, 0L))"))
         .selectExpr("gpu_name", "rented", "1 - rented AS available")
     )
-    counts = ("available", "rented", "unavailable", "hidden")
-    total = "(available + rented + unavailable)"
+    flagged = offers.groupBy("gpu_name").agg(
+        *named(util_reported=market.utilization("api"), util_assumed=market.utilization("assumed"))
+    )
+    measures = ("available", "rented", "unavailable", "hidden", "util_reported", "util_assumed")
+    total = "available + rented + unavailable"
     return (
         on_market.unionByName(hidden, allowMissingColumns=True)
+        .unionByName(flagged, allowMissingColumns=True)
         .groupBy("gpu_name")
-        .agg(*named(**{count: f"coalesce(sum({count}), 0)" for count in counts}))
+        .agg(*named(**{measure: f"coalesce(sum({measure}), 0)" for measure in measures}))
         .selectExpr(
             "gpu_name",
             f"{total} AS sightings",
             "hidden AS hidden_rentals",
-            f"rented / {total} AS util_reported",
-            f"(rented + hidden) / {total} AS util_corrected",
-            f"(rented + unavailable) / {total} AS util_assumed",
+            f"try_divide(rented, {total}) AS util_visible",
+            f"try_divide(rented + hidden, {total}) AS util_corrected",
+            f"try_divide(rented + unavailable, {total}) AS util_off_market",
+            "util_reported",
+            "util_assumed",
         )
     )
 

@@ -6,13 +6,13 @@ the same coefficients on those weighted cells as on the rows.
 
 import logging
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from offerlens.functions import market
 from offerlens.functions.columns import named
-from offerlens.models.features import host_traits, over_traits, trait_list
+from offerlens.models.additive import INTERCEPT, AdditiveModel
+from offerlens.models.features import host_traits
 from offerlens.operators.filters import latest_snapshot, newest_ts
 from offerlens.session import materialize
 
@@ -36,8 +36,14 @@ _LOG_PRICE = "ln(dph_total_usd) - ln(num_gpus)"
 # A share of a GPU costs that share of its price, so the model learns prices of whole GPUs.
 _LOG_SHARE = "IF(gpu_frac > 0 AND gpu_frac < 1, ln(gpu_frac), 0D)"
 
-# Picks one of the equally good splits between model and region without moving their sums.
-_TIE_BREAKING_RIDGE = 1e-12
+_MODEL_AND_REGION = AdditiveModel({"gpu_name": 0, "geolocation": 0})
+
+# Prices differ far more between hardware than between hosts. So where the data cannot tell the two
+# apart, as for a model that is sold in one region only, the hardware gets the credit.
+_FAIR_PRICE = AdditiveModel(
+    traits={"model": 0.1, "memory": 0.1, "size": 10, "region": 10, "type": 10, "tier": 10},
+    numbers={INTERCEPT: 0, "IF(reliability2 BETWEEN 0 AND 1, reliability2 - 1, 0)": 0.1},
+)
 
 
 def price_sensitivity(offers: DataFrame) -> DataFrame:
@@ -69,25 +75,20 @@ def model_region_price_effects(offers: DataFrame) -> DataFrame:
         offers.where(f"gpu_name IS NOT NULL AND geolocation IS NOT NULL AND {_IS_PRICED}")
         .where(market.is_whole_gpu())
         .groupBy("gpu_name", "geolocation")
-        .agg(*named(row_count="count(*)", label=f"avg({_LOG_PRICE})"))
-        .select("*", trait_list(model=F.col("gpu_name"), region=F.col("geolocation")))
+        .agg(*named(weight="count(*)", label=f"avg({_LOG_PRICE})"))
     )
-    if cell_count := cells.count():
-        pipeline = over_traits(_least_squares(_TIE_BREAKING_RIDGE), max_values=2 * cell_count)
-        fitted = pipeline.fit(cells).transform(cells)
-    else:
-        fitted = cells.withColumn("prediction", F.col("label"))
+    fitted = _MODEL_AND_REGION.predict(cells, _MODEL_AND_REGION.least_squares(cells))
     return fitted.selectExpr(
         "gpu_name",
         "geolocation",
-        "row_count",
+        "weight AS row_count",
         "exp(label) AS observed_price",
         "exp(prediction) AS fitted_price",
         "exp(label - prediction) AS price_ratio",
     )
 
 
-def fair_price_model(offers: DataFrame, holdout_hours: int = 24, ridge: float = 1e-3) -> DataFrame:
+def fair_price_model(offers: DataFrame, holdout_hours: int = 24) -> DataFrame:
     """Price the newest snapshot's offers from their traits alone.
 
     A ridge regression of the log price learns from rows at least `holdout_hours` old. Memory per
@@ -96,9 +97,8 @@ def fair_price_model(offers: DataFrame, holdout_hours: int = 24, ridge: float =
     cells = materialize(
         _training_rows(offers, holdout_hours)
         .groupBy(*PRICE_TRAITS)
-        .agg(*named(row_count="count(*)", log_price=f"avg({_LOG_PRICE})"))
+        .agg(*named(weight="count(*)", label=f"avg({_LOG_PRICE} - {_LOG_SHARE})"))
         .transform(_with_price_features)
-        .selectExpr("traits", "reliability", "row_count", f"log_price - {_LOG_SHARE} AS label")
     )
     current = latest_snapshot(offers).where(_IS_PRICED).transform(_with_price_features)
     result = ["offer_id", "machine_id", "gpu_name", market.price_per_gpu().alias("price_per_gpu")]
@@ -106,10 +106,10 @@ def fair_price_model(offers: DataFrame, holdout_hours: int = 24, ridge: float =
         logger.warning("No priced rows are %d hours old, so nothing is predicted.", holdout_hours)
         return current.select(*result, *named(predicted_price="CAST(NULL AS DOUBLE)"))
 
-    model = over_traits(_least_squares(ridge), ["reliability"]).fit(cells)
+    predicted = _FAIR_PRICE.predict(current, _FAIR_PRICE.least_squares(cells))
     # The bounds keep the exponential positive and finite.
     price = f"exp(least(greatest(prediction + {_LOG_SHARE}, -700), 700))"
-    return materialize(model.transform(current).select(*result, *named(predicted_price=price)))
+    return materialize(predicted.select(*result, *named(predicted_price=price)))
 
 
 def fair_price_errors(priced: DataFrame, offers: DataFrame, holdout_hours: int = 24) -> Row:
@@ -135,13 +135,4 @@ def _training_rows(offers: DataFrame, holdout_hours: int) -> DataFrame:
 
 def _with_price_features(rows: DataFrame) -> DataFrame:
     memory_class = F.expr("round(4 * log2(gpu_total_ram_gb / num_gpus))")
-    return rows.select(
-        "*",
-        trait_list(**host_traits(), memory=memory_class),
-        *named(reliability="IF(reliability2 BETWEEN 0 AND 1, reliability2, 1D)"),
-    )
-
-
-def _least_squares(ridge: float) -> LinearRegression:
-    """Solved directly up to 4,096 coefficients, and by L-BFGS beyond."""
-    return LinearRegression(weightCol="row_count", regParam=ridge, maxIter=1000, tol=1e-14)
+    return rows.withColumns(host_traits() | {"memory": memory_class})

@@ -2,14 +2,13 @@
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import utc
 from offerlens.functions.columns import named
-from offerlens.models.features import folded, over_traits, trait_list
+from offerlens.models.additive import INTERCEPT, AdditiveModel, chance
+from offerlens.models.features import folded
 from offerlens.operators.filters import newest_ts
 from offerlens.operators.timeline import offer_series
 from offerlens.session import materialize
@@ -23,9 +22,11 @@ _NUMBERS = {
 }
 _TRAITS = ("gpu_name", "is_interruptible", "is_verified", "time_of_day")
 
+_MODEL = AdditiveModel(dict.fromkeys(_TRAITS, 5), dict.fromkeys([INTERCEPT, *_NUMBERS], 1))
+
 
 def rent_probability_model(
-    offers: DataFrame, horizon_hours: int = 6, holdout_hours: int = 24, ridge: float = 1e-3
+    offers: DataFrame, horizon_hours: int = 6, holdout_hours: int = 24
 ) -> DataFrame:
     """Score the held-out sightings of available offers, with their true `label`.
 
@@ -38,25 +39,19 @@ def rent_probability_model(
     is_held_out = (age >= horizon_hours) & (age < holdout_hours)
     # Held-out examples keep their identity; training examples collapse into weighted cells.
     identity = {column: F.when(is_held_out, F.col(column)) for column in ("offer_id", "ts")}
-    traits = trait_list(**{trait: F.col(trait) for trait in _TRAITS})
     cells = materialize(
         examples.where(is_held_out | (age >= holdout_hours + horizon_hours))
         .groupBy(*named(**identity), *_TRAITS, *_NUMBERS, "label")
         .agg(*named(weight="count(*)"))
         .withColumn("gpu_name", folded("gpu_name"))
-        .select(*identity, traits, *_NUMBERS, "label", "weight")
     )
     training, held_out = cells.where("ts IS NULL"), cells.where("ts IS NOT NULL")
     if training.isEmpty():
         logger.warning("No example is old enough to train on, so nothing is predicted.")
         return held_out.selectExpr("offer_id", "ts", "label", "CAST(NULL AS DOUBLE) AS probability")
 
-    classifier = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=ridge, maxIter=25, tol=1e-4
-    )
-    scored = over_traits(classifier, list(_NUMBERS)).fit(training).transform(held_out)
-    chance = F.get(vector_to_array("probability"), 1)
-    return scored.select("offer_id", "ts", "label", chance.alias("probability"))
+    scored = _MODEL.predict(held_out, _MODEL.logistic(training.drop(*identity)))
+    return materialize(scored.select("offer_id", "ts", "label", chance().alias("probability")))
 
 
 def rental_examples(offers: DataFrame, horizon_hours: int) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.columns import named
+from offerlens.models.equations import NotConvergedError
 from offerlens.session import materialize
 
 BEHAVIOUR = ("rented_share", "unavailable_share", "presence")
+MAX_ITERATIONS = 500
 
 Point = Sequence[float]
 
@@ -62,7 +64,9 @@ def segment_centres(segmented: DataFrame) -> DataFrame:
 def _find_centres(machines: DataFrame, wanted: int, seed: int) -> list[Point]:
     """Centres that each attract a machine. If k-means finds too few, outliers supply the rest."""
     points = VectorAssembler(inputCols=list(BEHAVIOUR), outputCol="features").transform(machines)
-    model = KMeans(k=wanted, seed=seed, maxIter=50, tol=1e-3).fit(points)
+    model = KMeans(k=wanted, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3).fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise NotConvergedError(f"The centres still move after {MAX_ITERATIONS} iterations.")
     sizes = model.summary.clusterSizes
     centres = [list(centre) for centre, size in zip(model.clusterCenters(), sizes) if size]
     while len(centres) < wanted:

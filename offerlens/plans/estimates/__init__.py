@@ -87,5 +87,5 @@ def hidden_rental_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corrected_utilization(spark: SparkSession, folder: str) -> DataFrame:
-    """Each model's utilisation with hidden rentals but without outages, beside both extremes."""
+    """Each model's utilisation with hidden rentals but no outages, beside the reports' figures."""
     return hidden_rentals.corrected_utilization(Dataset(spark, folder).offers())

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -138,6 +139,14 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_test_hours(sample):
     assert list(blind.forecast_occupancy) == approx(list(hours.forecast_occupancy))
 
 
+def test_with_many_samples_the_forecast_saves_a_quarter_of_the_error(spark, sample_folder):
+    offers = Dataset(spark, str(Path(sample_folder).with_name("sf0.1"))).offers()
+    hours = to_pandas(forecast.utilization_forecast(offers))
+    errors = hours[["forecast_occupancy", "baseline_occupancy"]].sub(hours.actual_occupancy, axis=0)
+    model_error, baseline_error = errors.abs().mul(hours.samples, axis=0).sum()
+    assert hours.samples.sum() >= 100_000 and model_error <= 0.75 * baseline_error
+
+
 def test_test_hours_are_the_24_calendar_hours_up_to_the_newest_row(spark):
     rows = [offer(59, 1, "rented"), offer(60, 1), offer(24 * 60 + 59, 2, "unknown", gpu_name="T90")]
     hours = forecast.utilization_forecast(frame(spark, rows)).orderBy("hour_start")
@@ -218,5 +227,14 @@ def test_planted_rentals_are_told_from_outages_even_without_a_witness(spark):
     [model] = records(hidden_rentals.corrected_utilization(offers))
     away = [row["offer_id"] for row in rows if row["availability_state"] == "unavailable"]
     hidden = sum(is_rental.get(offer_id, False) for offer_id in away)
-    assert (model["util_reported"], model["util_assumed"]) == (0, len(away) / len(rows))
+    assert (model["util_visible"], model["util_off_market"]) == (0, len(away) / len(rows))
     assert model["util_corrected"] == approx(hidden / len(rows), rel=0.05)
+
+
+def test_reported_and_assumed_utilization_go_by_the_flags_as_in_the_reports(spark):
+    rows = [offer(0, 1, "rented", rentable=1, rented=0), offer(0, 2, "unavailable"), offer(0, 3)]
+    [model] = records(hidden_rentals.corrected_utilization(frame(spark, [*rows, offer(0, 0)])))
+    assert (model["util_reported"], model["util_assumed"]) == (0, 1 / 4)
+    assert 1 / 3 == model["util_visible"] < model["util_corrected"] < model[
+        "util_off_market"
+    ] == 2 / 3
