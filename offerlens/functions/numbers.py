@@ -1,4 +1,4 @@
-"""Rounding and summing without the surprises of binary floating point.
+"""Rounding without the surprises of binary floating point.
 
 Arguments are column names or SQL expressions.
 """
@@ -6,8 +6,6 @@ Arguments are column names or SQL expressions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUM_PARTS = ("huge", "whole", "fraction")
-
 
 def rounded_ratio(numerator: str, denominator: str, digits: int) -> Column:
     """The quotient of two whole numbers, halves rounded away from zero; null if undefined.
@@ -26,30 +24,9 @@ def percent(part: str, total: str, digits: int) -> Column:
 def rounded_mean(value: str, digits: int) -> Column:
     """Aggregate: the rounded mean, summed in decimal so that row order cannot tip a half.
 
-    A group with a value too large for the decimal type is averaged in floating point.
-    """
-    exact = f"round(try_avg(try_cast({value} AS DECIMAL(28, 18))), {digits})"
-    return F.expr(
-        f"IF(max(abs({value})) < 1e9, CAST({exact} AS DOUBLE), round(avg({value}), {digits}))"
-    )
-
-
-def sum_parts(value: str) -> list[Column]:
-    """Split a double into the three `SUM_PARTS` columns, which add up to it; null becomes 0.
-
-    Subtracting two running sums loses the digits that earlier, larger values have pushed out.
-    Kept in parts, whole numbers add exactly, fractions stay small, and one absurd value spoils
-    only the ranges that contain it.
+    That is exact while the sum stays below 1e20 and each value below 1e16, where a double has no
+    decimals left to round. A group beyond that is averaged in floating point.
     """
-    value = f"coalesce({value}, 0D)"
-    ordinary = f"abs({value}) < 1e12"
-    return [
-        F.expr(f"IF({ordinary}, 0D, {value}) AS huge"),
-        F.expr(f"IF({ordinary}, rint({value}), 0D) AS whole"),
-        F.expr(f"IF({ordinary}, {value} - rint({value}), 0D) AS fraction"),
-    ]
-
-
-def mean_from_parts(count: str) -> Column:
-    """The `SUM_PARTS` columns put together again and divided by `count`; null if that is 0."""
-    return F.expr(f"try_divide({' + '.join(SUM_PARTS)}, {count})")
+    exact = f"CAST(round(try_avg(try_cast({value} AS DECIMAL(34, 18))), {digits}) AS DOUBLE)"
+    floating = f"round(avg({value}), {digits})"
+    return F.expr(f"coalesce(IF(max(abs({value})) < 1e16, {exact}, NULL), {floating})")

@@ -3,19 +3,21 @@
 The table has no poll ids, so a ledger beside it records which batch is to hold which poll. The
 ledger is written first, and an entry counts only once its batch's folder has appeared in the table.
 A run that stops at any point therefore leaves each poll either stored whole or still to do.
+
+Bodies are parsed once, where they lie. Which copy of a redelivered poll counts is settled by ids.
 """
 
 import logging
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.functions import utc
 from offerlens.functions.columns import named
 from offerlens.operators import responses
+from offerlens.operators.joins import lookup_join
 from offerlens.operators.quality import rows_by_search
 from offerlens.schema import OFFER_SCHEMA, POLL_SCHEMA
 from offerlens.session import materialize
@@ -45,23 +47,26 @@ class Collector:
 
     def store(self, polls: DataFrame) -> None:
         """Append the accepted polls that are not stored yet, and quarantine the rejected ones."""
-        checked = materialize(responses.check_polls(self._distinct_and_new(polls)))
-        rejected = checked.where("reason IS NOT NULL").drop("opened")
+        history.finish_replacement(self.spark, self.table)
+        parsed = materialize(responses.parse_polls(self._not_yet_stored(polls)))
+        copies = materialize(
+            parsed.groupBy("poll_id", "ts", "copy", "reason")
+            .agg(*rows_by_search(), *named(total_rows="count_if(NOT is_poll)"))
+            .groupBy("poll_id")
+            .agg(F.min(F.struct("copy", "ts", "reason", *_COUNTS)).alias("first"))
+            .select("poll_id", "first.*")
+        )
+        kept = lookup_join(parsed, copies.select("copy"), ["copy"], "semi")
+        rejected = kept.where("reason IS NOT NULL").select(_REJECTED_SCHEMA.names)
         tables.append_new(rejected, self._rejected_path, ["poll_id"])
 
-        accepted = checked.where("reason IS NULL")
-        offers = materialize(responses.poll_offers(accepted))
-        counts = offers.groupBy("poll_id").agg(*rows_by_search(), *named(total_rows="count(*)"))
         batch_id = history.new_batch_id()
-        entries = (
-            accepted.select("poll_id", "ts")
-            .join(counts, "poll_id", "left")
-            .fillna(0, list(_COUNTS))
-            .withColumns({"batch_id": F.lit(batch_id), "snapshot_date": utc.date_of()})
+        entries = copies.where("reason IS NULL").select(
+            "poll_id", "ts", *_COUNTS, *named(batch_id=F.lit(batch_id), snapshot_date=utc.date_of())
         )
         ledger = tables.balanced(entries, "snapshot_date").write.partitionBy("snapshot_date")
         ledger.mode("append").parquet(self._ledger_path)
-        history.write_batch(offers, self.table, batch_id)
+        history.write_batch(kept.where("NOT is_poll"), self.table, batch_id, rebalance=True)
         logger.info("Stored batch %s; its rows per poll are in %s.", batch_id, self._ledger_path)
 
     def offers(self) -> DataFrame:
@@ -70,9 +75,7 @@ class Collector:
 
     def stored_polls(self) -> DataFrame:
         """Every stored poll with the available, rented, unavailable and total rows it added."""
-        ledger = self._ledger()
-        completed = self._completed(ledger, tables.partition_values(ledger, "snapshot_date"))
-        return completed.select("poll_id", "ts", *_COUNTS)
+        return self._completed(F.lit(True)).select("poll_id", "ts", *_COUNTS)
 
     def rejected_polls(self) -> DataFrame:
         """The quarantined polls as they landed, with the reason."""
@@ -93,24 +96,27 @@ class Collector:
     def _rejected_path(self) -> str:
         return f"{self.table}/_collector/rejected"
 
-    def _ledger(self) -> DataFrame:
-        return tables.read_or_empty(self.spark, self._ledger_path, _LEDGER_SCHEMA)
-
-    def _distinct_and_new(self, polls: DataFrame) -> DataFrame:
-        distinct = responses.distinct_polls(polls)
+    def _not_yet_stored(self, polls: DataFrame) -> DataFrame:
         if not files.exists(self.spark, self._ledger_path):
-            return distinct
-        dated = polls.where("ts IS NOT NULL").select(utc.date_of().alias("snapshot_date"))
-        stored = self._completed(self._ledger(), tables.partition_values(dated, "snapshot_date"))
-        return distinct.join(stored, "poll_id", "left_anti")
-
-    def _completed(self, ledger: DataFrame, dates: list[date]) -> DataFrame:
-        """The entries of these dates whose rows, if they have any, have reached the table."""
-        folders = history.stored_batches(self.spark, self.table, dates)
-        arrived = F.concat_ws("/", "snapshot_date", "batch_id").isin(folders)
-        return ledger.where(F.col("snapshot_date").isin(dates)).where(
-            arrived | (F.col("total_rows") == 0)
+            return polls
+        landed = materialize(polls.select("poll_id", utc.date_of().alias("date")).distinct())
+        dates = tables.partition_values(landed.where("date IS NOT NULL"), "date")
+        stored = landed.join(self._completed(F.col("snapshot_date").isin(dates)), "poll_id", "semi")
+        return lookup_join(polls, stored.select("poll_id"), ["poll_id"], "anti")
+
+    def _completed(self, on_dates: Column) -> DataFrame:
+        """The ledger's entries of some dates whose rows, if any, have reached the table."""
+        ledger = tables.read_or_empty(self.spark, self._ledger_path, _LEDGER_SCHEMA).where(on_dates)
+        arrived = (
+            history.batch_folders(self.spark, self.table)
+            .union(history.absorbed_batches(self.spark, self.table))
+            .where(on_dates)
+            .distinct()
+        )
+        marked = lookup_join(
+            ledger, arrived.withColumn("arrived", F.lit(True)), arrived.columns, "left"
         )
+        return marked.where("arrived OR total_rows = 0")
 
 
 def collect_snapshots(

@@ -34,7 +34,10 @@ def migrate_history(
     readable = old.withColumn("ts", instant).where("ts IS NOT NULL")
     newer = history.read_offers(spark, current)
     both = history.conform(readable).unionByName(history.conform(newer))
-    history.write_batch(both, table, MIGRATION_BATCH)
+    history.finish_replacement(spark, table)
+    compacted = history.absorbed_batches(spark, table).where(F.col("batch_id") == MIGRATION_BATCH)
+    is_stored = utc.date_of().isin(tables.partition_values(compacted, "snapshot_date"))
+    history.write_batch(both.where(~is_stored), table, MIGRATION_BATCH)
     return tables.read_or_empty(spark, table, OFFER_SCHEMA)
 
 
@@ -64,6 +67,7 @@ def append_snapshots(delivery: DataFrame, table: str) -> DataFrame:
 
     Stored rows are never touched. Snapshots appear whole, so a retry adds just the missing ones.
     """
+    history.finish_replacement(delivery.sparkSession, table)
     stored = tables.read_or_empty(delivery.sparkSession, table, history.DATED_SCHEMA)
     receipt = sort_delivery(delivery, stored)
     history.write_batch(without_replays(delivery, receipt), table, history.new_batch_id())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from offerlens.operators import normalize, requests, responses
 from offerlens.session import materialize
-from offerlens.sources.tables import append_new
+from offerlens.sources.tables import append_new, read_table
 
 Answerer = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -15,6 +15,7 @@ QUESTIONS: dict[str, tuple[Answerer, bool]] = {
     "market": (requests.request_market_snapshots, False),
     "utilization": (requests.request_utilization, True),
     "clearing": (requests.request_clearing_prices, True),
+    "bids": (requests.bid_backtest, True),
 }
 
 
@@ -25,12 +26,19 @@ def validate_responses(polls: DataFrame, rejects: str) -> DataFrame:
     return verdicts.drop("body_start")
 
 
-def normalize_payloads(payloads: DataFrame, quarantine: str) -> DataFrame:
-    """The payloads' typed offers. Those that are no JSON object go to the table `quarantine`."""
-    outcomes = materialize(normalize.normalize_or_reject(payloads))
-    rejected = outcomes.where("reason IS NOT NULL").select("rejected.*", "reason")
+def normalize_payloads(payloads: DataFrame, output: str, quarantine: str) -> DataFrame:
+    """Write the payloads to the new table `output`, stored by outcome, and return the typed offers.
+
+    Those that are no JSON object are also added to the table `quarantine`.
+    """
+    outcomes = normalize.normalize_or_reject(payloads).selectExpr(
+        "*", "IF(reason IS NULL, 'normalized', 'rejected') AS outcome"
+    )
+    outcomes.write.partitionBy("outcome").parquet(output)
+    stored = read_table(payloads.sparkSession, output, outcomes.schema)
+    rejected = stored.where("outcome = 'rejected'").select("rejected.*", "reason")
     append_new(rejected, quarantine, ["payload_id"])
-    return outcomes.where("reason IS NULL").drop("reason", "rejected")
+    return stored.where("outcome = 'normalized'").drop("reason", "rejected", "outcome")
 
 
 def answer_requests(

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import market, utc
 from offerlens.functions.columns import named
-from offerlens.operators.filters import host_tier, in_cohort, trailing_hours
+from offerlens.operators import skew
+from offerlens.operators.filters import (
+    host_tier,
+    in_cohort,
+    recent_cohort_rows,
+    tier_condition,
+    trailing_hours,
+)
 from offerlens.operators.joins import broadcast_if_small
 from offerlens.operators.quantiles import distribution
-from offerlens.operators.skew import salted_join
 from offerlens.schema import COHORT, DEFAULT_LOOKBACK_HOURS, EXCLUSIVE_TIERS
 from offerlens.session import materialize
 
@@ -21,10 +27,15 @@ from offerlens.session import materialize
 STEP = ("machine_id", "prev_ts", *COHORT)
 
 
-def snapshot_pairs(offers: DataFrame) -> DataFrame:
+def snapshot_pairs(
+    offers: DataFrame,
+    gpu_name: str | None = None,
+    num_gpus: int | None = None,
+    since: utc.Instant | None = None,
+) -> DataFrame:
     """Each snapshot of a cohort with the cohort's one before it, whatever the state or tier."""
     return (
-        in_cohort(offers)
+        recent_cohort_rows(offers, None, since, gpu_name, num_gpus)
         .select(*COHORT, "ts")
         .distinct()
         .selectExpr("*", "lag(ts) OVER (PARTITION BY gpu_name, num_gpus ORDER BY ts) AS prev_ts")
@@ -32,17 +43,16 @@ def snapshot_pairs(offers: DataFrame) -> DataFrame:
     )
 
 
-def rented_steps(rows: DataFrame, pairs: DataFrame, **counts: str) -> DataFrame:
-    """`rented_rows` and any further `counts` per `STEP`, with the `ts` at which they were seen.
+def rented_steps(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The number of `rented_rows` per `STEP`, with the `ts` at which they were seen.
 
     Rows learn their `prev_ts` first, so the shuffle that counts them also serves the join to come.
     """
-    calendar = broadcast_if_small(pairs.where("prev_ts IS NOT NULL").drop("gap_seconds"))
     return (
         rows.where("availability_state = 'rented'")
-        .join(calendar, ["ts", *COHORT])
+        .join(_calendar(pairs), ["ts", *COHORT])
         .groupBy(*STEP)
-        .agg(*named(ts="max(ts)", rented_rows="count(*)", **counts))
+        .agg(*named(ts="max(ts)", rented_rows="count(*)"))
     )
 
 
@@ -68,16 +78,15 @@ def clearing_prices(
     gpu_name: str | None = None,
     num_gpus: int | None = None,
     tier: str = "all",
+    since: utc.Instant | None = None,
 ) -> DataFrame:
     """Every available row with matches, its price per GPU and the number of its matches.
 
     Both rows of a match must be in `tier`, but which snapshots are consecutive is the same for all
     tiers. A machine that is absent from a snapshot has no match across the gap.
     """
-    rows = in_cohort(trailing_hours(offers, lookback_hours), gpu_name, num_gpus)
-    in_tier = host_tier(rows, tier)
-    rentals = rented_steps(in_tier, snapshot_pairs(rows))
-    return salted_join(_asks(in_tier), rentals, STEP).selectExpr(
+    rows = recent_cohort_rows(offers, lookback_hours, since, gpu_name, num_gpus)
+    return _cleared(host_tier(rows, tier), rows, rented_rows=tier_condition(tier)).selectExpr(
         *COHORT,
         "machine_id",
         "offer_id",
@@ -110,12 +119,11 @@ def clearing_events(offers: DataFrame, pairs: DataFrame | None = None) -> DataFr
 def tier_clearings(offers: DataFrame) -> DataFrame:
     """Available rows with `price` and `matches`, once per `host_tier` in which they have any."""
     rows = in_cohort(offers)
-    tiered = rows.withColumn("tier", market.own_tier())
-    counts = {f"{tier}_rows": f"count_if(tier = '{tier}')" for tier in EXCLUSIVE_TIERS}
+    counts = {f"{tier}_rows": tier_condition(tier) for tier in EXCLUSIVE_TIERS}
     in_tier = " ".join(f"WHEN '{tier}' THEN {tier}_rows" for tier in EXCLUSIVE_TIERS)
     return (
-        salted_join(_asks(tiered), rented_steps(tiered, snapshot_pairs(rows), **counts), STEP)
-        .withColumn("host_tier", market.each_tier(F.col("tier")))
+        _cleared(rows, rows, rented_rows="true", **counts)
+        .withColumn("host_tier", market.each_tier(market.own_tier()))
         .withColumn("matches", F.expr(f"CASE host_tier {in_tier} ELSE rented_rows END"))
         .where("matches > 0")
         .select("host_tier", *STEP, "ts", "price", "matches")
@@ -169,6 +177,35 @@ def clearing_vs_asking_daily(offers: DataFrame) -> DataFrame:
     )
 
 
+def _calendar(pairs: DataFrame) -> DataFrame:
+    return broadcast_if_small(pairs.where("prev_ts IS NOT NULL").drop("gap_seconds"))
+
+
+def _cleared(candidates: DataFrame, rows: DataFrame, **counts: str) -> DataFrame:
+    """The available `candidates` whose machine has `rented_rows` among `rows` a snapshot later.
+
+    Each of `counts` is a condition on those rented rows. Each table is scanned once: one aggregate
+    of `rows` gives the counts, the calendar, and a sample that shows the crowded machines.
+    """
+    is_rented = "availability_state = 'rented'"
+    is_sampled = f"availability_state = 'available' AND rand(0) < {skew.SAMPLE_FRACTION}"
+    summary = materialize(
+        rows.withColumn("is_sampled", F.expr(is_sampled))
+        .groupBy(
+            *COHORT, "ts", *named(machine_id=f"IF({is_rented} OR is_sampled, machine_id, NULL)")
+        )
+        .agg(
+            *named(**{name: f"count_if({is_rented} AND {test})" for name, test in counts.items()}),
+            *named(asking_rows=f"count_if(is_sampled) * {round(1 / skew.SAMPLE_FRACTION)}"),
+        )
+    )
+    sample = summary.where("asking_rows > 0").withColumnRenamed("ts", "prev_ts")
+    crowds = skew.counted_crowds(sample, skew.key_hash(STEP), "asking_rows")
+    calendar = _calendar(snapshot_pairs(summary))
+    rentals = summary.where("rented_rows > 0").join(calendar, ["ts", *COHORT])
+    return skew.salted_join(_asks(candidates), rentals, STEP, crowds=crowds)
+
+
 def _asks(rows: DataFrame) -> DataFrame:
     """The available rows, with their price per GPU, as the first half of a step."""
     available = rows.where("availability_state = 'available'")

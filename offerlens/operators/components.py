@@ -57,5 +57,7 @@ def _ends(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points at a smaller one has no other edge."""
-    degrees = _ends(edges).groupBy("id").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
+    degrees = _ends(edges).groupBy("id").agg(
+        F.expr("bool_or(points) AND count(*) > 1 AS unsettled")
+    )
     return degrees.where("unsettled").isEmpty()

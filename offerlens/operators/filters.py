@@ -1,6 +1,5 @@
 """Slices of the snapshot table by time, host tier, cohort and GPU."""
 
-import math
 import operator
 import re
 from collections.abc import Iterable
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import market, utc
 from offerlens.functions.text import contains_any
-from offerlens.schema import EXCLUSIVE_TIERS, HOST_TIERS, OFFER_COLUMNS
+from offerlens.schema import HOST_TIERS, NEWEST_DATE, OFFER_COLUMNS
 
 # The same tiers as `market.own_tier`, as plain comparisons that reach the Parquet scan.
 _TIER_CONDITIONS = {
@@ -26,11 +25,27 @@ MAX_LISTED_SNAPSHOTS = 1000
 Tokens = str | Iterable[str | int] | None
 
 
+def newest_instant(offers: DataFrame) -> datetime | None:
+    """The table's greatest `ts`; None without rows.
+
+    Of a table that `read_offers` found stored by date, only the newest date's files are opened.
+    """
+
+    def greatest(rows: DataFrame) -> datetime | None:
+        [(micros,)] = rows.agg(F.unix_micros(F.max("ts"))).collect()
+        return None if micros is None else utc.EPOCH + timedelta(microseconds=micros)
+
+    listing = offers.schema["snapshot_date"].metadata if "snapshot_date" in offers.columns else {}
+    if NEWEST_DATE not in listing:
+        return greatest(offers)
+    newest_day = offers.where(F.col("snapshot_date") >= date.fromisoformat(listing[NEWEST_DATE]))
+    return greatest(newest_day) or greatest(offers)
+
+
 def newest_ts(offers: DataFrame, hours_earlier: int = 0) -> Column:
-    """The table's greatest `ts`, or an instant before it, as a scalar subquery."""
-    if "snapshot_date" in offers.columns:
-        offers = offers.where(F.col("snapshot_date") == _newest_date(offers))
-    return offers.agg(utc.shifted("max(ts)", -hours_earlier * utc.HOUR)).scalar()
+    """The table's greatest `ts`, or an instant before it, as a literal."""
+    newest = newest_instant(offers)
+    return F.lit(newest and newest - timedelta(hours=hours_earlier)).cast("timestamp")
 
 
 def latest_snapshot(offers: DataFrame) -> DataFrame:
@@ -44,10 +59,20 @@ def trailing_hours(offers: DataFrame, hours: int | None) -> DataFrame:
         return offers
     if hours < 0:
         raise ValueError(f"The lookback must not be negative, but is {hours} hours.")
-    recent = F.col("ts") >= newest_ts(offers, hours)
-    if "snapshot_date" in offers.columns:
-        recent &= F.col("snapshot_date") >= F.date_sub(_newest_date(offers), math.ceil(hours / 24))
-    return offers.where(recent)
+    newest = newest_instant(offers)
+    return _between(offers, newest and newest - timedelta(hours=hours), None)
+
+
+def recent_cohort_rows(
+    offers: DataFrame,
+    lookback_hours: int | None,
+    since: utc.Instant | None,
+    gpu_name: str | None,
+    num_gpus: int | None,
+) -> DataFrame:
+    """The rows `in_cohort` from `since` on or, without it, of the trailing `lookback_hours`."""
+    recent = trailing_hours(offers, lookback_hours) if since is None else time_window(offers, since)
+    return in_cohort(recent, gpu_name, num_gpus)
 
 
 def time_window(
@@ -61,9 +86,14 @@ def time_window(
 
 
 def on_dates(offers: DataFrame, dates: Iterable[date]) -> DataFrame:
-    """The rows of whole UTC days."""
-    stored_date = F.col("snapshot_date") if "snapshot_date" in offers.columns else utc.date_of()
-    return offers.where(stored_date.isin(list(dates)))
+    """The rows of whole UTC days, by a filter with which the scan skips folders or row groups."""
+    dates = sorted(dates)
+    if "snapshot_date" in offers.columns:
+        return offers.where(F.col("snapshot_date").isin(dates))
+    if dates:
+        first, last = (utc.to_instant(day.isoformat()) for day in (dates[0], dates[-1]))
+        offers = _between(offers, first, last + timedelta(days=1, microseconds=-1))
+    return offers.where(utc.date_of().isin(dates))
 
 
 def snapshot_at(offers: DataFrame, ts: utc.Instant | None = None) -> DataFrame:
@@ -88,18 +118,23 @@ def in_snapshots(offers: DataFrame, chosen: DataFrame) -> DataFrame:
     return offers.where(F.col("ts").isin(instants))
 
 
-def host_tier(offers: DataFrame, tier: str = "all") -> DataFrame:
-    """The rows of one host tier. A row with a null flag may be in no tier but 'all'."""
+def tier_condition(tier: str) -> str:
+    """The SQL condition for being in one of the `HOST_TIERS`."""
     if tier not in HOST_TIERS:
         raise ValueError(f"Unknown host tier {tier!r}; choose one of {', '.join(HOST_TIERS)}.")
-    return offers.where(_TIER_CONDITIONS[tier])
+    return _TIER_CONDITIONS[tier]
+
+
+def host_tier(offers: DataFrame, tier: str = "all") -> DataFrame:
+    """The rows of one host tier. A row with a null flag may be in no tier but 'all'."""
+    return offers.where(tier_condition(tier))
 
 
 def register_tier_views(offers: DataFrame) -> None:
-    """Publish `offers_verified`, `offers_deverified` and `offers_unverified` for SQL users."""
-    for tier in EXCLUSIVE_TIERS:
+    """Publish a view per host tier for SQL users: `offers_raw` for 'all', else `offers_<tier>`."""
+    for tier in HOST_TIERS:
         view = host_tier(offers, tier).selectExpr(*OFFER_COLUMNS)
-        view.createOrReplaceTempView(f"offers_{tier}")
+        view.createOrReplaceTempView("offers_raw" if tier == "all" else f"offers_{tier}")
 
 
 def in_cohort(
@@ -136,10 +171,6 @@ def with_dimensions(offers: DataFrame) -> DataFrame:
     )
 
 
-def _newest_date(offers: DataFrame) -> Column:
-    return offers.agg(F.max("snapshot_date")).scalar()
-
-
 def _between(offers: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     by_date = "snapshot_date" in offers.columns
     for bound, holds in ((start, operator.ge), (end, operator.le)):

@@ -5,6 +5,7 @@ cohort and snapshot, and a request looks up one such row, or the running totals
 window. The work therefore grows with requests plus offers, whatever the lookbacks.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import market, utc
 from offerlens.functions.columns import named
-from offerlens.functions.numbers import SUM_PARTS, mean_from_parts, sum_parts
 from offerlens.operators.clearing import tier_clearings
+from offerlens.operators.filters import in_cohort, newest_ts
 from offerlens.operators.joins import as_of_join, broadcast_if_small
 from offerlens.operators.quantiles import distribution
 from offerlens.operators.skew import salted_join
@@ -75,13 +76,14 @@ def request_utilization(requests: DataFrame, offers: DataFrame) -> DataFrame:
         .agg(*market.summed_state_counts())
         .selectExpr("*", "1L AS snapshots", "ts AS prev_ts")
     )
-    totals = _window_totals(requests, snapshots, ["snapshots", "rented_count", "available_count"])
-    return totals.withColumn("occupancy", market.occupancy())
+    counts = ("snapshots", "rented_count", "available_count")
+    totals = _window_totals(requests, snapshots, counts)
+    return totals.select("request_id", *counts, *named(occupancy=market.occupancy()))
 
 
 def request_clearing_prices(requests: DataFrame, offers: DataFrame) -> DataFrame:
     """Number and mean price of the matches that lie wholly in each request's window and tier."""
-    steps = (
+    steps = materialize(
         tier_clearings(offers)
         .groupBy(*_SUBJECT, "prev_ts", "ts")
         .agg(
@@ -91,11 +93,78 @@ def request_clearing_prices(requests: DataFrame, offers: DataFrame) -> DataFrame
                 price_sum="sum(price * matches)",
             )
         )
-        .select("*", *sum_parts("price_sum"))
     )
-    totals = _window_totals(requests, steps, ["matches", "priced", *SUM_PARTS])
-    mean_price = mean_from_parts("priced").alias("avg_clearing_price")
-    return totals.select("request_id", "matches", mean_price)
+    totals = materialize(_window_totals(requests, steps, ["matches", "priced"]))
+    return _with_range_sum(totals, steps, "price_sum").selectExpr(
+        "request_id", "matches", "try_divide(price_sum, priced) AS avg_clearing_price"
+    )
+
+
+def bid_backtest(requests: DataFrame, offers: DataFrame, patience_hours: int = 48) -> DataFrame:
+    """What would have come of bidding the last clearing price in each request's window.
+
+    The bid is `filled` by the cheapest offer of the first later snapshot that has one at or below
+    it. After `patience_hours` it has `expired`, or is still `open` if the history ends before then.
+    """
+    clearings = (
+        tier_clearings(offers)
+        .where("price > 0 AND num_gpus > 0")
+        .groupBy(*_SUBJECT, "prev_ts", "ts")
+        .agg(*named(price="min(price)"))
+    )
+    patience = patience_hours * utc.HOUR
+    bids = as_of_join(
+        _accepted(requests, uses_lookback=True), clearings, "asked_at", _SUBJECT
+    ).select(
+        "request_id",
+        "asked_at",
+        *_SUBJECT,
+        *named(
+            bid=F.when(F.col("prev_ts") >= _window_start(), F.col("price")),
+            date=utc.date_of("asked_at"),
+            deadline=utc.shifted("asked_at", patience),
+        ),
+    )
+    fills = "filter(outlook, o -> o.price <= bid AND o.ts > asked_at AND o.ts <= deadline)"
+    outcome = (
+        F.when(F.isnull("bid"), "no_bid")
+        .when(F.isnotnull("fill"), "filled")
+        .when(newest_ts(offers) < F.col("deadline"), "open")
+        .otherwise("expired")
+    )
+    return (
+        salted_join(materialize(bids), _outlooks(offers, patience), [*_SUBJECT, "date"], "left")
+        .withColumn("fill", F.expr(f"get({fills}, 0)"))
+        .select(
+            "request_id",
+            "bid",
+            *named(outcome=outcome, filled_ts="fill.ts"),
+            *named(offer_id="fill.offer_id", paid_price="fill.price"),
+        )
+    )
+
+
+def _outlooks(offers: DataFrame, seconds: int) -> DataFrame:
+    """Per subject and `date`, the cheapest offer of each snapshot that a bid of that day can meet.
+
+    An `outlook` has one entry per poll of a few days, however large the market is.
+    """
+    first_date = F.date_sub(utc.date_of(), math.ceil(seconds / utc.DAY))
+    return (
+        in_cohort(offers)
+        .where("availability_state = 'available' AND dph_total_usd > 0 AND num_gpus > 0")
+        .withColumn("price", market.price_per_gpu())
+        .withColumn("host_tier", market.each_tier(market.own_tier()))
+        .groupBy(*_SUBJECT, "ts")
+        .agg(*named(cheapest="min(struct(ts, price, offer_id))"))
+        .withColumn("date", F.explode(F.sequence(first_date, utc.date_of())))
+        .groupBy(*_SUBJECT, "date")
+        .agg(*named(outlook="sort_array(collect_list(cheapest))"))
+    )
+
+
+def _window_start() -> Column:
+    return utc.shifted("asked_at", f"-{utc.HOUR}L * lookback_hours")
 
 
 def _rejection(uses_lookback: bool) -> Column:
@@ -109,22 +178,22 @@ def _accepted(requests: DataFrame, uses_lookback: bool) -> DataFrame:
 
 
 def _window_totals(requests: DataFrame, spans: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per request, the sums of `measures` over its subject's spans that lie within its window.
+    """Per request, the sums of whole-numbered `measures` over the spans within its window.
 
     A span lasts from `prev_ts` to `ts`, and a subject's spans follow each other. Those within a
-    window are the ones that have ended by its end, less those that began before its start.
+    window are the ones that have ended by its end, less those that began before its start. They are
+    the subject's spans from number `first` to `last`, counted from 1.
     """
     in_time = Window.partitionBy(*_SUBJECT).orderBy("ts")
     running = spans.select(
         *_SUBJECT,
-        *named(span_end="ts", ts="prev_ts"),
+        *named(span_end="ts", ts="prev_ts", number=F.row_number().over(in_time)),
         *measures,
         *(F.sum(measure).over(in_time).alias(f"running_{measure}") for measure in measures),
     )
-    window_start = utc.shifted("asked_at", f"-{utc.HOUR}L * lookback_hours")
     edges = (
         _accepted(requests, uses_lookback=True)
-        .withColumn("before_start", F.timestamp_micros(F.unix_micros(window_start) - 1))
+        .withColumn("before_start", F.timestamp_micros(F.unix_micros(_window_start()) - 1))
         .selectExpr(
             "request_id",
             *_SUBJECT,
@@ -142,4 +211,43 @@ def _window_totals(requests: DataFrame, spans: DataFrame, measures: Sequence[str
         reached = f"running_{measure} - IF(unfinished, {measure}, 0)"
         return f"IF({is_empty}, 0, sum(IF(is_end, 1, -1) * ({reached})))"
 
-    return found.groupBy("request_id").agg(*named(**{name: total(name) for name in measures}))
+    return found.groupBy("request_id", *_SUBJECT).agg(
+        *named(**{name: total(name) for name in measures}),
+        *named(
+            first="1 + coalesce(max(IF(is_end, NULL, number)), 0)",
+            last="coalesce(max(IF(is_end, number - int(unfinished), NULL)), 0)",
+        ),
+    )
+
+
+def _with_range_sum(ranges: DataFrame, spans: DataFrame, measure: str) -> DataFrame:
+    """Add the sum of `measure` over the subject's spans from `first` to `last`, by adding only.
+
+    Subtracting running sums would let one absurd price spoil all later windows. Instead, spans are
+    summed forwards and backwards within blocks of 1, 2, 4, ... spans. At the highest bit in which
+    its ends differ, any range is the tail of one such block and the head of the next.
+    """
+    in_time = Window.partitionBy(*_SUBJECT).orderBy("ts")
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    block = Window.partitionBy(*_SUBJECT, "level", F.expr("shiftright(number, level)"))
+    sums = (
+        spans.select("*", *named(number=F.row_number().over(in_time), n=F.count("*").over(whole)))
+        .selectExpr("*", "explode(sequence(0, length(bin(n)) - 1)) AS level")
+        .select(
+            *_SUBJECT,
+            "level",
+            "number",
+            F.sum(measure).over(block.orderBy("number")).alias("head"),
+            F.sum(measure).over(block.orderBy(F.desc("number"))).alias("tail"),
+        )
+    )
+    ends = ranges.selectExpr(
+        "*",
+        "length(bin(first ^ last)) - 1 AS level",
+        "explode(array_distinct(array(first, last))) AS number",
+    )
+    return (
+        salted_join(ends, sums, [*_SUBJECT, "level", "number"], "left", spread_by="request_id")
+        .groupBy(ranges.columns)
+        .agg(F.expr("sum(IF(first > last, 0, IF(number = first, tail, head)))").alias(measure))
+    )

@@ -1,12 +1,13 @@
 """From landed polls to raw offers: checking responses and polls, and opening their envelopes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offerlens.functions import json_values
 from offerlens.functions.columns import evaluated_once, let, named
 from offerlens.operators.normalize import normalize_documents
 from offerlens.operators.partitioning import spread
-from offerlens.schema import SEARCH_STATES
+from offerlens.schema import OFFER_COLUMNS, SEARCH_STATES
 
 # Where the marketplace puts its list of offers, in order of preference.
 LIST_KEYS = ("offers", "matches", "data", "result")
@@ -97,20 +98,30 @@ def unwrap_offers(polls: DataFrame) -> DataFrame:
     )
 
 
-def poll_offers(checked: DataFrame) -> DataFrame:
-    """`poll_id` and the 16 columns for every offer of the polls that `check_polls` accepted."""
+def parse_polls(polls: DataFrame) -> DataFrame:
+    """Everything that landed polls hold, from one pass in which no body is shuffled.
+
+    Each landed row gets a number, `copy`, and gives one row with `is_poll`, which has the outcome
+    of `check_polls`. An accepted one also gives a row with the 16 columns for each of its offers.
+    """
+    heading = "named_struct('source_state', string(NULL), 'elements', array(string(NULL)))"
+    elements = json_values.elements("one.offer_list")
+    searches = f"transform(opened, one -> struct(one.source_state, {elements} AS elements))"
     documents = (
-        checked.selectExpr("poll_id", "ts", "inline(opened)")
-        .selectExpr("*", f"explode({json_values.elements('offer_list')}) AS element")
-        .where(json_values.is_object("element"))
+        check_polls(polls)
+        .withColumn("copy", F.monotonically_increasing_id())
+        .selectExpr("*", f"inline(array_prepend(coalesce({searches}, array()), {heading}))")
+        .selectExpr("*", "source_state IS NULL AS is_poll", "explode(elements) AS element")
+        .where(f"is_poll OR {json_values.is_object('element')}")
         .withColumn("document", evaluated_once(json_values.members("element")))
     )
-    return normalize_documents(documents, keep=["poll_id"])
+    outcome = ["reason", "failed_state", "valid_responses", "responses"]
+    return normalize_documents(documents, keep=["poll_id", "copy", "is_poll", *outcome])
 
 
 def assemble_snapshots(polls: DataFrame) -> DataFrame:
     """The rows that landed polls add to the snapshot table, without storing anything."""
-    return poll_offers(check_polls(distinct_polls(polls))).drop("poll_id")
+    return parse_polls(distinct_polls(polls)).where("NOT is_poll").select(*OFFER_COLUMNS)
 
 
 def _opened_responses(polls: DataFrame) -> DataFrame:

@@ -24,11 +24,13 @@ def with_durations(
     offers: DataFrame,
     poll_interval: int = POLL_INTERVAL_SECONDS,
     until: utc.Instant | None = None,
+    per_day: bool = False,
 ) -> DataFrame:
     """The 16 columns with `seconds`, `samples`, `is_first` and `is_last`, ready for summing.
 
     A row lasts until the offer's next row, however distant, and its last row for one poll
     interval; no row lasts beyond `until`. Of the rows in one snapshot only the last has a duration.
+    With `per_day`, each UTC day of an offer is timed as if it were its only one.
 
     Every input row comes back with `samples` 1. For a crowded offer those rows have no duration:
     its time is carried by added copies, with `samples` 0, of each snapshot's first and last row.
@@ -36,7 +38,7 @@ def with_durations(
     rows = offers.selectExpr(*OFFER_COLUMNS, "1 AS samples")
     crowded_ids = list(skew.crowded_keys(offers, "offer_id"))
     if not crowded_ids:
-        return _look_ahead(rows, poll_interval, until)
+        return _look_ahead(rows, poll_interval, until, per_day)
 
     is_crowded = F.col("offer_id").isin(crowded_ids)
     crowded = rows.where(is_crowded)
@@ -46,14 +48,18 @@ def with_durations(
         .select("offer_id", F.inline("ends"))
         .selectExpr(*OFFER_COLUMNS, "0 AS samples")
     )
-    timed = _look_ahead(rows.where(~is_crowded).unionByName(stand_ins), poll_interval, until)
-    return timed.unionByName(
+    reduced = rows.where(~is_crowded).unionByName(stand_ins)
+    return _look_ahead(reduced, poll_interval, until, per_day).unionByName(
         crowded.select("*", *named(seconds="0L", is_first="false", is_last="false"))
     )
 
 
-def _look_ahead(rows: DataFrame, poll_interval: int, until: utc.Instant | None) -> DataFrame:
-    in_order = Window.partitionBy("offer_id").orderBy(
+def _look_ahead(
+    rows: DataFrame, poll_interval: int, until: utc.Instant | None, per_day: bool
+) -> DataFrame:
+    if per_day:
+        rows = rows.repartition("offer_id")
+    in_order = Window.partitionBy("offer_id", *[utc.date_of()] * per_day).orderBy(
         "ts", market.search_order(), *market.TIE_BREAK_COLUMNS
     )
     end = f"coalesce(unix_seconds(next_ts), unix_seconds(ts) + {poll_interval})"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import market, utc
 from offerlens.functions.columns import named
-from offerlens.operators.filters import host_tier, in_cohort, trailing_hours
+from offerlens.operators.filters import host_tier, in_cohort, recent_cohort_rows, trailing_hours
 from offerlens.operators.ordering import rank_by_share
 from offerlens.schema import COHORT, DEFAULT_LOOKBACK_HOURS, HOST_TIERS
 from offerlens.session import materialize
@@ -143,9 +143,10 @@ def utilization_history(
     gpu_name: str | None = None,
     num_gpus: int | None = None,
     tier: str = "all",
+    since: utc.Instant | None = None,
 ) -> DataFrame:
-    """Occupancy per cohort and snapshot, looking back from the table's newest snapshot."""
-    recent = in_cohort(trailing_hours(offers, lookback_hours), gpu_name, num_gpus)
+    """Occupancy per cohort and snapshot, `since` an instant or looking back from the newest."""
+    recent = recent_cohort_rows(offers, lookback_hours, since, gpu_name, num_gpus)
     return state_occupancy(recent, [*COHORT, "ts"], tier)
 
 
@@ -168,11 +169,17 @@ def hourly_utilization(
     lookback_hours: int | None = DEFAULT_LOOKBACK_HOURS,
     gpu_name: str | None = None,
     num_gpus: int | None = None,
+    tier: str | None = None,
+    since: utc.Instant | None = None,
 ) -> DataFrame:
-    """Occupancy per host tier, cohort and calendar hour, as a ratio of the hour's sums."""
-    recent = in_cohort(trailing_hours(offers, lookback_hours), gpu_name, num_gpus)
+    """Occupancy per host tier, cohort and calendar hour, as a ratio of the hour's sums.
+
+    Without a `tier` it covers all four.
+    """
+    recent = recent_cohort_rows(offers, lookback_hours, since, gpu_name, num_gpus)
     return (
-        tier_snapshot_counts(recent)
+        tier_snapshot_counts(host_tier(recent, tier or "all"))
+        .where(F.col("host_tier") == tier if tier else F.lit(True))
         .groupBy("host_tier", *COHORT, utc.hour_start().alias("hour_start"))
         .agg(*named(snapshots="count(DISTINCT ts)"), *market.summed_state_counts())
         .withColumn("occupancy", market.occupancy())

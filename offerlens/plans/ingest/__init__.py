@@ -32,8 +32,8 @@ def unwrap_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Raw offers as the 16 typed columns. Payloads that are no JSON object are quarantined."""
-    payloads = Dataset(spark, folder).payloads()
-    return intake.normalize_payloads(payloads, work_folder(spark, "quarantine"))
+    payloads, output = Dataset(spark, folder).payloads(), work_folder(spark, "normalized")
+    return intake.normalize_payloads(payloads, f"{output}/offers", f"{output}/quarantine")
 
 
 def normalize_offer_identity(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from offerlens.sources.dataset import Dataset
 
 
 def host_tier_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the three host-tier views for SQL users, and show how the market splits."""
+    """Register the host tiers' views for SQL users, and show how the market splits."""
     offers = Dataset(spark, folder).offers()
     filters.register_tier_views(offers)
     return utilization.host_tier_summary(offers)

@@ -18,6 +18,9 @@ POLL_INTERVAL_SECONDS = 360
 # How far back consumers look unless they say otherwise.
 DEFAULT_LOOKBACK_HOURS = 168
 
+# The key under which the metadata of `snapshot_date` names the newest date folder of its table.
+NEWEST_DATE = "newest_date"
+
 OFFER_SCHEMA = (
     StructType()
     .add("ts", "timestamp")

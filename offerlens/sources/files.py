@@ -33,6 +33,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder in one step, creating its new parents. Nothing may be at `target` yet."""
+    (system, origin), (_, destination) = _resolve(spark, source), _resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail if something is at `path` already."""
     if exists(spark, path):
@@ -52,17 +60,16 @@ class ScratchFolder:
     def __init__(self, spark: SparkSession, prefix: str) -> None:
         self.path = f"{prefix}.{uuid.uuid4().hex}"
         self._spark = spark
-        self._system, self._location = _resolve(spark, self.path)
 
     def publish_as(self, target: str) -> None:
         """Give the folder its final name in one step. Nothing may be at `target` yet."""
-        _, destination = _resolve(self._spark, target)
-        if self._system.exists(destination) or not self._system.rename(self._location, destination):
-            raise OSError(f"Could not publish {self.path} as {target}.")
+        move(self._spark, self.path, target)
+        self.path = target
 
     def remove(self) -> None:
         """Remove the folder with what this run wrote into it."""
-        self._system.delete(self._location, True)
+        system, location = _resolve(self._spark, self.path)
+        system.delete(location, True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -2,12 +2,13 @@
 
 It is stored as `snapshot_date=<UTC date>/batch_id=<write>/`. Every write brings folders of its
 own, each of which appears by one rename. A snapshot lies in one date, so on a file system with
-atomic renames it is either stored whole or not at all.
+atomic renames it is either stored whole or not at all. Files are sorted by cohort and `ts`, so a
+reader of one cohort skips most of each.
 """
 
+import re
 import uuid
-from collections.abc import Iterable
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,15 @@ from pyspark.sql.types import StructType
 
 from offerlens.functions import utc
 from offerlens.operators.partitioning import scan_load
-from offerlens.schema import OFFER_COLUMNS, OFFER_SCHEMA
+from offerlens.schema import COHORT, NEWEST_DATE, OFFER_COLUMNS, OFFER_SCHEMA
 from offerlens.sources import files, tables
 
 DATED_SCHEMA = StructType(list(OFFER_SCHEMA)).add("snapshot_date", "date")
+ROW_ORDER = (*COHORT, "ts")
+
+_PARTITIONS = ("snapshot_date", "batch_id")
+_BATCH_SCHEMA = "snapshot_date date, batch_id string"
+_DATE_FOLDER = re.compile(r"snapshot_date=(\d{4}-\d\d-\d\d)")
 
 # A write that would occupy less than this share of the cores is shuffled into well-sized files.
 _SMALL_WRITE_LOAD = 0.25
@@ -29,7 +35,9 @@ def read_offers(spark: SparkSession, path: str) -> DataFrame:
 
     A table stored by date keeps its `snapshot_date`, which the time filters use to skip folders.
     """
-    return tables.read_table(spark, path, OFFER_SCHEMA).drop("batch_id")
+    offers = tables.read_table(spark, path, OFFER_SCHEMA).drop("batch_id")
+    dates = _stored_dates(spark, path) if "snapshot_date" in offers.columns else []
+    return offers.withMetadata("snapshot_date", {NEWEST_DATE: dates[-1]}) if dates else offers
 
 
 def read_complete_offers(spark: SparkSession, path: str) -> DataFrame:
@@ -58,22 +66,63 @@ def new_batch_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: str) -> None:
+def write_batch(rows: DataFrame, path: str, batch_id: str, rebalance: bool = False) -> None:
     """Store rows under `batch_id`, creating the table if needed. Other batches are not touched.
 
-    Large inputs are not shuffled. They come in order of arrival, so each task holds few dates.
+    Large inputs are shuffled only to `rebalance` them. Those that come in order of arrival can do
+    without, since each task holds few dates.
     """
     placed = conform(rows).withColumns(
         {"snapshot_date": utc.date_of(), "batch_id": F.lit(batch_id)}
     )
-    is_small = scan_load(rows) < _SMALL_WRITE_LOAD
-    tables.replace_partitions(placed, path, ["snapshot_date", "batch_id"], rebalance=is_small)
+    if rebalance or scan_load(rows) < _SMALL_WRITE_LOAD:
+        placed = tables.balanced(placed, "snapshot_date")
+    write_in_order(placed, path)
+
+
+def write_in_order(placed: DataFrame, path: str) -> None:
+    """Write rows that have their `snapshot_date` and `batch_id`, each file in `ROW_ORDER`."""
+    ordered = placed.sortWithinPartitions(*_PARTITIONS, *ROW_ORDER)
+    tables.replace_partitions(ordered, path, _PARTITIONS, rebalance=False)
+
+
+def batch_folders(spark: SparkSession, path: str) -> DataFrame:
+    """The `snapshot_date` and `batch_id` of each folder of the table. No column is read for it."""
+    schema = StructType(list(DATED_SCHEMA)).add("batch_id", "string")
+    return tables.read_or_empty(spark, path, schema).select(*_PARTITIONS).distinct()
+
+
+def absorbed_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The `snapshot_date` and `batch_id` of the folders whose rows now lie in compacted files."""
+    return tables.read_or_empty(spark, f"{path}/_compaction/absorbed", _BATCH_SCHEMA)
+
+
+def staging_folder(spark: SparkSession, path: str) -> files.ScratchFolder:
+    """A place for the date folders that `replace_dates` is to bring into the table."""
+    return files.ScratchFolder(spark, f"{path}/_compaction/staged/run")
+
+
+def replace_dates(
+    spark: SparkSession, path: str, staged: files.ScratchFolder, absorbed: DataFrame
+) -> None:
+    """Put the staged date folders, which hold the `absorbed` batches, in place of the table's."""
+    tables.append_new(absorbed, f"{path}/_compaction/absorbed", _PARTITIONS)
+    files.touch(spark, f"{staged.path}/_READY")
+    finish_replacement(spark, path)
+    staged.remove()
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Carry out a `replace_dates` that was stopped. A writer calls this before it reads."""
+    for run in files.names_in(spark, f"{path}/_compaction/staged"):
+        staged = f"{path}/_compaction/staged/{run}"
+        if not files.exists(spark, f"{staged}/_READY"):
+            continue
+        for folder in (f"snapshot_date={day}" for day in _stored_dates(spark, staged)):
+            if files.exists(spark, f"{path}/{folder}"):
+                files.move(spark, f"{path}/{folder}", f"{path}/_retired/{run}/{folder}")
+            files.move(spark, f"{staged}/{folder}", f"{path}/{folder}")
 
 
-def stored_batches(spark: SparkSession, path: str, dates: Iterable[date]) -> list[str]:
-    """`<date>/<batch id>` for every batch that has reached the table on the given dates."""
-    return [
-        f"{day}/{name.removeprefix('batch_id=')}"
-        for day in dates
-        for name in files.names_in(spark, f"{path}/snapshot_date={day}")
-    ]
+def _stored_dates(spark: SparkSession, path: str) -> list[str]:
+    return [found[1] for found in map(_DATE_FOLDER.fullmatch, files.names_in(spark, path)) if found]

@@ -35,11 +35,16 @@ def read_table(
     return spark.read.schema(schema).format(file_format).load(path)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimiser knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Scan a table that need not have been written yet, with its columns in declared order."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not files.exists(spark, path):
-        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.fieldNames())
 
 

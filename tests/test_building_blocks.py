@@ -105,3 +105,20 @@ def test_an_absurd_price_spoils_only_the_windows_that_hold_it(spark):
     asked = frame(spark, [(1, at(4 * 60), "K470", 1, "all", 2)], REQUEST_SCHEMA)
     answer = request_clearing_prices(asked, frame(spark, rows))
     assert tuples(answer) == [(1, 2, approx(0.2, rel=1e-14))]
+
+
+def test_every_window_gets_the_mean_of_its_own_prices_however_extreme_the_others(spark):
+    prices = [1e30, 2e12, 0.4, 1e-18, 7.0, 1e300, 3e-300, 5.0, 1e15]
+    rows = [
+        offer(hour * 60 + delay, 1, state, price)
+        for hour, price in enumerate(prices)
+        for delay, state in ((0, "available"), (6, "rented"))
+    ]
+    windows = [(end - hours, end) for end in range(1, 10) for hours in range(1, end + 1)]
+    asked = [
+        (n, at(end * 60), "K470", 1, None, end - start) for n, (start, end) in enumerate(windows)
+    ]
+    answers = request_clearing_prices(frame(spark, asked, REQUEST_SCHEMA), frame(spark, rows))
+    assert [row.avg_clearing_price for row in answers.orderBy("request_id").collect()] == approx(
+        [np.mean(prices[start:end]) for start, end in windows], rel=1e-14, abs=0
+    )

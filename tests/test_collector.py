@@ -6,7 +6,9 @@ import pytest
 
 from offerlens.jobs import intake
 from offerlens.jobs.collector import Collector, collect_snapshots
+from offerlens.operators import partitioning
 from offerlens.schema import PAYLOAD_SCHEMA, POLL_SCHEMA, REQUEST_SCHEMA
+from offerlens.session import materialize
 from offerlens.sources import history
 from offerlens.streaming.feed import Feed
 from offerlens.streaming.polls import start_collector
@@ -51,6 +53,23 @@ def test_a_rerun_adds_only_new_polls(spark, tmp_path, landing):
     ]
 
 
+def test_a_backfill_shuffles_no_body_and_writes_one_file_per_day(spark, tmp_path, monkeypatch):
+    for file in range(3):
+        polls = [poll(3 * day + file, day * 24 * 60 + file, available=[1]) for day in range(4)]
+        landing = land(tmp_path / "backfill" / f"{file}.parquet", polls * 2, POLL_SCHEMA)
+    monkeypatch.setattr(partitioning, "scan_load", lambda rows: 1)
+    plans = []
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr("offerlens.jobs.collector.materialize", watched)
+    assert stored_ids(collect_snapshots(spark, landing, str(tmp_path / "offers"))) == [1] * 12
+    [parsing] = [plan for plan in plans if "FileScan" in plan]
+    assert "Exchange" not in parsing and len(data_files(tmp_path / "offers")) == 4
+
+
 def test_a_run_that_stored_only_one_of_its_days_is_completed(spark, tmp_path, landing):
     table, write = str(tmp_path / "offers"), history.write_batch
 
@@ -103,7 +122,8 @@ def test_failed_responses_are_kept_once_with_the_start_of_their_body(spark, tmp_
 def test_payloads_that_are_no_objects_are_quarantined(spark, tmp_path):
     rows = [(n, at(0), None, text) for n, text in enumerate(["{}", "[]", "{", None])]
     quarantine = str(tmp_path / "quarantine")
-    assert intake.normalize_payloads(frame(spark, rows, PAYLOAD_SCHEMA), quarantine).count() == 1
+    payloads = frame(spark, rows, PAYLOAD_SCHEMA)
+    assert intake.normalize_payloads(payloads, str(tmp_path / "offers"), quarantine).count() == 1
     assert sorted(tuples(spark.read.parquet(quarantine), "payload_id", "reason")) == [
         (1, "not_an_object"),
         (2, "invalid_json"),

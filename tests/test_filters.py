@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlens.functions import market, utc
-from offerlens.operators import filters
+from offerlens.operators import clearing, filters, pricing
 from offerlens.schema import OFFER_COLUMNS
 from offerlens.sources import history
 from tests.builders import at, data_files, frame, offer, small_market, tuples
+from tests.reads import parquet_reads
 
 DAY = 24 * 60
 
@@ -34,7 +35,8 @@ def test_gpu_filters(spark, names, counts, expected):
 
 def test_tier_views_serve_sql_users(spark):
     filters.register_tier_views(frame(spark, [*small_market(), offer(0, 6, deverified=None)]))
-    for tier, expected in {"verified": {1, 5}, "deverified": {2, 4}, "unverified": {3}}.items():
+    views = {"raw": {*range(1, 7)}, "verified": {1, 5}, "deverified": {2, 4}, "unverified": {3}}
+    for tier, expected in views.items():
         view = spark.sql(f"SELECT * FROM offers_{tier}")
         assert (tuple(view.columns), offer_ids(view)) == (OFFER_COLUMNS, expected)
 
@@ -86,6 +88,30 @@ def test_time_filters_read_only_their_days(three_days, narrow, expected):
     assert plan.collectLeaves().head().metrics().apply("numFiles").value() == len(expected)
 
 
+def test_the_newest_snapshot_is_found_without_opening_older_days(spark, three_days):
+    with parquet_reads(spark) as read:
+        assert offer_ids(pricing.market_snapshot(three_days)) == {3}
+    assert read == {"files": 2, "rows": 2}
+
+
+def test_the_newest_snapshot_of_a_slice_may_lie_before_the_newest_day(three_days):
+    assert offer_ids(filters.latest_snapshot(three_days.where("offer_id < 3"))) == {2}
+
+
+@pytest.mark.parametrize("operator", [clearing.clearing_prices, clearing.clearing_prices_by_tier])
+def test_clearing_prices_read_their_window_twice(spark, tmp_path, operator):
+    rows = [
+        offer(day * DAY + n, 1, ["available", "rented"][n % 2])
+        for day in range(4)
+        for n in range(10)
+    ]
+    history.write_batch(frame(spark, rows), str(tmp_path), "first")
+    with parquet_reads(spark) as read:
+        assert operator(history.read_offers(spark, str(tmp_path)), lookback_hours=25).collect()
+    newest_day, window = 10, 20
+    assert read["rows"] == newest_day + 2 * window
+
+
 def test_a_long_list_of_snapshots_is_joined_and_not_cut(three_days, monkeypatch):
     monkeypatch.setattr(filters, "MAX_LISTED_SNAPSHOTS", 1)
     assert offer_ids(filters.in_snapshots(three_days, three_days.select("ts"))) == {1, 2, 3}
