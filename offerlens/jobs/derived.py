@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from offerlens.functions import utc
 from offerlens.jobs.history import sort_delivery, without_replays
-from offerlens.operators import filters, machines, pricing, snapshots
+from offerlens.operators import catalog, filters, machines, pricing, snapshots
 from offerlens.schema import OFFER_SCHEMA
 from offerlens.sources import history, tables
-from offerlens.sources.keyed import KeyedTable
+from offerlens.sources.logged import LoggedTable
 
 logger = logging.getLogger(__name__)
 
@@ -21,9 +21,7 @@ DAILY_SCHEMA = (
     "median_price_avail double, p10_price_avail double, p90_price_avail double"
 )
 
-_CURRENT_SCHEMA = (
-    StructType(list(OFFER_SCHEMA)).add("first_seen_ts", "timestamp").add("listed_on", "date")
-)
+_CURRENT_SCHEMA = StructType(list(OFFER_SCHEMA)).add("first_seen_ts", "timestamp")
 
 
 def write_daily_rollup(offers: DataFrame, table: str) -> None:
@@ -56,15 +54,28 @@ def refresh_daily_rollup(stored: DataFrame, delivery: DataFrame, table: str) ->
 def merge_current_offers(delivery: DataFrame, table: str) -> DataFrame:
     """Merge rows into the table of each offer's last known row, creating it if needed; return it.
 
-    A late row can only lower `first_seen_ts`, and merging a delivery again changes nothing.
+    A late row can only lower `first_seen_ts`, and merging a delivery again changes nothing. Only
+    the delivery's offers are written; see `LoggedTable`.
+    """
+    target = _current_offers_table(delivery.sparkSession, table)
+    target.upsert(snapshots.current_offers(delivery))
+    return target.read()
+
+
+def read_current_offers(spark: SparkSession, table: str) -> DataFrame:
+    """The table that `merge_current_offers` keeps, with one row per offer."""
+    return _current_offers_table(spark, table).read()
+
+
+def write_model_catalog(offers: DataFrame, table: str) -> DataFrame:
+    """Write the table that maps each spelling of a GPU model to one name, and return it.
+
+    No spelling leaves the history, so a later run replaces every partition.
     """
-    target = KeyedTable(
-        delivery.sparkSession, table, _CURRENT_SCHEMA, ("offer_id",), "listed_on", pinned=True
-    )
-    target.recover()
-    merged = snapshots.current_offers(target.with_stored(snapshots.current_offers(delivery)))
-    target.upsert(merged.withColumn("listed_on", utc.date_of("first_seen_ts")))
-    return target.read().drop("listed_on")
+    spellings = catalog.gpu_model_catalog(offers)
+    placed = spellings.withColumn("bucket", tables.hash_bucket("model_key"))
+    tables.replace_partitions(placed, table, ["bucket"])
+    return tables.read_or_empty(offers.sparkSession, table, spellings.schema)
 
 
 def write_machine_tier_history(offers: DataFrame, table: str) -> DataFrame:
@@ -77,3 +88,7 @@ def write_machine_tier_history(offers: DataFrame, table: str) -> DataFrame:
     placed = periods.withColumn("bucket", tables.hash_bucket("machine_id"))
     tables.replace_partitions(placed, table, ["bucket"])
     return tables.read_or_empty(offers.sparkSession, table, periods.schema)
+
+
+def _current_offers_table(spark: SparkSession, table: str) -> LoggedTable:
+    return LoggedTable(spark, table, _CURRENT_SCHEMA, snapshots.current_offers)

@@ -9,8 +9,7 @@ from offerlens.streaming import machines, market, offers, polls
 from offerlens.streaming.feed import Feed
 from offerlens.streaming.live import LiveTable
 
-# A backlog is cut into batches of this many files, so that a restart repeats only one of them. Jobs
-# that want snapshots whole and in order take it in one batch, which is in order by definition.
+# A backlog is cut into batches of this many files, so that a restart repeats only one of them.
 FILES_PER_BATCH = 5000
 
 
@@ -44,7 +43,7 @@ def stream_latest_market(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_offer_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every offer's time-weighted occupancy current without reading its history again."""
-    return _catch_up(spark, folder, offers.OfferOccupancy, max_files=None)
+    return _catch_up(spark, folder, offers.OfferOccupancy)
 
 
 def stream_time_to_rent(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +53,7 @@ def stream_time_to_rent(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clearing_events(spark: SparkSession, folder: str) -> DataFrame:
     """Emit clearing prices as machines go from available to rented."""
-    return _catch_up(spark, folder, machines.ClearingEvents, max_files=None)
+    return _catch_up(spark, folder, machines.ClearingEvents)
 
 
 def stream_machine_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,14 +62,10 @@ def stream_machine_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _catch_up(
-    spark: SparkSession,
-    folder: str,
-    job: type[LiveTable],
-    source: str = "offers_raw",
-    max_files: int | None = FILES_PER_BATCH,
+    spark: SparkSession, folder: str, job: type[LiveTable], source: str = "offers_raw"
 ) -> DataFrame:
     output = work_folder(spark, "stream")
-    feed = Feed(Dataset(spark, folder).path(source), f"{output}/state", max_files=max_files)
+    feed = Feed(Dataset(spark, folder).path(source), f"{output}/state", max_files=FILES_PER_BATCH)
     live = job(spark, f"{output}/table")
     live.start(feed).awaitTermination()
     return live.result()

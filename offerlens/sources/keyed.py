@@ -4,7 +4,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.operators.joins import same_keys
@@ -20,8 +19,8 @@ class KeyedTable:
     any is replaced, so an interrupted upsert can be finished, and a marker per batch tells a
     restarted stream what it has already applied.
 
-    The partition column must follow from the keys, unless the table is `pinned`: then a key stays
-    in the partition in which it was first stored, and partitions of retired keys come to rest.
+    The partition column must follow from the keys. This suits tables in which a batch changes much
+    of a few partitions; for changes that are scattered over all of them, there is `LoggedTable`.
     """
 
     spark: SparkSession
@@ -29,7 +28,6 @@ class KeyedTable:
     schema: StructType | str
     keys: tuple[str, ...]
     partition: str
-    pinned: bool = False
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -43,9 +41,8 @@ class KeyedTable:
         """`rows` and the stored rows with the same keys, in the columns of `rows`, for merging."""
         if not self.exists():
             return rows
-        rows, stored = materialize(rows), self.read()
-        if not self.pinned:
-            stored = tables.within_partitions(stored, rows, self.partition)
+        rows = materialize(rows)
+        stored = tables.within_partitions(self.read(), rows, self.partition)
         known = stored.join(rows, same_keys(stored, rows, self.keys), "left_semi")
         return rows.unionByName(known.select(rows.columns))
 
@@ -66,9 +63,8 @@ class KeyedTable:
         if not files.exists(self.spark, self.path):
             self._create(rows, batch_id)
             return
-        stored = self.read()
-        rows = materialize(self._pin(rows) if self.pinned else rows)
-        touched = tables.within_partitions(stored, rows, self.partition)
+        rows = materialize(rows)
+        touched = tables.within_partitions(self.read(), rows, self.partition)
         kept = touched.join(rows, same_keys(touched, rows, self.keys), "left_anti")
         staged = files.ScratchFolder(self.spark, f"{self.path}/_staged/{batch_id}")
         kept.unionByName(rows).write.parquet(staged.path)
@@ -85,11 +81,6 @@ class KeyedTable:
         files.touch(self.spark, f"{draft.path}/_applied/{batch_id}")
         draft.publish_as(self.path)
 
-    def _pin(self, rows: DataFrame) -> DataFrame:
-        homes = self.read().select(*self.keys, F.col(self.partition).alias("home"))
-        placed = rows.join(homes, list(self.keys), "left")
-        return placed.withColumn(self.partition, F.coalesce("home", self.partition)).drop("home")
-
     def _publish(self, staged: str, batch_id: int | str) -> None:
         contents = tables.read_table(self.spark, staged, self.schema)
         tables.replace_partitions(contents, self.path, [self.partition])

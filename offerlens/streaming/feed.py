@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from offerlens.sources import tables
+from offerlens.operators.filters import on_dates
+from offerlens.sources import files, tables
 
 
 @dataclass(frozen=True)
@@ -34,10 +36,18 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.format(self.file_format).load(self.source)
 
-    def read_all(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The same files as they lie there now, whether the stream has delivered them or not."""
+    def read_days(self, spark: SparkSession, schema: StructType, dates: list[date]) -> DataFrame:
+        """The rows of some UTC days as they lie there now, delivered by the stream or not.
+
+        Of a source that is stored by date, no other day's folder is listed. Of any other source,
+        the files' statistics skip what they can.
+        """
+        wanted = {f"snapshot_date={day}" for day in dates}
+        names = [name for name in files.names_in(spark, self.source) if name[0] not in "_."]
+        is_by_date = all(name.startswith("snapshot_date=") for name in names)
+        folders = [f"{self.source}/{name}" for name in names if is_by_date and name in wanted]
         reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.format(self.file_format).load(self.source)
+        return on_dates(reader.format(self.file_format).load(folders or self.source), dates)
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call `handle` with each batch and its id. After a failure the last one is repeated."""

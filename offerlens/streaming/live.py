@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from offerlens.schema import OFFER_SCHEMA
 from offerlens.sources import files
 from offerlens.sources.keyed import KeyedTable
+from offerlens.sources.logged import LoggedTable
 from offerlens.streaming.feed import Feed
 
 
@@ -32,11 +33,10 @@ class LiveTable:
     schema: str
     keys: tuple[str, ...]
     partition: str
-    pinned = False
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = KeyedTable(spark, path, self.schema, self.keys, self.partition, self.pinned)
+        self.table = self._open(path)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -60,6 +60,9 @@ class LiveTable:
         stream = self.aggregate(feed.read(self.spark, self.source_schema))
         return feed.start(stream, lambda rows, batch_id: self._apply(Batch(batch_id, rows, feed)))
 
+    def _open(self, path: str) -> KeyedTable:
+        return KeyedTable(self.spark, path, self.schema, self.keys, self.partition)
+
     def _apply(self, batch: Batch) -> None:
         self.table.recover()
         if self.table.has_batch(batch.id):
@@ -67,3 +70,18 @@ class LiveTable:
             batch.rows.write.format("noop").mode("append").save()
         else:
             self.table.upsert(self.changes(batch), batch.id)
+
+
+class LoggedLiveTable(LiveTable):
+    """A live table that appends each batch's `changes`, and whose rows are their `merge`."""
+
+    def merge(self, entries: DataFrame) -> DataFrame:
+        """The rows that stand for the changes of consecutive batches; see `LoggedTable`."""
+        raise NotImplementedError
+
+    def _open(self, path: str) -> LoggedTable:
+        return LoggedTable(self.spark, path, self.schema, self.merge)
+
+    def _apply(self, batch: Batch) -> None:
+        if not self.table.has_batch(batch.id):
+            self.table.upsert(self.changes(batch), batch.id)

@@ -1,22 +1,21 @@
 """Live tables that follow machines from snapshot to snapshot."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions import utc
 from offerlens.functions.columns import named
 from offerlens.operators import clearing
 from offerlens.operators.filters import in_cohort, in_snapshots
-from offerlens.operators.joins import broadcast_if_small
+from offerlens.operators.joins import lookup_join
 from offerlens.operators.machines import SESSION_GAP_SECONDS, join_sessions, machine_sessions
 from offerlens.schema import COHORT, OFFER_SCHEMA
 from offerlens.session import materialize
 from offerlens.sources import tables
-from offerlens.streaming.live import Batch, LiveTable
+from offerlens.sources.logged import LoggedTable
+from offerlens.streaming.live import Batch, LiveTable, LoggedLiveTable
 
-logger = logging.getLogger(__name__)
+_SNAPSHOT = [*COHORT, "ts"]
 
 
 class MachineSessions(LiveTable):
@@ -58,22 +57,18 @@ class MachineSessions(LiveTable):
         return merged.unionByName(emptied)
 
 
-class ClearingEvents(LiveTable):
+class ClearingEvents(LoggedLiveTable):
     """An event whenever a machine goes from available to rented, appended to `<path>/events`.
 
-    The only state, in `<path>/newest`, is each cohort's newest snapshot. A batch's events are
-    written first, to a folder named after the batch, so repeating it replaces them with themselves.
+    The state, in `<path>/calendar`, is the times of each cohort's snapshots. A batch works out the
+    steps that end or start at one of its snapshots, and takes the snapshots that it has seen before
+    from the source. In order, that is just the previous one, and each event is written once.
 
-    Events are never taken back, so a cohort's snapshots should arrive whole and in order. Rows that
-    do not are kept in `<path>/late` with a warning; the batch `clearing_events` includes them.
+    A late snapshot, or a further piece of one, has the two steps around it written again. Readers
+    see the newest version of each step, so the result always equals the batch `clearing_events`.
     """
 
-    schema = (
-        "gpu_name string, num_gpus int, machine_id bigint, ts timestamp, "
-        "availability_state string, dph_total_usd double, bucket int"
-    )
-    keys = COHORT
-    partition = "bucket"
+    schema = "gpu_name string, num_gpus int, date date, times array<timestamp>"
 
     event_schema = (
         "gpu_name string, num_gpus int, machine_id bigint, ts timestamp, prev_ts timestamp, "
@@ -81,43 +76,61 @@ class ClearingEvents(LiveTable):
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, f"{path}/newest")
-        self.events_path = f"{path}/events"
-        self.late_path = f"{path}/late"
+        super().__init__(spark, f"{path}/calendar")
+        self.events = LoggedTable(spark, f"{path}/events", self.event_schema, _newest_versions)
 
     def changes(self, batch: Batch) -> DataFrame:
-        bucket = tables.hash_bucket("gpu_name").alias("bucket")
-        needed = (*COHORT, "machine_id", "ts", "availability_state", "dph_total_usd", bucket)
-        rows = self.table.with_stored(self._in_order(batch).select(*needed))
-        pairs = materialize(clearing.snapshot_pairs(rows))
-        events = clearing.clearing_events(rows, pairs).withColumn("batch_id", F.lit(batch.id))
-        tables.replace_partitions(events, self.events_path, ["batch_id"])
+        arrived = materialize(in_cohort(batch.rows).select(_SNAPSHOT).distinct())
+        if not self.events.has_batch(batch.id):
+            self.events.upsert(self._events(batch, materialize(self._steps(arrived))), batch.id)
+        return self.merge(arrived.select(*COHORT, *named(date=utc.date_of(), times="array(ts)")))
 
-        newest = broadcast_if_small(pairs.groupBy(*COHORT).agg(*named(ts="max(ts)")))
-        candidates = in_snapshots(rows, newest.select("ts").distinct())
-        return candidates.join(newest, [*COHORT, "ts"], "left_semi")
+    def merge(self, entries: DataFrame) -> DataFrame:
+        times = "sort_array(array_distinct(flatten(collect_list(times))))"
+        return entries.groupBy(*COHORT, "date").agg(*named(times=times))
 
     def result(self) -> DataFrame:
-        return tables.read_or_empty(self.spark, self.events_path, self.event_schema)
+        return self.events.read().where("matches IS NOT NULL")
 
-    def late_rows(self) -> DataFrame:
-        """The rows that came too late for their events."""
-        return tables.read_or_empty(self.spark, self.late_path, OFFER_SCHEMA)
+    def _steps(self, arrived: DataFrame) -> DataFrame:
+        """The arrived snapshots and their neighbours: `prev_ts`, `is_known`, and if one `is_due`.
 
-    def _in_order(self, batch: Batch) -> DataFrame:
-        """The batch's rows from their cohort's newest stored snapshot on. Late rows are set aside.
-
-        A further piece of that snapshot still counts for the events to come. Only its rented rows
-        are late, for the events that ended there.
+        Of the days on which nothing arrived, only the first and last snapshot can be neighbours.
         """
-        rows = in_cohort(batch.rows)
-        if not self.table.exists():
-            return rows
-        progress = self.table.read().groupBy(*COHORT).agg(*named(seen_until="max(ts)"))
-        rows = rows.join(broadcast_if_small(progress), list(COHORT), "left")
-        is_late = "ts < seen_until OR (ts = seen_until AND availability_state = 'rented')"
-        late = rows.where(is_late).withColumn("batch_id", F.lit(batch.id))
-        if count := late.count():
-            tables.replace_partitions(late.drop("seen_until"), self.late_path, ["batch_id"])
-            logger.warning("Rows out of order: %d. They are kept in %s.", count, self.late_path)
-        return rows.where("seen_until IS NULL OR ts >= seen_until")
+        dates = tables.partition_values(arrived.withColumn("date", utc.date_of()), "date")
+        ends = F.array(F.array_min("times"), F.array_max("times"))
+        times = F.when(F.col("date").isin(dates), F.col("times")).otherwise(ends)
+        known = self.table.entries().select(*COHORT, F.explode(times).alias("ts"))
+        in_time = "OVER (PARTITION BY gpu_name, num_gpus ORDER BY ts)"
+        return (
+            known.withColumn("is_new", F.lit(False))
+            .unionByName(arrived.withColumn("is_new", F.lit(True)))
+            .groupBy(_SNAPSHOT)
+            .agg(*named(has_arrived="bool_or(is_new)", is_known="bool_or(NOT is_new)"))
+            .selectExpr(
+                "*",
+                f"lag(ts) {in_time} AS prev_ts",
+                f"has_arrived OR lag(has_arrived) {in_time} AS is_due",
+                f"lead(has_arrived) {in_time} AS precedes",
+            )
+            .where("is_due OR precedes")
+        )
+
+    def _events(self, batch: Batch, steps: DataFrame) -> DataFrame:
+        """The events of the due steps, and an empty row that voids each one's earlier version."""
+        rows, known = batch.rows, steps.where("is_known").select(_SNAPSHOT)
+        if dates := tables.partition_values(known.withColumn("date", utc.date_of()), "date"):
+            days = batch.feed.read_days(self.spark, OFFER_SCHEMA, dates)
+            stored = in_snapshots(days, known.select("ts").distinct())
+            rows = lookup_join(rows, known, _SNAPSHOT, "anti").unionByName(
+                lookup_join(stored, known, _SNAPSHOT, "semi")
+            )
+        events = clearing.clearing_events(rows, steps.where("is_due").select(*_SNAPSHOT, "prev_ts"))
+        voided = steps.where("is_due AND is_known").select(_SNAPSHOT)
+        return events.unionByName(voided, allowMissingColumns=True)
+
+
+def _newest_versions(events: DataFrame) -> DataFrame:
+    """The window sees the machines of one cohort that were rented in one snapshot."""
+    age = F.rank().over(Window.partitionBy(_SNAPSHOT).orderBy(F.desc("segment")))
+    return events.withColumn("age", age).where("age = 1")

@@ -1,6 +1,6 @@
-"""Live tables with one row per offer, stored by the day on which the offer was listed.
+"""Live tables with one row per offer. Rows may arrive in any order and however late.
 
-Rows may arrive in any order and however late.
+Every snapshot touches nearly all live offers, so these tables append each batch's changes.
 """
 
 from pyspark.sql import DataFrame
@@ -8,110 +8,116 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import utc
 from offerlens.functions.columns import named
-from offerlens.operators.joins import broadcast_if_small
+from offerlens.operators.joins import lookup_join
 from offerlens.operators.lifecycle import first_sightings, hours_to_rent
 from offerlens.operators.occupancy import TIME_KINDS, time_totals
 from offerlens.operators.timeline import with_durations
 from offerlens.schema import OFFER_SCHEMA, POLL_INTERVAL_SECONDS
 from offerlens.session import materialize
-from offerlens.streaming.feed import Feed
-from offerlens.streaming.live import Batch, LiveTable
+from offerlens.sources.tables import partition_values
+from offerlens.streaming.live import Batch, LoggedLiveTable
 
 _FLAGS = ("rentable", "rented")
+_OFFER_DAY = ["offer_id", "date"]
 
 
-class TimeToRent(LiveTable):
+class TimeToRent(LoggedLiveTable):
     """Each offer's wait for its first rental.
 
-    The table keeps every offer's first sightings. An offer that does not qualify, or no longer
-    does, has a null `hours_to_rent` there and is no part of the result.
+    The table keeps every offer's first sightings, and a batch adds its own without reading any. An
+    offer that does not qualify, or no longer does, is no part of the result.
     """
 
-    schema = (
-        "offer_id bigint, ts_avail timestamp, ts_rented timestamp, hours_to_rent double, "
-        "listed_on date"
-    )
-    keys = ("offer_id",)
-    partition = "listed_on"
-    pinned = True
+    schema = "offer_id bigint, ts_avail timestamp, ts_rented timestamp"
+
+    def changes(self, batch: Batch) -> DataFrame:
+        return first_sightings(batch.rows.where("rented IN (0, 1)"))
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        sightings = first_sightings(stream.where("rented IN (0, 1)"))
-        listed_on = utc.date_of("least(ts_avail, ts_rented)")
-        return sightings.withColumns({"hours_to_rent": hours_to_rent(), "listed_on": listed_on})
+    def merge(self, entries: DataFrame) -> DataFrame:
+        earliest = named(ts_avail="min(ts_avail)", ts_rented="min(ts_rented)")
+        return entries.groupBy("offer_id").agg(*earliest)
 
     def result(self) -> DataFrame:
-        return super().result().where("hours_to_rent IS NOT NULL")
+        waits = self.table.read().withColumn("hours_to_rent", hours_to_rent())
+        return waits.where("hours_to_rent IS NOT NULL")
 
 
-class OfferOccupancy(LiveTable):
+class OfferOccupancy(LoggedLiveTable):
     """Each offer's seconds of every kind of time.
 
-    The totals credit an offer's last row with one poll interval. The table keeps that row's flags,
-    so the next batch can correct the credit to the real gap without reading any history. Only an
-    offer that gets a late row is totalled anew from the source.
+    The table keeps stretches: totals over consecutive rows of one offer and day, with the flags of
+    the last row, which lasts until the next stretch begins. A batch that comes in order appends its
+    own. A late row has its offer's day totalled anew from the source, in a stretch that `replaces`
+    that day's earlier ones.
     """
 
     schema = (
-        "offer_id bigint, samples bigint, last_ts timestamp, total_seconds bigint, "
-        "available_seconds bigint, assumed_rented_seconds bigint, unknown_seconds bigint, "
-        "api_rented_seconds bigint, first_ts timestamp, rentable int, rented int, listed_on date"
+        "offer_id bigint, date date, samples bigint, first_ts timestamp, last_ts timestamp, "
+        "total_seconds bigint, available_seconds bigint, assumed_rented_seconds bigint, "
+        "unknown_seconds bigint, api_rented_seconds bigint, rentable int, rented int, "
+        "replaces boolean"
     )
-    keys = ("offer_id",)
-    partition = "listed_on"
-    pinned = True
 
     def changes(self, batch: Batch) -> DataFrame:
-        totals = _stretches(batch.rows)
-        if self.table.exists():
-            stretches = materialize(self.table.with_stored(totals))
-            totals = _joined_up(_without_overlaps(stretches, batch.feed))
-        return totals.withColumn("listed_on", utc.date_of("first_ts"))
+        new = _stretches(batch.rows, replaces=False)
+        if not self.table.exists():
+            return new
+        new = materialize(new)
+        late = materialize(self._late_days(new))
+        if not (dates := partition_values(late, "date")):
+            return new
+        # This may read rows that the stream has yet to deliver. They are not counted twice, because
+        # they are late as well when they come.
+        days = lookup_join(
+            batch.feed.read_days(self.spark, OFFER_SCHEMA, dates).withColumn("date", utc.date_of()),
+            late,
+            _OFFER_DAY,
+        )
+        redone = _stretches(days.where("ts <= until"), replaces=True)
+        return new.join(late, _OFFER_DAY, "left_anti").unionByName(redone)
+
+    def merge(self, entries: DataFrame) -> DataFrame:
+        since = "max(IF(replaces, segment, 0)) OVER (PARTITION BY offer_id, date)"
+        by_offer = entries.repartition("offer_id").withColumn("since", F.expr(since))
+        return _joined_up(by_offer.where("segment >= since"), _OFFER_DAY)
 
     def result(self) -> DataFrame:
-        return super().result().drop("first_ts", *_FLAGS)
+        kinds = ("total", "available", "assumed_rented", "unknown", "api_rented")
+        totals = _joined_up(self.table.read(), ["offer_id"])
+        return totals.select(
+            "offer_id", "samples", "last_ts", *(f"{kind}_seconds" for kind in kinds)
+        )
+
+    def _late_days(self, new: DataFrame) -> DataFrame:
+        """The offers' days on which a new stretch does not follow all stored ones, `until` when."""
+        [(earliest,)] = new.select(F.min(F.unix_micros("first_ts"))).collect()
+        stored = (
+            self.table.entries()
+            .where(F.col("date").isin(partition_values(new, "date")))
+            .where(F.col("last_ts") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+            .groupBy(_OFFER_DAY)
+            .agg(*named(stored_until="max(last_ts)"))
+        )
+        late = new.join(stored, _OFFER_DAY).where("first_ts <= stored_until")
+        return late.selectExpr(*_OFFER_DAY, "greatest(last_ts, stored_until) AS until")
 
 
-def _stretches(rows: DataFrame) -> DataFrame:
-    """Each offer's totals over `rows`, with the times they span and the last row's flags."""
+def _stretches(rows: DataFrame, replaces: bool) -> DataFrame:
+    """Each offer's daily totals over `rows`, with the times they span and the last row's flags."""
     return (
-        with_durations(rows)
-        .groupBy("offer_id")
+        with_durations(rows, per_day=True)
+        .groupBy("offer_id", utc.date_of().alias("date"))
         .agg(
             *named(**time_totals(), first_ts="min(ts)", last_ts="max(ts)"),
             *named(**{flag: f"max(IF(is_last, {flag}, NULL))" for flag in _FLAGS}),
         )
+        .withColumn("replaces", F.lit(replaces))
     )
 
 
-def _without_overlaps(stretches: DataFrame, feed: Feed) -> DataFrame:
-    """Where an offer's stored and new stretches overlap, put one from the source in their place.
-
-    The source may hold rows of that span which the stream has yet to deliver. They are not counted
-    twice, because on delivery they overlap again.
-    """
-    spans = broadcast_if_small(
-        stretches.groupBy("offer_id")
-        .agg(
-            *named(
-                since="min(first_ts)",
-                until="max(last_ts)",
-                overlap="count(*) > 1 AND max(first_ts) <= min(last_ts)",
-            )
-        )
-        .where("overlap")
-    )
-    if spans.isEmpty():
-        return stretches
-    history = feed.read_all(stretches.sparkSession, OFFER_SCHEMA)
-    recent = history.where(F.col("ts") >= spans.agg(F.min("since")).scalar())
-    spanned = recent.join(spans, "offer_id").where("ts BETWEEN since AND until")
-    return stretches.join(spans, "offer_id", "left_anti").unionByName(_stretches(spanned))
-
-
-def _joined_up(stretches: DataFrame) -> DataFrame:
-    """Add up each offer's stretches, the last row of each lasting until the next one begins."""
-    resumed = "lead(first_ts) OVER (PARTITION BY offer_id ORDER BY first_ts)"
+def _joined_up(stretches: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up the stretches with equal keys, the last row of each lasting until the next begins."""
+    resumed = f"lead(first_ts) OVER (PARTITION BY {', '.join(keys)} ORDER BY first_ts)"
     correction = utc.seconds_between("last_ts", resumed) - POLL_INTERVAL_SECONDS
     corrected = {
         f"{kind}_seconds": f"sum({kind}_seconds + IF({test}, correction, 0))"
@@ -119,9 +125,10 @@ def _joined_up(stretches: DataFrame) -> DataFrame:
     }
     return (
         stretches.withColumn("correction", F.coalesce(correction, F.lit(0)))
-        .groupBy("offer_id")
+        .groupBy(keys)
         .agg(
             *named(samples="sum(samples)", first_ts="min(first_ts)", last_ts="max(last_ts)"),
             *named(**corrected, **{flag: f"max_by({flag}, last_ts)" for flag in _FLAGS}),
+            *named(replaces="bool_or(replaces)"),
         )
     )

@@ -8,13 +8,17 @@ import pytest
 from offerlens.jobs.collector import collect_snapshots
 from offerlens.plans import reference_sql, streams
 from offerlens.schema import POLL_SCHEMA
-from offerlens.sources import files
+from offerlens.sources import files, history, logged
 from offerlens.streaming import machines, market, offers, polls
 from offerlens.streaming.feed import Feed
+from offerlens.streaming.live import LoggedLiveTable
 from tests import odd_data
-from tests.builders import at, data_files, land, offer, poll, tuples
+from tests.builders import at, data_files, frame, land, offer, poll, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stopped_at
+from tests.reads import parquet_reads
+
+DAY = 24 * 60
 
 
 def in_any_order(rows):
@@ -36,6 +40,7 @@ JOBS = [
     (offers.OfferOccupancy, streams.stream_offer_occupancy, in_time_order),
     (offers.OfferOccupancy, streams.stream_offer_occupancy, in_any_order),
     (machines.ClearingEvents, streams.stream_clearing_events, in_time_order),
+    (machines.ClearingEvents, streams.stream_clearing_events, in_any_order),
     (machines.MachineSessions, streams.stream_machine_sessions, in_time_order),
     (machines.MachineSessions, streams.stream_machine_sessions, in_any_order),
 ]
@@ -58,6 +63,13 @@ class Runner:
         self.job.start(self.feed).awaitTermination()
         return self.job.result()
 
+    def stopped_before_commit(self, batch_id):
+        """Stop at the last step of applying a batch, when everything else has been written."""
+        if isinstance(self.job, LoggedLiveTable):
+            segment = f"{self.job.table.path}/{batch_id:09}"
+            return stopped_at(files, "move", when=lambda _, draft, to: to.startswith(segment))
+        return stopped_at(files, "touch", when=lambda _, to: to.endswith(f"/_applied/{batch_id}"))
+
     def forget_commit(self, batch_id):
         """As if the process had died between writing the table and noting that it had."""
         for name in (f"{batch_id}", f".{batch_id}.crc"):
@@ -65,14 +77,17 @@ class Runner:
 
 
 @pytest.mark.parametrize(("job", "query", "split"), JOBS)
-def test_crashes_and_restarts_change_nothing(spark, tmp_path, odd_folder, job, query, split):
+def test_crashes_and_restarts_change_nothing(
+    spark, tmp_path, odd_folder, monkeypatch, job, query, split
+):
+    monkeypatch.setattr(logged, "SEGMENTS_PER_MERGE", 2)
     source = "polls" if job is polls.PollHealth else "offers_raw"
     first, second, third = split(odd_data.tables()[source])
     runner = Runner(spark, tmp_path, job)
 
     runner.feed_in(first)
     runner.forget_commit(0)
-    with stopped_at(files, "touch", when=lambda _, path: path.endswith("/_applied/1")):
+    with runner.stopped_before_commit(1):
         runner.feed_in(second)
     result = runner.feed_in(third)
 
@@ -96,13 +111,47 @@ def test_rows_read_ahead_for_a_repair_are_not_counted_again(spark, tmp_path):
     assert totals == [(6, (12 + 30) * 60, (6 + 6 + 12 + 6) * 60)]
 
 
-def test_rows_too_late_for_their_events_are_kept_with_a_warning(spark, tmp_path, caplog):
+def test_a_new_snapshot_rewrites_nothing_and_a_late_one_reads_only_its_day(spark, tmp_path):
+    runner = Runner(spark, tmp_path, offers.OfferOccupancy)
+
+    def store(*minutes):
+        rows = frame(spark, [offer(minute, n) for minute in minutes for n in range(1, 11)])
+        history.write_batch(rows, runner.feed.source, history.new_batch_id())
+
+    store(*(day * DAY + 6 * n for day in range(9) for n in range(20)))
+    runner.resume()
+    before = data_files(tmp_path / "table")
+    store(8 * DAY + 200)
+    with parquet_reads(spark, "last_ts") as stored, parquet_reads(spark, "machine_id") as source:
+        runner.job.start(runner.feed).awaitTermination()
+    assert (stored["rows"], source["rows"]) == (0, 10)
+    assert before.items() < data_files(tmp_path / "table").items()
+    assert runner.job.table.entries(since_batch=1).count() == 10
+
+    store(3 * DAY + 3)
+    with parquet_reads(spark, "machine_id") as source:
+        result = runner.resume()
+    assert source["rows"] == 10 + 210
+    assert set(tuples(result, "samples", "total_seconds")) == {(182, (8 * DAY + 206) * 60)}
+
+
+def test_a_late_snapshot_revises_the_events_around_it(spark, tmp_path):
+    runner = Runner(spark, tmp_path, machines.ClearingEvents)
+    runner.feed_in(
+        [offer(0, 1), offer(0, 2), offer(3 * DAY, 1, "rented"), offer(3 * DAY, 3, "rented")]
+    )
+    result = runner.feed_in([offer(DAY, 2, "rented"), offer(DAY, 3)])
+    assert sorted(tuples(result, "machine_id", "prev_ts", "ts")) == [
+        (20, at(0), at(DAY)),
+        (30, at(DAY), at(3 * DAY)),
+    ]
+
+
+def test_a_snapshot_that_came_in_pieces_ends_events_in_full(spark, tmp_path):
     runner = Runner(spark, tmp_path, machines.ClearingEvents)
-    runner.feed_in([offer(6, 1)])
-    result = runner.feed_in([offer(0, 1), offer(0, 2, num_gpus=2), offer(60, 1, "rented")])
-    assert tuples(result, "prev_ts", "ts") == [(at(6), at(60))]
-    assert tuples(runner.job.late_rows(), "offer_id", "ts") == [(1, at(0))]
-    assert "Rows out of order: 1." in caplog.text
+    runner.feed_in([offer(0, 1), offer(0, 2), offer(6, 1, "rented")])
+    result = runner.feed_in([offer(6, 1, "rented"), offer(6, 2, "rented")])
+    assert sorted(tuples(result, "machine_id", "matches")) == [(10, 2), (20, 1)]
 
 
 def test_a_snapshot_that_came_in_pieces_starts_events_in_full(spark, tmp_path):
@@ -111,7 +160,7 @@ def test_a_snapshot_that_came_in_pieces_starts_events_in_full(spark, tmp_path):
     runner.feed_in([offer(0, 1), offer(0, 2)])
     result = runner.feed_in([offer(6, 1, "rented"), offer(6, 2, "rented")])
     assert sorted(tuples(result, "machine_id", "matches")) == [(10, 2), (20, 1)]
-    assert runner.job.late_rows().isEmpty()
+    assert runner.job.events.entries().count() == 2
 
 
 def test_a_watermark_bounds_the_hourly_state(spark, tmp_path):

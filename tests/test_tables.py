@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.jobs import derived
 from offerlens.jobs.history import (
@@ -13,7 +14,8 @@ from offerlens.jobs.history import (
     write_deduplicated,
 )
 from offerlens.schema import OFFER_COLUMNS
-from offerlens.sources import files, history, tables
+from offerlens.sources import files, history, logged, tables
+from offerlens.sources.keyed import KeyedTable
 from tests.builders import arrow_table, at, data_files, frame, land, offer, tuples
 from tests.faults import stopped_at
 from tests.odd_data import LEGACY_SCHEMA
@@ -110,7 +112,54 @@ def lose_the_partitions(rows, path, *_):
     ],
     ids=["while staging", "while publishing", "after publishing"],
 )
-def test_an_interrupted_merge_ends_in_the_same_table(spark, tmp_path, fault):
+def test_an_interrupted_upsert_ends_in_the_same_table(spark, tmp_path, fault):
+    table = KeyedTable(spark, str(tmp_path / "t"), "id int, value int, part int", ("id",), "part")
+    table.upsert(frame(spark, [(1, 10, 0), (2, 20, 0), (3, 30, 1)], table.schema))
+    changes = frame(spark, [(1, 11, 0), (4, 40, 1)], table.schema)
+    with stopped_at(*fault):
+        table.upsert(changes)
+    table.recover()
+    table.upsert(changes)
+    assert sorted(tuples(table.read(), "id", "value")) == [(1, 11), (2, 20), (3, 30), (4, 40)]
+
+
+def test_a_merge_writes_only_the_deliverys_offers(spark, tmp_path):
+    derived.merge_current_offers(frame(spark, [offer(0, n) for n in range(100)]), str(tmp_path))
+    before = data_files(tmp_path)
+    derived.merge_current_offers(frame(spark, [offer(6, 1)]), str(tmp_path))
+    after = data_files(tmp_path)
+    assert before.items() < after.items()
+    assert sum(pq.read_metadata(file).num_rows for file in after.keys() - before.keys()) == 1
+    assert derived.read_current_offers(spark, str(tmp_path)).count() == 99
+
+
+def test_segments_are_merged_on_a_schedule_and_only_a_runs_own_are_removed(
+    spark, tmp_path, monkeypatch
+):
+    def totals(entries):
+        return entries.groupBy("id").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(logged, "SEGMENTS_PER_MERGE", 2)
+    for batches in (1, 6):
+        table = logged.LoggedTable(spark, str(tmp_path), "id long, n long", totals)
+        for _ in range(batches):
+            table.upsert(frame(spark, [(1, 1)], "id long, n long"))
+    spans = sorted(tuple(map(int, folder.name.split("-"))) for folder in tmp_path.iterdir())
+    assert spans == [(0, 0), (0, 3), (4, 5), (6, 6)]
+    assert (table.entries().count(), tuples(table.read())) == (3, [(1, 7)])
+
+
+@pytest.mark.parametrize(
+    "fault",
+    [
+        (files, "move", lambda _, draft, to: to.endswith("000000001-000000001")),
+        (files, "move", lambda _, draft, to: to.endswith("000000000-000000001")),
+        (files.ScratchFolder, "remove"),
+    ],
+    ids=["before publishing", "while compacting", "after compacting"],
+)
+def test_an_interrupted_merge_ends_in_the_same_table(spark, tmp_path, monkeypatch, fault):
+    monkeypatch.setattr(logged, "SEGMENTS_PER_MERGE", 2)
     table = str(tmp_path / "current")
     derived.merge_current_offers(frame(spark, [offer(DAY, n) for n in (1, 2, 3)]), table)
     delivery = frame(spark, [offer(0, 1, price=9.0), offer(2 * DAY, 2, price=None), offer(0, 4)])
