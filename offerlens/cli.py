@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens import plans
-from offerlens.jobs import collector, derived, history, intake, reports
-from offerlens.operators.filters import on_dates
+from offerlens.jobs import collector, compaction, derived, history, intake, refresh, reports
+from offerlens.operators import clearing, cohorts, pricing, utilization
+from offerlens.operators.filters import on_dates, register_tier_views
 from offerlens.schema import HOST_TIERS, POLL_INTERVAL_SECONDS, REQUEST_SCHEMA
 from offerlens.session import build_session
 from offerlens.sources import delimited
@@ -31,10 +32,21 @@ LIVE_TABLES = {
     "machine-sessions": machines.MachineSessions,
 }
 
+# What a consumer can look up, with the options that it takes besides the cohort.
+LOOKUPS = {
+    "summary": (cohorts.cohort_lookup, ("tier", "since")),
+    "market": (pricing.market_snapshot, ("tier", "ts")),
+    "history": (utilization.utilization_history, ("tier", "since")),
+    "hourly": (utilization.hourly_utilization, ("tier", "since")),
+    "pairs": (clearing.snapshot_pairs, ("since",)),
+    "clearing": (clearing.clearing_prices, ("tier", "since")),
+}
+
 _LOCATIONS = {
     "table": "the snapshot table",
     "landing": "the folder in which polls land",
     "legacy": "files of the older 13-column layout",
+    "current": "the rows collected so far, in the current layout",
     "delivery": "a batch of snapshots",
     "requests": "the table of consumers' questions",
     "source": "the snapshot table, or the landing folder for jobs over polls",
@@ -63,6 +75,17 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
     history.migrate_history(spark, args.legacy, args.table, args.output, args.quarantine)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the days that have gained rows into few files, ordered by cohort and time."""
+    compaction.compact_history(spark, args.table)
+
+
+def collect_and_report(spark: SparkSession, args: Namespace) -> None:
+    """Bring all sources into the table, then publish the daily rollup and both reports."""
+    sources = refresh.Sources(args.legacy, args.current, args.delivery, args.landing)
+    refresh.collect_and_report(spark, sources, args.table, args.output).show()
+
+
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the table with one row per offer and snapshot."""
     history.write_deduplicated(spark, args.table, args.output, args.quarantine)
@@ -88,6 +111,20 @@ def tier_history(spark: SparkSession, args: Namespace) -> None:
     derived.write_machine_tier_history(read_offers(spark, args.table), args.output)
 
 
+def model_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Write the table that maps each spelling of a GPU model to one name."""
+    derived.write_model_catalog(read_offers(spark, args.table), args.output)
+
+
+def lookup(spark: SparkSession, args: Namespace) -> None:
+    """Look up a cohort's market, history or clearing prices. The table is only read."""
+    stored = read_offers(spark, args.table)
+    register_tier_views(stored)
+    look_up, options = LOOKUPS[args.view]
+    chosen = {name: getattr(args, name) for name in ("gpu_name", "num_gpus", *options)}
+    _deliver(look_up(stored, **chosen), args.output)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Export the latest report, the occupancy report or both, and show their first rows."""
     options = [
@@ -146,6 +183,10 @@ def build_parser() -> ArgumentParser:
     command(deduplicate, "table", "output", "quarantine")
     command(current_offers, "delivery", "output")
     command(tier_history, "table", "output")
+    command(model_catalog, "table", "output")
+    command(compact, "table")
+    command(collect_and_report, "legacy", "current", "delivery", "landing", "table", "output")
+    _add_lookup_options(command(lookup, "table"))
 
     scope = command(rollup, "table", "output").add_mutually_exclusive_group()
     scope.add_argument("--delivery", help=_LOCATIONS["delivery"])
@@ -206,6 +247,16 @@ def _add_filters(parser: ArgumentParser) -> ArgumentParser:
     return parser
 
 
+def _add_lookup_options(parser: ArgumentParser) -> None:
+    parser.add_argument("view", choices=LOOKUPS, nargs="?", default="summary")
+    parser.add_argument("--gpu-name", help="the exact name; only the summary needs a cohort")
+    parser.add_argument("--gpu-count", dest="num_gpus", type=int)
+    parser.add_argument("--tier", choices=HOST_TIERS, default="all", help="pairs ignore it")
+    parser.add_argument("--since", help="ISO 8601; without it, history and hourly cover a week")
+    parser.add_argument("--ts", help="the market's snapshot; by default the newest")
+    parser.add_argument("--output", help="a new Parquet folder; by default, show the first rows")
+
+
 def _add_report_options(parser: ArgumentParser) -> None:
     parser.add_argument("--mode", choices=reports.MODES, default="latest")
     parser.add_argument("--csv", action="store_true", help="write CSV instead of TSV")

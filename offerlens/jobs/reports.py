@@ -88,6 +88,28 @@ def run_reports(
     return reports
 
 
+def export_both_reports(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Export both reports as TSV, and list the records as they are read back from the files."""
+    reports = run_reports(spark, table, output, "both")
+    offers, models = (
+        delimited.read_numbered(spark, f"{output}/{name}", reports[name].schema)
+        for name in ("occupancy", "latest")
+    )
+    return offers.selectExpr(
+        "'occupancy' AS report",
+        "record_no",
+        "offer_id",
+        "gpu_name",
+        "NULL AS gpus",
+        "samples",
+        "assumed_rented_pct AS assumed_pct",
+    ).union(
+        models.selectExpr(
+            "'latest'", "record_no", "NULL", "gpu_name", "gpus", "offers_total", "util_pct_assumed"
+        )
+    )
+
+
 def export_slice(
     offers: DataFrame,
     output: str,

@@ -3,10 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.jobs.intake import answer_requests
-from offerlens.operators import clearing, pricing
+from offerlens.operators import clearing, cohorts, filters, pricing
 from offerlens.session import work_folder
 from offerlens.sources.dataset import Dataset
 
+WATCHED_COHORT = {
+    "gpu_name": "Korvel K470",
+    "num_gpus": 1,
+    "tier": "verified",
+    "since": "2026-04-29T00:00:00Z",
+}
+
+
+def cohort_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Supply, occupancy, lowest and clearing prices of the watched cohort, snapshot by snapshot."""
+    offers = Dataset(spark, folder).offers()
+    filters.register_tier_views(offers)
+    return cohorts.cohort_lookup(offers, **WATCHED_COHORT)
+
 
 def market_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Price per GPU and state of every current offer, for every cohort and host tier."""
@@ -78,3 +92,9 @@ def request_clearing_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Answers to consumers' clearing-price questions, each for its own window, cohort and tier."""
     data, quarantine = Dataset(spark, folder), work_folder(spark, "quarantine")
     return answer_requests("clearing", data.requests(), data.offers(), quarantine)
+
+
+def bid_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether, when and at what price each request would have been served at the last clearing."""
+    data, quarantine = Dataset(spark, folder), work_folder(spark, "quarantine")
+    return answer_requests("bids", data.requests(), data.offers(), quarantine)

@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.jobs.reports import LatestOptions, OccupancyOptions, export_slice, run_reports
+from offerlens.jobs import refresh
+from offerlens.jobs.reports import (
+    LatestOptions,
+    OccupancyOptions,
+    export_both_reports,
+    export_slice,
+    run_reports,
+)
 from offerlens.operators import latest, occupancy
 from offerlens.session import work_folder
 from offerlens.sources.dataset import Dataset
-from offerlens.sources.delimited import read_numbered
 
 # Filters as a user might type them: the blank name and the count "x" are ignored.
 WATCHED_MODELS = LatestOptions(
@@ -58,25 +64,16 @@ def occupancy_report_top(spark: SparkSession, folder: str) -> DataFrame:
 
 def combined_report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export both reports as TSV, and list the records as they are read back from the files."""
-    output = work_folder(spark, "reports")
-    reports = run_reports(spark, Dataset(spark, folder).path("offers_raw"), output, "both")
-    offers, models = (
-        read_numbered(spark, f"{output}/{name}", reports[name].schema)
-        for name in ("occupancy", "latest")
-    )
-    return offers.selectExpr(
-        "'occupancy' AS report",
-        "record_no",
-        "offer_id",
-        "gpu_name",
-        "NULL AS gpus",
-        "samples",
-        "assumed_rented_pct AS assumed_pct",
-    ).union(
-        models.selectExpr(
-            "'latest'", "record_no", "NULL", "gpu_name", "gpus", "offers_total", "util_pct_assumed"
-        )
-    )
+    table = Dataset(spark, folder).path("offers_raw")
+    return export_both_reports(spark, table, work_folder(spark, "reports"))
+
+
+def collect_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring all four sources into one history, and list the records of both reports on it."""
+    names = ("offers_legacy", "offers_raw", "offers_incoming", "polls")
+    output = work_folder(spark, "refresh")
+    sources = refresh.Sources(*map(Dataset(spark, folder).path, names))
+    return refresh.collect_and_report(spark, sources, f"{output}/offers", f"{output}/published")
 
 
 def offer_slice_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.jobs import derived, history
+from offerlens.jobs import compaction, derived, history
 from offerlens.session import work_folder
 from offerlens.sources.dataset import Dataset
 from offerlens.sources.history import read_offers
@@ -24,6 +24,14 @@ def append_snapshot_batch(spark: SparkSession, folder: str) -> DataFrame:
     return history.delivery_report(read_offers(spark, table), receipt)
 
 
+def compact_offer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy of the history after compaction, with each row's file and its place in that file."""
+    table = work_folder(spark, "offers")
+    history.create_history(Dataset(spark, folder).offers(), table)
+    compaction.compact_history(spark, table)
+    return compaction.stored_positions(spark, table)
+
+
 def deduplicate_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The consumers' copy of the history, with one row per offer and snapshot."""
     source, output = Dataset(spark, folder).path("offers_raw"), work_folder(spark, "clean")
@@ -57,3 +65,9 @@ def machine_tier_history(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension table of when each machine gained or lost its verification."""
     offers = Dataset(spark, folder).offers()
     return derived.write_machine_tier_history(offers, work_folder(spark, "machine_tiers"))
+
+
+def gpu_model_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup table that maps hosts' spellings of a GPU model to one name."""
+    offers = Dataset(spark, folder).offers()
+    return derived.write_model_catalog(offers, work_folder(spark, "gpu_models"))

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from offerlens import cli, session
+from offerlens.jobs import derived
 from offerlens.schema import POLL_SCHEMA, REQUEST_SCHEMA
-from tests.builders import at, land, poll, small_market
+from tests.builders import at, land, poll, small_market, tuples
 
 
 def test_from_landed_polls_to_reports(spark, tmp_path, capsys):
@@ -19,6 +20,8 @@ def test_from_landed_polls_to_reports(spark, tmp_path, capsys):
         f"rollup {table} --output ~/daily --date 2026-04-30",
         f"rollup {table} --output ~/daily --delivery ~/delivery",
         f"append --delivery ~/delivery {table}",
+        f"compact {table}",
+        f"model-catalog {table} --output ~/models",
         "current-offers --delivery ~/delivery --output ~/current",
         f"deduplicate {table} --output ~/clean --quarantine ~/anonymous",
         f"tier-history {table} --output ~/tiers",
@@ -30,13 +33,37 @@ def test_from_landed_polls_to_reports(spark, tmp_path, capsys):
     ):
         cli.main([word.replace("~", str(tmp_path)) for word in line.split()])
 
-    sizes = dict(daily=4, current=5, clean=14, tiers=5, answers=1, market=2, counts=5)
+    assert derived.read_current_offers(spark, str(tmp_path / "current")).count() == 5
+    sizes = dict(daily=4, models=2, clean=14, tiers=5, answers=1, market=2, counts=5)
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
     for name, size in {"slice": 4, "reports/latest": 1, "reports/occupancy": 1}.items():
         assert spark.read.csv(str(tmp_path / name), header=True).count() == size
     assert "ex_price_per_gpu" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("options", "columns", "expected"),
+    [
+        ("", ("available_count", "matches"), [(1, 0), (1, 0), (1, 1)]),
+        ("market --ts 2026-05-01", ("offer_id",), [(1,)]),
+        ("history", ("ts", "occupancy"), [(at(6), 0.0), (at(12), 0.5), (at(18), 0.5)]),
+        ("hourly", ("host_tier", "snapshots", "occupancy"), [("verified", 3, 0.4)]),
+        (
+            "pairs --tier unverified",
+            ("ts", "prev_ts"),
+            [(at(6), None), (at(12), at(6)), (at(18), at(12))],
+        ),
+        ("clearing", ("clearing_price",), [(0.5,)]),
+        ("clearing --since 2026-05-01T00:07", ("clearing_price",), []),
+    ],
+)
+def test_lookups_take_a_cohort_a_tier_and_a_time(spark, tmp_path, options, columns, expected):
+    table = land(tmp_path / "table" / "a.parquet", small_market())
+    cohort = "--gpu-name K470 --gpu-count 1 --tier verified --since 2026-05-01T00:06"
+    cli.main(f"lookup --table {table} --output {tmp_path}/found {cohort} {options}".split())
+    assert sorted(tuples(spark.read.parquet(f"{tmp_path}/found"), *columns)) == expected
+
+
 def test_a_missing_table_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["query", "poll_counts", str(tmp_path)])
