@@ -2,5 +2,6 @@
 
 Documents are rows with an integer `doc_id` and a `text`. An operator reads only the columns that it
 names, so others never clash with its own. Operators that filter or repeat rows return all columns
-unchanged. Nothing else in the library depends on this package.
+unchanged. Every text is processed whole, so a task needs memory in proportion to its longest one,
+and an empty table gives an empty result. Nothing else in the library depends on this package.
 """

@@ -41,7 +41,8 @@ def find_contamination(
     of the document; of equally close occurrences, the first.
 
     A null text is empty. An item shorter than `min_item_chars` is no evidence of copying and occurs
-    nowhere. Repeated items count once. Null ids and repeated documents are passed on.
+    nowhere. Repeated items count once. Null ids and repeated documents are passed on, long texts
+    are searched whole, other columns are ignored, and an empty table on either side gives no rows.
     """
     return _matches(runtime.texts_of(docs), benchmark, error_rate, min_item_chars, block_chars)
 

@@ -34,7 +34,11 @@ _COMPARISON = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `fingerprint` (the root) and `tree` for every row, whatever its id."""
+    """`doc_id`, `fingerprint` (the root) and `tree` for every row.
+
+    A null text has the empty text's root, and a long one is hashed whole. Null ids and repeated
+    rows are passed on, other columns are ignored, and no rows give none.
+    """
     trees = runtime.texts_of(docs).select("doc_id", merkle_tree("text").alias("tree"))
     return trees.selectExpr("doc_id", "tree.root AS fingerprint", "tree")
 

@@ -50,7 +50,8 @@ def mix_plan(
     A null text has no words, and null is a source like any other. A source without words or without
     a positive weight gets nothing; weights listed twice add up. `quality` defaults to
     `prose_share`, and counts as `MIN_QUALITY` if it is null, NaN or lower. Rows with the same id,
-    null or not, and the same text draw one key and are taken together, like one document.
+    null or not, and the same text draw one key and are taken together, like one document. A long
+    text is taken whole or not at all. Other columns are ignored, and no rows give none.
     """
     drawn = runtime.store(docs.select("doc_id", "source", *_draws(quality, seed)), "mix-draws")
     quotas = _quotas(drawn, weights, total_share, max_epochs)

@@ -42,7 +42,8 @@ def near_duplicate_groups(
 
     A-Z is lower-cased, and a text of fewer than `shingle_words` words is one shingle. A null text,
     a text without words and a row without an id are linked with nothing, and kept. Rows that share
-    an id are each judged by their own text.
+    an id are each judged by their own text. Long texts count whole, other columns are ignored, and
+    no rows give none.
     """
     if shingle_words < 1 or not 0.3 <= threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must lie between 0.3 and 1.")

@@ -1,11 +1,12 @@
 """Ready-made corpus queries. Each takes a session and a dataset folder and returns a DataFrame.
 
 The folder holds `documents`, `pages`, `labels` and `benchmark` as `<name>.parquet`. Queries that
-write take a new folder under `spark.checkpoint.dir`. Where plain SQL can state a query's result or
-its leading columns, a `.sql` file of the same name lies beside it, in DuckDB's dialect.
+write take a new folder under `spark.checkpoint.dir`. Where plain SQL can state a query's result, a
+`.sql` file of the same name lies beside it, in DuckDB's dialect, which the tests hold it to.
 """
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
     return docs.select("source").distinct().selectExpr("source", f"({position}) % 3 + 1 AS weight")
 
 
-def stored_tokens(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def stored_tokens(docs: DataFrame, store: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Write a token store, and give each document's place, length and checksum as read from it.
 
     The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
@@ -62,7 +63,6 @@ def stored_tokens(docs: DataFrame, tokenizer_folder: str | None = None) -> DataF
     tokenizer_folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
     if not tokenizer_folder:
         raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
-    store = work_folder(docs.sparkSession, "tokens")
     token_shards.write_tokens(docs, store, os.path.join(tokenizer_folder, TOKENIZER_FILE), END_ID)
     stored = token_shards.read_tokens(docs.sparkSession, store)
     return stored.select("doc_id", "start", "n_tokens", *named(ids_crc32="crc32(ids)"))
@@ -76,7 +76,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place, length and checksum in a token store of the corpus."""
-    return stored_tokens(table(spark, folder, "documents"))
+    return stored_tokens(table(spark, folder, "documents"), work_folder(spark, "tokens"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,11 +106,11 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by `SITE_RULES` and else by `BLOCKED_PATTERNS`."""
 
-    def listed(rows: list[tuple[str, ...]], *names: str) -> DataFrame:
+    def listed(rows: Iterable[tuple[str, ...]], *names: str) -> DataFrame:
         structs = (F.struct(*map(F.lit, row)) for row in rows)
         return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs))).toDF(*names)
 
-    sites = listed(list(SITE_RULES), "verdict", "host", "path")
+    sites = listed(SITE_RULES, "verdict", "host", "path")
     patterns = listed([("block", pattern) for pattern in BLOCKED_PATTERNS], "verdict", "pattern")
     rules = url_filter.site_rules(sites).union(url_filter.wildcard_rules(patterns))
     return url_filter.judge_urls(table(spark, folder, "pages"), rules)

@@ -1,4 +1,5 @@
 -- Each document's tokens, and their probability under add-one unigrams of the training documents.
+-- DuckDB has no crc32 of its own, so the caller registers one.
 WITH tokens AS (
     SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
            unnest(list_append(regexp_extract_all(

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from offerlens.session import shared_folder, work_folder
 from offerlens.sources import files
 
-# Python tasks work on one Arrow batch at a time, so their memory follows this size. A longer text
-# is a batch of its own.
+# Python tasks work on one Arrow batch at a time, so their memory follows this size and that of the
+# longest text.
 BATCH_BYTES = 4 * 1024**2
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -9,7 +9,7 @@ import functools
 import re
 import string
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import ahocorasick
@@ -94,7 +94,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """`doc_id` and `secrets` for every row: a list of `kind`, `start` and exclusive `end`.
 
     Positions count code points. The list is ordered by start and then like `rules`; different kinds
-    may overlap. A null text has no secrets. Null ids and repeated rows are passed on.
+    may overlap. A null or empty text has no secrets, and a long one is scanned whole. Null ids and
+    repeated rows are passed on, other columns are ignored, and no rows give none.
     """
 
     @F.arrow_udf(from_arrow_type(_SECRETS))
@@ -126,8 +127,10 @@ class _Scanner:
         self._patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
         rules_by_keyword = defaultdict(set)
         for number, rule in enumerate(rules):
+            # Cut to one length, a rule's keywords are found in the order of their starts.
+            length = min(map(len, rule.keywords))
             for keyword in rule.keywords:
-                rules_by_keyword[_folded(keyword)].add(number)
+                rules_by_keyword[_folded(keyword[:length])].add(number)
         self._keywords = ahocorasick.Automaton()
         for keyword, numbers in rules_by_keyword.items():
             self._keywords.add_word(keyword, (len(keyword), numbers))
@@ -153,11 +156,10 @@ class _Scanner:
             position = max(position, end)
         return mask.join([*kept, text[position:]])
 
-    def _hits(self, text: str) -> list[tuple[int, int]]:
-        found = self._keywords.iter(_folded(text)) if len(self._keywords) else ()
-        return sorted(
-            (last + 1 - length, number) for last, (length, numbers) in found for number in numbers
-        )
+    def _hits(self, text: str) -> Iterator[tuple[int, int]]:
+        for last, (length, numbers) in self._keywords.iter(_folded(text)) if self._rules else ():
+            for number in numbers:
+                yield last + 1 - length, number
 
 
 @functools.lru_cache(maxsize=4)

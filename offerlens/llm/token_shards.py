@@ -92,7 +92,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
 
     `tokenizer_file` is read where this is called and sent to the executors. A null text is empty,
     so it has only the end id. Every row is written: null ids come first, and rows with equal ids
-    follow each other in the order of a hash of their text. No rows give an empty store.
+    follow each other in the order of a hash of their text. A long text stays in one shard.
+    Other columns are ignored, and no rows give an empty store.
     """
     if not 0 <= end_id < 2**24:
         raise ValueError(f"end_id must be a token id, but is {end_id}.")

@@ -63,7 +63,8 @@ def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
     """For every row: `doc_id`, `score` from 0 to 1, and `worst_window_start`, counted in words.
 
     The score is that of the text's worst window and depends on the text alone. A null text is
-    scored like an empty one. Null ids and repeated rows are passed on.
+    scored like an empty one. Of equally bad windows, the first is given. Null ids and repeated rows
+    are passed on, other columns are ignored, and no rows give none.
     """
     return runtime.texts_of(docs).select("doc_id", _judged(model)).select("doc_id", "judged.*")
 

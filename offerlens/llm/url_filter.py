@@ -76,7 +76,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     that blocks wins, and then the last by name. A rule with any other verdict is an error.
 
     The host follows the first `://`, with A-Z lower-cased, and nothing is decoded. A `url` that is
-    null or has no `://` has an empty host and path. Null ids and repeated rows are passed on.
+    null or has no `://` has an empty host and path. Null ids and repeated rows are passed on, other
+    columns are ignored, and no rows give none.
     """
     judged = _judged(pages.select("page_id", *_url_parts()), rules, default)
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")

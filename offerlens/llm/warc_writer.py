@@ -43,7 +43,8 @@ def write_warc(
     find them. Records are dated `captured_at`, by default now, and name their page in `Page-ID`.
 
     A null `html` is empty. Blanks and control characters in a URL are percent-encoded. Rows that
-    repeat the least id are all responses, and a page without an id is never referred to.
+    repeat the least id are all responses, and a page without an id is never referred to. Other
+    columns are ignored, and no rows give a folder without archives.
 
     A task's file gets its name when it is complete, so a lost executor leaves only a hidden draft.
     """

@@ -29,7 +29,7 @@ _WITHOUT_PUNCTUATION = np.array(
 
 
 class Features(NamedTuple):
-    """A ragged array that gives each word of a vocabulary its features, as hashes or row numbers."""
+    """A ragged array with the features of each word of a vocabulary, as hashes or row numbers."""
 
     values: np.ndarray
     offsets: np.ndarray

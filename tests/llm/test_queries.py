@@ -6,14 +6,16 @@ from collections import Counter
 from importlib import resources
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from offerlens.llm import queries, runtime
-from tests.builders import records
+from tests.builders import frame, records
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ascii_words
+from tests.llm.corpus import ODD_ROWS, ascii_words, with_clashing_columns
 from tests.llm.test_secret_scan import searched
 
 
@@ -27,14 +29,19 @@ def leaks(docs, folder):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.url_verdicts, queries.near_duplicate_groups, queries.language_model_scores]
+    ("query", "sql_file"),
+    [
+        (queries.url_verdicts, "url_verdicts.sql"),
+        (queries.near_duplicate_groups, "near_duplicate_groups.sql"),
+        (queries.language_model_scores, "unigram_scores.sql"),
+    ],
 )
-def test_a_query_agrees_with_its_sql(spark, sample_folder, query):
+def test_a_query_agrees_with_its_sql(spark, sample_folder, query, sql_file):
     with duckdb.connect() as connection:
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
         for table in ("documents", "pages"):
             connection.read_parquet(f"{sample_folder}/{table}.parquet").create_view(table)
-        statement = (resources.files(queries) / f"{query.__name__}.sql").read_text()
+        statement = (resources.files(queries) / sql_file).read_text()
         expected = connection.sql(statement).to_arrow_table()
     assert_same_rows(query(spark, sample_folder).select(expected.column_names).toArrow(), expected)
 
@@ -70,6 +77,16 @@ def test_secret_spans_are_counted_and_digested(spark, sample_folder):
         assert all(row[f"n_{kind}"] == kinds[kind] for kind in ("assign", "access", "hex"))
 
 
+def test_token_checksums_are_those_of_the_tokenizers_ids(spark, sample_folder, tokenizer_folder):
+    tokenizer = Tokenizer.from_file(str(tokenizer_folder / queries.TOKENIZER_FILE))
+    expected, start = [], 0
+    for doc in sorted(rows_of(sample_folder, "documents"), key=lambda doc: doc["doc_id"]):
+        ids = tokenizer.encode(doc["text"], add_special_tokens=False).ids + [queries.END_ID]
+        expected.append((doc["doc_id"], start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
+        start += len(ids)
+    assert sorted(queries.token_checksums(spark, sample_folder).collect()) == expected
+
+
 def test_all_copied_benchmark_items_are_found(spark, sample_folder):
     found = {
         (row.doc_id, row.item_id)
@@ -116,6 +133,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_folder):
     assert ids[5] == ids[4] and min(row["start"] for row in tokens) == 0
 
 
+def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, sample_folder):
+    rows = [(*row, [None, "", "web"][number % 3]) for number, row in enumerate(ODD_ROWS)]
+    docs = with_clashing_columns(frame(spark, rows, "doc_id long, text string, source string"))
+    *kept, tokens = (stage(spark, docs, sample_folder) for _, stage in corpus_pipeline.STAGES)
+    for result in kept:
+        assert result.columns == docs.columns and set() < set(result.collect()) <= set(
+            docs.collect()
+        )
+    assert tokens.count() == len(rows)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, sample_folder, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         empty = pq.read_table(f"{sample_folder}/{table}.parquet").slice(0, 0)
