@@ -4,15 +4,16 @@ Each stage takes a session, the documents that the stage before it kept, and the
 which it finds `labels` and `benchmark`. All but the last return documents with the columns that
 they were given. What a stage does with nulls, repeats and empty tables is stated on its operator.
 
-    spark-submit corpus_pipeline.py DATASET_FOLDER OUTPUT
+    spark-submit corpus_pipeline.py DATASET_FOLDER TOKEN_STORE
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.llm import decontamination, mixing, near_duplicates, queries, runtime, toxicity
-from offerlens.session import build_session
+from offerlens.session import build_session, work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token store, and list each document's place, length and checksum in it."""
-    return queries.stored_tokens(docs)
+    return queries.stored_tokens(docs, work_folder(spark, "tokens"))
 
 
 STAGES = [
@@ -52,19 +53,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's `documents`, each written as Parquet and read again."""
-    docs = queries.table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = runtime.store(stage(spark, docs, sf_dir), name)
-    return docs
+    return _through(STAGES, spark, sf_dir)
 
 
 def main() -> None:
-    """Run the pipeline on a dataset folder, and write the list of the stored documents."""
+    """Run the pipeline on a dataset folder, with the token store where the user wants it."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("dataset", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output", help="a new Parquet table for the list of the stored documents")
+    parser.add_argument("store", help="a new folder for the token store")
     arguments = parser.parse_args()
-    run(build_session(), arguments.dataset).write.parquet(arguments.output)
+    docs = _through(STAGES[:-1], build_session(), arguments.dataset)
+    stored = queries.stored_tokens(docs, arguments.store)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+def _through(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = queries.table(spark, sf_dir, "documents")
+    for name, stage in stages:
+        docs = runtime.store(stage(spark, docs, sf_dir), name)
+    return docs
 
 
 if __name__ == "__main__":
