@@ -1,7 +1,7 @@
 """Telling hidden rentals from outages among the offers that show as unavailable.
 
-Reports count every unavailable offer as utilised, although its host may just be offline. Nobody
-labels which is which, but machines with several offers give themselves away: an outage takes all
+Reports count every unavailable offer as utilised, although its host may just be offline. Hosts
+rarely say which it is, but machines with several offers give themselves away: an outage takes all
 of them off the market, a rental only one. Those witnessed spells teach what each kind looks like,
 and the spells without a witness are scored by their resemblance.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import market, utc
 from offerlens.functions.columns import named
+from offerlens.functions.text import keyword
 from offerlens.models.evaluation import ranking_quality
 from offerlens.operators.joins import broadcast_if_small
 from offerlens.operators.skew import salted_join
@@ -80,6 +81,23 @@ def held_out_quality(spells: DataFrame) -> float | None:
     return ranking_quality(scored, "pattern_rate", "host_online")
 
 
+def reported_quality(inferred: DataFrame, reports: DataFrame) -> float | None:
+    """How well `infer_hidden_rentals` ranks the causes in hosts' spot checks, which it never saw.
+
+    `reports` has `ts`, `offer_id` and a `cause`. Each meets its offer's spells of that day.
+    """
+    causes = reports.select(
+        "offer_id", "ts", *named(date=utc.date_of(), cause=keyword("cause"))
+    ).where("cause IN ('rental', 'outage')")
+    days = F.explode(F.sequence(utc.date_of("start_ts"), utc.date_of("end_ts")))
+    checked = (
+        causes.join(inferred.withColumn("date", days), ["offer_id", "date"])
+        .where("start_ts <= ts AND ts < end_ts")
+        .withColumn("is_rental", F.expr("int(cause = 'rental')"))
+    )
+    return ranking_quality(checked, "rental_probability", "is_rental")
+
+
 def corrected_utilization(offers: DataFrame) -> DataFrame:
     """Per model, `util_corrected`: the share of sightings that are rented or inferred to be.
 

@@ -15,6 +15,7 @@ from pytest import approx
 from offerlens.models import forecast, hidden_rentals, prices, rentals, segments
 from offerlens.models.evaluation import ranking_quality
 from offerlens.operators.timeline import STATES
+from offerlens.session import materialize
 from offerlens.sources.dataset import Dataset
 from tests.builders import frame, offer, records, tuples
 
@@ -238,3 +239,10 @@ def test_reported_and_assumed_utilization_go_by_the_flags_as_in_the_reports(spar
     assert 1 / 3 == model["util_visible"] < model["util_corrected"] < model[
         "util_off_market"
     ] == 2 / 3
+
+
+def test_inferred_rentals_agree_with_what_hosts_report(spark, sample, sample_folder):
+    spells = materialize(hidden_rentals.unavailable_spells(sample))
+    reports = spark.read.parquet(f"{sample_folder}/host_reports.parquet")
+    inferred = hidden_rentals.infer_hidden_rentals(spells)
+    assert hidden_rentals.reported_quality(inferred, reports) >= 0.8
