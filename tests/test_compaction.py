@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from offerlens.jobs import refresh
@@ -9,9 +10,11 @@ from offerlens.jobs.collector import collect_snapshots
 from offerlens.jobs.compaction import compact_history, stored_positions
 from offerlens.jobs.derived import read_daily_rollup
 from offerlens.jobs.history import append_snapshots, migrate_history
+from offerlens.plans import ingest, reference_sql, reports, tables
 from offerlens.schema import POLL_SCHEMA
 from offerlens.sources import files, history
 from tests.builders import at, data_files, frame, land, offer, poll, records, tuples
+from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stopped_at
 from tests.odd_data import LEGACY_SCHEMA
 from tests.reads import parquet_reads
@@ -112,3 +115,14 @@ def test_the_whole_flow_can_be_stopped_compacted_and_run_again(spark, tmp_path):
     ]
     daily = read_daily_rollup(spark, f"{output}/agg_gpu_daily")
     assert sorted(tuples(daily, "rented_offers", "available_offers")) == [(0, 1), (1, 2)]
+
+
+def test_the_whole_flow_reports_on_the_union_of_its_sources(spark, odd_folder, tmp_path):
+    whole_history = f"""
+        WITH migrated AS ({reference_sql(tables.migrate_offer_history)})
+        SELECT * FROM migrated
+        UNION ALL SELECT * FROM offers_incoming WHERE ts NOT IN (SELECT ts FROM migrated)
+        UNION ALL ({reference_sql(ingest.collect_snapshots)})"""
+    pq.write_table(run_sql(whole_history, odd_folder), tmp_path / "offers_raw.parquet")
+    expected = run_sql(reference_sql(reports.combined_report_export), tmp_path)
+    assert_same_rows(reports.collect_and_report(spark, odd_folder).toArrow(), expected)

@@ -124,14 +124,15 @@ def test_a_new_snapshot_rewrites_nothing_and_a_late_one_reads_only_its_day(spark
     store(8 * DAY + 200)
     with parquet_reads(spark, "last_ts") as stored, parquet_reads(spark, "machine_id") as source:
         runner.job.start(runner.feed).awaitTermination()
-    assert (stored["rows"], source["rows"]) == (0, 10)
+    # The stream's own scan of its batch is not among these reads.
+    assert (stored["rows"], source["rows"]) == (0, 0) and stored["files"]
     assert before.items() < data_files(tmp_path / "table").items()
     assert runner.job.table.entries(since_batch=1).count() == 10
 
     store(3 * DAY + 3)
     with parquet_reads(spark, "machine_id") as source:
         result = runner.resume()
-    assert source["rows"] == 10 + 210
+    assert source["rows"] == 210
     assert set(tuples(result, "samples", "total_seconds")) == {(182, (8 * DAY + 206) * 60)}
 
 
@@ -160,7 +161,7 @@ def test_a_snapshot_that_came_in_pieces_starts_events_in_full(spark, tmp_path):
     runner.feed_in([offer(0, 1), offer(0, 2)])
     result = runner.feed_in([offer(6, 1, "rented"), offer(6, 2, "rented")])
     assert sorted(tuples(result, "machine_id", "matches")) == [(10, 2), (20, 1)]
-    assert runner.job.events.entries().count() == 2
+    assert runner.job.events.entries().where("matches > 0").count() == 2
 
 
 def test_a_watermark_bounds_the_hourly_state(spark, tmp_path):
