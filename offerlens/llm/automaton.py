@@ -28,7 +28,7 @@ _LANE_TOKENS = 128
 class Smoothing(NamedTuple):
     """A history seen c times gives its shorter history the weight `strength * c ** growth`."""
 
-    strength: float = 16.0
+    strength: float = 10.0
     growth: float = 0.75
 
 
