@@ -6,9 +6,12 @@ WITH RECURSIVE words AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS shingle
-    FROM words WHERE len(w) > 0
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text
+    ) AS shingle
+    FROM (SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM words)
+    WINDOW text AS (PARTITION BY doc_id ORDER BY i)
+    QUALIFY i <= greatest(n - 3, 1)
 ),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 overlapping AS (
