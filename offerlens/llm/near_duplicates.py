@@ -170,10 +170,8 @@ def _components(
 
     placed = _with_root(candidates.select("a", "b").distinct(), roots, "a", "root_a")
     between = _with_root(placed, roots, "b", "root_b").where("root_a <> root_b").select("a", "b")
-    remaining = between.union(
-        prefix_filter.pairs_across(_with_root(entries, roots, "node", "root"))
-    )
-    links = confirmed(remaining)
+    completion = prefix_filter.pairs_across(_with_root(entries, roots, "node", "root"))
+    links = confirmed(between.union(completion))
     return roots if links.isEmpty() else connected_components(roots.union(links))
 
 
@@ -196,13 +194,12 @@ def _confirmed(
     if pairs.isEmpty():
         return pairs
     crowds = crowded_keys(pairs.selectExpr("explode(array(a, b)) AS node"), key_hash(["node"]))
-    for side, other in ("ab", "ba"):
+    for side, other in (("a", "b"), ("b", "a")):
         pairs = salted_join(pairs, sets.toDF(side, f"set_{side}"), [side], "inner", crowds, other)
     part, whole = threshold.as_integer_ratio()
     common, both = "size(array_intersect(set_a, set_b))", "(size(set_a) + size(set_b))"
-    return scratch.store(
-        pairs.where(f"{part + whole}L * {common} >= {part}L * {both}").select("a", "b")
-    )
+    similar = pairs.where(f"{part + whole}L * {common} >= {part}L * {both}")
+    return scratch.store(similar.select("a", "b"))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFrame:
@@ -211,7 +208,7 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataF
 
 
 def _least_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """`least_id` of the component, for each `digest` that has a document with another id."""
+    """The `least_id` of each `digest`'s component, if that has more than one row."""
     members = _with_root(nodes.select("node", "digest", "doc_id", "copies"), roots, "node", "root")
     linked = members.groupBy("root").agg(*named(least_id="min(doc_id)", size="sum(copies)"))
     return lookup_join(members, linked.where("size > 1"), ["root"]).select("digest", "least_id")
