@@ -9,8 +9,9 @@ Bodies are parsed once, where they lie. Which copy of a redelivered poll counts
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +27,7 @@ from offerlens.sources import files, history, tables
 logger = logging.getLogger(__name__)
 
 _COUNTS = ("available_rows", "rented_rows", "unavailable_rows", "total_rows")
-_LEDGER_SCHEMA = (
+_LEDGER_COLUMNS = (
     "poll_id bigint, ts timestamp, available_rows bigint, rented_rows bigint, "
     "unavailable_rows bigint, total_rows bigint, batch_id string, snapshot_date date"
 )
@@ -53,7 +54,7 @@ class Collector:
             parsed.groupBy("poll_id", "ts", "copy", "reason")
             .agg(*rows_by_search(), *named(total_rows="count_if(NOT is_poll)"))
             .groupBy("poll_id")
-            .agg(F.min(F.struct("copy", "ts", "reason", *_COUNTS)).alias("first"))
+            .agg(F.min(F.struct("reason", "copy", "ts", *_COUNTS)).alias("first"))
             .select("poll_id", "first.*")
         )
         kept = lookup_join(parsed, copies.select("copy"), ["copy"], "semi")
@@ -75,7 +76,7 @@ class Collector:
 
     def stored_polls(self) -> DataFrame:
         """Every stored poll with the available, rented, unavailable and total rows it added."""
-        return self._completed(F.lit(True)).select("poll_id", "ts", *_COUNTS)
+        return self._completed().select("poll_id", "ts", *_COUNTS)
 
     def rejected_polls(self) -> DataFrame:
         """The quarantined polls as they landed, with the reason."""
@@ -101,22 +102,20 @@ class Collector:
             return polls
         landed = materialize(polls.select("poll_id", utc.date_of().alias("date")).distinct())
         dates = tables.partition_values(landed.where("date IS NOT NULL"), "date")
-        stored = landed.join(self._completed(F.col("snapshot_date").isin(dates)), "poll_id", "semi")
+        stored = landed.join(self._completed(dates), "poll_id", "semi")
         return lookup_join(polls, stored.select("poll_id"), ["poll_id"], "anti")
 
-    def _completed(self, on_dates: Column) -> DataFrame:
-        """The ledger's entries of some dates whose rows, if any, have reached the table."""
-        ledger = tables.read_or_empty(self.spark, self._ledger_path, _LEDGER_SCHEMA).where(on_dates)
+    def _completed(self, dates: list[date] | None = None) -> DataFrame:
+        """The ledger's entries, of some `dates` or all, whose rows have reached the table."""
+        schema, folder = StructType.fromDDL(_LEDGER_COLUMNS), ["snapshot_date", "batch_id"]
+        ledger = history.read_dates(self.spark, self._ledger_path, schema, dates)
         arrived = (
-            history.batch_folders(self.spark, self.table)
+            history.batch_folders(self.spark, self.table, dates)
             .union(history.absorbed_batches(self.spark, self.table))
-            .where(on_dates)
             .distinct()
+            .withColumn("arrived", F.lit(True))
         )
-        marked = lookup_join(
-            ledger, arrived.withColumn("arrived", F.lit(True)), arrived.columns, "left"
-        )
-        return marked.where("arrived OR total_rows = 0")
+        return lookup_join(ledger, arrived, folder, "left").where("arrived OR total_rows = 0")
 
 
 def collect_snapshots(

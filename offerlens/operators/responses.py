@@ -46,7 +46,7 @@ def check_polls(polls: DataFrame) -> DataFrame:
     only with exactly one valid response to each. The reason is its first error, else 'incomplete';
     a damaged record without id or time is 'unidentified'.
 
-    A rejected poll keeps its `responses`. An accepted one has them `opened`, for `poll_offers`.
+    A rejected poll keeps its `responses`. An accepted one has them `opened`, for `parse_polls`.
     """
     reason = f"""CASE WHEN poll_id IS NULL OR ts IS NULL THEN 'unidentified'
         WHEN size(failures) > 0 THEN failures[0].error

@@ -8,7 +8,8 @@ reader of one cohort skips most of each.
 
 import re
 import uuid
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,10 +87,23 @@ def write_in_order(placed: DataFrame, path: str) -> None:
     tables.replace_partitions(ordered, path, _PARTITIONS, rebalance=False)
 
 
-def batch_folders(spark: SparkSession, path: str) -> DataFrame:
-    """The `snapshot_date` and `batch_id` of each folder of the table. No column is read for it."""
+def read_dates(
+    spark: SparkSession, path: str, schema: StructType, dates: Iterable[date] | None = None
+) -> DataFrame:
+    """Some `dates` of a table that is stored by `snapshot_date`, without listing the others."""
+    if dates is None:
+        return tables.read_or_empty(spark, path, schema)
+    present = sorted(set(map(str, dates)).intersection(_stored_dates(spark, path)))
+    if not present:
+        return tables.empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/snapshot_date={day}" for day in present))
+
+
+def batch_folders(spark: SparkSession, path: str, dates: Iterable[date] | None = None) -> DataFrame:
+    """The `snapshot_date` and `batch_id` of the table's folders. No column is read for them."""
     schema = StructType(list(DATED_SCHEMA)).add("batch_id", "string")
-    return tables.read_or_empty(spark, path, schema).select(*_PARTITIONS).distinct()
+    return read_dates(spark, path, schema, dates).select(*_PARTITIONS).distinct()
 
 
 def absorbed_batches(spark: SparkSession, path: str) -> DataFrame:
