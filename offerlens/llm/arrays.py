@@ -25,10 +25,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """`arange(start, start + length)` for every pair, end to end."""
+    if not lengths.all():
+        starts, lengths = starts[lengths > 0], lengths[lengths > 0]
     offsets = offsets_of(lengths)
-    positions = np.repeat(starts - offsets[:-1], lengths)
-    positions += np.arange(offsets[-1])
-    return positions
+    steps = np.ones(offsets[-1], np.int64)
+    steps[offsets[:-1]] = np.diff(starts - offsets[:-1], prepend=1) + 1
+    return np.cumsum(steps, out=steps)
 
 
 def run_offsets(values: np.ndarray) -> np.ndarray:

@@ -16,7 +16,8 @@ from offerlens.llm.words import split_words
 # A remembered word takes about 40 bytes.
 MAX_REMEMBERED_WORDS = 2_000_000
 
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 64
+_SEPARATOR = " ~ "
 _PROBE_WORDS = ("It", "'s", "42", "7", "--", "!", "Été", "e", "́x", "語", "end.")
 
 
@@ -50,7 +51,7 @@ class Encoder:
         return self._ids[ranges(starts[words.ids], lengths)], offsets_of(lengths)[words.offsets]
 
     def _remember(self, vocabulary: pa.Array) -> np.ndarray:
-        """Each word's place in the memory. Frequent words come early, so the later half is let go."""
+        """Each word's place in the memory. When it is full, the later half is let go."""
         if len(self._words) > MAX_REMEMBERED_WORDS:
             kept = MAX_REMEMBERED_WORDS // 2
             self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
@@ -61,12 +62,29 @@ class Encoder:
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = vocabulary.take(unknown)
-        ids, offsets = self._tokenize(new_words.to_numpy(zero_copy_only=False).tolist())
+        ids, offsets = self._tokenize_words(new_words.to_numpy(zero_copy_only=False).tolist())
         self._words = pa.concat_arrays([self._words, new_words])
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
         return entries
 
+    def _tokenize_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_tokenize`, but many words share a text, since a text costs more than a word."""
+        separator = self._tokenize([_SEPARATOR])[0]
+        parts, lengths = [separator[:0]], [np.empty(0, np.int64)]
+        for first in range(0, len(words), _TEXTS_AT_ONCE):
+            some = words[first : first + _TEXTS_AT_ONCE]
+            ids = self._tokenize([_SEPARATOR.join(["", *some, ""])])[0]
+            is_separator = ids == (separator[0] if len(separator) == 1 else -1)
+            offsets = np.flatnonzero(is_separator)
+            if len(offsets) == len(some) + 1:
+                ids, offsets = ids[~is_separator], offsets - np.arange(len(offsets))
+            else:
+                ids, offsets = self._tokenize(some)
+            parts.append(ids)
+            lengths.append(offsets[1:] - offsets[:-1])
+        return np.concatenate(parts), offsets_of(np.concatenate(lengths))
+
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts, lengths = [np.empty(0, self._id_type)], []
         for first in range(0, len(texts), _TEXTS_AT_ONCE):

@@ -1,8 +1,8 @@
 """Re-Pair grammar compression of token ids (Larsson and Moffat, 1999).
 
 The most frequent pairs of neighbouring symbols are replaced by new symbols, again and again. One
-pass replaces all pairs whose counts are near the highest, in the order of their counts, so a long
-sequence needs a few passes instead of one per rule.
+pass replaces many pairs, in the order of their counts, so a long sequence needs a few passes
+instead of one per rule. Counts fall steeply with rank, so each pass takes four times as many pairs.
 """
 
 from dataclasses import dataclass
@@ -15,8 +15,8 @@ from offerlens.llm.arrays import GOLDEN, offsets_of, ranges, run_offsets
 # A rule takes the room of up to four symbols, and saves one each time it is used.
 MIN_USES = 5
 
-_PASS_SPREAD = 8
-_PASS_RULES = 2**15
+_FIRST_PASS_PAIRS = 256
+_MAX_PASS_PAIRS = 2**15
 _SLOT_BITS = 18
 _UNRANKED = np.iinfo(np.uint16).max
 
@@ -76,13 +76,15 @@ def compress(ids: np.ndarray, terminals: int) -> Grammar:
     """Replace pairs until none is worth a rule, or until the symbol type has no value left."""
     sequence = ids.astype(symbol_type(terminals))
     rules, widths = np.empty((0, 2), sequence.dtype), np.ones(terminals, "<u4")
+    wanted = _FIRST_PASS_PAIRS
     while len(sequence) > MIN_USES and (room := 256**sequence.itemsize - len(widths)):
         pairs = _pairs(sequence)
-        frequent = _frequent(pairs, min(room, _PASS_RULES))
+        frequent, wanted = _frequent(pairs, wanted), min(4 * wanted, _MAX_PASS_PAIRS)
         if not len(frequent):
             break
         places, ranks = _replacements(pairs, frequent)
         is_worthwhile = np.bincount(ranks, minlength=len(frequent)) > 1
+        is_worthwhile &= np.cumsum(is_worthwhile) <= room
         new_rules = frequent[is_worthwhile].view(sequence.dtype).reshape(-1, 2)
         new_symbols = (len(widths) - 1 + np.cumsum(is_worthwhile)).astype(sequence.dtype)
         is_replaced = is_worthwhile[ranks]
@@ -107,11 +109,11 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
 def _frequent(pairs: np.ndarray, most: int) -> np.ndarray:
     """The pairs for one pass, the most frequent first. Ties are in no order of the text's own."""
     ordered = np.sort(pairs)
-    edges = run_offsets(ordered)
-    counts = np.diff(edges)
-    chosen = np.flatnonzero(counts >= max(MIN_USES, counts.max() // _PASS_SPREAD))
-    values = ordered[edges[chosen]]
-    return values[np.lexsort((_slots(values), -counts[chosen]))[:most]]
+    surplus = ordered[MIN_USES - 1 :]
+    surplus = surplus[surplus == ordered[: len(surplus)]]
+    edges = run_offsets(surplus)
+    values = surplus[edges[:-1]]
+    return values[np.lexsort((_slots(values), -np.diff(edges)))[:most]]
 
 
 def _replacements(pairs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,12 @@ def ids_of(row):
 
 
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(st.integers(0, 2), max_size=40), st.integers(1, 30), st.sampled_from([3, 70_000]), st.data())
+@given(
+    st.lists(st.integers(0, 2), max_size=40),
+    st.integers(1, 30),
+    st.sampled_from([3, 70_000]),
+    st.data(),
+)
 def test_any_range_of_a_compressed_sequence_comes_back(motif, repeats, terminals, data):
     ids = np.array(motif * repeats, np.int64)
     compressed = grammar.compress(ids, terminals)
@@ -52,12 +57,15 @@ def test_repetition_shrinks_to_a_few_symbols_and_rules_stop_when_symbols_run_out
     assert len(crowded.rules) == 4096 and np.array_equal(crowded.expand(), noise)
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_the_encoder_agrees_with_the_tokenizer(tokenizer_folder, monkeypatch, name, by_word):
     monkeypatch.setattr(encoding, "MAX_REMEMBERED_WORDS", 300)
     tokenizer = Tokenizer.from_file(str(tokenizer_folder / name))
     encoder, dice = encoding.Encoder(tokenizer.to_str()), random.Random(1)
-    pieces = [*"aeΣİß1.'! \t\n\x0b\x1c\x85\u00a0\u2028\u0301\u0338語😀\x00", "'s", "<|endoftext|>"]
+    pieces = [*"aeΣİß1.'! \t\n\x0b\x1c\x85\u00a0\u2028\u0301\u0338語😀\x00", "'s"] * 9
+    pieces += ["<|endoftext|>", "~"]
     assert encoder.works_by_word == by_word
     for _ in range(6):
         texts = ["".join(dice.choices(pieces, k=dice.randint(0, 30))) for _ in range(100)]
@@ -66,7 +74,9 @@ def test_the_encoder_agrees_with_the_tokenizer(tokenizer_folder, monkeypatch, na
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
-def test_all_rows_come_back_in_the_order_of_their_ids(spark, tmp_path, tokenizer_file, small_batches):
+def test_all_rows_come_back_in_the_order_of_their_ids(
+    spark, tmp_path, tokenizer_file, small_batches
+):
     rows = ODD_ROWS + [(100 + i * 37 % 61, prose(i)) for i in range(61)]
     docs, store = with_clashing_columns(documents(spark, rows)), str(tmp_path / "a store")
     write_tokens(docs, store, tokenizer_file, end_id=1)
@@ -88,7 +98,9 @@ def test_all_rows_come_back_in_the_order_of_their_ids(spark, tmp_path, tokenizer
 
 def test_a_shard_is_read_without_spark_and_damage_is_noticed(spark, tmp_path, tokenizer_file):
     store = tmp_path / "store"
-    write_tokens(documents(spark, [(1, "one two " * 900), (2, "three")]), str(store), tokenizer_file, 1)
+    write_tokens(
+        documents(spark, [(1, "one two " * 900), (2, "three")]), str(store), tokenizer_file, 1
+    )
     [file] = store.glob("*.tokens")
     content = file.read_bytes()
     assert len(content) < 300
