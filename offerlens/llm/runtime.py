@@ -1,6 +1,9 @@
 """What the corpus operators need from the cluster: their code on it, and its shared storage."""
 
+import ctypes
+import functools
 import io
+import platform
 import uuid
 import weakref
 import zipfile
@@ -8,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +33,10 @@ _TABLE_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
 }
 
+# Parameters of glibc's mallopt: the freed bytes to keep, and from what size a block is mapped.
+_M_TRIM_THRESHOLD = -1
+_M_MMAP_THRESHOLD = -3
+
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -49,6 +57,20 @@ def prepare(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+@functools.cache
+def reuse_freed_memory() -> None:
+    """Let a Python worker keep one batch's temporary arrays for the next.
+
+    By default they go back to the system. On a virtual machine, faulting them in again can cost
+    more than the work done on them.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        mallopt = ctypes.CDLL(None).mallopt
+        mallopt(_M_TRIM_THRESHOLD, 64 * BATCH_BYTES)
+        mallopt(_M_MMAP_THRESHOLD, 8 * BATCH_BYTES)
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """`doc_id`, `text` and `more`, ready for Python tasks. A null text is empty."""
     prepare(docs.sparkSession)

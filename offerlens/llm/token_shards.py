@@ -163,6 +163,7 @@ def _write_file(
     """Write each batch as a shard, and list them with their starts within the file."""
     if (first := next(batches, None)) is None:
         return
+    runtime.reuse_freed_memory()
     part = TaskContext.get().partitionId()
     name = f"part-{part:06}-{uuid.uuid4().hex}.tokens"
     system, location = runtime.file_system(folder)
@@ -190,6 +191,7 @@ def _write_file(
 def _read_shards(
     folder: str, doc_ids: tuple[int, int] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    runtime.reuse_freed_memory()
     system, location = runtime.file_system(folder)
     for entry in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
         with system.open_input_file(f"{location}/{entry['file']}") as file:
