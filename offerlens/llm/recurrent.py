@@ -126,9 +126,8 @@ class Adam:
         """Move every weight against its gradient, by about `rate` at most."""
         self._steps += 1
         rate *= (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        for weights, slope, mean, square in zip(
-            self._network, gradient, self._means, self._squares
-        ):
+        moments = zip(self._means, self._squares)
+        for weights, slope, (mean, square) in zip(self._network, gradient, moments):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             weights -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -106,9 +106,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     originals = (
         lookup_join(pages.where(~is_revisit), wanted, ["record_id"], "semi")
         .selectExpr(
-            "record_id AS refers_to", *(
-                f"{name} AS original_{name}" for name in ("page_id", *fetched)
-            )
+            "record_id AS refers_to",
+            *(f"{name} AS original_{name}" for name in ("page_id", *fetched)),
         )
         .dropDuplicates(["refers_to"])
     )
@@ -137,9 +136,8 @@ def _reachable(archives: DataFrame, candidates: DataFrame, split_bytes: int) ->
         further = reached.join(hops, ["file", "offset"]).selectExpr("file", "target AS offset")
         reached = materialize(reached.union(further).distinct())
         halfway = hops.selectExpr("file", "offset AS origin", "target AS offset")
-        hops = halfway.join(hops, ["file", "offset"]).selectExpr(
-            "file", "origin AS offset", "target"
-        )
+        doubled = halfway.join(hops, ["file", "offset"])
+        hops = doubled.selectExpr("file", "origin AS offset", "target")
     return reached
 
 
@@ -158,9 +156,8 @@ def _candidates(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             file.seek(split["start"])
             for match in re.finditer(re.escape(magic), file.read(split_bytes + len(magic) - 1)):
                 offset = split["start"] + match.start()
-                if record := parse_record(
-                    file, offset, split["size"], compressed, with_block=False
-                ):
+                record = parse_record(file, offset, split["size"], compressed, with_block=False)
+                if record:
                     found.append((offset, record.successor))
         offsets, successors = np.array(found, np.int64).reshape(-1, 2).T
         *_, last = _jumps(offsets, successors)

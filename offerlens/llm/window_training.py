@@ -97,11 +97,7 @@ class _Training:
 
     def result(self) -> Classifier:
         """The classifier, without the features that have shrunk to nothing."""
-        alive = (embedding.vectors.any(axis=1) for embedding in self._embeddings)
-        kept = (
-            Embedding(e.hashes[rows], e.vectors[rows]) for e, rows in zip(self._embeddings, alive)
-        )
-        return Classifier(tuple(kept), self._network)
+        return Classifier(tuple(map(_without_zeros, self._embeddings)), self._network)
 
     def constant(self, probability: float) -> Classifier:
         """A classifier that gives every text the same probability."""
@@ -111,9 +107,8 @@ class _Training:
 
     def _descend(self, table: np.ndarray, rows: Features, slopes: np.ndarray, pace: float) -> None:
         per_feature = np.repeat(slopes, np.diff(rows.offsets), axis=0)
-        table -= pace * self._settings.embedding_rate * _row_sums(
-            rows.values, per_feature, len(table)
-        )
+        gradient = _row_sums(rows.values, per_feature, len(table))
+        table -= pace * self._settings.embedding_rate * gradient
         lengths = np.sqrt(np.einsum("ij,ij->i", table, table)) + 1e-12
         table *= np.maximum(1 - pace * self._settings.shrinkage / lengths, 0)[:, None]
 
@@ -121,9 +116,8 @@ class _Training:
         """The direction in which a word's vector raises the untrained network's logit most."""
         blank = np.zeros((windows.WINDOW_WORDS, inputs, 1), np.float32)
         _, trace = recurrent.forward(self._network, blank, training=True)
-        slope = recurrent.gradients(
-            self._network, trace, np.ones(1, np.float32)
-        )[1].sum(axis=(0, 2))
+        _, d_inputs = recurrent.gradients(self._network, trace, np.ones(1, np.float32))
+        slope = d_inputs.sum(axis=(0, 2))
         return slope / np.linalg.norm(slope)
 
     def _first_embedding(self, features: Features, uphill: np.ndarray) -> Embedding:
@@ -141,6 +135,11 @@ class _Training:
         return Embedding(hashes[chosen], vectors.astype(np.float32))
 
 
+def _without_zeros(embedding: Embedding) -> Embedding:
+    is_used = embedding.vectors.any(axis=1)
+    return Embedding(embedding.hashes[is_used], embedding.vectors[is_used])
+
+
 def _row_sums(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     sums = [np.bincount(rows, column, count) for column in values.T]
     return np.column_stack(sums).astype(np.float32)

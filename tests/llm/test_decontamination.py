@@ -44,9 +44,8 @@ def test_both_bit_parallel_distances_agree_with_the_table():
     padded, windows = (
         np.array([list(s.ljust(64).encode()) for s in side]) for side in (patterns, texts)
     )
-    assert closest_distances(
-        padded, np.array(list(map(len, patterns))), windows
-    ).tolist() == expected
+    lengths = np.array(list(map(len, patterns)))
+    assert closest_distances(padded, lengths, windows).tolist() == expected
     for pattern, text in zip(patterns, texts):
         distance, start, end = closest_span(pattern * 2, text)
         assert distance == least_distance(pattern * 2, text) == least_distance(

@@ -53,13 +53,11 @@ def test_the_likeness_of_empty_disjoint_moved_and_repeated_paragraphs(spark):
 
 def test_a_null_tree_compares_as_null(spark):
     trees = fingerprint_documents(documents(spark, [(1, "a")]))
-    assert trees.select(
-        compare_trees("tree", F.expr("IF(doc_id < 0, tree, NULL)"))
-    ).first()[0] is None
+    missing = F.expr("IF(doc_id < 0, tree, NULL)")
+    assert trees.select(compare_trees("tree", missing)).first()[0] is None
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_every_row_gets_a_fingerprint(spark, rows):
-    assert fingerprint_documents(
-        documents(spark, rows)
-    ).where("fingerprint > ''").count() == len(rows)
+    fingerprinted = fingerprint_documents(documents(spark, rows))
+    assert fingerprinted.where("fingerprint > ''").count() == len(rows)

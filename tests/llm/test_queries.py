@@ -58,9 +58,8 @@ def test_the_mix_shares_all_words_by_rotating_weights(spark, sample_folder):
         assert own[0]["target"] == pytest.approx(
             sum(sizes.values()) * weight / sum(weights.values())
         )
-        assert abs(
-            sum(r["taken"] for r in own) - own[0]["target"]
-        ) <= max(r["size"] for r in own) / 2
+        taken, longest = sum(row["taken"] for row in own), max(row["size"] for row in own)
+        assert abs(taken - own[0]["target"]) <= longest / 2
 
 
 def test_secret_spans_are_counted_and_digested(spark, sample_folder):

@@ -51,9 +51,8 @@ def in_base(number, alphabet):
 
 def checked_token(prefix):
     body, digits = "MadeUpForTheTest" + "Z" * 14, string.digits + string.ascii_uppercase
-    return prefix + body + in_base(
-        zlib.crc32(body.encode()), digits + string.ascii_lowercase
-    ).zfill(6)
+    checksum = in_base(zlib.crc32(body.encode()), digits + string.ascii_lowercase)
+    return prefix + body + checksum.zfill(6)
 
 
 def wallet_key():

@@ -29,9 +29,8 @@ def text(doc_id):
 
 
 def scores(spark, model, texts):
-    return toxicity.score_toxicity(
-        documents(spark, list(enumerate(texts))), model
-    ).orderBy("doc_id").collect()
+    docs = documents(spark, list(enumerate(texts)))
+    return toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()
 
 
 @pytest.fixture(scope="module")
@@ -91,9 +90,8 @@ def test_characters_carry_over_to_unseen_spellings(spark, model):
 
 def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (None, text(5)), (6, text(10))]))
-    assert toxicity.score_toxicity(docs, model).where(
-        "score BETWEEN 0 AND 1"
-    ).count() == docs.count()
+    scored = toxicity.score_toxicity(docs, model)
+    assert scored.where("score BETWEEN 0 AND 1").count() == docs.count()
     kept = toxicity.drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert unordered(kept.select("doc_id", "text")) == unordered(ODD_ROWS)

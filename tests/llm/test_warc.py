@@ -28,14 +28,12 @@ def test_odd_pages_come_back_whole(spark, tmp_path, compressed):
         (page_id, None if page_id == 1 else f"a://é/{page_id}", html) for page_id, html in ODD_ROWS
     ]
     folder = str(tmp_path / "web archive")
-    assert write_warc(
-        with_clashing_columns(pages(spark, rows)), folder, compressed=compressed
-    ) == len(rows)
+    written = write_warc(with_clashing_columns(pages(spark, rows)), folder, compressed=compressed)
+    assert written == len(rows)
     back = resolve_revisits(read_warc(spark, folder, split_bytes=50_000))
     payloads = [(page_id, url, (html or "").encode()) for page_id, url, html in rows]
-    assert unordered(
-        tuples(back, "page_id", "url", "payload", "payload_bytes", "payload_digest")
-    ) == unordered(
+    found = tuples(back, "page_id", "url", "payload", "payload_bytes", "payload_digest")
+    assert unordered(found) == unordered(
         (*page, len(page[2]), base64.b32encode(hashlib.sha1(page[2]).digest()).decode())
         for page in payloads
     )
@@ -60,9 +58,8 @@ def test_equal_payloads_revisit_the_least_id_unless_they_are_small(spark, tmp_pa
     )
     assert {row.url for row in back.collect()} == {"a://b%20c%0D%0APage-ID:%209"}
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz"))
-    assert stored.startswith(
-        b"WARC/1.1\r\nWARC-Type: warcinfo\r\n"
-    ) and stored.count(b"long enough") == 2
+    assert stored.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
+    assert stored.count(b"long enough") == 2
 
 
 @pytest.mark.parametrize(
