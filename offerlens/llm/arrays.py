@@ -10,6 +10,8 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_STEPS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
 
+_LARGE_COUNT = 255
+
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values mapped one to one, so that every bit depends on all others."""
@@ -61,3 +63,19 @@ def raw_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type | str) -> np.ndarray:
     """The values of a column made by `to_binary`, end to end."""
     return raw_bytes(column)[0].view(dtype)
+
+
+def pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Two binary columns for mostly small numbers: a byte for each, and the few larger ones."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "counts": to_binary(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), offsets),
+        "large_counts": to_binary(counts[large].astype(np.int64), large.searchsorted(offsets)),
+    }
+
+
+def unpack_counts(rows: pa.Table) -> np.ndarray:
+    """The numbers in the columns of `pack_counts`, end to end."""
+    counts = from_binary(rows["counts"], np.uint8).astype(np.int64)
+    counts[counts == _LARGE_COUNT] = from_binary(rows["large_counts"], np.int64)
+    return counts

@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm import runtime
-from offerlens.llm.arrays import GOLDEN, from_binary, raw_bytes, run_offsets, to_binary
+from offerlens.llm.arrays import (
+    GOLDEN,
+    from_binary,
+    pack_counts,
+    raw_bytes,
+    run_offsets,
+    to_binary,
+    unpack_counts,
+)
 from offerlens.llm.automaton import END, Smoothing, build_automaton, distinct_ngrams
 from offerlens.llm.words import split_words
 from offerlens.operators.skew import shuffle_partitions
@@ -31,8 +39,8 @@ _BLOCK = (
     "doc_ids array<long>, trains array<boolean>, tokens binary, token_hashes binary, "
     "n_tokens long, train_tokens long"
 )
-_REQUEST = "shard int, block long, hashes binary, counts binary"
-_REPLY = "shard int, block long, counts binary, known long"
+_REQUEST = "shard int, block long, hashes binary, counts binary, large_counts binary"
+_REPLY = "shard int, block long, counts binary, large_counts binary, known long"
 _SCORE = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -53,6 +61,7 @@ def score_documents(
 
     A null text is empty, and has only the end token. A null `trains` holds the row out. Repeated
     rows count each time, and null ids are passed on. Without any training text, all scores are 0.
+    Long texts are scored whole, other columns are ignored, and no rows give none.
     """
     if order < 1 or smoothing.strength <= 0:
         raise ValueError("The order and the strength of the smoothing must be positive.")
@@ -97,6 +106,7 @@ def _corpus_counts(blocks: DataFrame, length: int, all_tokens: int) -> DataFrame
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch as one row, with its texts as one stream of numbers into `token_hashes`."""
+    runtime.reuse_freed_memory()
     for batch in batches:
         words = split_words(pc.ascii_lower(batch["text"]))
         sizes = words.counts + 1
@@ -114,6 +124,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _stream(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's tokens, their hashes, and the positions of the ends around its texts."""
+    runtime.reuse_freed_memory()
     tokens = from_binary(block["tokens"], np.int32)
     return tokens, from_binary(block["token_hashes"], np.uint64), np.flatnonzero(tokens == END)
 
@@ -133,25 +144,26 @@ def _requests(
                 "shard": owners[edges[:-1]],
                 "block": pa.repeat(block["block"][0], len(edges) - 1),
                 "hashes": to_binary(hashes, edges),
-                "counts": to_binary(counts, edges),
+                **pack_counts(counts, edges),
             }
         )
 
 
 def _replies(requests: pa.Table) -> pa.Table:
     """Answer a shard's requests. Its number of `known` n-grams stands in the first reply."""
+    runtime.reuse_freed_memory()
     content, byte_offsets = raw_bytes(requests["hashes"])
     hashes = content.view(np.uint64)
     ascending = hashes.argsort()
     edges = run_offsets(hashes[ascending])
-    totals = np.add.reduceat(from_binary(requests["counts"], np.int64)[ascending], edges[:-1])
+    totals = np.add.reduceat(unpack_counts(requests)[ascending], edges[:-1])
     answers = np.empty(len(hashes), np.int64)
     answers[ascending] = np.repeat(totals, np.diff(edges))
     return pa.table(
         {
             "shard": requests["shard"],
             "block": requests["block"],
-            "counts": to_binary(answers, byte_offsets // hashes.itemsize),
+            **pack_counts(answers, byte_offsets // hashes.itemsize),
             "known": (np.arange(len(requests)) == 0) * np.count_nonzero(totals),
         }
     )
@@ -169,7 +181,7 @@ def _score_block(
     ngrams = [distinct_ngrams(tokens, token_hashes, length) for length in range(1, order + 1)]
     in_order = replies.sort_by([("length", "ascending"), ("shard", "ascending")])
     cuts = np.cumsum([len(of_length.hashes) for of_length in ngrams[:-1]], dtype=np.int64)
-    counts = np.split(from_binary(in_order["counts"], np.int64), cuts)
+    counts = np.split(unpack_counts(in_order), cuts)
     unigram_total = train_tokens + vocabulary + 1
     automaton = build_automaton(tokens, ngrams, counts, unigram_total, smoothing)
     token_counts, starts = counts[0][ngrams[0].at[1:]], ends[:-1]
