@@ -55,4 +55,12 @@ def work_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where they survive lost executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    plan = kept._jdf.queryExecution()
+    if plan.analyzed().stats().sizeInBytes() < 2**63:
+        return kept
+    # A checkpoint inherits its plan's estimated size, and joins multiply those. In a loop the
+    # number would gain digits exponentially until planning stalls, so an absurd one is dropped.
+    session = rows.sparkSession
+    bare = session._jsparkSession.internalCreateDataFrame(plan.toRdd(), kept._jdf.schema(), False)
+    return DataFrame(bare, session)

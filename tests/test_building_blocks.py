@@ -13,6 +13,7 @@ from offerlens.operators.ordering import rank_by_share
 from offerlens.operators.quantiles import distribution
 from offerlens.operators.requests import request_clearing_prices
 from offerlens.schema import REQUEST_SCHEMA
+from offerlens.session import materialize
 from tests.builders import at, frame, offer, records, tuples
 
 QUANTILES = {"least": 0, "low": 0.1, "middle": 0.5, "high": 0.9, "most": 1}
@@ -74,6 +75,14 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, width, strategy):
     assert strategy in joined._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+def test_size_estimates_do_not_compound_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = materialize(rows.join(rows.toDF("id"), "id"))
+    assert sorted(tuples(rows)) == [(0,), (1,), (2,)]
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+
+
 def test_rank_by_share_equals_a_global_rank(spark):
     shares = [0.0, 1.0, 1.0, 0.5, 0.5 + 1e-12, 0.5, *(n / 37 for n in range(37))]
     ranked = rank_by_share(frame(spark, [(s,) for s in shares], "share double"), "share", "place")
