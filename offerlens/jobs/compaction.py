@@ -73,10 +73,9 @@ def _dealt_to_files(rows: DataFrame, slots: DataFrame, rows_per_file: int) -> Da
     )
     lot = "xxhash64(offer_id, machine_id, origin)"
     file_no = f"(first + pmod({lot}, count)) DIV {rows_per_file}"
+    slotted = rows.select("*", *named(slot=_SLOT, origin="spark_partition_id()"))
     return (
-        lookup_join(
-            rows.select("*", *named(slot=_SLOT, origin="spark_partition_id()")), starts, ["slot"]
-        )
+        lookup_join(slotted, starts, ["slot"])
         .withColumn("batch_id", F.expr(f"format_string('{_BATCH_PREFIX}%06d', {file_no})"))
         .select(*OFFER_COLUMNS, "snapshot_date", "batch_id")
         .repartition("snapshot_date", "batch_id")

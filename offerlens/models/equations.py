@@ -30,6 +30,8 @@ MAX_ITERATIONS = 1000
 
 # An unknown whose diagonal has cancelled to less than this is free, and is set to 0.
 _ZERO_PIVOT = 1e-9
+_DIAGONAL = "sum(IF(i = j, v, 0))"
+_INVERSE = f"IF({_DIAGONAL} > {_ZERO_PIVOT}, 1 / {_DIAGONAL}, 0)"
 
 
 class NotConvergedError(ArithmeticError):
@@ -54,20 +56,12 @@ def solve(system: DataFrame) -> DataFrame:
     return solution
 
 
-def _diagonal() -> str:
-    return "sum(IF(i = j, v, 0))"
-
-
-def _inverse() -> str:
-    return f"IF({_diagonal()} > {_ZERO_PIVOT}, 1 / {_diagonal()}, 0)"
-
-
 def _pivots(system: DataFrame) -> DataFrame:
     """The unknowns that have fewer neighbours than each of those, so that no two are neighbours."""
     matrix = system.where(f"j <> {RIGHT_SIDE}")
     sparse = materialize(
         matrix.groupBy("i")
-        .agg(*named(degree="count(*) - 1", inverse=_inverse()))
+        .agg(*named(degree="count(*) - 1", inverse=_INVERSE))
         .where(f"degree <= {MAX_NEIGHBOURS}")
     )
     others = sparse.selectExpr("i AS j", "degree AS other_degree")
@@ -103,14 +97,13 @@ def _iterate(system: DataFrame) -> DataFrame:
     matrix = system.where(f"j <> {RIGHT_SIDE}")
     state = (
         system.groupBy("i")
-        .agg(*named(inverse=_inverse(), residual=f"sum(IF(j = {RIGHT_SIDE}, v, 0))"))
+        .agg(*named(inverse=_INVERSE, residual=f"sum(IF(j = {RIGHT_SIDE}, v, 0))"))
         .selectExpr("*", "0D AS x", "residual * inverse AS direction")
     )
     for _ in range(MAX_ITERATIONS):
         products = lookup_join(matrix, state.selectExpr("i AS j", "direction"), ["j"])
-        state = materialize(
-            state.join(products.groupBy("i").agg(*named(q="sum(v * direction)")), "i")
-        )
+        image = products.groupBy("i").agg(*named(q="sum(v * direction)"))
+        state = materialize(state.join(image, "i"))
         worst, size, curvature, change = state.selectExpr(
             "max(abs(residual) * inverse)",
             "sum(residual * residual * inverse)",
@@ -139,9 +132,8 @@ def _shortfalls(entries: DataFrame, solution: DataFrame) -> DataFrame:
 
 
 def _check(system: DataFrame, solution: DataFrame) -> None:
-    errors = named(error=f"abs(sum(shortfall)) * {_inverse()}")
-    [(worst,)] = _shortfalls(
-        system, solution
-    ).groupBy("i").agg(*errors).agg(F.max("error")).collect()
+    equations = _shortfalls(system, solution).groupBy("i")
+    errors = equations.agg(*named(error=f"abs(sum(shortfall)) * {_INVERSE}"))
+    [(worst,)] = errors.agg(F.max("error")).collect()
     if not (worst or 0) <= TOLERANCE:
         raise NotConvergedError(f"An equation of the fit is still off by {worst:.3g}.")

@@ -4,13 +4,14 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.sources import files, tables
 
 SEGMENTS_PER_MERGE = 16
 
+_SEGMENT_NAME = re.compile(r"(\d+)-(\d+)")
+
 
 class LoggedTable:
     """A table with one writer, for which a batch of changes costs what the batch costs.
@@ -73,18 +74,13 @@ class LoggedTable:
 
     def _publish(self, rows: DataFrame, batches: range) -> None:
         draft = files.ScratchFolder(self.spark, f"{self.path}/_draft")
-        numbered = rows.select(
-            *self._schema.names, F.lit(batches[-1]).cast("long").alias("segment")
-        )
-        numbered.write.parquet(draft.path)
+        rows.selectExpr(*self._schema.names, f"{batches[-1]}L AS segment").write.parquet(draft.path)
         draft.publish_as(self._folder(batches))
         self._written[batches] = draft
 
     def _segments(self) -> list[range]:
         """The batches of each segment that no other one covers, oldest first."""
-        names = (
-            re.fullmatch(r"(\d+)-(\d+)", name) for name in files.names_in(self.spark, self.path)
-        )
+        names = map(_SEGMENT_NAME.fullmatch, files.names_in(self.spark, self.path))
         spans = [range(int(name[1]), int(name[2]) + 1) for name in names if name]
         current = []
         for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
