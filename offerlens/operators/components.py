@@ -9,7 +9,7 @@ of a hub, such as the root of a large component, are dealt out by their other en
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators import skew
+from offerlens.operators.joins import lookup_join
 from offerlens.session import materialize
 
 
@@ -25,8 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(edges):
-        hubs = skew.crowded_keys(_ends(edges), skew.key_hash(["id"]))
-        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("neighbour", "root")
 
 
@@ -35,29 +34,29 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("neighbour").alias("least"))
 
 
-def _large_star(edges: DataFrame, hubs: skew.Crowds) -> DataFrame:
-    """Hand every node's larger neighbours over to its least neighbour."""
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand every node's larger neighbours over to its least neighbour.
+
+    A hub's edges may all become alike, so each keeps its former end as a `lot` to be dealt out by.
+    """
     least = _least_neighbours(edges).withColumnRenamed("node", "neighbour")
-    handed_over = skew.salted_join(edges, least, ["neighbour"], "left", hubs, spread_by="node")
-    return handed_over.selectExpr("node", "coalesce(least, neighbour) AS neighbour")
+    handed_over = lookup_join(edges, least, ["neighbour"], "left", spread_by="node")
+    return handed_over.selectExpr(
+        "node", "coalesce(least, neighbour) AS neighbour", "neighbour AS lot"
+    )
 
 
-def _small_star(edges: DataFrame, hubs: skew.Crowds) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node's other smaller neighbours over to its least neighbour."""
     return (
-        skew.salted_join(edges, _least_neighbours(edges), ["node"], "inner", hubs, "neighbour")
+        lookup_join(edges, _least_neighbours(edges), ["node"], spread_by="lot")
         .selectExpr("IF(neighbour = least, node, neighbour) AS node", "least AS neighbour")
         .distinct()
     )
 
 
-def _ends(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, true, neighbour, false) AS (id, points)")
-
-
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points at a smaller one has no other edge."""
-    degrees = _ends(edges).groupBy("id").agg(
-        F.expr("bool_or(points) AND count(*) > 1 AS unsettled")
-    )
+    ends = edges.selectExpr("stack(2, node, true, neighbour, false) AS (id, points)")
+    degrees = ends.groupBy("id").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
     return degrees.where("unsettled").isEmpty()

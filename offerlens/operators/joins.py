@@ -28,16 +28,22 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join `rows`, in which any key may be crowded, with a flat `lookup` of few rows per key.
 
-    The lookup is computed and measured. If it is small, `rows` are not shuffled at all.
+    The lookup is computed and measured. If it is small, `rows` are not shuffled at all. Otherwise
+    this is a `salted_join`.
     """
     lookup = materialize(lookup)
-    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    # A plan may hold several lookups, which are then built at the same time.
+    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES // 4:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, spread_by=spread_by)
 
 
 def as_of_join(

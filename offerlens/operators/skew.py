@@ -68,7 +68,7 @@ def salted_join(
     crowds: Crowds | None = None,
     spread_by: str | None = None,
 ) -> DataFrame:
-    """An inner or left join with a `lookup` of any size that has only a few rows per key.
+    """An inner, left, semi or anti join with a `lookup` of any size but few rows per key.
 
     The rows of a crowded key are cut into as many shares as their number calls for, and each share
     meets a copy of the key's lookup rows. They are dealt out by the column `spread_by`, or else by

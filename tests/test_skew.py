@@ -50,7 +50,8 @@ def test_the_edges_of_a_hub_with_the_greatest_id_are_split(spark, monkeypatch):
         busiest_tasks.append(max(row["count"] for row in per_task.collect()))
         return joined
 
-    monkeypatch.setattr(skew, "salted_join", watched_join)
+    monkeypatch.setattr(joins, "salted_join", watched_join)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "8")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -59,7 +60,7 @@ def test_the_edges_of_a_hub_with_the_greatest_id_are_split(spark, monkeypatch):
     assert max(busiest_tasks) < 45_000
 
 
-def every_other_key(rows, key):
+def every_other_key(rows, key, *_):
     return dict.fromkeys(sorted({row[0] for row in rows.selectExpr(key).collect()})[::2], 4)
 
 
@@ -79,9 +80,14 @@ def every_other_key(rows, key):
         "clearing_prices",
         "request_clearing_prices",
         "request_market_snapshots",
+        "bid_backtest",
+        "collect_snapshots",
     ],
 )
 def test_results_do_not_depend_on_which_keys_count_as_crowded(spark, odd_folder, monkeypatch, name):
     monkeypatch.setattr(skew, "crowded_keys", every_other_key)
+    monkeypatch.setattr(skew, "counted_crowds", every_other_key)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     query = catalog()[name]
     assert_same_rows(query(spark, odd_folder).toArrow(), run_sql(reference_sql(query), odd_folder))
