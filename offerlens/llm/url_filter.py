@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from offerlens.functions.columns import named
 from offerlens.llm import runtime
 from offerlens.operators.joins import lookup_join
-from offerlens.session import materialize
 
 VERDICTS = ("allow", "block")
 
@@ -27,6 +26,12 @@ _WHOLE_TOKEN = f"(?<![A-Za-z0-9*]){_TOKEN}(?![A-Za-z0-9*])"
 # Every URL has this token, so the rules without any other are tried on all.
 _EVERY_URL = ""
 
+# Every URL has this one too, but no rule does, so it comes through a left join exactly once.
+_ROW_MARK = "."
+
+_PRECEDENCE = "struct(is_site, length(rule), verdict, rule)"
+_BEST_FIT = f"max(IF(regexp_like(address, regex), {_PRECEDENCE}, NULL))"
+
 
 def site_rules(rules: DataFrame) -> DataFrame:
     """Rules from `verdict`, `host` and `path`, named like `example.org/en/`.
@@ -79,14 +84,40 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     null or has no `://` has an empty host and path. Null ids and repeated rows are passed on, other
     columns are ignored, and no rows give none.
     """
-    judged = _judged(pages.select("page_id", *_url_parts()), rules, default)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+    _require_verdict(default)
+    # A row's candidates meet again in the task that made them, so one row per page is shuffled.
+    rows = pages.select("page_id", *_url_parts(), F.spark_partition_id().alias("origin"))
+    return (
+        _candidates(rows, rules, "left")
+        .where(f"regex IS NOT NULL OR token = '{_ROW_MARK}'")
+        .groupBy(rows.columns)
+        .agg(*named(best=_BEST_FIT, copies=f"count_if(token = '{_ROW_MARK}')"))
+        .selectExpr("page_id", "host", "path", "inline(array_repeat(best, int(copies)))")
+        .select(
+            "page_id",
+            "host",
+            "path",
+            *named(
+                rule="IF(is_site, rule, NULL)",
+                verdict=F.coalesce("verdict", F.lit(default)),
+                pattern="IF(is_site, NULL, rule)",
+            ),
+        )
+    )
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """The rows of `pages` whose `url` is allowed by `judge_urls`."""
-    judged = _judged(runtime.boxed(pages, *_url_parts()), rules, default)
-    return judged.where("verdict = 'allow'").select("row.*")
+    _require_verdict(default)
+    rows = runtime.boxed(pages, *_url_parts())
+    exceptions = (
+        _candidates(rows.select("address"), rules, "inner")
+        .groupBy("address")
+        .agg(*named(best=_BEST_FIT))
+        .where(F.col("best.verdict") != default)
+    )
+    how = "anti" if default == "allow" else "semi"
+    return lookup_join(rows, exceptions.select("address"), ["address"], how).select("row.*")
 
 
 def rule_index(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -104,25 +135,14 @@ def rule_index(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
+def _candidates(rows: DataFrame, rules: DataFrame, how: str) -> DataFrame:
+    """Each token of each row's `address`, joined with the rules that are filed under it."""
+    return lookup_join(_tokenized(rows), rule_index(rows.select("address"), rules), ["token"], how)
+
+
+def _require_verdict(default: str) -> None:
     if default not in VERDICTS:
         raise ValueError(f"The default must be allow or block, but is {default!r}.")
-    addresses = materialize(pages.select("address").distinct())
-    precedence = "struct(is_site, length(rule), verdict, rule)"
-    decided = (
-        lookup_join(_tokenized(addresses), rule_index(addresses, rules), ["token"])
-        .where("regexp_like(address, regex)")
-        .groupBy("address")
-        .agg(*named(best=f"max({precedence})"))
-        .selectExpr(
-            "address",
-            "IF(best.is_site, best.rule, NULL) AS rule",
-            "IF(best.is_site, NULL, best.rule) AS pattern",
-            "best.verdict",
-        )
-    )
-    judged = lookup_join(pages, decided, ["address"], "left")
-    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
 def _url_parts() -> list[Column]:
@@ -134,7 +154,8 @@ def _url_parts() -> list[Column]:
 
 
 def _tokenized(addresses: DataFrame) -> DataFrame:
-    return addresses.withColumn("token", F.explode(_tokens("address", _TOKEN)))
+    tokens = F.array_append(_tokens("address", _TOKEN), _ROW_MARK)
+    return addresses.withColumn("token", F.explode(tokens))
 
 
 def _tokens(text: str, pattern: str) -> Column:

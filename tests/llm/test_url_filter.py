@@ -120,6 +120,11 @@ def test_odd_rows_are_kept_with_all_their_columns(spark):
     assert unordered(kept.select("page_id", "url")) == unordered(allowed)
 
 
+def test_with_blocking_as_the_default_only_allowed_pages_stay(spark):
+    urls = ["a://b.org/", "a://example.org/en/1", "a://c.com/", None]
+    assert tuples(drop_blocked(pages(spark, urls), sites(spark), "block")) == [(0, urls[0])]
+
+
 def test_empty_tables_and_unknown_verdicts(spark):
     assert judge_urls(pages(spark, []), sites(spark)).count() == 0
     assert judge_urls(pages(spark, ["a://b"]), sites(spark, []), "block").first().verdict == "block"
