@@ -82,9 +82,7 @@ def _matches(
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
     """The distinct items, dealt by hash into blocks of about `block_chars`, one block at a time."""
-    items = benchmark.selectExpr(
-        "bigint(item_id) AS item_id", "text"
-    ).where("text <> ''").distinct()
+    items = benchmark.where("text <> ''").select(F.col("item_id").cast("long"), "text").distinct()
     total_chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 1
     blocks = math.ceil(total_chars / block_chars)
     for block in range(blocks):

@@ -10,14 +10,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from offerlens.llm.arrays import offsets_of, ranges
-from offerlens.llm.words import split_words
+from offerlens.llm.arrays import offsets_of, raw_bytes, to_binary
+from offerlens.llm.words import Words, split_words
 
 # A remembered word takes about 40 bytes.
 MAX_REMEMBERED_WORDS = 2_000_000
 
 _TEXTS_AT_ONCE = 64
 _SEPARATOR = " ~ "
+_STOPS = ".,;:!?"
+_CASE_BIT = 0x20
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
 _PROBE_WORDS = ("It", "'s", "42", "7", "--", "!", "Été", "e", "́x", "語", "end.")
 
 
@@ -37,39 +40,35 @@ class Encoder:
         self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
         self._id_type = np.min_scalar_type(self.id_limit)
         self.works_by_word = self._ignores_white_space()
-        self._words = pa.array([], pa.string())
-        self._ids, self._offsets = self._tokenize([])
+        self._may_respell = self._ignores_capitals_and_stops()
+        self._memory = self._tokenize_words(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's."""
         if not self.works_by_word:
             return self._tokenize(texts.to_pylist())
         words = split_words(texts.cast(pa.string()))
-        entries = self._remember(words.vocabulary)
-        starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts)[words.ids]
-        return self._ids[ranges(starts[words.ids], lengths)], offsets_of(lengths)[words.offsets]
-
-    def _remember(self, vocabulary: pa.Array) -> np.ndarray:
-        """Each word's place in the memory. When it is full, the later half is let go."""
-        if len(self._words) > MAX_REMEMBERED_WORDS:
-            kept = MAX_REMEMBERED_WORDS // 2
-            self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-        places = pc.index_in(self._words, value_set=vocabulary)
-        entries = np.full(len(vocabulary), -1)
-        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = vocabulary.take(unknown)
-        ids, offsets = self._tokenize_words(new_words.to_numpy(zero_copy_only=False).tolist())
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
-        return entries
-
-    def _tokenize_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Like `_tokenize`, but many words share a text, since a text costs more than a word."""
+        spellings = _plain_spellings(words.vocabulary) if self._may_respell else words.vocabulary
+        parts = split_words(spellings)
+        encoded = _joined(_joined(self._ids_of(parts.vocabulary), parts), words)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+
+    def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
+        """Each word's ids. Frequent words come early, so a full memory lets its later half go."""
+        if len(self._memory) > MAX_REMEMBERED_WORDS:
+            self._memory = self._memory[: MAX_REMEMBERED_WORDS // 2]
+        places = pc.index_in(self._memory["word"], value_set=vocabulary)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(vocabulary)), known)
+        remembered = self._memory["ids"].filter(places.is_valid())
+        new = self._tokenize_words(vocabulary.take(unknown))
+        self._memory = pa.concat_tables([self._memory, new]) if len(new) else self._memory
+        ids = pa.concat_arrays(remembered.chunks + new["ids"].chunks)
+        return ids.take(np.concatenate([known, unknown]).argsort())
+
+    def _tokenize_words(self, vocabulary: pa.Array) -> pa.Table:
+        """Each `word` with its `ids`. Many words share a text, as a text costs more than a word."""
+        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
         separator = self._tokenize([_SEPARATOR])[0]
         parts, lengths = [separator[:0]], [np.empty(0, np.int64)]
         for first in range(0, len(words), _TEXTS_AT_ONCE):
@@ -83,7 +82,8 @@ class Encoder:
                 ids, offsets = self._tokenize(some)
             parts.append(ids)
             lengths.append(offsets[1:] - offsets[:-1])
-        return np.concatenate(parts), offsets_of(np.concatenate(lengths))
+        ids = pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(parts))
+        return pa.table({"word": vocabulary, "ids": ids})
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts, lengths = [np.empty(0, self._id_type)], []
@@ -104,6 +104,31 @@ class Encoder:
         probes = (gap + gap.join(_PROBE_WORDS) + gap for gap in gaps)
         return all(np.array_equal(self._tokenize([probe])[0], by_word) for probe in probes)
 
+    def _ignores_capitals_and_stops(self) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if any(token[0].isalpha() or token[-1] in _STOPS for token in added):
+            return False
+        probes = [f"{letter}at's{stop}" for letter in string.ascii_uppercase for stop in _STOPS]
+        respelled = _plain_spellings(pa.array(probes)).to_pylist()
+        return np.array_equal(self._tokenize(probes)[0], self._tokenize(respelled)[0])
+
+
+def _plain_spellings(words: pa.Array) -> pa.Array:
+    """`Word.` as `word .`, so that the forms of a word at the ends of sentences share its entry."""
+    content, offsets = raw_bytes(words)
+    is_long = np.diff(offsets) > 1
+    firsts, lasts, content = offsets[:-1][is_long], offsets[1:][is_long] - 1, content.copy()
+    content[firsts[_IS_LETTER[content[firsts]] & _IS_LETTER[content[firsts + 1]]]] |= _CASE_BIT
+    stops = lasts[np.isin(content[lasts], list(_STOPS.encode())) & _IS_LETTER[content[lasts - 1]]]
+    spaced = np.insert(content, stops, ord(" "))
+    return to_binary(spaced, offsets + stops.searchsorted(offsets)).view(pa.string())
+
+
+def _joined(ids: pa.ListArray, words: Words) -> pa.ListArray:
+    """From the `ids` of each entry of the vocabulary, those of each text."""
+    in_order = ids.take(words.ids)
+    return pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
+
 
 @functools.lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:

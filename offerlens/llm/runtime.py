@@ -71,6 +71,12 @@ def reuse_freed_memory() -> None:
         pa.set_memory_pool(pa.system_memory_pool())
 
 
+def return_freed_memory() -> None:
+    """Give back to the system what `reuse_freed_memory` has kept so far."""
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """`doc_id`, `text` and `more`, ready for Python tasks. A null text is empty."""
     prepare(docs.sparkSession)

@@ -207,6 +207,7 @@ def _read_shards(
                 "ids": to_binary(ids, offsets - offsets[0]),
             }
         )
+    runtime.return_freed_memory()
 
 
 def _rows_within(documents: np.ndarray, doc_ids: tuple[int, int] | None) -> tuple[int, int]:

@@ -65,7 +65,7 @@ def test_the_encoder_agrees_with_the_tokenizer(tokenizer_folder, monkeypatch, na
     tokenizer = Tokenizer.from_file(str(tokenizer_folder / name))
     encoder, dice = encoding.Encoder(tokenizer.to_str()), random.Random(1)
     pieces = [*"aeΣİß1.'! \t\n\x0b\x1c\x85\u00a0\u2028\u0301\u0338語😀\x00", "'s"] * 9
-    pieces += ["<|endoftext|>", "~"]
+    pieces += ["<|endoftext|>", "<|ENDOFTEXT|>", "~", *[" Ta", " J\u030c", "a, ", "s. "] * 5]
     assert encoder.works_by_word == by_word
     for _ in range(6):
         texts = ["".join(dice.choices(pieces, k=dice.randint(0, 30))) for _ in range(100)]
