@@ -10,17 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from offerlens.llm.arrays import offsets_of, raw_bytes, to_binary
+from offerlens.llm.alphabet import Alphabet
+from offerlens.llm.arrays import offsets_of
 from offerlens.llm.words import Words, split_words
 
-# A remembered word takes about 40 bytes.
-MAX_REMEMBERED_WORDS = 2_000_000
+# Every batch looks at all remembered words. Beyond this many, that costs more than it saves.
+MAX_REMEMBERED_WORDS = 600_000
 
 _TEXTS_AT_ONCE = 64
 _SEPARATOR = " ~ "
-_STOPS = ".,;:!?"
-_CASE_BIT = 0x20
-_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
 _PROBE_WORDS = ("It", "'s", "42", "7", "--", "!", "Été", "e", "́x", "語", "end.")
 
 
@@ -29,6 +27,8 @@ class Encoder:
 
     Many tokenizers drop white space and never merge across it. For those, each distinct word goes
     through the tokenizer once and is remembered, which gives the same ids several times faster.
+    Most of a new word's time would go to normalising and splitting it, so a word of nothing but
+    letters is respelled from a table and handed straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str) -> None:
@@ -40,7 +40,7 @@ class Encoder:
         self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
         self._id_type = np.min_scalar_type(self.id_limit)
         self.works_by_word = self._ignores_white_space()
-        self._may_respell = self._ignores_capitals_and_stops()
+        self._alphabet = Alphabet(self._tokenizer)
         self._memory = self._tokenize_words(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +48,7 @@ class Encoder:
         if not self.works_by_word:
             return self._tokenize(texts.to_pylist())
         words = split_words(texts.cast(pa.string()))
-        spellings = _plain_spellings(words.vocabulary) if self._may_respell else words.vocabulary
-        parts = split_words(spellings)
+        parts = split_words(self._alphabet.plain_forms(words.vocabulary))
         encoded = _joined(_joined(self._ids_of(parts.vocabulary), parts), words)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()
 
@@ -61,10 +60,21 @@ class Encoder:
         known = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(vocabulary)), known)
         remembered = self._memory["ids"].filter(places.is_valid())
-        new = self._tokenize_words(vocabulary.take(unknown))
+        is_plain = self._alphabet.covers(vocabulary.take(unknown))
+        plain, mixed = vocabulary.take(unknown[is_plain]), vocabulary.take(unknown[~is_plain])
+        new = pa.concat_tables([self._tokenize_letters(plain), self._tokenize_words(mixed)])
         self._memory = pa.concat_tables([self._memory, new]) if len(new) else self._memory
         ids = pa.concat_arrays(remembered.chunks + new["ids"].chunks)
-        return ids.take(np.concatenate([known, unknown]).argsort())
+        return ids.take(np.concatenate([known, unknown[is_plain], unknown[~is_plain]]).argsort())
+
+    def _tokenize_letters(self, vocabulary: pa.Array) -> pa.Table:
+        """Like `_tokenize_words`, for words that the alphabet covers."""
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in map(self._alphabet.for_model, vocabulary.to_numpy(zero_copy_only=False)):
+            ids += [token.id for token in tokenize(word)]
+            offsets.append(len(ids))
+        lists = pa.ListArray.from_arrays(offsets, np.array(ids, self._id_type))
+        return pa.table({"word": vocabulary, "ids": lists})
 
     def _tokenize_words(self, vocabulary: pa.Array) -> pa.Table:
         """Each `word` with its `ids`. Many words share a text, as a text costs more than a word."""
@@ -104,25 +114,6 @@ class Encoder:
         probes = (gap + gap.join(_PROBE_WORDS) + gap for gap in gaps)
         return all(np.array_equal(self._tokenize([probe])[0], by_word) for probe in probes)
 
-    def _ignores_capitals_and_stops(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        if any(token[0].isalpha() or token[-1] in _STOPS for token in added):
-            return False
-        probes = [f"{letter}at's{stop}" for letter in string.ascii_uppercase for stop in _STOPS]
-        respelled = _plain_spellings(pa.array(probes)).to_pylist()
-        return np.array_equal(self._tokenize(probes)[0], self._tokenize(respelled)[0])
-
-
-def _plain_spellings(words: pa.Array) -> pa.Array:
-    """`Word.` as `word .`, so that the forms of a word at the ends of sentences share its entry."""
-    content, offsets = raw_bytes(words)
-    is_long = np.diff(offsets) > 1
-    firsts, lasts, content = offsets[:-1][is_long], offsets[1:][is_long] - 1, content.copy()
-    content[firsts[_IS_LETTER[content[firsts]] & _IS_LETTER[content[firsts + 1]]]] |= _CASE_BIT
-    stops = lasts[np.isin(content[lasts], list(_STOPS.encode())) & _IS_LETTER[content[lasts - 1]]]
-    spaced = np.insert(content, stops, ord(" "))
-    return to_binary(spaced, offsets + stops.searchsorted(offsets)).view(pa.string())
-
 
 def _joined(ids: pa.ListArray, words: Words) -> pa.ListArray:
     """From the `ids` of each entry of the vocabulary, those of each text."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from offerlens.llm import encoding, grammar
 from offerlens.llm.token_shards import Shard, read_tokens, write_tokens
@@ -74,6 +74,36 @@ def test_the_encoder_agrees_with_the_tokenizer(tokenizer_folder, monkeypatch, na
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+def cut_at(pattern):
+    pieces = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return {"pre_tokenizer": pre_tokenizers.Sequence([pieces, as_bytes])}
+
+
+@pytest.mark.parametrize(
+    "parts, added",
+    [
+        ({}, []),
+        ({}, ["ab"]),
+        ({"normalizer": normalizers.NFKD()}, []),
+        ({"normalizer": normalizers.BertNormalizer()}, []),
+        ({"normalizer": normalizers.NFC()} | cut_at(r"\p{Lu}?\p{Ll}+|\S"), []),
+        (cut_at(r"\p{L}{1,5}|\S"), []),
+    ],
+    ids=["as given", "added word", "decomposing", "without accents", "camel case", "short pieces"],
+)
+def test_letters_and_marks_get_the_ids_of_the_whole_tokenizer(tokenizer_file, parts, added):
+    tokenizer, dice = Tokenizer.from_file(tokenizer_file), random.Random(2)
+    tokenizer.add_tokens(added)
+    for name, part in parts.items():
+        setattr(tokenizer, name, part)
+    letters = [*filter(str.isalpha, map(chr, range(0x600))), *"abstéñßJÜΣİ.'$1\u030c" * 150]
+    texts = ["".join(dice.choices(letters, k=dice.randint(1, 9))) for _ in range(8000)]
+    ids, offsets = encoding.Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+
+
 def test_all_rows_come_back_in_the_order_of_their_ids(
     spark, tmp_path, tokenizer_file, small_batches
 ):
