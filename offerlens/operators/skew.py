@@ -79,18 +79,46 @@ def salted_join(
     crowds = crowded_keys(rows, key_hash(keys)) if crowds is None else crowds
     if not crowds:
         return rows.join(lookup.hint("merge"), list(keys), how)
-    shares = _shares(F.expr(key_hash(keys)), crowds)
-    lot = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
-    dealt = rows.withColumn("salt", F.pmod(lot, shares).cast("int"))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt, copied = _salted(rows, lookup, keys, crowds, spread_by, "salt")
     return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_by: str, right_by: str
+) -> DataFrame:
+    """An inner join in which a key may be crowded on either side, or on both.
+
+    Each side of such a key is cut into shares, by its column `left_by` or `right_by`, and every
+    share of one side meets every share of the other under a join key of their own.
+    """
+    left_crowds, right_crowds = (crowded_keys(side, key_hash(keys)) for side in (left, right))
+    if not left_crowds and not right_crowds:
+        return left.join(right, list(keys))
+    left, right = _salted(left, right, keys, left_crowds, left_by, "left_salt")
+    right, left = _salted(right, left, keys, right_crowds, right_by, "right_salt")
+    return left.join(right, [*keys, "left_salt", "right_salt"]).drop("left_salt", "right_salt")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions of a shuffle in the session of `rows`."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _salted(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    crowds: Crowds,
+    spread_by: str | None,
+    salt: str,
+) -> tuple[DataFrame, DataFrame]:
+    """`rows` with the share of each as `salt`, and `partners` once for each share of their key."""
+    shares = _shares(F.expr(key_hash(keys)), crowds)
+    lot = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
+    dealt = rows.withColumn(salt, F.pmod(lot, shares).cast("int"))
+    return dealt, partners.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
+
+
 def _shares(key: Column, crowds: Crowds) -> Column:
     """Shares are powers of two, so a few set lookups serve any number of keys."""
     keys_by_shares = defaultdict(list)

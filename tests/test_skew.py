@@ -33,6 +33,27 @@ def test_a_salted_join_splits_the_crowded_key_and_loses_no_row(spark, lopsided):
     assert tuples(joined.selectExpr("count(*)", "sum(hit)")) == [(300_000, matching)]
 
 
+@pytest.mark.parametrize("crowded_side", ["left", "right"])
+def test_a_grid_join_splits_a_key_that_is_crowded_on_either_side(spark, crowded_side):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sizes = {"left": 2, "right": 2, crowded_side: 200_000}
+    sides = (session.range(n).selectExpr(f"id AS {s}", "id < 0 AS k") for s, n in sizes.items())
+    joined = skew.grid_join(*sides, ["k"], "left", "right")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400_000 and max(per_task) < 150_000
+
+
+def test_a_grid_join_gives_each_pair_once_if_both_sides_are_crowded(spark, monkeypatch):
+    monkeypatch.setattr(skew, "crowded_keys", every_other_key)
+    left = spark.range(60).selectExpr("id AS a", "nullif(id % 6, 5) AS k")
+    right = spark.range(50).selectExpr("id AS b", "nullif(id % 6, 5) AS k")
+    joined = skew.grid_join(left, right, ["k"], "a", "b")
+    assert sorted(joined.collect()) == sorted(left.join(right, "k").collect())
+
+
 @pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (0, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, lopsided, monkeypatch, limit, join):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
