@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.columns import named
 from offerlens.operators.joins import lookup_join
+from offerlens.operators.skew import grid_join
+from offerlens.session import materialize
 
 _WITHIN_REACH = "size <= other_reach AND other_size <= reach"
 
@@ -56,6 +58,7 @@ def pairs_across(entries: DataFrame) -> DataFrame:
     """All pairs `a`, `b` that may be similar and whose `root` differs.
 
     A set first meets each component as a whole, so the pairs inside one are never enumerated.
+    A large family on either side of a meeting is split over many tasks.
     """
     others = entries.where(_CAN_BE_SMALLER).selectExpr(
         "shingle",
@@ -67,10 +70,10 @@ def pairs_across(entries: DataFrame) -> DataFrame:
     components = others.groupBy("shingle", "other_root").agg(
         *named(other_size="min(other_size)", other_reach="max(other_reach)")
     )
-    outsiders = (
+    outsiders = materialize(
         lookup_join(entries, components, ["shingle"])
         .where(f"root <> other_root AND {_WITHIN_REACH}")
         .drop("other_size", "other_reach")
     )
-    met = outsiders.join(others, ["shingle", "other_root"]).where(_WITHIN_REACH)
-    return met.selectExpr("node AS a", "other AS b")
+    met = grid_join(outsiders, others, ["shingle", "other_root"], "node", "other")
+    return met.where(_WITHIN_REACH).selectExpr("node AS a", "other AS b")
