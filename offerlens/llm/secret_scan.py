@@ -90,17 +90,23 @@ _SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end":
 _FOLDING = bytes(ord("0") if chr(byte) in string.hexdigits else byte for byte in range(256)).lower()
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, whole_matches: bool = False
+) -> DataFrame:
     """`doc_id` and `secrets` for every row: a list of `kind`, `start` and exclusive `end`.
 
     Positions count code points. The list is ordered by start and then like `rules`; different kinds
     may overlap. A null or empty text has no secrets, and a long one is scanned whole. Null ids and
     repeated rows are passed on, other columns are ignored, and no rows give none.
+
+    A span covers the secret alone or, with `whole_matches`, all that its rule matched, such as the
+    name to which the secret is assigned.
     """
 
     @F.arrow_udf(from_arrow_type(_SECRETS))
     def secrets(texts: pa.Array) -> pa.Array:
-        return pa.array(list(map(_scanner(tuple(rules)).scan, texts.to_pylist())), _SECRETS)
+        scanner = _scanner(tuple(rules))
+        return pa.array([scanner.scan(text, whole_matches) for text in texts.to_pylist()], _SECRETS)
 
     return runtime.texts_of(docs).select("doc_id", secrets("text").alias("secrets"))
 
@@ -136,7 +142,7 @@ class _Scanner:
             self._keywords.add_word(keyword, (len(keyword), numbers))
         self._keywords.make_automaton()
 
-    def scan(self, text: str) -> list[tuple[str, int, int]]:
+    def scan(self, text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
         found, consumed = [], [0] * len(self._rules)
         for position, number in self._hits(text):
             if position < consumed[number]:
@@ -145,6 +151,7 @@ class _Scanner:
                 consumed[number] = match.end()
                 rule, (start, end) = self._rules[number], match.span(min(match.re.groups, 1))
                 if end - start >= rule.min_length and (rule.checksum or bool)(text[start:end]):
+                    start, end = match.span() if whole_matches else (start, end)
                     found.append((start, number, end))
         return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 

@@ -67,7 +67,7 @@ def test_secret_spans_are_counted_and_digested(spark, sample_folder):
     found = records(queries.secret_spans(spark, sample_folder))
     assert len(found) == len(texts) and any(row["spans"] for row in found)
     for row in found:
-        spans = searched(texts[row["doc_id"]])
+        spans = searched(texts[row["doc_id"]], whole_matches=True)
         listed, kinds = ",".join("%s:%d:%d" % span for span in spans), Counter(s[0] for s in spans)
         assert (row["spans"], row["base_sha256"]) == (
             listed,
@@ -76,6 +76,22 @@ def test_secret_spans_are_counted_and_digested(spark, sample_folder):
         assert all(row[f"n_{kind}"] == kinds[kind] for kind in ("assign", "access", "hex"))
 
 
+def test_the_span_of_an_assignment_begins_at_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f'😀 Token = "{"ab" * 12}"', f"api_key:AKIA{'Q' * 16}", "password=short", None]
+    docs = frame(spark, list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (0, 1, 0, 1, "assign:2:35,hex:11:35"),
+        (1, 1, 1, 0, "assign:0:28,access:8:28"),
+        (2, 0, 0, 0, ""),
+        (3, 0, 0, 0, ""),
+    ]
+    assert sorted(queries.secret_spans(spark, str(tmp_path)).collect()) == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected
+    ]
+
+
 def test_token_checksums_are_those_of_the_tokenizers_ids(spark, sample_folder, tokenizer_folder):
     tokenizer = Tokenizer.from_file(str(tokenizer_folder / queries.TOKENIZER_FILE))
     expected, start = [], 0

@@ -33,9 +33,9 @@ def scanned(spark, texts, **options):
     return [[tuple(secret) for secret in row.secrets] for row in found.collect()]
 
 
-def searched(text):
+def searched(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PLAIN_SEARCHES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
