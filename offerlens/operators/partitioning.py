@@ -1,7 +1,12 @@
-"""Keeping the cores busy when an input is small on disk but costly to process."""
+"""Sizing tasks: enough of them to keep the cores busy, and none with more rows than it can hold."""
+
+import math
 
 from pyspark.sql import DataFrame
 
+# Sorting or grouping this many rows of offers takes a task a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+
 # By default Spark makes no file split smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
@@ -21,6 +26,24 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(_cores(rows), 1 + _estimated_bytes(rows) // _WORTH_A_TASK_BYTES))
 
 
+def tasks_for(row_count: int) -> int:
+    """The number of tasks that hold `row_count` rows at no more than `ROWS_PER_TASK` each."""
+    return math.ceil(row_count / ROWS_PER_TASK)
+
+
+def bounded_shuffle(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Shuffle up to `row_count` rows by `keys`, into as many tasks as that number calls for.
+
+    Spark never exceeds the session's number of shuffle partitions, and merges them by compressed
+    size, which for offers is a small fraction of the memory they take. The tasks fill whole waves
+    of the cores.
+    """
+    tasks, cores = tasks_for(row_count), _cores(rows)
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(cores * math.ceil(tasks / cores), *keys)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

@@ -10,10 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.operators.partitioning import tasks_for
+
 SAMPLE_FRACTION = 0.001
 
 # A key is crowded if it would fill this share of an average shuffle partition, and has this many
-# rows. The first also bounds how many crowded keys there can be.
+# rows. The first also bounds how many crowded keys there can be. A table that needs more tasks than
+# the session has shuffle partitions is judged by those tasks.
 CROWDED_PARTITION_SHARE = 0.25
 MIN_CROWDED_ROWS = 10_000
 
@@ -32,10 +35,14 @@ def crowded_keys(rows: DataFrame, key: str) -> Crowds:
 
 def counted_crowds(summary: DataFrame, key: str, row_count: str) -> Crowds:
     """Like `crowded_keys`, from a summary in which each row stands for `row_count` rows."""
-    most_keys = int(shuffle_partitions(summary) / CROWDED_PARTITION_SHARE)
+    partitions = shuffle_partitions(summary)
+    most_keys = int(partitions / CROWDED_PARTITION_SHARE)
     weighted = summary.selectExpr(f"{key} AS key", f"{row_count} AS size")
-    totals = weighted.rollup("key").agg(F.sum("size").alias("size"))
-    sizes = dict(totals.orderBy(F.desc("size")).take(most_keys + 1))
+    totals = weighted.rollup("key").agg(F.sum("size").alias("size")).orderBy(F.desc("size"))
+    sizes = dict(totals.take(most_keys + 1))
+    if (tasks := tasks_for(sizes.get(None, 0))) > partitions:
+        most_keys = int(tasks / CROWDED_PARTITION_SHARE)
+        sizes = dict(totals.take(most_keys + 1))
     threshold = max(sizes.pop(None, 0) // most_keys, MIN_CROWDED_ROWS)
     return {
         value: 2 ** (size // threshold).bit_length()

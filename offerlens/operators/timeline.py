@@ -3,7 +3,7 @@
 An ordinary offer has about one row per snapshot, so its history fits one task, and a single
 shuffle by offer does all the work. A crowded id, such as 0 for "no id" or a listing that was
 delivered over and over, can hold any share of the table. Its rows are reduced per snapshot, with
-partial aggregation, before that shuffle.
+partial aggregation, before that shuffle. The shuffle has as many tasks as the rows call for.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from offerlens.functions import market, utc
 from offerlens.functions.columns import named
 from offerlens.operators import skew
+from offerlens.operators.partitioning import bounded_shuffle
 from offerlens.schema import OFFER_COLUMNS, POLL_INTERVAL_SECONDS, SEARCH_STATES
 
 # When an offer's rows in one snapshot disagree, the state that comes later here prevails.
@@ -88,7 +89,8 @@ def offer_series(rows: DataFrame, **merges: str) -> DataFrame:
         return part.groupBy("offer_id", "ts").agg(*kept)
 
     rows = rows.where("offer_id <> 0").selectExpr("offer_id", "ts", *merges)
-    return merged(skew.reduce_crowded(rows, "offer_id", merged).repartition("offer_id"))
+    reduced = skew.reduce_crowded(rows, "offer_id", merged)
+    return merged(bounded_shuffle(reduced, rows.count(), "offer_id"))
 
 
 def state_code() -> Column:
