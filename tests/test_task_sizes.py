@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.operators import lifecycle, partitioning, skew
+from offerlens.operators import lifecycle, partitioning, pricing, skew
 from offerlens.sources import history
 from tests.builders import at, land, offer, tuples
 
@@ -45,3 +45,9 @@ def test_a_key_that_overfills_a_task_is_crowded_however_small_its_share(spark, m
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100_000)
     sizes = spark.range(1000).selectExpr("id", "IF(id < 20, 150000, 5000) AS size")
     assert set(skew.counted_crowds(sizes, "id", "size")) == set(range(20))
+
+
+def test_offer_price_changes_follows_few_offers_in_each_task(offers):
+    changes = pricing.offer_price_changes(offers)
+    assert busiest_task(changes) <= 2 * OFFERS / POLLS
+    assert tuples(changes, "ts", "old_price", "new_price") == [(at(36), 1.0, 2.0)] * OFFERS
