@@ -51,3 +51,10 @@ def test_offer_price_changes_follows_few_offers_in_each_task(offers):
     changes = pricing.offer_price_changes(offers)
     assert busiest_task(changes) <= 2 * OFFERS / POLLS
     assert tuples(changes, "ts", "old_price", "new_price") == [(at(36), 1.0, 2.0)] * OFFERS
+
+
+def test_state_spells_follows_few_offers_in_each_task(offers):
+    spells = lifecycle.state_spells(offers)
+    assert busiest_task(spells.where("state = 'rented'")) <= 2 * OFFERS / POLLS
+    expected = [("available", 6)] * OFFERS + [("rented", 6)] * OFFERS
+    assert sorted(tuples(spells, "state", "snapshots")) == expected
