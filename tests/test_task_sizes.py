@@ -1,11 +1,14 @@
 """A larger table gets more tasks, not larger ones, and the results stay the same."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from offerlens.operators import lifecycle, partitioning, pricing, skew
 from offerlens.sources import history
 from tests.builders import at, land, offer, tuples
+from tests.test_plans import final_plan
 
 OFFERS, POLLS = 200, 12
 
@@ -35,6 +38,12 @@ def busiest_task(rows):
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
+def tasks_by_offer(rows):
+    """The number of partitions of each shuffle whose last key is the offer."""
+    counts = re.findall(r"hashpartitioning\(.*?offer_id#\d+L, (\d+)", final_plan(rows))
+    return list(map(int, counts))
+
+
 def test_rental_waits_follows_few_offers_in_each_task(offers):
     waits = lifecycle.rental_waits(offers)
     assert busiest_task(waits) <= 2 * OFFERS / POLLS
@@ -58,3 +67,10 @@ def test_state_spells_follows_few_offers_in_each_task(offers):
     assert busiest_task(spells.where("state = 'rented'")) <= 2 * OFFERS / POLLS
     expected = [("available", 6)] * OFFERS + [("rented", 6)] * OFFERS
     assert sorted(tuples(spells, "state", "snapshots")) == expected
+
+
+def test_offer_churn_follows_few_offers_in_each_task(offers):
+    churn = lifecycle.offer_churn(offers)
+    assert tasks_by_offer(churn) == [POLLS]
+    expected = [(OFFERS, OFFERS)] + [(OFFERS, 0)] * (POLLS - 1)
+    assert tuples(churn.orderBy("ts"), "listed", "new_offers") == expected
