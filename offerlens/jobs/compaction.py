@@ -5,7 +5,9 @@ would take the new files for new rows.
 """
 
 import logging
+import math
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ ROWS_PER_FILE = 10_000_000
 
 _BATCH_PREFIX = "compacted-"
 
-# A cohort's snapshot as one value, under which null joins null.
-_SLOT = "to_json(struct(gpu_name, num_gpus, unix_micros(ts) AS micros))"
+# A cohort as one value, under which null joins null and differs from an empty name.
+_COHORT = "concat_ws(':', coalesce(string(num_gpus), ''), gpu_name)"
 
 
 def compact_history(
@@ -43,9 +45,10 @@ def compact_history(
     if dates:
         rows = on_dates(history.read_offers(spark, table), dates)
         slots = materialize(rows.groupBy("snapshot_date", *history.ROW_ORDER).count())
+        sizes = dict(slots.groupBy("snapshot_date").sum("count").collect())
         staged = history.staging_folder(spark, table)
-        history.write_in_order(_dealt_to_files(rows, slots, rows_per_file), staged.path)
-        _require_same_sizes(slots, history.read_offers(spark, staged.path), staged)
+        history.write_in_order(_dealt_to_files(rows, slots, sizes, rows_per_file), staged.path)
+        _require_same_sizes(sizes, history.read_offers(spark, staged.path), staged)
         history.replace_dates(spark, table, staged, absorbed=appended)
     logger.info("Compacted days: %s.", ", ".join(map(str, dates)) or "none, as none has new rows")
     return dates
@@ -62,28 +65,52 @@ def stored_positions(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def _dealt_to_files(rows: DataFrame, slots: DataFrame, rows_per_file: int) -> DataFrame:
-    """Give each row the `batch_id` of its file. A date's window sees one row per cohort and poll.
+def _dealt_to_files(
+    rows: DataFrame, slots: DataFrame, sizes: dict[date, int], rows_per_file: int
+) -> DataFrame:
+    """Give each row the `batch_id` of its file, and each file a task of its own.
 
     Rows that tie in the order are dealt by hash, so even one cohort's snapshot can fill many files.
     """
-    in_order = f"PARTITION BY snapshot_date ORDER BY {', '.join(history.ROW_ORDER)}"
-    starts = slots.select(
-        "count", *named(slot=_SLOT, first=f"sum(count) OVER ({in_order}) - count")
-    )
+    days = sorted(sizes)
+    first_tasks = [0, *accumulate(math.ceil(sizes[day] / rows_per_file) for day in days)]
+    first_task = F.map_from_arrays(F.lit(days), F.lit(first_tasks[:-1]))[F.col("snapshot_date")]
+    stretches = _stretches(slots, rows_per_file).withColumn("first_task", first_task)
     lot = "xxhash64(offer_id, machine_id, origin)"
-    file_no = f"(first + pmod({lot}, count)) DIV {rows_per_file}"
-    slotted = rows.select("*", *named(slot=_SLOT, origin="spark_partition_id()"))
+    keyed = rows.select("*", *named(cohort=_COHORT, origin="spark_partition_id()"))
     return (
-        lookup_join(slotted, starts, ["slot"])
-        .withColumn("batch_id", F.expr(f"format_string('{_BATCH_PREFIX}%06d', {file_no})"))
+        lookup_join(keyed, stretches, ["snapshot_date", "cohort"])
+        .where("ts BETWEEN first_ts AND last_ts")
+        .withColumn("file_no", F.expr(f"(first + pmod({lot}, count)) DIV {rows_per_file}"))
+        .select(*OFFER_COLUMNS, "snapshot_date", "file_no", "first_task")
+        .repartitionById(first_tasks[-1], F.expr("int(first_task + file_no)"))
+        .withColumn("batch_id", F.expr(f"format_string('{_BATCH_PREFIX}%06d', file_no)"))
         .select(*OFFER_COLUMNS, "snapshot_date", "batch_id")
-        .repartition("snapshot_date", "batch_id")
     )
 
 
-def _require_same_sizes(slots: DataFrame, written: DataFrame, staged: files.ScratchFolder) -> None:
-    before = dict(slots.groupBy("snapshot_date").sum("count").collect())
+def _stretches(slots: DataFrame, rows_per_file: int) -> DataFrame:
+    """A cohort's consecutive snapshots that share their files, with `first` position and `count`.
+
+    There is one per date and cohort and at most two more per file, so they are few enough to
+    broadcast where single snapshots are not. A date's window sees one row per cohort and poll.
+    """
+    in_order = f"PARTITION BY snapshot_date ORDER BY {', '.join(history.ROW_ORDER)}"
+    file_range = named(
+        first_file=f"start DIV {rows_per_file}",
+        last_file=f"(start + count - 1) DIV {rows_per_file}",
+    )
+    return (
+        slots.select("*", *named(cohort=_COHORT, start=f"sum(count) OVER ({in_order}) - count"))
+        .groupBy("snapshot_date", "cohort", *file_range)
+        .agg(*named(first_ts="min(ts)", last_ts="max(ts)", first="min(start)", count="sum(count)"))
+        .drop("first_file", "last_file")
+    )
+
+
+def _require_same_sizes(
+    before: dict[date, int], written: DataFrame, staged: files.ScratchFolder
+) -> None:
     after = dict(written.groupBy("snapshot_date").count().collect())
     if before != after:
         staged.remove()

@@ -10,6 +10,7 @@ from offerlens.jobs.collector import collect_snapshots
 from offerlens.jobs.compaction import compact_history, stored_positions
 from offerlens.jobs.derived import read_daily_rollup
 from offerlens.jobs.history import append_snapshots, migrate_history
+from offerlens.operators import joins
 from offerlens.plans import ingest, reference_sql, reports, tables
 from offerlens.schema import POLL_SCHEMA
 from offerlens.sources import files, history
@@ -18,6 +19,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stopped_at
 from tests.odd_data import LEGACY_SCHEMA
 from tests.reads import parquet_reads
+from tests.test_plans import final_plan
 
 DAY = 24 * 60
 ROWS = [
@@ -85,6 +87,30 @@ def test_files_that_lack_a_row_replace_nothing(spark, table, monkeypatch):
     assert data_files(table) == before
 
 
+def test_many_polls_take_one_shuffle_and_one_task_per_file(spark, tmp_path, monkeypatch):
+    cohorts = [(name, size) for name in (None, "", "1") for size in (None, 1)]
+    rows = [
+        offer(12 * n, n, gpu_name=name, num_gpus=size) for n in range(240) for name, size in cohorts
+    ]
+    append_snapshots(frame(spark, rows), table := f"{tmp_path}/t")
+    plans, tasks, write = [], set(), history.write_in_order
+
+    def watched_write(placed, path):
+        plans.append(final_plan(placed))
+        tasks.update(tuples(placed.selectExpr("spark_partition_id()", "snapshot_date", "batch_id")))
+        write(placed, path)
+
+    monkeypatch.setattr(history, "write_in_order", watched_write)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 40_000)
+    compact_history(spark, table, rows_per_file=200)
+    assert plans[0].count("Exchange") - plans[0].count("BroadcastExchange") == 1
+    assert sorted(task for task, _, _ in tasks) == list(range(8))
+    stored = records(stored_positions(spark, table).orderBy("file_name", "row_no"))
+    assert [(row["gpu_name"], row["num_gpus"], row["offer_id"]) for row in stored] == [
+        (*cohort, 120 * day + n) for day in range(2) for cohort in cohorts for n in range(120)
+    ]
+
+
 def test_one_cohort_is_read_without_most_of_its_day(spark, tmp_path):
     columns = ("TIMESTAMP '2026-05-01 00:00:00Z' AS ts", "id AS offer_id", "id % 10 AS gpu_name")
     history.write_batch(spark.range(200_000).selectExpr(*columns), str(tmp_path), "first", True)
