@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from offerlens.functions import utc
 from offerlens.jobs.history import sort_delivery, without_replays
 from offerlens.operators import catalog, filters, machines, pricing, snapshots
+from offerlens.operators.partitioning import bounded_scans
 from offerlens.schema import OFFER_SCHEMA
 from offerlens.sources import history, tables
 from offerlens.sources.logged import LoggedTable
@@ -58,7 +59,8 @@ def merge_current_offers(delivery: DataFrame, table: str) -> DataFrame:
     the delivery's offers are written; see `LoggedTable`.
     """
     target = _current_offers_table(delivery.sparkSession, table)
-    target.upsert(snapshots.current_offers(delivery))
+    with bounded_scans(delivery):
+        target.upsert(snapshots.current_offers(delivery))
     return target.read()
 
 

@@ -1,6 +1,8 @@
 """Sizing tasks: enough of them to keep the cores busy, and none with more rows than it can hold."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +15,8 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 # Compressed JSON of this size takes longer to parse than a task takes to start.
 _WORTH_A_TASK_BYTES = 64 * 1024
 
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def scan_load(rows: DataFrame) -> float:
     """The share of the cores that a scan of `rows` could keep busy, by the planner's estimate."""
@@ -44,6 +48,28 @@ def bounded_shuffle(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     return rows.repartition(cores * math.ceil(tasks / cores), *keys)
 
 
+@contextmanager
+def bounded_scans(rows: DataFrame) -> Iterator[None]:
+    """Within the block, files are read in as many splits as the number of `rows` calls for.
+
+    This is for actions that sort each split where it lies. Spark sizes splits by their bytes on
+    disk, and offers take some thirty times that in memory. A row group is never split.
+    """
+    settings, tasks = rows.sparkSession.conf, tasks_for(rows.count())
+    before = settings.get(_LEAST_SPLITS_SETTING, None)
+    if tasks <= int(before or _cores(rows)):
+        yield
+        return
+    settings.set(_LEAST_SPLITS_SETTING, tasks)
+    try:
+        yield
+    finally:
+        if before is None:
+            settings.unset(_LEAST_SPLITS_SETTING)
+        else:
+            settings.set(_LEAST_SPLITS_SETTING, before)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

@@ -1,10 +1,13 @@
 """A larger table gets more tasks, not larger ones, and the results stay the same."""
 
 import re
+import uuid
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
+from offerlens.jobs import derived
 from offerlens.operators import lifecycle, partitioning, pricing, skew
 from offerlens.sources import history
 from tests.builders import at, land, offer, tuples
@@ -44,6 +47,22 @@ def tasks_by_offer(rows):
     return list(map(int, counts))
 
 
+@contextmanager
+def stage_widths(spark):
+    """After the block, the number of tasks of each stage that it ran."""
+    context, tag, widths = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield widths
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for job in tracker.getJobIdsForGroup(tag):
+        stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        widths.extend(stage.numTasks for stage in stages if stage)
+
+
 def test_rental_waits_follows_few_offers_in_each_task(offers):
     waits = lifecycle.rental_waits(offers)
     assert busiest_task(waits) <= 2 * OFFERS / POLLS
@@ -74,3 +93,21 @@ def test_offer_churn_follows_few_offers_in_each_task(offers):
     assert tasks_by_offer(churn) == [POLLS]
     expected = [(OFFERS, OFFERS)] + [(OFFERS, 0)] * (POLLS - 1)
     assert tuples(churn.orderBy("ts"), "listed", "new_offers") == expected
+
+
+def test_a_delivery_is_reduced_to_current_offers_in_small_splits(spark, offers, tmp_path):
+    with stage_widths(spark) as widths:
+        current = derived.merge_current_offers(offers, str(tmp_path))
+    assert max(widths) == POLLS
+    assert tuples(current, "first_seen_ts", "ts") == [(at(0), at(66))] * OFFERS
+
+
+@pytest.mark.parametrize("chosen", [None, "2", "500"])
+def test_the_sessions_number_of_splits_survives_a_failure(spark, chosen):
+    session, setting = spark.newSession(), "spark.sql.files.minPartitionNum"
+    if chosen:
+        session.conf.set(setting, chosen)
+    with pytest.raises(OSError), partitioning.bounded_scans(session.range(OFFERS * POLLS)):
+        assert int(session.conf.get(setting)) == max(POLLS, int(chosen or 0))
+        raise OSError
+    assert session.conf.get(setting, None) == chosen
