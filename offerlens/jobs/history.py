@@ -7,6 +7,7 @@ from offerlens.functions import utc
 from offerlens.functions.columns import named
 from offerlens.operators import snapshots
 from offerlens.operators.joins import broadcast_if_small
+from offerlens.operators.partitioning import bounded_shuffle
 from offerlens.schema import OFFER_COLUMNS, OFFER_SCHEMA
 from offerlens.session import materialize
 from offerlens.sources import files, history, tables
@@ -76,12 +77,14 @@ def append_snapshots(delivery: DataFrame, table: str) -> DataFrame:
 
 def delivery_report(stored: DataFrame, receipt: DataFrame) -> DataFrame:
     """Every stored snapshot's size, and what the delivery with this receipt did to it."""
-    sizes = stored.groupBy("ts").agg(
-        *named(
-            total_rows="count(*)",
-            offers="count(DISTINCT offer_id)",
-            rented_rows="count_if(availability_state = 'rented')",
-        )
+    rows = stored.select("ts", "offer_id", *named(is_rented="availability_state = 'rented'"))
+    # Nearly every row is a sighting of its own, so grouping before the shuffle would save nothing.
+    sizes = (
+        bounded_shuffle(rows, rows.count(), "ts", "offer_id")
+        .groupBy("ts", "offer_id")
+        .agg(*named(copies="count(*)", rented="count_if(is_rented)"))
+        .groupBy("ts")
+        .agg(*named(total_rows="sum(copies)", offers="count(offer_id)", rented_rows="sum(rented)"))
     )
     return sizes.join(receipt, "ts", "left").selectExpr(
         "ts",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.functions import utc
-from offerlens.operators.partitioning import scan_load
+from offerlens.operators.partitioning import bounded_scans, scan_load
 from offerlens.schema import COHORT, NEWEST_DATE, OFFER_COLUMNS, OFFER_SCHEMA
 from offerlens.sources import files, tables
 
@@ -71,14 +71,16 @@ def write_batch(rows: DataFrame, path: str, batch_id: str, rebalance: bool = Fal
     """Store rows under `batch_id`, creating the table if needed. Other batches are not touched.
 
     Large inputs are shuffled only to `rebalance` them. Those that come in order of arrival can do
-    without, since each task holds few dates.
+    without, since each task holds few dates; they are read in splits that a task can sort.
     """
     placed = conform(rows).withColumns(
         {"snapshot_date": utc.date_of(), "batch_id": F.lit(batch_id)}
     )
     if rebalance or scan_load(rows) < _SMALL_WRITE_LOAD:
-        placed = tables.balanced(placed, "snapshot_date")
-    write_in_order(placed, path)
+        write_in_order(tables.balanced(placed, "snapshot_date"), path)
+    else:
+        with bounded_scans(rows):
+            write_in_order(placed, path)
 
 
 def write_in_order(placed: DataFrame, path: str) -> None:

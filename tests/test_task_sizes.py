@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlens.jobs import derived
+from offerlens.jobs.history import append_snapshots, create_history, delivery_report
 from offerlens.operators import lifecycle, partitioning, pricing, skew
 from offerlens.sources import history
-from tests.builders import at, land, offer, tuples
+from tests.builders import at, data_files, frame, land, offer, tuples
 from tests.test_plans import final_plan
 
 OFFERS, POLLS = 200, 12
@@ -37,6 +38,11 @@ def offers(spark, market_folder):
     return history.read_offers(spark, market_folder)
 
 
+@pytest.fixture
+def large_on_disk(monkeypatch):
+    monkeypatch.setattr(history, "scan_load", lambda rows: 1)
+
+
 def busiest_task(rows):
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
 
@@ -111,3 +117,16 @@ def test_the_sessions_number_of_splits_survives_a_failure(spark, chosen):
         assert int(session.conf.get(setting)) == max(POLLS, int(chosen or 0))
         raise OSError
     assert session.conf.get(setting, None) == chosen
+
+
+def test_a_history_is_written_and_counted_in_small_tasks(spark, offers, large_on_disk, tmp_path):
+    create_history(offers, table := f"{tmp_path}/t")
+    assert len(data_files(tmp_path / "t")) == POLLS
+    receipt = append_snapshots(frame(spark, [offer(0, 1), *[offer(72, 0, "rented")] * 2]), table)
+    report = delivery_report(history.read_offers(spark, table), receipt)
+    # The two new rows call for a thirteenth task, and so for a fifth wave of the three cores.
+    assert tasks_by_offer(report) == [15]
+    assert sorted(tuples(report.where("action <> 'untouched'"))) == [
+        (at(0), "replayed", OFFERS, OFFERS, 0, 1),
+        (at(72), "appended", 2, 1, 2, 0),
+    ]
