@@ -8,10 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlens.jobs import derived
-from offerlens.jobs.history import append_snapshots, create_history, delivery_report
+from offerlens.jobs.history import (
+    append_snapshots,
+    create_history,
+    delivery_report,
+    migrate_history,
+)
 from offerlens.operators import lifecycle, partitioning, pricing, skew
 from offerlens.sources import history
 from tests.builders import at, data_files, frame, land, offer, tuples
+from tests.odd_data import LEGACY_SCHEMA
 from tests.test_plans import final_plan
 
 OFFERS, POLLS = 200, 12
@@ -130,3 +136,10 @@ def test_a_history_is_written_and_counted_in_small_tasks(spark, offers, large_on
         (at(0), "replayed", OFFERS, OFFERS, 0, 1),
         (at(72), "appended", 2, 1, 2, 0),
     ]
+
+
+def test_a_migration_sorts_few_rows_in_each_task(spark, market_folder, large_on_disk, tmp_path):
+    legacy = land(tmp_path / "old" / "a.parquet", [offer(0, 1, ts="2026-04-30")], LEGACY_SCHEMA)
+    migrated = migrate_history(spark, legacy, market_folder, f"{tmp_path}/t", f"{tmp_path}/rejects")
+    sizes = [size for _, size in migrated.groupBy(F.input_file_name()).count().collect()]
+    assert sorted(sizes) == [1] + [OFFERS] * POLLS
