@@ -37,9 +37,9 @@ def with_durations(
     its time is carried by added copies, with `samples` 0, of each snapshot's first and last row.
     """
     rows = offers.selectExpr(*OFFER_COLUMNS, "1 AS samples")
-    crowded_ids = list(skew.crowded_keys(offers, "offer_id"))
+    row_count, crowded_ids = offers.count(), list(skew.crowded_keys(offers, "offer_id"))
     if not crowded_ids:
-        return _look_ahead(rows, poll_interval, until, per_day)
+        return _look_ahead(rows, row_count, poll_interval, until, per_day)
 
     is_crowded = F.col("offer_id").isin(crowded_ids)
     crowded = rows.where(is_crowded)
@@ -50,16 +50,15 @@ def with_durations(
         .selectExpr(*OFFER_COLUMNS, "0 AS samples")
     )
     reduced = rows.where(~is_crowded).unionByName(stand_ins)
-    return _look_ahead(reduced, poll_interval, until, per_day).unionByName(
+    return _look_ahead(reduced, row_count, poll_interval, until, per_day).unionByName(
         crowded.select("*", *named(seconds="0L", is_first="false", is_last="false"))
     )
 
 
 def _look_ahead(
-    rows: DataFrame, poll_interval: int, until: utc.Instant | None, per_day: bool
+    rows: DataFrame, row_count: int, poll_interval: int, until: utc.Instant | None, per_day: bool
 ) -> DataFrame:
-    if per_day:
-        rows = rows.repartition("offer_id")
+    rows = bounded_shuffle(rows, row_count, "offer_id")
     in_order = Window.partitionBy("offer_id", *[utc.date_of()] * per_day).orderBy(
         "ts", market.search_order(), *market.TIE_BREAK_COLUMNS
     )

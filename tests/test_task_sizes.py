@@ -14,7 +14,7 @@ from offerlens.jobs.history import (
     delivery_report,
     migrate_history,
 )
-from offerlens.operators import lifecycle, partitioning, pricing, skew
+from offerlens.operators import lifecycle, occupancy, partitioning, pricing, skew
 from offerlens.sources import history
 from tests.builders import at, data_files, frame, land, offer, tuples
 from tests.odd_data import LEGACY_SCHEMA
@@ -143,3 +143,9 @@ def test_a_migration_sorts_few_rows_in_each_task(spark, market_folder, large_on_
     migrated = migrate_history(spark, legacy, market_folder, f"{tmp_path}/t", f"{tmp_path}/rejects")
     sizes = [size for _, size in migrated.groupBy(F.input_file_name()).count().collect()]
     assert sorted(sizes) == [1] + [OFFERS] * POLLS
+
+
+def test_the_occupancy_report_times_few_offers_in_each_task(offers):
+    report = occupancy.offer_occupancy(offers)
+    assert busiest_task(report) <= 2 * OFFERS / POLLS
+    assert tuples(report, "samples", "assumed_rented_pct") == [(POLLS, 50.0)] * OFFERS
