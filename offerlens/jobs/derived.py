@@ -59,8 +59,8 @@ def merge_current_offers(delivery: DataFrame, table: str) -> DataFrame:
     the delivery's offers are written; see `LoggedTable`.
     """
     target = _current_offers_table(delivery.sparkSession, table)
-    with bounded_scans(delivery):
-        target.upsert(snapshots.current_offers(delivery))
+    with bounded_scans(delivery, "offer_id", "ts") as bounded:
+        target.upsert(snapshots.current_offers(bounded))
     return target.read()
 
 

@@ -5,10 +5,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Sorting or grouping this many rows of offers takes a task a few hundred MB.
 ROWS_PER_TASK = 1_000_000
 
+# A split with the rows of up to this many tasks is not worth a shuffle of the whole input.
+_FULLEST_SPLIT_TASKS = 3
+
 # By default Spark makes no file split smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
@@ -49,13 +53,34 @@ def bounded_shuffle(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
 
 
 @contextmanager
-def bounded_scans(rows: DataFrame) -> Iterator[None]:
-    """Within the block, files are read in as many splits as the number of `rows` calls for.
+def bounded_scans(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """`rows` in splits that a task can sort, for actions within the block.
 
-    This is for actions that sort each split where it lies. Spark sizes splits by their bytes on
-    disk, and offers take some thirty times that in memory. A row group is never split.
+    Spark sizes splits by their bytes on disk, and offers take some thirty times that in memory, so
+    files are read in as many splits as the number of rows calls for. That cannot cut a row group.
+    If a split stays too full, the rows are shuffled into ranges of `keys` instead.
     """
-    settings, tasks = rows.sparkSession.conf, tasks_for(rows.count())
+    row_count, fullest = _split_sizes(rows)
+    tasks, most_rows = tasks_for(row_count), _FULLEST_SPLIT_TASKS * ROWS_PER_TASK
+    with _least_splits(rows, tasks):
+        if fullest > most_rows:
+            _, fullest = _split_sizes(rows)
+        if fullest > most_rows:
+            # The split tells equal keys apart, and is the same when a lost task runs again.
+            rows = rows.repartitionByRange(tasks, *keys, F.spark_partition_id())
+        yield rows
+
+
+def _split_sizes(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows in all splits together, and in the fullest."""
+    sizes = rows.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    total, fullest = sizes.agg(F.sum("count"), F.max("count")).first()
+    return total or 0, fullest or 0
+
+
+@contextmanager
+def _least_splits(rows: DataFrame, tasks: int) -> Iterator[None]:
+    settings = rows.sparkSession.conf
     before = settings.get(_LEAST_SPLITS_SETTING, None)
     if tasks <= int(before or _cores(rows)):
         yield

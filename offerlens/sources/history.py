@@ -70,8 +70,8 @@ def new_batch_id() -> str:
 def write_batch(rows: DataFrame, path: str, batch_id: str, rebalance: bool = False) -> None:
     """Store rows under `batch_id`, creating the table if needed. Other batches are not touched.
 
-    Large inputs are shuffled only to `rebalance` them. Those that come in order of arrival can do
-    without, since each task holds few dates; they are read in splits that a task can sort.
+    Large inputs are shuffled only to `rebalance` them, or if they cannot be read in splits that a
+    task can sort. Those that come in order of arrival need no rebalancing: a task holds few dates.
     """
     placed = conform(rows).withColumns(
         {"snapshot_date": utc.date_of(), "batch_id": F.lit(batch_id)}
@@ -79,8 +79,8 @@ def write_batch(rows: DataFrame, path: str, batch_id: str, rebalance: bool = Fal
     if rebalance or scan_load(rows) < _SMALL_WRITE_LOAD:
         write_in_order(tables.balanced(placed, "snapshot_date"), path)
     else:
-        with bounded_scans(rows):
-            write_in_order(placed, path)
+        with bounded_scans(placed, "ts", "offer_id") as bounded:
+            write_in_order(bounded, path)
 
 
 def write_in_order(placed: DataFrame, path: str) -> None:

@@ -44,6 +44,13 @@ def offers(spark, market_folder):
     return history.read_offers(spark, market_folder)
 
 
+@pytest.fixture
+def one_row_group(tmp_path):
+    """Two large snapshots with every row twice, in a file that cannot be split."""
+    rows = [offer(minutes, n + 1) for minutes in (0, 6) for n in range(OFFERS * POLLS // 4)]
+    return land(tmp_path / "whole" / "a.parquet", rows * 2)
+
+
 @pytest.fixture
 def large_on_disk(monkeypatch):
     monkeypatch.setattr(history, "scan_load", lambda rows: 1)
@@ -145,6 +152,38 @@ def test_a_migration_sorts_few_rows_in_each_task(spark, market_folder, large_on_
     assert sorted(sizes) == [1] + [OFFERS] * POLLS
 
 
+def test_a_migration_cuts_up_a_large_row_group(spark, one_row_group, large_on_disk, tmp_path):
+    legacy = land(tmp_path / "old" / "a.parquet", [offer(0, 1, ts="2026-04-30")], LEGACY_SCHEMA)
+    current = sorted(tuples(history.read_offers(spark, one_row_group)))
+    for _ in range(2):
+        migrated = migrate_history(spark, legacy, one_row_group, f"{tmp_path}/t", f"{tmp_path}/q")
+        sizes = [size for _, size in migrated.groupBy(F.input_file_name()).count().collect()]
+        assert max(sizes) <= 2 * OFFERS
+        assert sum(sizes) == len(current) + 1
+        assert sorted(tuples(migrated.where("availability_state IS NOT NULL"))) == current
+
+
+def test_a_large_row_group_is_reduced_to_current_offers_in_parts(spark, one_row_group, tmp_path):
+    delivery = history.read_offers(spark, one_row_group)
+    with stage_widths(spark) as widths:
+        current = derived.merge_current_offers(delivery, f"{tmp_path}/t")
+    assert max(widths) == POLLS
+    assert tuples(current, "first_seen_ts", "ts") == [(at(0), at(6))] * (OFFERS * POLLS // 4)
+
+
+def test_copies_from_different_splits_do_not_gather_in_one_task(spark):
+    rows = spark.range(0, OFFERS * POLLS, numPartitions=3).selectExpr("id % 4 = 0 AS is_copy", "id")
+    keys = rows.selectExpr("IF(is_copy, NULL, id) AS key")
+    with partitioning.bounded_scans(keys, "key") as bounded:
+        assert busiest_task(bounded) <= 2 * OFFERS
+        assert bounded.count() == OFFERS * POLLS
+
+
+def test_splits_that_can_be_made_small_enough_are_not_shuffled(offers):
+    with partitioning.bounded_scans(offers, "ts") as bounded:
+        assert "Exchange" not in bounded._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_the_occupancy_report_times_few_offers_in_each_task(offers):
     report = occupancy.offer_occupancy(offers)
     assert busiest_task(report) <= 2 * OFFERS / POLLS
