@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators.partitioning import tasks_for
+from offerlens.operators.partitioning import bounded_shuffle, tasks_for
 
 SAMPLE_FRACTION = 0.001
 
@@ -52,14 +52,23 @@ def counted_crowds(summary: DataFrame, key: str, row_count: str) -> Crowds:
 
 
 def reduce_crowded(
-    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], groups: Sequence[str]
 ) -> DataFrame:
-    """Apply `reduce`, an aggregation that keeps the columns, to the rows of crowded keys only."""
-    crowded = crowded_keys(rows, key)
-    if not crowded:
-        return rows
-    is_crowded = F.expr(key).isin(list(crowded))
-    return rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
+    """Apply `reduce`, an aggregation by `groups` that keeps the columns, to crowded keys only.
+
+    Partial aggregation is enough while those keys have few groups. If they have more than a task
+    can hold, only crowded groups are reduced that way, and the shuffle is sized for the rest.
+    """
+
+    def in_bounded_tasks(crowd: DataFrame) -> DataFrame:
+        group = key_hash(groups)
+        counts = crowd.selectExpr("count(*)", f"approx_count_distinct({group})")
+        row_count, group_count = counts.first()
+        if tasks_for(group_count) > 1:
+            crowd = bounded_shuffle(_apply_to_crowded(crowd, group, reduce), row_count, *groups)
+        return reduce(crowd)
+
+    return _apply_to_crowded(rows, key, in_bounded_tasks)
 
 
 def key_hash(keys: Sequence[str]) -> str:
@@ -111,6 +120,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _apply_to_crowded(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    crowded = crowded_keys(rows, key)
+    if not crowded:
+        return rows
+    is_crowded = F.expr(key).isin(list(crowded))
+    return rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
+
+
 def _salted(
     rows: DataFrame,
     partners: DataFrame,

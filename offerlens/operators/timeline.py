@@ -88,7 +88,7 @@ def offer_series(rows: DataFrame, **merges: str) -> DataFrame:
         return part.groupBy("offer_id", "ts").agg(*kept)
 
     rows = rows.where("offer_id <> 0").selectExpr("offer_id", "ts", *merges)
-    reduced = skew.reduce_crowded(rows, "offer_id", merged)
+    reduced = skew.reduce_crowded(rows, "offer_id", merged, ["offer_id", "ts"])
     return merged(bounded_shuffle(reduced, rows.count(), "offer_id"))
 
 

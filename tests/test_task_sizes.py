@@ -14,13 +14,14 @@ from offerlens.jobs.history import (
     delivery_report,
     migrate_history,
 )
-from offerlens.operators import lifecycle, occupancy, partitioning, pricing, skew
+from offerlens.operators import lifecycle, occupancy, partitioning, pricing, skew, snapshots
 from offerlens.sources import history
 from tests.builders import at, data_files, frame, land, offer, tuples
 from tests.odd_data import LEGACY_SCHEMA
 from tests.test_plans import final_plan
 
 OFFERS, POLLS = 200, 12
+VETERANS, LIFETIME = 12, 200
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +52,19 @@ def one_row_group(tmp_path):
     return land(tmp_path / "whole" / "a.parquet", rows * 2)
 
 
+@pytest.fixture
+def long_lived(spark, tmp_path, monkeypatch):
+    """A few offers that their many snapshots make crowded. Halfway, they change state and price."""
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_CROWDED_ROWS", 10)
+    rows = [
+        offer(6 * poll, n + 1, *(("available", 1.0) if poll < LIFETIME // 2 else ("rented", 2.0)))
+        for poll in range(LIFETIME)
+        for n in range(VETERANS)
+    ]
+    return history.read_offers(spark, land(tmp_path / "long" / "a.parquet", rows))
+
+
 @pytest.fixture
 def large_on_disk(monkeypatch):
     monkeypatch.setattr(history, "scan_load", lambda rows: 1)
@@ -66,6 +80,12 @@ def tasks_by_offer(rows):
     return list(map(int, counts))
 
 
+def tasks_by_sighting(rows):
+    """The number of partitions of each shuffle by offer and snapshot."""
+    counts = re.findall(r"hashpartitioning\(offer_id#\d+L, ts#\d+, (\d+)", final_plan(rows))
+    return list(map(int, counts))
+
+
 @contextmanager
 def stage_widths(spark):
     """After the block, the number of tasks of each stage that it ran."""
@@ -100,6 +120,21 @@ def test_offer_price_changes_follows_few_offers_in_each_task(offers):
     assert tuples(changes, "ts", "old_price", "new_price") == [(at(36), 1.0, 2.0)] * OFFERS
 
 
+def test_offer_price_changes_merges_long_lived_offers_in_small_tasks(long_lived):
+    changes = pricing.offer_price_changes(long_lived)
+    assert tasks_by_sighting(changes) == [VETERANS]
+    assert tuples(changes, "ts", "price_ratio", "held_hours") == [(at(600), 2.0, 10.0)] * VETERANS
+
+
+def test_copies_among_long_lived_offers_are_merged_before_they_meet(long_lived):
+    first = long_lived.where((F.col("offer_id") == 1) & (F.col("ts") == at(0)))
+    copies = first.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(600)))).drop("copy")
+    clean = snapshots.deduplicate_snapshots(long_lived.unionByName(copies))
+    shuffles = re.findall(r"hashpartitioning\(ts#\d+, offer_id#\d+L, (\d+)", final_plan(clean))
+    assert sorted(map(int, shuffles)) == [skew.shuffle_partitions(clean), 15]
+    assert sorted(tuples(clean, "source_rows")) == [(1,)] * (VETERANS * LIFETIME - 1) + [(601,)]
+
+
 def test_state_spells_follows_few_offers_in_each_task(offers):
     spells = lifecycle.state_spells(offers)
     assert busiest_task(spells.where("state = 'rented'")) <= 2 * OFFERS / POLLS
