@@ -142,6 +142,13 @@ def test_state_spells_follows_few_offers_in_each_task(offers):
     assert sorted(tuples(spells, "state", "snapshots")) == expected
 
 
+def test_state_spells_merges_long_lived_offers_in_small_tasks(long_lived):
+    spells = lifecycle.state_spells(long_lived)
+    assert tasks_by_sighting(spells) == [VETERANS]
+    expected = [("available", at(600), 100)] * VETERANS + [("rented", at(1200), 100)] * VETERANS
+    assert sorted(tuples(spells, "state", "end_ts", "snapshots")) == expected
+
+
 def test_offer_churn_follows_few_offers_in_each_task(offers):
     churn = lifecycle.offer_churn(offers)
     assert tasks_by_offer(churn) == [POLLS]
