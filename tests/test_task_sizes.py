@@ -156,6 +156,13 @@ def test_offer_churn_follows_few_offers_in_each_task(offers):
     assert tuples(churn.orderBy("ts"), "listed", "new_offers") == expected
 
 
+def test_offer_churn_merges_long_lived_offers_in_small_tasks(long_lived):
+    churn = lifecycle.offer_churn(long_lived)
+    assert tasks_by_sighting(churn) == [VETERANS]
+    expected = [(VETERANS, VETERANS)] + [(VETERANS, 0)] * (LIFETIME - 1)
+    assert tuples(churn.orderBy("ts"), "listed", "new_offers") == expected
+
+
 def test_a_delivery_is_reduced_to_current_offers_in_small_splits(spark, offers, tmp_path):
     with stage_widths(spark) as widths:
         current = derived.merge_current_offers(offers, str(tmp_path))
