@@ -124,7 +124,9 @@ def time_to_rent_survival(
 
 def state_spells(offers: DataFrame, poll_interval: int = POLL_INTERVAL_SECONDS) -> DataFrame:
     """Each offer's unbroken spells in one state. They join without gaps, even across absences."""
-    series = timeline.offer_series(offers.withColumn("state", timeline.state_code()), state="max")
+    series = timeline.offer_series(
+        offers.withColumn("state", timeline.state_code()), in_stretches=True, state="max"
+    )
     return timeline.runs(series, "offer_id", "state").select(
         "offer_id",
         "start_ts",
@@ -139,9 +141,8 @@ def state_spells(offers: DataFrame, poll_interval: int = POLL_INTERVAL_SECONDS)
 
 def rental_waits(offers: DataFrame) -> DataFrame:
     """Every rental that follows a spell of being available: its wait, asking price and length."""
-    series = timeline.offer_series(
-        offers.withColumn("state", timeline.state_code()), state="max", dph_total_usd="min"
-    )
+    coded = offers.withColumn("state", timeline.state_code())
+    series = timeline.offer_series(coded, in_stretches=True, state="max", dph_total_usd="min")
     available, rented = map(timeline.STATES.index, ("available", "rented"))
     return (
         timeline.runs(series, "offer_id", "state", recall=["dph_total_usd"])

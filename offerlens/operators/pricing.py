@@ -148,8 +148,9 @@ def rental_type_comparison(offers: DataFrame) -> DataFrame:
 def offer_price_changes(offers: DataFrame) -> DataFrame:
     """Every repricing of an offer, going by its lowest positive price in each snapshot."""
     priced = offers.where("dph_total_usd > 0").withColumnRenamed("dph_total_usd", "price")
+    series = timeline.offer_series(priced, in_stretches=True, price="min")
     return (
-        timeline.runs(timeline.offer_series(priced, price="min"), "offer_id", "price")
+        timeline.runs(series, "offer_id", "price")
         .where("previous_ts IS NOT NULL")
         .select(
             "offer_id",

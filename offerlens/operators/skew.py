@@ -53,22 +53,27 @@ def counted_crowds(summary: DataFrame, key: str, row_count: str) -> Crowds:
 
 def reduce_crowded(
     rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], groups: Sequence[str]
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
     """Apply `reduce`, an aggregation by `groups` that keeps the columns, to crowded keys only.
 
     Partial aggregation is enough while those keys have few groups. If they have more than a task
-    can hold, only crowded groups are reduced that way, and the shuffle is sized for the rest.
+    can hold, only crowded groups are reduced that way, and the shuffle is sized for the rest. The
+    keys are then still crowded afterwards, which the second result tells.
     """
+    still_crowded = False
 
     def in_bounded_tasks(crowd: DataFrame) -> DataFrame:
+        nonlocal still_crowded
         group = key_hash(groups)
         counts = crowd.selectExpr("count(*)", f"approx_count_distinct({group})")
         row_count, group_count = counts.first()
-        if tasks_for(group_count) > 1:
+        still_crowded = tasks_for(group_count) > 1
+        if still_crowded:
             crowd = bounded_shuffle(_apply_to_crowded(crowd, group, reduce), row_count, *groups)
         return reduce(crowd)
 
-    return _apply_to_crowded(rows, key, in_bounded_tasks)
+    reduced = _apply_to_crowded(rows, key, in_bounded_tasks)
+    return reduced, still_crowded
 
 
 def key_hash(keys: Sequence[str]) -> str:

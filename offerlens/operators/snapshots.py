@@ -27,7 +27,7 @@ def deduplicate_snapshots(offers: DataFrame) -> DataFrame:
     sightings = offers.where("offer_id <> 0").select(
         "ts", "offer_id", *named(sighting=market.sighting(), source_rows="1L", conflicting="false")
     )
-    reduced = reduce_crowded(sightings, "offer_id", merged, ["ts", "offer_id"])
+    reduced, _ = reduce_crowded(sightings, "offer_id", merged, ["ts", "offer_id"])
     return (
         merged(reduced.repartitionByRange("ts", "offer_id"))
         .selectExpr("offer_id", "sighting.*", "source_rows", "conflicting")

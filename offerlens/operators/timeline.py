@@ -4,6 +4,9 @@ An ordinary offer has about one row per snapshot, so its history fits one task,
 shuffle by offer does all the work. A crowded id, such as 0 for "no id" or a listing that was
 delivered over and over, can hold any share of the table. Its rows are reduced per snapshot, with
 partial aggregation, before that shuffle. The shuffle has as many tasks as the rows call for.
+
+Offers with too many snapshots even then can be followed in stretches of time, which go to different
+tasks. Only the few rows at the edges of each stretch have to meet afterwards.
 """
 
 from collections.abc import Sequence
@@ -20,6 +23,9 @@ from offerlens.schema import OFFER_COLUMNS, POLL_INTERVAL_SECONDS, SEARCH_STATES
 # When an offer's rows in one snapshot disagree, the state that comes later here prevails.
 STATES = ("unknown", *SEARCH_STATES)
 
+# Snapshots are whole seconds apart, so a stretch of one series always fits a task.
+STRETCH_SECONDS = 7 * utc.DAY
+
 
 def with_durations(
     offers: DataFrame,
@@ -75,21 +81,42 @@ def _look_ahead(
     )
 
 
-def offer_series(rows: DataFrame, **merges: str) -> DataFrame:
+def offer_series(rows: DataFrame, *, in_stretches: bool = False, **merges: str) -> DataFrame:
     """One row per identified offer and snapshot, partitioned by offer for the windows to follow.
 
-    Each keyword names a column of `rows` and says whether its 'min' or 'max' is kept.
+    Each keyword names a column of `rows` and says whether its 'min' or 'max' is kept. With
+    `in_stretches`, a series with very long-lived offers has a `stretch` and is partitioned by both.
     """
 
     def merged(part: DataFrame) -> DataFrame:
         if not merges:
             return part.distinct()
         kept = named(**{column: f"{merge}({column})" for column, merge in merges.items()})
-        return part.groupBy("offer_id", "ts").agg(*kept)
+        return part.groupBy(*_partition_keys(part, "offer_id"), "ts").agg(*kept)
 
     rows = rows.where("offer_id <> 0").selectExpr("offer_id", "ts", *merges)
-    reduced = skew.reduce_crowded(rows, "offer_id", merged, ["offer_id", "ts"])
-    return merged(bounded_shuffle(reduced, rows.count(), "offer_id"))
+    row_count = rows.count()
+    reduced, long_lived = skew.reduce_crowded(rows, "offer_id", merged, ["offer_id", "ts"])
+    if in_stretches and long_lived:
+        reduced = with_stretch(reduced, row_count)
+    return merged(bounded_shuffle(reduced, row_count, *_partition_keys(reduced, "offer_id")))
+
+
+def with_stretch(series: DataFrame, row_count: int = 0) -> DataFrame:
+    """Add `stretch`, the span of time that holds `ts`. A `row_count` sizes later shuffles by it."""
+    stretch = F.expr(f"floor(unix_seconds(ts) / {STRETCH_SECONDS})")
+    return series.select("*", stretch.alias("stretch", metadata={"row_count": row_count}))
+
+
+def _partition_keys(series: DataFrame, *keys: str) -> tuple[str, ...]:
+    return (*keys, "stretch") if "stretch" in series.columns else keys
+
+
+def _gather_edges(rows: DataFrame, is_edge: str, *keys: str) -> DataFrame:
+    """Move the rows at the edges of a series' stretches into one more stretch, the null one."""
+    row_count = rows.schema["stretch"].metadata["row_count"]
+    moved = rows.withColumn("stretch", F.expr(f"IF({is_edge}, NULL, stretch)"))
+    return bounded_shuffle(moved, row_count, *keys, "stretch")
 
 
 def state_code() -> Column:
@@ -106,34 +133,75 @@ def runs(series: DataFrame, key: str, value: str, recall: Sequence[str] = ()) ->
     """Condense a series, one row per `key` and `ts`, into its maximal runs of one `value`.
 
     A run has `key`, `value`, `start_ts`, `snapshots`, the neighbouring runs' `previous_start`,
-    `next_start` and `next_<value>`, and `series_end`, the key's last `ts`. `previous_<column>`
-    gives `ts`, `value` and the `recall` columns of the row just before the run.
+    `next_start` and `next_<value>`, and if it is the last, `series_end`, the key's last `ts`.
+    `previous_<column>` gives `ts`, `value` and the `recall` columns of the row just before the run.
+    A series that has a `stretch` is condensed stretch by stretch, to the same result.
     """
-    in_order = f"(PARTITION BY {key} ORDER BY ts)"
-    whole = (
-        f"(PARTITION BY {key} ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    )
-    recalled = ("ts", value, *recall)
+    keys, recalled = _partition_keys(series, key), ("ts", value, *recall)
+    in_order, whole = _windows(keys, "ts")
     starts = series.selectExpr(
-        key,
+        *keys,
         "ts",
         value,
         *(f"lag({column}) OVER {in_order} AS previous_{column}" for column in recalled),
+        *(f"last({column}) OVER {whole} AS last_{column}" for column in recalled),
         f"row_number() OVER {in_order} AS position",
         f"count(*) OVER {whole} AS length",
-        f"max(ts) OVER {whole} AS series_end",
     ).where(f"position = 1 OR {value} IS DISTINCT FROM previous_{value}")
-    return starts.selectExpr(
-        key,
+    last_row = [f"last_{column}" for column in recalled]
+    found = starts.selectExpr(
+        *keys,
         value,
         "ts AS start_ts",
         f"coalesce(lead(position) OVER {in_order}, length + 1) - position AS snapshots",
         f"lag(ts) OVER {in_order} AS previous_start",
         f"lead(ts) OVER {in_order} AS next_start",
         f"lead({value}) OVER {in_order} AS next_{value}",
-        "series_end",
         *(f"previous_{column}" for column in recalled),
+        f"row_number() OVER {in_order} AS run_no",
+        *last_row,
     )
+    if "stretch" in keys:
+        found = _join_stretches(found, key, value, recalled)
+    ended = found.withColumn("series_end", F.expr("IF(next_start IS NULL, last_ts, NULL)"))
+    return ended.drop("stretch", "run_no", *last_row)
+
+
+def _join_stretches(found: DataFrame, key: str, value: str, recalled: Sequence[str]) -> DataFrame:
+    """Join up the runs that go on from one stretch into the next, and tell their neighbours.
+
+    That concerns a stretch's first and last run, and its second, whose predecessor may turn out to
+    have begun earlier. The runs between those pass through as they are.
+    """
+    in_order, whole = _windows((key, "stretch"), "start_ts")
+    looking_back = {
+        f"previous_{name}": f"IF(run_no = 1, lag(last_{name}) OVER {in_order}, previous_{name})"
+        for name in recalled
+    } | {
+        "position": f"sum(snapshots) OVER {in_order} - snapshots + 1",
+        "length": f"sum(snapshots) OVER {whole}",
+        "last_ts": f"max(last_ts) OVER {whole}",
+    }
+    next_value = f"next_{value}"
+    joined = {
+        "snapshots": f"coalesce(lead(position) OVER {in_order}, length + 1) - position",
+        "previous_start": f"IF(run_no <= 2, lag(start_ts) OVER {in_order}, previous_start)",
+        "next_start": f"coalesce(next_start, lead(start_ts) OVER {in_order})",
+        next_value: f"IF(next_start IS NULL, lead({value}) OVER {in_order}, {next_value})",
+    }
+    return (
+        _gather_edges(found, "run_no <= 2 OR next_start IS NULL", key)
+        .withColumns({name: F.expr(sql) for name, sql in looking_back.items()})
+        .where(f"position = 1 OR {value} IS DISTINCT FROM previous_{value}")
+        .withColumns({name: F.expr(sql) for name, sql in joined.items()})
+        .drop("position", "length")
+    )
+
+
+def _windows(keys: Sequence[str], order: str) -> tuple[str, str]:
+    """The SQL windows over a series up to the current row, and over all of it."""
+    series = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+    return f"({series})", f"({series} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
 def snapshot_calendar(offers: DataFrame) -> DataFrame:
