@@ -165,16 +165,13 @@ def offer_churn(offers: DataFrame) -> DataFrame:
     """Per snapshot, how many listings are new, are back, have vanished and are gone for good.
 
     Sightings are counted by the pair of snapshots they link, so that only those counts, and no
-    offers, have to meet the calendar of snapshots. The global window sees one row per snapshot.
+    offers, have to meet the calendar of snapshots.
     """
-    in_order = "OVER (PARTITION BY offer_id ORDER BY ts)"
+    series = timeline.offer_series(offers, in_stretches=True)
     links = (
-        timeline.offer_series(offers)
-        .selectExpr(
-            "ts", f"lag(ts) {in_order} AS last_seen", f"lead(ts) {in_order} IS NULL AS is_final"
-        )
+        timeline.with_previous(series, "offer_id", last_seen="ts")
         .groupBy("ts", "last_seen")
-        .agg(*named(offers="count(*)", finals="count_if(is_final)"))
+        .agg(*named(offers="count(*)", finals="count_if(is_last)"))
     )
     snapshots = (
         timeline.snapshot_calendar(offers)
@@ -190,11 +187,14 @@ def offer_churn(offers: DataFrame) -> DataFrame:
             )
         )
     )
-    return snapshots.selectExpr(
+    compared = timeline.with_previous(
+        timeline.with_stretch(snapshots), prev_listed="listed", prev_finals="finals"
+    )
+    return compared.selectExpr(
         "ts",
         "listed",
         "new_offers",
         "listed - new_offers - stayed AS returned_offers",
-        "lag(listed, 1, 0) OVER (ORDER BY ts) - stayed AS vanished_offers",
-        "lag(finals, 1, 0) OVER (ORDER BY ts) AS gone_offers",
+        "coalesce(prev_listed, 0) - stayed AS vanished_offers",
+        "coalesce(prev_finals, 0) AS gone_offers",
     )

@@ -204,17 +204,29 @@ def _windows(keys: Sequence[str], order: str) -> tuple[str, str]:
     return f"({series})", f"({series} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
+def with_previous(series: DataFrame, *keys: str, **recalled: str) -> DataFrame:
+    """Link each row of a series, one row per `keys` and `ts`, to the row before it.
+
+    Each keyword becomes a column with that row's value of the column it names. `is_last` marks the
+    end of the series. One that has a `stretch` is linked stretch by stretch, to the same result.
+    """
+    in_order = Window.partitionBy(*_partition_keys(series, *keys)).orderBy("ts")
+    previous = {name: F.lag(column).over(in_order) for name, column in recalled.items()}
+    is_first, is_last = F.row_number().over(in_order) == 1, F.lead("ts").over(in_order).isNull()
+    linked = series.withColumns(previous | {"is_first": is_first, "is_last": is_last})
+    if "stretch" in series.columns:
+        across_edges = {
+            name: F.when(F.col("is_first"), value).otherwise(F.col(name))
+            for name, value in previous.items()
+        } | {"is_last": F.col("is_last") & is_last}
+        linked = _gather_edges(linked, "is_first OR is_last", *keys).withColumns(across_edges)
+    return linked.drop("stretch", "is_first")
+
+
 def snapshot_calendar(offers: DataFrame) -> DataFrame:
     """Each snapshot's `ts` and `row_count`, with `prev_ts` and `prev_row_count` of the one before.
 
-    The global window sees one row per poll, about 240 a day however large the market is.
+    Only the first and last poll of each stretch meet in one task.
     """
-    return (
-        offers.groupBy("ts")
-        .agg(*named(row_count="count(*)"))
-        .selectExpr(
-            "*",
-            "lag(ts) OVER (ORDER BY ts) AS prev_ts",
-            "lag(row_count) OVER (ORDER BY ts) AS prev_row_count",
-        )
-    )
+    polls = with_stretch(offers.groupBy("ts").agg(*named(row_count="count(*)")))
+    return with_previous(polls, prev_ts="ts", prev_row_count="row_count").drop("is_last")

@@ -10,7 +10,8 @@ from offerlens.sources.dataset import Dataset
 from tests import odd_data
 from tests.builders import at, frame, offer
 from tests.comparison import assert_same_rows, run_sql
-from tests.test_task_sizes import busiest_task
+from tests.test_plans import final_plan
+from tests.test_task_sizes import busiest_task, tasks_by_offer
 
 POLLS, ROWS_PER_TASK = 1200, 200
 DAY_MINUTES = 24 * 60
@@ -64,3 +65,15 @@ def test_runs_do_not_depend_on_stretches(spark):
         for form in (series, timeline.with_stretch(series))
     )
     assert cut == whole
+
+
+@pytest.mark.parametrize("name", ["offer_churn", "collector_gaps"])
+def test_snapshots_are_linked_across_stretches_and_outages(spark, folder, name):
+    query = catalog()[name]
+    assert_same_rows(query(spark, folder).toArrow(), run_sql(reference_sql(query), folder))
+
+
+def test_churn_gathers_neither_a_whole_offer_nor_the_whole_calendar(spark, folder):
+    churn = lifecycle.offer_churn(Dataset(spark, folder).offers())
+    assert tasks_by_offer(churn) == []
+    assert "SinglePartition" not in final_plan(churn)
